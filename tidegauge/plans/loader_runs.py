@@ -7,6 +7,7 @@ also a job of its own, for finding out why a row did or did not land.
 """
 
 import logging
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,8 +91,8 @@ def clean_batch(validated: DataFrame) -> DataFrame:
     return keep_last(salted.join(failed_loads, ["series", "run_date", "salt"], "left_anti"), ["payload_id"])
 
 
-def land(validated: DataFrame, data_dir: str, target_dir: str, label: str = "") -> None:
-    """Report the failed loads in `failed_loads`, and merge the others into the observation table."""
+def land(validated: DataFrame, data_dir: str, target_dir: str, label: str = "") -> int:
+    """Merge the clean loads into the observation table. The others are listed in `failed_loads`, and counted."""
     spark = validated.sparkSession
     report_dir = new_version(spark, f"{target_dir}/failed_loads", label=label)
     failed_loads = grade_loads(validated).where(F.col("n_invalid") > 0)
@@ -99,39 +100,53 @@ def land(validated: DataFrame, data_dir: str, target_dir: str, label: str = "")
     if n_failed := spark.read.schema(failed_loads.schema).parquet(report_dir).count():
         log.warning("%d loads failed and are left out. They are listed in %s", n_failed, report_dir)
     upsert(clean_batch(validated), data_dir, target_dir, label)
+    return n_failed
 
 
-def land_loader_payloads(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Land all pending payloads as one batch, and return the observation table."""
+def land_as_one_batch(spark: SparkSession, data_dir: str, target_dir: str) -> int:
+    """Land all pending payloads in one merge, and return the number of failed loads."""
     payloads = spark.read.schema(LOADER_PAYLOADS).parquet(f"{data_dir}/loader_payloads.parquet")
     vocabulary = spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet")
-    target_dir = target_dir or scratch_folder(spark, "land")
-    land(validate(to_table_rows(payloads), vocabulary), data_dir, target_dir)
-    return spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, target_dir))
+    return land(validate(to_table_rows(payloads), vocabulary), data_dir, target_dir)
 
 
-def catch_up_missed_runs(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """After an outage, land the pending days one by one, oldest first, and return the observation table.
+def land_day_by_day(spark: SparkSession, data_dir: str, target_dir: str) -> int:
+    """Land the pending payloads in one merge per day, oldest first, and return the number of failed loads.
 
-    Landing them as one batch would stamp a value with its last delivery rather than its first. Each day's
-    version of the table is labelled with that day, so a rerun resumes at the first day that is missing.
+    Each day's version of the table is labelled with that day, so a rerun resumes at the first one missing.
     """
     payloads = spark.read.schema(LOADER_PAYLOADS).parquet(f"{data_dir}/loader_payloads.parquet")
     vocabulary = spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet")
-    target_dir = target_dir or scratch_folder(spark, "catch-up")
-
-    rows = to_table_rows(payloads)
-    validated = validate(rows, vocabulary)
     completed = version_labels(spark, f"{target_dir}/market_metrics")
-    for (run_date,) in sorted(rows.select("run_date").distinct().collect()):
+
+    n_failed = 0
+    fetched_at = F.col("fetched_at")
+    for (run_date,) in sorted(payloads.select(utc_date(fetched_at)).distinct().collect()):
         label = f"run-{run_date}"
         if label in completed:
             log.info("The run of %s is already complete", run_date)
             continue
-        # A range on the fetch time, unlike a test of the derived date, reaches the Parquet scan.
-        day, fetched_at = F.lit(run_date), F.col("ingested_at")
-        is_of_day = (fetched_at >= utc_midnight(day)) & (fetched_at < utc_midnight(F.date_add(day, 1)))
-        land(validated.where(is_of_day), data_dir, target_dir, label)
+        # A range on the fetch time, unlike a test of its date, reaches the Parquet scan.
+        start = datetime.combine(run_date, time.min, timezone.utc)
+        of_day = payloads.where((fetched_at >= start) & (fetched_at < start + timedelta(days=1)))
+        n_failed += land(validate(to_table_rows(of_day), vocabulary), data_dir, target_dir, label)
+    return n_failed
+
+
+def land_loader_payloads(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Land the loaders' payloads as one batch, and return the observation table."""
+    target_dir = target_dir or scratch_folder(spark, "land")
+    land_as_one_batch(spark, data_dir, target_dir)
+    return spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, target_dir))
+
+
+def catch_up_missed_runs(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """After an outage, land the missed days in order, and return the observation table.
+
+    One batch would stamp a value with its last delivery. This way `ingested_at` is still its first.
+    """
+    target_dir = target_dir or scratch_folder(spark, "catch-up")
+    land_day_by_day(spark, data_dir, target_dir)
     return spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
 
 

@@ -2,8 +2,8 @@
 
 A job never overwrites a table. It writes a new numbered folder beside the earlier ones::
 
-    market_metrics/000001-full/event_month=2025-12/...
-    market_metrics/000002-patch-run-2026-02-19/event_month=2026-02/...
+    market_metrics/000001-full/event_period=202512/...
+    market_metrics/000002-patch-run-2026-02-19/event_period=202602/...
     macro_layer/000001-full/...
 
 Readers see only the versions in which Spark has left its `_SUCCESS` marker. A job that fails or is

@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, TimestampType
 from tidegauge.functions.expressions import json_document, json_number
 from tidegauge.schemas import MARKET_METRICS, METRIC_LINES
 from tidegauge.sources.folders import new_version, observation_paths, scratch_folder, table_paths
-from tidegauge.sources.merge import write_by_month
+from tidegauge.sources.merge import write_by_period
 
 log = logging.getLogger(__name__)
 
@@ -121,12 +121,12 @@ def load_json_lines(
             rows = parsed.where(F.col("is_good")).join(rejected, "file_name", "left_anti").select(*MARKET_METRICS.names)
             table_dir = f"{target_dir}/market_metrics"
             if mode == "replace":
-                write_by_month(rows, new_version(spark, table_dir, "full"))
+                write_by_period(rows, new_version(spark, table_dir, "full"))
             elif table_paths(spark, table_dir):
-                write_by_month(rows, new_version(spark, table_dir, "append"))
+                write_by_period(rows, new_version(spark, table_dir, "append"))
             else:
                 stored = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-                write_by_month(stored.unionByName(rows), new_version(spark, table_dir, "full"))
+                write_by_period(stored.unionByName(rows), new_version(spark, table_dir, "full"))
     finally:
         parsed.unpersist()
 

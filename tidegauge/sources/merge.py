@@ -1,6 +1,6 @@
 """The steps that every load shares: validating labels, reducing a batch to its last word, and the upsert.
 
-The observation table is partitioned by the month of `event_time`. A merge reads only the months that its
+The observation table is partitioned by the period of `event_time`. A merge reads only the periods that its
 batch covers and rewrites only those in which something changes, so a daily load costs the same however
 long the history is.
 """
@@ -25,6 +25,10 @@ log = logging.getLogger(__name__)
 COMPARED = ["value", "unit", "market_type", "metric_family"]
 REVISED = [*COMPARED, "payload", "ingested_at"]
 
+# From this year on a period is a month, which keeps the daily rewrite small. Earlier history is sparse and
+# seldom revised, so there a period is a year, which keeps the files large.
+MONTHLY_FROM_YEAR = 2025
+
 
 def check_labels(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add `failed_field`: the first label that the vocabulary lacks, or `metric` if that is not in lower case.
@@ -108,28 +112,29 @@ def merge_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return revised.select(*MARKET_METRICS.names).unionByName(inserted.select(*MARKET_METRICS.names))
 
 
-def event_month() -> Column:
-    """The partition of a row: the UTC month of its `event_time` as YYYYMM, or 0 if it has no time."""
+def event_period() -> Column:
+    """The partition of a row: its UTC month as YYYYMM, in early history its year as YYYY, or 0 without a time."""
     day = utc_date(F.col("event_time"))
-    return F.zeroifnull(F.year(day) * 100 + F.month(day))
+    year = F.year(day)
+    return F.coalesce(F.when(year >= MONTHLY_FROM_YEAR, year * 100 + F.month(day)), year, F.lit(0))
 
 
-def in_months(paths: Sequence[str], months: Collection[int]) -> list[str]:
-    """Those of a table's folders that can hold rows of the given months."""
-    return [path for path in paths if "/event_month=" not in path or int(path.rsplit("=", 1)[1]) in months]
+def paths_of_periods(paths: Sequence[str], periods: Collection[int]) -> list[str]:
+    """Those of a table's folders that can hold rows of the given periods."""
+    return [path for path in paths if "/event_period=" not in path or int(path.rsplit("=", 1)[1]) in periods]
 
 
-def write_by_month(rows: DataFrame, folder: str, sort_by: Sequence[str] = ("metric", "asset", "event_time")) -> None:
-    """Write rows in the layout that later reads rely on: one folder per month, sorted within each file.
+def write_by_period(rows: DataFrame, folder: str, sort_by: Sequence[str] = ("metric", "asset", "event_time")) -> None:
+    """Write rows in the layout that later reads rely on: one folder per period, sorted within each file.
 
-    The rebalance splits a heavy month over many tasks and gathers light ones. The sort lets a reader of one
+    The rebalance splits a heavy period over many tasks and gathers light ones. The sort lets a reader of one
     metric skip the row groups of the others.
     """
     (
-        rows.withColumn("event_month", event_month())
-        .hint("rebalance", "event_month")
-        .sortWithinPartitions("event_month", *sort_by)
-        .write.partitionBy("event_month")
+        rows.withColumn("event_period", event_period())
+        .hint("rebalance", "event_period")
+        .sortWithinPartitions("event_period", *sort_by)
+        .write.partitionBy("event_period")
         .parquet(folder)
     )
 
@@ -145,26 +150,26 @@ def upsert(batch: DataFrame, data_dir: str, target_dir: str, label: str = "") ->
     staging_dir = f"{target_dir}/staged_batches/{uuid4().hex}"
     batch.select(*[F.col(field.name).cast(field.dataType) for field in MARKET_METRICS]).write.parquet(staging_dir)
     staged = spark.read.schema(MARKET_METRICS).parquet(staging_dir)
-    staged_per_month = dict(staged.groupBy(event_month()).count().collect())
+    staged_per_period = dict(staged.groupBy(event_period()).count().collect())
 
     paths = observation_paths(spark, data_dir, target_dir)
-    overlap = spark.read.schema(MARKET_METRICS).parquet(*in_months(paths, staged_per_month))
-    changes = change_set(overlap.where(event_month().isin(*staged_per_month)), staged).where(F.col("action") != "unchanged")
+    overlap = spark.read.schema(MARKET_METRICS).parquet(*paths_of_periods(paths, staged_per_period))
+    changes = change_set(overlap.where(event_period().isin(*staged_per_period)), staged).where(F.col("action") != "unchanged")
     changes_dir = new_version(spark, f"{target_dir}/merge_changes", label=label)
     changes.write.parquet(changes_dir)
     changes = spark.read.schema(changes.schema).parquet(changes_dir)
-    touched_per_month = dict(changes.groupBy(event_month()).agg(F.sum(F.greatest("changed_rows", F.lit(1)))).collect())
+    touched_per_period = dict(changes.groupBy(event_period()).agg(F.sum(F.greatest("changed_rows", F.lit(1)))).collect())
 
     is_first_merge = not table_paths(spark, table_dir)
-    is_touched = event_month().isin(*touched_per_month)
-    stored = spark.read.schema(MARKET_METRICS).parquet(*(paths if is_first_merge else in_months(paths, touched_per_month)))
+    is_touched = event_period().isin(*touched_per_period)
+    stored = spark.read.schema(MARKET_METRICS).parquet(*(paths if is_first_merge else paths_of_periods(paths, touched_per_period)))
     merged = merge_rows(stored.where(is_touched), staged.where(is_touched))
     if is_first_merge:
-        write_by_month(merged.unionByName(stored.where(~is_touched)), new_version(spark, table_dir, "full", label))
+        write_by_period(merged.unionByName(stored.where(~is_touched)), new_version(spark, table_dir, "full", label))
     else:
-        write_by_month(merged, new_version(spark, table_dir, "patch", label))
+        write_by_period(merged, new_version(spark, table_dir, "patch", label))
 
     staging_path = spark._jvm.org.apache.hadoop.fs.Path(staging_dir)
     staging_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(staging_path, True)
-    log.info("Staged %d rows and touched %d", sum(staged_per_month.values()), sum(touched_per_month.values()))
+    log.info("Staged %d rows and touched %d", sum(staged_per_period.values()), sum(touched_per_period.values()))
     return changes

@@ -13,7 +13,7 @@ from tidegauge.plans.refresh import LoadWindow, delivered_rows, grade_deliveries
 from tidegauge.schemas import MARKET_METRICS, METRIC_LINES, PROVIDER_RESPONSES, WRITE_KEY
 from tidegauge.sources.folders import new_version, observation_paths, scratch_folder, table_paths, version_labels
 from tidegauge.sources.json_lines import file_report, parse_lines
-from tidegauge.sources.merge import keep_last, upsert, write_by_month
+from tidegauge.sources.merge import keep_last, upsert, write_by_period
 
 
 def stream_refresh_responses(
@@ -90,7 +90,7 @@ def stream_load_json_lines(
                 report.write.parquet(new_version(spark, report_dir, "append", label))
             if label not in version_labels(spark, rows_dir):
                 rows = parsed.where(F.col("is_good")).join(report.where(F.col("n_bad") > 0), "file_name", "left_anti")
-                write_by_month(rows.select(*MARKET_METRICS.names), new_version(spark, rows_dir, "append", label))
+                write_by_period(rows.select(*MARKET_METRICS.names), new_version(spark, rows_dir, "append", label))
         finally:
             report.unpersist()
             parsed.unpersist()

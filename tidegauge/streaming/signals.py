@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.expressions import finite, utc_date, utc_midnight
+from tidegauge.operators.crosscheck_sql import BTC_EXCHANGE_NET_FLOW, LAYER_SCORES
 from tidegauge.operators.indicators import INPUT_METRICS, ONCHAIN_MEASURES, build_indicators, with_labels
 from tidegauge.operators.layers import SCORE_COLUMNS, stack_signals
 from tidegauge.operators.series import SERIES_KEY, current_values
 from tidegauge.plans.build import checked_layer_table
 from tidegauge.schemas import EXCHANGE_FLOW_SIGNAL, MARKET_METRICS, ONCHAIN_LAYER
 from tidegauge.sources.folders import new_version, scratch_folder, table_paths
-from tidegauge.sources.merge import event_month, in_months, write_by_month
+from tidegauge.sources.merge import event_period, paths_of_periods, write_by_period
 
 # An exchange-flow streak reaches back this many calendar days.
 STREAK_DAYS = 2
@@ -77,7 +78,7 @@ def stream_exchange_flow_signal(
     """Keep `exchange_flow_signal` current while inflows and outflows arrive apart, and return it.
 
     A reading can change only its own day and the streaks of the next two. So a batch scores again just those
-    days of the assets that it touches, and rewrites just their months.
+    days of the assets that it touches, and rewrites just their periods.
     """
     target_dir = target_dir or scratch_folder(spark, "stream-exchange-flow")
     readings_dir, signal_dir = f"{target_dir}/exchange_flow_readings", f"{target_dir}/exchange_flow_signal"
@@ -87,7 +88,7 @@ def stream_exchange_flow_signal(
     def correct_signal(arrivals: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         arrived = current_values(arrivals)
-        write_by_month(arrived, new_version(spark, readings_dir, "append", label))
+        write_by_period(arrived, new_version(spark, readings_dir, "append", label))
 
         # The days to score again, and the days before them that their streaks look back on.
         days = (
@@ -95,23 +96,23 @@ def stream_exchange_flow_signal(
             .distinct()
             .select("asset_day.*", F.explode(F.sequence(F.lit(-STREAK_DAYS), F.lit(STREAK_DAYS))).alias("offset"))
             .withColumn("event_time", utc_midnight(F.date_add("day", "offset")))
-            .groupBy(asset_day, event_month().alias("month"))
+            .groupBy(asset_day, event_period().alias("period"))
             .agg(F.bool_or(F.col("offset") >= 0).alias("is_affected"))
             .checkpoint()
         )
-        is_month_affected = dict(days.groupBy("month").agg(F.bool_or("is_affected")).collect())
+        is_period_affected = dict(days.groupBy("period").agg(F.bool_or("is_affected")).collect())
         affected_days = days.where(F.col("is_affected"))
 
-        readings = spark.read.schema(arrived.schema).parquet(*in_months(table_paths(spark, readings_dir), is_month_affected))
+        readings = spark.read.schema(arrived.schema).parquet(*paths_of_periods(table_paths(spark, readings_dir), is_period_affected))
         needed = readings.select("*", asset_day).join(days, "asset_day", "left_semi")
         scored = with_labels(build_indicators(needed, ["btc_exchange_net_flow"])["btc_exchange_net_flow"])
         corrected = scored.select(*EXCHANGE_FLOW_SIGNAL.names, asset_day).join(affected_days, "asset_day", "left_semi")
 
-        months = [month for month, is_affected in is_month_affected.items() if is_affected]
-        written = spark.read.schema(EXCHANGE_FLOW_SIGNAL).parquet(*in_months(table_paths(spark, signal_dir), months))
+        periods = [period for period, is_affected in is_period_affected.items() if is_affected]
+        written = spark.read.schema(EXCHANGE_FLOW_SIGNAL).parquet(*paths_of_periods(table_paths(spark, signal_dir), periods))
         unaffected = written.select("*", asset_day).join(affected_days, "asset_day", "left_anti")
         patch = corrected.unionByName(unaffected).drop("asset_day")
-        write_by_month(patch, new_version(spark, signal_dir, "patch", label), sort_by=["asset", "event_time"])
+        write_by_period(patch, new_version(spark, signal_dir, "patch", label), sort_by=["asset", "event_time"])
 
     (
         spark.readStream.schema(MARKET_METRICS)
@@ -169,3 +170,19 @@ def stream_onchain_layer(
     )
     published = spark.read.schema(ONCHAIN_LAYER).parquet(*table_paths(spark, layer_dir))
     return published.select("asset", "signal_date", *SCORE_COLUMNS)
+
+
+# The three final tables stated in DuckDB SQL, for the tests to compare the streams with.
+
+SERIES_STATUS_SQL = """
+    SELECT asset, metric, count(*) AS n_rows, max(ingested_at) AS last_loaded_at, max(event_time) AS newest_time,
+        first(reading ORDER BY event_time DESC NULLS LAST, ingested_at DESC, reading DESC NULLS LAST) AS newest_value
+    FROM (SELECT *, CASE WHEN isfinite(value) AND event_time IS NOT NULL THEN value END AS reading FROM market_metrics)
+    WHERE metric IS NOT NULL GROUP BY asset, metric
+"""
+
+EXCHANGE_FLOW_SIGNAL_SQL = f"""
+    SELECT asset, event_time, net_flow_btc, is_streak_signal, normalized_value, signal FROM ({BTC_EXCHANGE_NET_FLOW})
+"""
+
+ONCHAIN_SCORES_SQL = f"SELECT * EXCLUDE (layer) FROM ({LAYER_SCORES}) WHERE layer = 'onchain'"
