@@ -1,10 +1,12 @@
 import os
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.tables import connect
+from tests.tables import TABLES, connect, unruly_observations, write_tables
 from tidegauge.functions import windows
 
 
@@ -19,7 +21,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("tidegauge-tests")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -37,8 +39,14 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir(request) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+def sample_dir(request, tmp_path_factory) -> str:
+    """A copy of the sample tables, with the unruly observations added."""
+    source = os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+    folder = tmp_path_factory.mktemp("sample")
+    for table in TABLES:
+        (folder / f"{table}.parquet").mkdir()
+        shutil.copyfile(f"{source}/{table}.parquet", folder / f"{table}.parquet" / "part-0.parquet")
+    return write_tables(folder, market_metrics=unruly_observations())
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +54,29 @@ def sample_db(sample_dir) -> duckdb.DuckDBPyConnection:
     return connect(sample_dir)
 
 
-@pytest.fixture(autouse=True)
-def short_chunks(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def short_chunks():
     """Chunks shorter than the longest lookback, so that every test crosses many chunk boundaries."""
-    monkeypatch.setattr(windows, "CHUNK_ROWS", 701)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(windows, "CHUNK_ROWS", 701)
+        yield
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    """The future result on the sample tables of each `job` that the module's selected tests ask for.
+
+    On tables this small a job mostly waits for its own planning, so the jobs run a few at a time.
+    """
+
+    def run(job):
+        # Running the result once leaves its shuffles in place for the test.
+        result = job(spark, sample_dir)
+        result.toArrow()
+        return result
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    jobs = [test.callspec.params["job"] for test in tests if "sample_results" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {job: pool.submit(run, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)

@@ -82,7 +82,8 @@ def csv_records(response, series):
         cells = {name: dict(zip(lines[0], line)).get(name) for name in ("TIME_PERIOD", "OBS_VALUE")}
         period, value = cells["TIME_PERIOD"], number(cells["OBS_VALUE"])
         if period and value is not None:
-            yield pos, day(period + "-01" if len(period) == 7 else period), value, cells | {"series_key": series["remote_key"]}
+            when = day(period + "-01" if len(period) == 7 else period)
+            yield pos, when, value, cells | {"series_key": series["remote_key"]}
 
 
 class Page(HTMLParser):
@@ -146,7 +147,8 @@ def flow_records(response, series):
 def summary_records(response, series):
     text = re.sub(r"\s+", " ", " ".join(Page(response["body"]).pieces))
     amount = rf"([0-9][0-9,]*(?:\.[0-9]+)?) {re.escape(series['value_field'])} in (\w+)"
-    found = re.search(rf"(?i)(?:increased|decreased|rose|fell|remained unchanged) (?:to|at) {amount} from {amount}", text)
+    verbs = "increased|decreased|rose|fell|remained unchanged"
+    found = re.search(rf"(?i)(?:{verbs}) (?:to|at) {amount} from {amount}", text)
     require(found)
     years = re.findall(rf"\bin {found[2]} ([0-9]{{4}})\b", text)
     require(years)
@@ -172,14 +174,15 @@ def decode(response, series):
         records = list(DECODERS[series["provider"]](response, series))
     except ValueError:
         return None
-    return [dict(pos=pos, obs_date=when, value=value, payload=json.dumps(record)) for pos, when, value, record in records]
+    return [dict(pos=pos, obs_date=when, value=value, payload=json.dumps(raw)) for pos, when, value, raw in records]
 
 
 def decode_bar(bar, series):
     figures = {column: bar[column] for column in BAR_NAMES if number(bar[column]) is not None}
     if series["value_field"] not in figures:
         return []
-    payload = {"ticker": bar["ticker"], "date": str(bar["bar_date"])} | {BAR_NAMES[name]: figures[name] for name in figures}
+    payload = {BAR_NAMES[name]: figures[name] for name in figures}
+    payload |= {"ticker": bar["ticker"], "date": str(bar["bar_date"])}
     return [dict(pos=0, obs_date=bar["bar_date"], value=figures[series["value_field"]], payload=json.dumps(payload))]
 
 
@@ -215,8 +218,9 @@ def decoded_responses(data_dir, provider):
         has_field = series.get("value_field") or provider in ("observation_json", "period_csv", "flow_table")
         if series.get("provider") == provider and has_field:
             records = decode(response, series)
-            failure = [dict(pos=-1, obs_date=None, value=None, payload=None)]
-            rows += [response | record | {"failed": records is None} for record in (failure if records is None else records)]
+            if records is None:
+                rows.append(dict(response, pos=-1, obs_date=None, value=None, payload=None, failed=True))
+            rows += [dict(response | record, failed=False) for record in records or []]
     return rows
 
 
@@ -293,7 +297,9 @@ def refresh(data_dir, days=30, start=None, end=None, backfill=False, per_respons
             last = end or series["end_date"] or run_date
             width = 7 if series["provider"] in ("period_csv", "summary_page") else 10
             rows = [
-                series | record | dict(event_time=midnight(record["obs_date"]), ingested_at=fetched, arrival=(id_, record["pos"]))
+                series
+                | record
+                | dict(event_time=midnight(record["obs_date"]), ingested_at=fetched, arrival=(id_, record["pos"]))
                 for id_, fetched, records in deliveries
                 for record in records
                 if str(first)[:width] <= str(record["obs_date"])[:width] <= str(last)[:width]
@@ -370,6 +376,7 @@ def json_files(data_dir):
         loaded = rows if all(rows) else []
         times = [row["event_time"] for row in loaded]
         counts = dict(file_name=name, n_lines=len(rows), n_bad=rows.count(None), rows_loaded=len(loaded))
-        report.append(counts | dict(first_event_time=min(times, default=None), last_event_time=max(times, default=None)))
+        span = dict(first_event_time=min(times, default=None), last_event_time=max(times, default=None))
+        report.append(counts | span)
         good_rows += loaded
     return report, good_rows

@@ -1,8 +1,11 @@
 """Building small input tables, and comparing results whatever their row order."""
 
 import json
+import random
 from collections import Counter
 from datetime import datetime, timedelta, timezone
+from itertools import chain
+from math import inf, nan
 from pathlib import Path
 
 import duckdb
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidegauge import schemas
+from tidegauge.operators.indicators import INPUT_METRICS
 
 TABLES = [
     "market_metrics",
@@ -58,6 +62,44 @@ def daily(metric, values, start="2020-01-01", **labels):
     return [observation(metric, day, value, **labels) for day, value in days]
 
 
+def unruly_observations() -> list[dict]:
+    """Made-up observations that are harder on the jobs than the sample tables are."""
+    draw = random.Random(11)
+    edge_values = [0.0, -0.0, 0.9, 0.98, 1.0, 1.05, 2.5, -100.0, 200.0, 350.0, 2000.0, 5000.0, None, nan, inf, -inf]
+    rows = []
+
+    # Every metric with values on the band edges, several rows a day, and ties between versions.
+    for metric in sorted({"btc_price", "btc_nupl", "btc_mvrv_zscore", "", *chain(*INPUT_METRICS.values())}):
+        for _ in range(120):
+            time = at("2011-12-10") + timedelta(hours=12 * draw.randrange(90), microseconds=draw.choice([0, 0, -1]))
+            ingested_at = draw.choice(["2012-01-01", "2012-02-01T00:00:00.5", "2026-03-01T00:00:00.5"])
+            labels = {"timeframe": draw.choice(["1d", "1mo", "", None]), "source": draw.choice(["Desk", "Ledgerwyn"])}
+            rows.append(observation(metric, time, draw.choice(edge_values), "EDGES", ingested_at, **labels))
+
+    # Feeds that stay flat for longer than the longest window and then move by one tick.
+    for metric in ("vix", "move", "dxy", "btc_market_cap", "btc_mvrv"):
+        rows += daily(metric, [17.3] * 1040 + [17.4] * 5, start="2023-01-01", asset="FLAT")
+    rows += daily("spx", [0.0] * 205 + [3.0, -3.0] * 3, start="2025-01-01", asset="FLAT")
+
+    # A burst within one second, one row stored hundreds of times, and times far from the rest.
+    start = at("2026-01-15")
+    rows += [observation("vix", start + timedelta(microseconds=i), draw.uniform(9, 60), "BURST") for i in range(1500)]
+    rows += [observation("btc_sopr", start, 1.01, "BURST")] * 500
+    rows += [observation("odd", time, 1.0, "") for time in ("1969-12-31T23:59:59.5", "1960-01-01", "2200-01-01", None)]
+
+    payloads = [
+        '{"etfs": {"A": 1, "B": 1.0, "": -2e1, "C": "3", "D": null, "E": true}, "total": -18}',
+        '{"etfs": {"A": 0}, "total": 0.06, "value": null}',
+        '{"etfs": [1], "total": "1"}',
+        '{"etfs": {"A": 1}} trailing',
+        '[{"etfs": {"A": 1}}]',
+        "",
+    ]
+    for day, payload in enumerate(payloads):
+        rows.append(observation("btc_etf_net_flow", start + timedelta(day), 1.0, "BURST", payload=payload))
+    return rows
+
+
 def write_tables(folder: Path, **rows_of_table: list[dict]) -> str:
     """Add one Parquet file to each given input table. Tables that do not exist yet are created empty."""
     for table in TABLES:

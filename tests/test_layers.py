@@ -117,7 +117,9 @@ def test_a_drifted_or_failed_build_leaves_the_published_table(spark, tmp_path, m
     published = rows_of(build.crypto_liquidity_layer(spark, data_dir, str(target)))
 
     with monkeypatch.context() as patched, pytest.raises(ValueError, match="layer_signal"):
-        patched.setitem(schemas.LAYER_TABLES, "crypto_liquidity", StructType(schemas.CRYPTO_LIQUIDITY_LAYER.fields[:-1]))
+        patched.setitem(
+            schemas.LAYER_TABLES, "crypto_liquidity", StructType(schemas.CRYPTO_LIQUIDITY_LAYER.fields[:-1])
+        )
         build.crypto_liquidity_layer(spark, data_dir, str(target))
     assert len(list(target.glob("crypto_liquidity_layer/*"))) == 1
 

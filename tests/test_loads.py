@@ -51,15 +51,33 @@ def written_table(spark, target):
 # The sample tables against plain Python
 
 
-def test_dry_run_report(spark, sample_dir):
-    assert_same_rows(refresh.refresh_dry_run(spark, sample_dir), plain_loads.refresh(sample_dir)[0])
+def stored_after(data_dir, *batches):
+    table = read_table(data_dir, "market_metrics")
+    for rows in batches:
+        table, _ = plain_loads.merge(table, rows)
+    return table
 
 
-@pytest.mark.parametrize("job, backfill", [(refresh.refresh_market_metrics, False), (refresh.backfill_market_metrics, True)])
-def test_refreshed_table(spark, sample_dir, job, backfill):
-    _, rows = plain_loads.refresh(sample_dir, backfill=backfill)
-    expected, _ = plain_loads.merge(read_table(sample_dir, "market_metrics"), rows)
-    assert_same_rows(job(spark, sample_dir), expected)
+def day_by_day(rows):
+    days = sorted({row["fetched_at"].date() for row in rows})
+    return [[row for row in rows if row["fetched_at"].date() == day] for day in days]
+
+
+EXPECTED = {
+    refresh.refresh_dry_run: lambda data: plain_loads.refresh(data)[0],
+    refresh.refresh_market_metrics: lambda data: stored_after(data, plain_loads.refresh(data)[1]),
+    refresh.backfill_market_metrics: lambda data: stored_after(data, plain_loads.refresh(data, backfill=True)[1]),
+    loader_runs.catch_up_missed_runs: lambda data: stored_after(data, *day_by_day(plain_loads.valid_payloads(data))),
+    loader_runs.land_loader_payloads: lambda data: stored_after(data, plain_loads.valid_payloads(data)),
+    loader_runs.map_raw_rows: plain_loads.mapped_payloads,
+    loader_runs.dedupe_batch: lambda data: list(plain_loads.last_per_key(plain_loads.valid_payloads(data)).values()),
+    load_json_lines: lambda data: stored_after(data) + plain_loads.json_files(data)[1],
+}
+
+
+@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+def test_job_matches_plain_python(sample_results, sample_dir, job):
+    assert_same_rows(sample_results[job].result(), EXPECTED[job](sample_dir))
 
 
 def test_reload_lists_its_changes_once(spark, sample_dir, tmp_path):
@@ -71,29 +89,6 @@ def test_reload_lists_its_changes_once(spark, sample_dir, tmp_path):
     assert_same_rows(written_table(spark, tmp_path), table)
 
 
-def test_mapped_and_deduplicated_payloads(spark, sample_dir):
-    assert_same_rows(loader_runs.map_raw_rows(spark, sample_dir), plain_loads.mapped_payloads(sample_dir))
-    batch = plain_loads.last_per_key(plain_loads.valid_payloads(sample_dir))
-    assert_same_rows(loader_runs.dedupe_batch(spark, sample_dir), list(batch.values()))
-
-
-def test_landed_payloads(spark, sample_dir):
-    expected, _ = plain_loads.merge(read_table(sample_dir, "market_metrics"), plain_loads.valid_payloads(sample_dir))
-    assert_same_rows(loader_runs.land_loader_payloads(spark, sample_dir), expected)
-
-
-def test_caught_up_table(spark, sample_dir):
-    expected, rows = read_table(sample_dir, "market_metrics"), plain_loads.valid_payloads(sample_dir)
-    for run_date in sorted({row["fetched_at"].date() for row in rows}):
-        expected, _ = plain_loads.merge(expected, [row for row in rows if row["fetched_at"].date() == run_date])
-    assert_same_rows(loader_runs.catch_up_missed_runs(spark, sample_dir), expected)
-
-
-def test_bulk_loaded_table(spark, sample_dir):
-    expected = read_table(sample_dir, "market_metrics") + plain_loads.json_files(sample_dir)[1]
-    assert_same_rows(load_json_lines(spark, sample_dir), expected)
-
-
 # The upsert
 
 
@@ -104,8 +99,20 @@ def test_upsert_revises_only_what_differs_and_rewrites_only_those_months(spark,
     def new(day, value, **labels):
         return observation("price", day, value, ingested_at="2026-02-19", payload="new", **labels)
 
-    untouched = [old("2025-06-01", 1.0), old(None, 1.0), old("2026-01-01", 1.0), old("2026-01-02", None), old("2026-01-04", 5.0)]
-    stored = [*untouched, old("2026-01-03", nan), old("2026-01-04", 4.0), old("2026-01-04", 4.0), old("2026-01-05", None)]
+    untouched = [
+        old("2025-06-01", 1.0),
+        old(None, 1.0),
+        old("2026-01-01", 1.0),
+        old("2026-01-02", None),
+        old("2026-01-04", 5.0),
+    ]
+    stored = [
+        *untouched,
+        old("2026-01-03", nan),
+        old("2026-01-04", 4.0),
+        old("2026-01-04", 4.0),
+        old("2026-01-05", None),
+    ]
     stored.append(old("2026-01-06", 1.0, asset="", timeframe=""))
     batch = [
         new("2026-01-01", 1.0),
@@ -134,7 +141,8 @@ def test_readers_see_only_complete_versions(spark, tmp_path):
     table_dir = str(tmp_path / "table")
 
     def write(kind, rows, label=""):
-        spark.createDataFrame(rows, "part int, n int").write.partitionBy("part").parquet(new_version(spark, table_dir, kind, label))
+        folder = new_version(spark, table_dir, kind, label)
+        spark.createDataFrame(rows, "part int, n int").write.partitionBy("part").parquet(folder)
 
     def numbers():
         return sorted(row.n for row in spark.read.schema("n int").parquet(*table_paths(spark, table_dir)).collect())
@@ -230,7 +238,11 @@ def delivered_dir(tmp_path):
         ("keyless", daily),
         ("uncatalogued", daily),
     ]
-    own_dates = {"start_date": date(2026, 1, 20), "end_date": date(2026, 1, 21), "backfill_start_date": date(2025, 1, 1)}
+    own_dates = {
+        "start_date": date(2026, 1, 20),
+        "end_date": date(2026, 1, 21),
+        "backfill_start_date": date(2025, 1, 1),
+    }
     settings = {
         "plain": {},
         "own_dates": own_dates,
@@ -244,9 +256,12 @@ def delivered_dir(tmp_path):
         tmp_path / "data",
         vocabulary=VOCABULARY,
         provider_defaults=[
-            {"provider": provider, "source_name": "Desk", "market_type": "crypto"} for provider in ("observation_json", "period_csv")
+            {"provider": provider, "source_name": "Desk", "market_type": "crypto"}
+            for provider in ("observation_json", "period_csv")
+        ],
+        series_catalog=[
+            {"series": name, "provider": "observation_json"} | labels | own for name, own in settings.items()
         ],
-        series_catalog=[{"series": name, "provider": "observation_json"} | labels | own for name, own in settings.items()],
         provider_responses=[
             {"response_id": i, "series": name, "url": "u", "fetched_at": at("2026-02-19T01:00"), "body": body}
             for i, (name, body) in enumerate(bodies)
@@ -268,7 +283,9 @@ def test_each_load_gets_the_first_status_that_applies(spark, delivered_dir):
     }
 
 
-@pytest.mark.parametrize("options", [{"days": 1}, {"backfill": True}, {"start": date(2025, 12, 15), "end": date(2026, 2, 20)}])
+@pytest.mark.parametrize(
+    "options", [{"days": 1}, {"backfill": True}, {"start": date(2025, 12, 15), "end": date(2026, 2, 20)}]
+)
 def test_window_options(spark, delivered_dir, options):
     deliveries = refresh.landed_deliveries(spark, delivered_dir, refresh.LoadWindow(**options))
     assert_same_rows(refresh.load_report(deliveries), plain_loads.refresh(delivered_dir, **options)[0])
@@ -333,7 +350,9 @@ def test_one_bad_line_rejects_its_file(spark, tmp_path):
 
 def test_bulk_load_modes(spark, tmp_path):
     lines = [{"line_id": 1, "file_name": "a.jsonl", "line_text": json_line()}]
-    data_dir = write_tables(tmp_path / "data", market_metrics=[observation("price", "2026-02-01", 9.0)], metric_lines=lines)
+    data_dir = write_tables(
+        tmp_path / "data", market_metrics=[observation("price", "2026-02-01", 9.0)], metric_lines=lines
+    )
     target, no_files = str(tmp_path / "target"), tmp_path / "none"
     no_files.mkdir()
 

@@ -1,6 +1,7 @@
 """The runs that span several stages, and the command line that starts them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_loads
 from tests.tables import assert_matches_sql, at, connect, observation, read_table, rows_of, write_tables
@@ -14,7 +15,9 @@ from tidegauge.sources.folders import table_paths
 @pytest.fixture
 def command_line(spark):
     """Run a command in the tests' session, and undo the settings that it makes there."""
-    before = {name: spark.conf.get(name) for name in ("spark.sql.session.timeZone", "spark.sql.parquet.outputTimestampType")}
+    before = {
+        name: spark.conf.get(name) for name in ("spark.sql.session.timeZone", "spark.sql.parquet.outputTimestampType")
+    }
     yield lambda *words: main([str(word) for word in words])
     for name, value in before.items():
         spark.conf.set(name, value)
@@ -37,15 +40,18 @@ def test_daily_run_reports_on_the_merged_table(spark, sample_dir, tmp_path):
     for table, statement in [("data_tests", sql.DATA_TEST_GRADES), ("source_freshness", sql.SOURCE_FRESHNESS)]:
         assert_matches_sql(spark.read.parquet(*table_paths(spark, f"{target}/{table}")), expected, statement)
     assert_matches_sql(spark.table("indicator_btc_sopr"), expected, sql.BTC_SOPR)
-    assert_matches_sql(spark.table("onchain_signals"), expected, f"FROM ({sql.STACKED_SIGNALS}) WHERE layer = 'onchain'")
+    assert_matches_sql(
+        spark.table("onchain_signals"), expected, f"FROM ({sql.STACKED_SIGNALS}) WHERE layer = 'onchain'"
+    )
 
 
 def test_rebuild_diff_lists_both_directions(spark, sample_dir, tmp_path):
     merged, _ = plain_loads.merge(read_table(sample_dir, "market_metrics"), plain_loads.valid_payloads(sample_dir))
     difference = f"""
-        WITH old AS (WITH market_metrics AS (FROM '{sample_dir}/market_metrics.parquet') {sql.LAYER_SCORES}),
+        WITH old AS (WITH market_metrics AS (FROM '{sample_dir}/market_metrics.parquet/*.parquet') {sql.LAYER_SCORES}),
             new AS ({sql.LAYER_SCORES})
-        SELECT 'old' AS side, * FROM (FROM old EXCEPT FROM new) UNION ALL SELECT 'new', * FROM (FROM new EXCEPT FROM old)
+        SELECT 'old' AS side, * FROM (FROM old EXCEPT FROM new)
+        UNION ALL SELECT 'new', * FROM (FROM new EXCEPT FROM old)
     """
     expected = connect(write_tables(tmp_path, market_metrics=merged))
     assert assert_matches_sql(build.rebuild_diff(spark, sample_dir), expected, difference)
@@ -92,5 +98,22 @@ def test_only_error_checks_and_blocks_fail_a_run(spark, tmp_path, command_line):
 
 def test_a_check_that_cannot_run_does_not_stop_the_others(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(checks, "repeated_instants", lambda observations: observations.select("no_such_column"))
-    report = checks.run_data_tests(spark, write_tables(tmp_path), only=["check_duplicate_observations", "check_value_ranges"])
-    assert [(row["n_violations"], row["status"]) for row in rows_of(report, "check_name")] == [(None, "fail"), (0, "pass")]
+    chosen = ["check_duplicate_observations", "check_value_ranges"]
+    report = rows_of(checks.run_data_tests(spark, write_tables(tmp_path), only=chosen), "check_name")
+    assert [(row["n_violations"], row["status"]) for row in report] == [(None, "fail"), (0, "pass")]
+
+
+def test_column_tests_count_planted_faults(spark):
+    table = spark.createDataFrame([(1, 0.5), (1, 2.0), (None, None), (None, -1.0), (2, 1.0)], "day int, share double")
+    tests = {"day_is_present": F.col("day").isNotNull(), "share_is_in_range": F.col("share").between(0, 1)}
+    assert sorted(map(tuple, checks.count_failures(table, ["day"], tests).collect())) == [
+        (5, "day_is_present", 2),
+        (5, "key_is_unique", 2),
+        (5, "share_is_in_range", 2),
+    ]
+
+
+def test_the_models_pass_their_column_tests(spark, sample_dir):
+    report = rows_of(checks.check_model_columns(spark, sample_dir))
+    assert len({row["model"] for row in report if row["rows_tested"] > 0}) == 19
+    assert [row for row in report if row["rows_failed"]] == []

@@ -53,7 +53,11 @@ def test_a_late_leg_completes_a_streak_across_the_end_of_a_month(spark, tmp_path
 
 def test_a_revision_can_remove_published_days(spark, tmp_path):
     data, target = tmp_path / "data", str(tmp_path / "target")
-    first = [observation("btc_sopr", day, 1.0, asset, "2026-01-09") for day in ("2026-01-01", "2026-01-02") for asset in "ABC"]
+    first = [
+        observation("btc_sopr", day, 1.0, asset, "2026-01-09")
+        for day in ("2026-01-01", "2026-01-02")
+        for asset in "ABC"
+    ]
     assert signals.stream_onchain_layer(spark, write_tables(data, market_metrics=first), target).count() == 6
 
     withdrawn = [observation("btc_sopr", f"2026-01-0{day}", None, asset) for asset, day in ("A1", "B1", "B2")]
@@ -64,7 +68,10 @@ def test_a_revision_can_remove_published_days(spark, tmp_path):
 def test_older_fetches_that_arrive_last_do_not_win(spark, sample_dir, tmp_path):
     responses = sorted(read_table(sample_dir, "provider_responses"), key=lambda response: response["fetched_at"])
     older, newer = responses[: len(responses) // 2], responses[len(responses) // 2 :]
-    tables = {name: read_table(sample_dir, name) for name in ("market_metrics", "series_catalog", "provider_defaults", "vocabulary")}
+    tables = {
+        name: read_table(sample_dir, name)
+        for name in ("market_metrics", "series_catalog", "provider_defaults", "vocabulary")
+    }
     data, target = tmp_path / "data", tmp_path / "target"
 
     loads.stream_refresh_responses(spark, write_tables(data, provider_responses=newer, **tables), str(target))
@@ -86,7 +93,9 @@ def test_landed_lines_are_reported_and_loaded_once(spark, sample_dir, tmp_path):
 
 
 def test_files_are_loaded_as_they_appear(spark, sample_dir, tmp_path):
-    good = next(line["line_text"] for line in read_table(sample_dir, "metric_lines") if plain_loads.json_line(line["line_text"]))
+    good = next(
+        line["line_text"] for line in read_table(sample_dir, "metric_lines") if plain_loads.json_line(line["line_text"])
+    )
     files, target = tmp_path / "files", str(tmp_path / "target")
     (files / "today").mkdir(parents=True)
 

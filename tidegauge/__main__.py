@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.operators import audits, checks, indicators, layers, series, studies
 from tidegauge.plans import build, loader_runs, refresh
+from tidegauge.rules import REFRESH_WINDOW_DAYS
 from tidegauge.sources import decoders, json_lines
 from tidegauge.sources.folders import new_version, table_paths
 from tidegauge.streaming import loads, signals
@@ -63,7 +64,7 @@ def make_parser() -> argparse.ArgumentParser:
     load = command("refresh", "decode what providers delivered and merge it", needs_target=False)
     load.add_argument("--persist", action="store_true", help="write the result; the default is a dry run")
     load.add_argument("--series", nargs="+", default=[], help="load only these catalogued series")
-    load.add_argument("--days", type=int, help=f"the window's length, by default {refresh.DEFAULT_WINDOW_DAYS}")
+    load.add_argument("--days", type=int, help=f"the window's length, by default {REFRESH_WINDOW_DAYS}")
     load.add_argument("--start-date", type=date.fromisoformat, help="the window's first day, for every series")
     load.add_argument("--end-date", type=date.fromisoformat, help="the window's last day, for every series")
     load.add_argument("--backfill", action="store_true", help="load each series' whole delivered history")

@@ -13,6 +13,7 @@ The results equal those of a plain window over the whole series.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,35 +70,33 @@ def rolling_zscore(chunked: DataFrame, keys: Sequence[str], column: str, size: i
     sums, whatever the size. The sums are taken relative to the pivot's value, which keeps them precise
     for large values and makes the deviation of a flat frame exactly zero.
     """
-    value, position = F.col(column), F.col("position")
+    value, position, offset = F.col(column), F.col("position"), F.col("offset")
+    sums = {"n": F.count(offset), "total": F.sum(offset), "squares": F.sum(offset * offset)}
     sides = {
         "back": (F.ceil(position / size), position.desc()),
         "on": (F.floor(position / size), position.asc()),
     }
     rows = chunked
     for side, (pivot, away_from_pivot) in sides.items():
-        run = (
-            Window.partitionBy("chunk", *keys, "pivot")
-            .orderBy(away_from_pivot)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        run = Window.partitionBy("chunk", *keys, "pivot").orderBy(away_from_pivot)
+        run = run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = (
+            rows.withColumn("pivot", pivot)
+            .withColumn("offset", value - F.first(value).over(run))
+            .withColumns({f"{name}_{side}": aggregate.over(run) for name, aggregate in sums.items()})
         )
-        rows = rows.withColumn("pivot", pivot).withColumn("offset", value - F.first(value).over(run))
-        rows = rows.withColumn(
-            side,
-            F.struct(
-                F.count("offset").over(run).alias("n"),
-                F.sum("offset").over(run).alias("total"),
-                F.sum(F.col("offset") * F.col("offset")).over(run).alias("squares"),
-            ),
-        )
-    in_order = Window.partitionBy("chunk", *keys).orderBy("position")
-    rows = rows.withColumn("back", F.lag("back", size - 1).over(in_order))
+
+    # The frame's first row holds the sums back from the pivot. The rows already are in this order.
+    in_order = Window.partitionBy("chunk", *keys).orderBy("pivot", "position")
+    rows = rows.withColumns(
+        {f"frame_{name}": F.lag(f"{name}_back", size - 1).over(in_order) + F.col(f"{name}_on") for name in sums}
+    )
 
     # Both sides hold the pivot itself, which adds one to the count and nothing to the sums.
-    is_full = F.col("back.n") + F.col("on.n") - 1 == size
-    total = F.col("back.total") + F.col("on.total")
-    variance = (F.col("back.squares") + F.col("on.squares") - total * total / size) / (size - 1)
-    zscore = (F.col("offset") - total / size) / F.sqrt(variance)
+    is_full = F.col("frame_n") - 1 == size
+    mean_offset = F.col("frame_total") / size
+    variance = (F.col("frame_squares") - F.col("frame_total") * mean_offset) / (size - 1)
+    zscore = (offset - mean_offset) / F.sqrt(variance)
     clamped = F.when(is_full & (variance > 0), F.greatest(F.lit(-cap), F.least(F.lit(cap), zscore)))
     return rows.select(*chunked.columns, clamped.alias("zscore"))
 
@@ -107,12 +106,14 @@ def rolling_percentile(chunked: DataFrame, keys: Sequence[str], column: str, siz
 
     It is null unless all those rows have values.
     """
-    frame = Window.partitionBy("chunk", *keys).orderBy("position").rowsBetween(1 - size, Window.currentRow)
-    at_or_below = F.size(F.filter("recent", lambda other: other <= F.col(column)))
+    # Piecing the frame together from short stretches is cheaper than collecting all of it for every row.
+    stretch = gcd(size, 30)
+    in_order = Window.partitionBy("chunk", *keys).orderBy("position")
+    at_or_below = F.array_size(F.filter("frame", lambda other: other <= F.col(column)))
     return (
-        chunked.withColumn("recent", F.collect_list(column).over(frame))
-        .withColumn("percentile", F.when(F.size("recent") == size, at_or_below / size))
-        .drop("recent")
+        chunked.withColumn("stretch", F.collect_list(column).over(in_order.rowsBetween(1 - stretch, Window.currentRow)))
+        .withColumn("frame", F.concat(*[F.lag("stretch", back).over(in_order) for back in range(0, size, stretch)]))
+        .select(*chunked.columns, F.when(F.array_size("frame") == size, at_or_below / size).alias("percentile"))
     )
 
 
@@ -165,53 +166,41 @@ def expanding_deviation(chunked: DataFrame, keys: Sequence[str], column: str, na
     pairwise update of Chan, Golub and LeVeque: the squared deviations of two parts add up, together with
     a term for the distance between their means. No large sums are subtracted, so nothing cancels.
     """
-    rows = chunked.withColumn("counted", F.when(~F.col("is_copy"), F.col(column)))
-    moments = {
-        "n": F.count("counted"),
-        "mean": F.avg("counted"),
-        "variance": F.var_pop("counted"),
-        "low": F.min("counted"),
-        "high": F.max("counted"),
-    }
+    value = F.when(~F.col("is_copy"), F.col(column))
     n, n_before = F.col("n"), F.zeroifnull("n_before")
-    between_means = F.pow(F.col("mean") - F.col("mean_before"), 2) * n * F.try_divide(n_before, n_before + n)
+    between_means = F.pow("distance", 2) * n * F.try_divide(n_before, n_before + n)
     added_squares = F.zeroifnull(F.col("variance") * n) + F.zeroifnull(between_means)
 
+    # A mean is held between its least and greatest term, so that rounding cannot move that of a flat stretch.
+    summaries = chunked.groupBy("chunk", *keys).agg(
+        F.count(value).alias("n"),
+        F.least(F.greatest(F.avg(value), F.min(value)), F.max(value)).alias("mean"),
+        F.var_pop(value).alias("variance"),
+    )
     earlier_chunks = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    pooled_mean = F.try_divide(F.sum(n * F.col("mean")).over(earlier_chunks), F.sum(n).over(earlier_chunks))
+    lowest, highest = F.min("mean").over(earlier_chunks), F.max("mean").over(earlier_chunks)
+    carried = ["n_before", "mean_before", "squares_before"]
     openings = (
-        rows.groupBy("chunk", *keys)
-        .agg(*[moment.alias(label) for label, moment in moments.items()])
-        .withColumn("n_before", F.sum("n").over(earlier_chunks))
-        .withColumn("mean_before", F.try_divide(F.sum(n * F.col("mean")).over(earlier_chunks), "n_before"))
-        .select(
-            "chunk",
-            *keys,
-            F.struct(
-                "n_before",
-                "mean_before",
-                F.sum(added_squares).over(earlier_chunks).alias("squares_before"),
-                F.min("low").over(earlier_chunks).alias("low_before"),
-                F.max("high").over(earlier_chunks).alias("high_before"),
-            ).alias("opening"),
-        )
+        summaries.withColumn("n_before", F.sum(n).over(earlier_chunks))
+        .withColumn("mean_before", F.least(F.greatest(pooled_mean, lowest), highest))
+        .withColumn("distance", F.col("mean") - F.col("mean_before"))
+        .withColumn("squares_before", F.sum(added_squares).over(earlier_chunks))
+        .select("chunk", *keys, *carried)
     )
 
     so_far = Window.partitionBy("chunk", *keys).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    within_chunk = {
+        "n": F.count(value).over(so_far),
+        "distance": F.avg(value - F.col("mean_before")).over(so_far),
+        "variance": F.var_pop(value).over(so_far),
+    }
     n_obs = n_before + n
-    all_equal = F.least("low", "low_before") == F.greatest("high", "high_before")
-    deviation = F.sqrt(F.try_divide(F.zeroifnull("squares_before") + added_squares, n_obs - 1))
+    deviation = F.when(n_obs >= 2, F.sqrt((F.zeroifnull("squares_before") + added_squares) / (n_obs - 1)))
     return (
-        rows.unionByName(openings, allowMissingColumns=True)
-        .select(
-            *chunked.columns,
-            F.first("opening").over(so_far).alias("opening"),
-            *[moment.over(so_far).alias(label) for label, moment in moments.items()],
-        )
+        chunked.unionByName(openings, allowMissingColumns=True)
+        .withColumns({label: F.first(label).over(so_far) for label in carried})
+        .withColumns(within_chunk)
         .where(F.col("position").isNotNull())
-        .select("*", "opening.*")
-        .select(
-            *chunked.columns,
-            n_obs.alias("n_obs"),
-            F.when(n_obs >= 2, F.when(all_equal, 0.0).otherwise(deviation)).alias(name),
-        )
+        .select(*chunked.columns, n_obs.alias("n_obs"), deviation.alias(name))
     )

@@ -1,6 +1,5 @@
 """Audits: reports with which an analyst confirms that the stored series and the indicators can be trusted."""
 
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,16 +16,19 @@ from tidegauge.functions.expressions import (
     utc_date,
 )
 from tidegauge.functions.windows import number_rows
-from tidegauge.operators.indicators import ONCHAIN_MEASURES, build_indicators
+from tidegauge.operators.indicators import ONCHAIN_MEASURES, build_indicators, stack_measures
 from tidegauge.operators.layers import stack_signals
 from tidegauge.operators.series import SERIES_KEY, current_values
-from tidegauge.rules import BANDS
+from tidegauge.rules import BANDS, REFRESH_WINDOW_DAYS
 from tidegauge.schemas import MARKET_METRICS, MARKET_PERIODS
 from tidegauge.sources.folders import observation_paths
 
 # Days are matched with periods by year. This last year stands for all later ones, so open periods end in it.
 LAST_YEAR = 2100
 
+# The keys under which providers put a record's figure when they do not use the metric's name, in order.
+FIGURE_KEYS = ["value", "OBS_VALUE", "Close", "total"]
+
 
 def in_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """Repeat each row, with `period_name`, for every period that holds its `day`.
@@ -83,16 +85,48 @@ def continuity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revision_delays(spark: SparkSession, data_dir: str, window_days: int = REFRESH_WINDOW_DAYS) -> DataFrame:
+    """How often and how late each source revises each metric, to see whether the refresh window is long enough.
+
+    An observation is revised if its source's last value differs from its first. The delay is the days from
+    its date to the first delivery of that last value. From `window_days` on, only a backfill would land it.
+    """
+    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observation = ["event_time", "source", *SERIES_KEY]
+    values = (
+        observations.withColumn("value", finite(F.col("value")))
+        .dropna(subset=["metric", "event_time", "value"])
+        .groupBy(*observation, "value")
+        .agg(F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen"))
+    )
+    histories = values.groupBy(*observation).agg(
+        F.min(F.struct("first_seen", "value")).alias("original"),
+        F.max(F.struct("last_seen", "value", "first_seen")).alias("final"),
+    )
+
+    is_revised = F.col("final.value") != F.col("original.value")
+    delay = F.when(is_revised, F.datediff(utc_date(F.col("final.first_seen")), utc_date(F.col("event_time"))))
+    change = F.when(is_revised, F.abs(F.try_divide("final.value", "original.value") - 1))
+    return histories.groupBy("source", "metric").agg(
+        F.count("*").alias("n_observations"),
+        F.count_if(is_revised).alias("n_revised"),
+        F.count_if(delay >= window_days).alias("n_beyond_window"),
+        F.max(delay).alias("max_delay_days"),
+        F.max(change).alias("max_relative_change"),
+    )
+
+
 def period_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' bottom and top with their first times, and its exact median and mean, in each named period."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
     periods = spark.read.schema(MARKET_PERIODS).parquet(f"{data_dir}/market_periods.parquet")
     group = [*SERIES_KEY, "period_name"]
-    values = current_values(observations).where(F.col("value").isNotNull()).withColumn("day", utc_date(F.col("event_time")))
+    values = current_values(observations).where(F.col("value").isNotNull())
+    values = in_periods(values.withColumn("day", utc_date(F.col("event_time"))), periods)
 
     # Spark's exact median holds a whole group in one task. Ranking the values in a distributed sort instead
     # puts the middle ones at known positions, which a join can look up.
-    ranked = number_rows(in_periods(values, periods).select(*group, "value", "event_time"), [*group, "value"])
+    ranked = number_rows(values.select(*group, "value", "event_time"), [*group, "value"])
     summary = ranked.groupBy(*group).agg(
         F.count("*").alias("n_values"),
         F.min("value").alias("min_value"),
@@ -119,7 +153,7 @@ def audit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
     fields = F.col("fields")
-    quoted_figure = F.coalesce(fields[F.col("metric")], *[fields[key] for key in ("value", "OBS_VALUE", "Close", "total")])
+    figure = F.coalesce(fields[F.col("metric")], *[fields[key] for key in FIGURE_KEYS])
     fund_flows = F.map_values(fields["etfs"].try_cast("map<string, variant>"))
     sum_of_funds = F.aggregate(fund_flows, F.lit(0.0), lambda total, flow: total + F.zeroifnull(json_number(flow)))
 
@@ -131,7 +165,7 @@ def audit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("payload").isNotNull().alias("has_payload"),
             fields.isNotNull().alias("is_parsed"),
             finite(F.col("value")).alias("value"),
-            decimal_number(quoted_figure.try_cast("string")).alias("figure"),
+            decimal_number(figure.try_cast("string")).alias("figure"),
             F.abs(sum_of_funds - json_number(fields["total"])).alias("fund_gap"),
         )
     )
@@ -153,22 +187,14 @@ def reconcile_provider_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the derived on-chain measures match the versions that a second provider publishes."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
     measures = {"btc_nupl": "nupl", "btc_mvrv_zscore": "mvrv_z", "btc_realized_price": "realized_price"}
-    indicators = build_indicators(observations, list(measures))
 
     # The second provider's series are stored under the indicators' own names.
-    sides = [
-        current_values(observations.where(F.col("metric").isin(*measures))).select(
-            "asset", F.col("metric").alias("indicator"), "event_time", F.col("value").alias("published")
-        )
-    ]
-    for name, measure in measures.items():
-        sides.append(
-            indicators[name].select("asset", F.lit(name).alias("indicator"), "event_time", F.col(measure).alias("derived"))
-        )
+    second_provider = current_values(observations.where(F.col("metric").isin(*measures)))
     pairs = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sides)
+        stack_measures(observations, measures)
+        .unionByName(second_provider.withColumnRenamed("metric", "indicator"), allowMissingColumns=True)
         .groupBy("asset", "indicator", "event_time")
-        .agg(F.max("derived").alias("derived"), F.max("published").alias("published"))
+        .agg(F.max("measure").alias("derived"), F.max("value").alias("published"))
         .dropna(subset=["derived", "published"])
     )
 
@@ -227,21 +253,12 @@ def provider_date_shift(spark: SparkSession, data_dir: str, max_shift: int = 21,
 def nearest_to_band_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest observation on each side of every on-chain band edge, to confirm that the score switches there."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    indicators = build_indicators(observations, list(ONCHAIN_MEASURES))
-    measured = reduce(
-        DataFrame.unionByName,
-        [
-            indicators[name].select(
-                "asset", F.lit(name).alias("indicator"), "event_time", F.col(column).alias("measure"), "normalized_value"
-            )
-            for name, column in ONCHAIN_MEASURES.items()
-        ],
-    )
 
     # Only the lowest and the highest observation of a band can be nearest to an edge.
     measure, reading = F.col("measure"), F.struct("event_time", "measure")
     candidates = (
-        measured.where(measure.isNotNull())
+        stack_measures(observations, ONCHAIN_MEASURES)
+        .where(measure.isNotNull())
         .groupBy("asset", "indicator", "normalized_value")
         .agg(
             F.min_by(reading, F.struct(measure, "event_time")).alias("lowest"),
@@ -250,11 +267,12 @@ def nearest_to_band_edges(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("asset", "indicator", "normalized_value", F.inline(F.array("lowest", "highest")))
     )
 
-    edges = F.coalesce(*[F.when(F.col("indicator") == name, F.lit(list(BANDS[name].edges))) for name in ONCHAIN_MEASURES])
+    names = list(ONCHAIN_MEASURES)
+    edges_of = F.map_from_arrays(F.lit(names), F.lit([list(BANDS[name].edges) for name in names]))
     is_above = measure >= F.col("edge")
     outwards = F.struct(F.when(is_above, measure).otherwise(-measure), "event_time")
     return (
-        candidates.withColumn("edge", F.explode(edges))
+        candidates.withColumn("edge", F.explode(edges_of[F.col("indicator")]))
         .groupBy("asset", "indicator", "edge", F.when(is_above, "at_or_above").otherwise("below").alias("side"))
         .agg(F.min_by(F.struct("event_time", "measure", "normalized_value"), outwards).alias("nearest"))
         .select("asset", "indicator", F.col("edge").cast("decimal(9, 2)"), "side", "nearest.*")
@@ -286,15 +304,10 @@ def signal_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
     periods = spark.read.schema(MARKET_PERIODS).parquet(f"{data_dir}/market_periods.parquet")
     names = sorted([*ONCHAIN_MEASURES, "btc_realized_price"])
-    directions = reduce(
-        DataFrame.unionByName,
-        [
-            scored.select("asset", F.lit(name).alias("indicator"), "event_time", F.signum("normalized_value").alias("sign"))
-            for name, scored in build_indicators(observations, names).items()
-        ],
-    )
-    days = directions.groupBy("asset", utc_date(F.col("event_time")).alias("day")).agg(
-        *[F.max_by("sign", F.when(F.col("indicator") == name, F.col("event_time"))).alias(name) for name in names]
+    scores = stack_measures(observations, dict.fromkeys(names, "normalized_value"))
+    sign = F.signum("normalized_value")
+    days = scores.groupBy("asset", utc_date(F.col("event_time")).alias("day")).agg(
+        *[F.max_by(sign, F.when(F.col("indicator") == name, F.col("event_time"))).alias(name) for name in names]
     )
 
     # With the five signs side by side, the ten comparisons are columns of one aggregation.

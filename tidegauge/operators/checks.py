@@ -6,10 +6,11 @@ job that runs it alone.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.expressions import SECONDS_PER_DAY, finite, signal_of
 from tidegauge.functions.windows import into_chunks, number_rows, running_aggregate
-from tidegauge.operators.indicators import align_metrics, build_indicators, indicator_inputs
-from tidegauge.operators.layers import layer_scores, signals_in_force, stack_signals
-from tidegauge.rules import FRESHNESS_BLOCKS, LAYER_OF, LAYERS, MIN_COVERAGE
+from tidegauge.operators.indicators import SCORED_COLUMN, align_metrics, build_indicators, indicator_inputs
+from tidegauge.operators.layers import layer_scores, layer_table, signals_in_force, stack_signals
+from tidegauge.rules import FRESHNESS_BLOCKS, LAYER_OF, LAYERS, MIN_COVERAGE, SIGNALS
 from tidegauge.schemas import CONTROLLED_LABELS, MARKET_METRICS, REFERENCE_POINTS, SERIES_CATALOG, VOCABULARY
-from tidegauge.sources.folders import new_version, observation_paths, scratch_folder
+from tidegauge.sources.folders import new_version, observation_paths, scratch_folder, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,13 @@ log = logging.getLogger(__name__)
 DEFAULT_NOW = datetime(2026, 2, 19, tzinfo=timezone.utc)
 
 # The row from which each of these indicators has a full window, and so must have a signal.
-SIGNAL_DUE_FROM_ROW = {"fed_balance_sheet": 2, "china_m2": 132, "eurozone_m3": 192, "nasdaq_tech_risk": 200, "usa_m2": 252}
+SIGNAL_DUE_FROM_ROW = {
+    "fed_balance_sheet": 2,
+    "china_m2": 132,
+    "eurozone_m3": 192,
+    "nasdaq_tech_risk": 200,
+    "usa_m2": 252,
+}
 
 MAX_CARRIED_ROWS = 5
 
@@ -249,7 +256,10 @@ def dead_yield_legs(observations: DataFrame) -> DataFrame:
     return (
         indicator_inputs(observations, ["yield_curve"])
         .groupBy("asset")
-        .agg(rows_since_last("input_1").alias("dgs2_trailing_rows"), rows_since_last("input_2").alias("dgs10_trailing_rows"))
+        .agg(
+            rows_since_last("input_1").alias("dgs2_trailing_rows"),
+            rows_since_last("input_2").alias("dgs10_trailing_rows"),
+        )
         .where(F.greatest("dgs2_trailing_rows", "dgs10_trailing_rows") > MAX_CARRIED_ROWS)
     )
 
@@ -292,19 +302,20 @@ def disputed_points(stack: DataFrame, points: DataFrame) -> DataFrame:
         & (F.col("indicator_name") == F.col("indicator"))
         & (F.col("point.event_date") == F.col("close.event_date"))
     )
-    actual = F.col("actual_normalized_value")
-    agrees = signal_of(actual).eqNullSafe(F.col("expected_signal")) & actual.eqNullSafe(F.col("expected_normalized_value"))
+    signals_agree = F.col("actual_signal").eqNullSafe(F.col("expected_signal"))
+    scores_agree = F.col("actual_normalized_value").eqNullSafe(F.col("expected_normalized_value"))
     return (
         points.alias("point")
         .join(closes.alias("close"), is_same_day, "left")
-        .where(~agrees)
+        .withColumn("actual_signal", signal_of(F.col("actual_normalized_value")))
+        .where(~(signals_agree & scores_agree))
         .select(
             "point_id",
             "point.asset",
             "indicator_name",
             "point.event_date",
             "expected_signal",
-            signal_of(actual).alias("actual_signal"),
+            "actual_signal",
             "expected_normalized_value",
             "actual_normalized_value",
             F.when(F.col("indicator").isNull(), "no_row").otherwise("mismatch").alias("problem"),
@@ -321,7 +332,7 @@ def check_reference_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return disputed_points(stack_signals(build_indicators(observations, names)), points)
 
 
-def invariant_counts(indicators: Mapping[str, DataFrame], scores: DataFrame) -> DataFrame:
+def invariant_counts(indicators: Mapping[str, DataFrame], stack: DataFrame) -> DataFrame:
     """Per asset and row-level law, how many rows it applies to and how many of those break it."""
     has_both_legs = F.col("dgs2").isNotNull() & F.col("dgs10").isNotNull()
     has_no_signal = F.col("layer_signal").isNull()
@@ -333,7 +344,7 @@ def invariant_counts(indicators: Mapping[str, DataFrame], scores: DataFrame) ->
         (indicators["btc_mvrv_zscore"], {"realized_cap_positive": F.col("realized_cap") > 0}),
         (indicators["btc_etf_net_flow"], {"session_flow_nonzero": F.col("net_flow_musd") != 0}),
         (
-            scores,
+            layer_scores(signals_in_force(stack)),
             {
                 "signal_needs_coverage": has_no_signal == (F.col("layer_coverage") < F.lit(MIN_COVERAGE)),
                 "score_in_range": F.col("layer_score").between(-1, 1),
@@ -341,7 +352,9 @@ def invariant_counts(indicators: Mapping[str, DataFrame], scores: DataFrame) ->
             },
         ),
     ]
-    verdicts = [table.withColumns(laws).unpivot("asset", list(laws), "rule_name", "holds") for table, laws in laws_of_tables]
+    verdicts = [
+        table.withColumns(laws).unpivot("asset", list(laws), "rule_name", "holds") for table, laws in laws_of_tables
+    ]
     return (
         reduce(DataFrame.unionByName, verdicts)
         .groupBy("asset", "rule_name")
@@ -354,7 +367,54 @@ def check_model_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the row-level laws of the indicator and layer tables. It passes if no law has a failed row."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
     indicators = build_indicators(observations)
-    return invariant_counts(indicators, layer_scores(signals_in_force(stack_signals(indicators))))
+    return invariant_counts(indicators, stack_signals(indicators))
+
+
+def count_failures(table: DataFrame, key: Sequence[str], tests: Mapping[str, Column]) -> DataFrame:
+    """Count the rows of any table that fail each test. Its key must be unique, and a null verdict passes."""
+    failures = [F.count_if(~holds).alias(name) for name, holds in tests.items()]
+    per_key = table.groupBy(*key).agg(F.count("*").alias("n_rows"), *failures)
+    totals = per_key.agg(
+        F.sum("n_rows").alias("rows_tested"),
+        F.sum(F.col("n_rows") - 1).alias("key_is_unique"),
+        *[F.sum(name).alias(name) for name in tests],
+    )
+    return totals.fillna(0).unpivot("rows_tested", None, "test_name", "rows_failed")
+
+
+def check_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the key, the required columns and the accepted values and ranges of every indicator and layer.
+
+    Unlike the other checks this one guards against a faulty change of a formula, not against faulty data.
+    """
+    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    indicators = build_indicators(observations)
+
+    reports = []
+    for name, scored in indicators.items():
+        tests = {
+            "time_is_present": F.col("event_time").isNotNull(),
+            "score_is_accepted": F.col("normalized_value").isin(-1.0, -0.6, -0.3, 0.0, 0.6, 1.0),
+            "score_needs_measure": F.col("normalized_value").isNull() == F.col(SCORED_COLUMN[name]).isNull(),
+        }
+        report = count_failures(scored, ["asset", "event_time"], tests)
+        reports.append(report.withColumn("model", F.lit(f"indicator_{name}")))
+
+    for layer, members in LAYERS.items():
+        tests = {
+            "date_is_present": F.col("signal_date").isNotNull(),
+            "coverage_is_a_share": F.col("layer_coverage").between(0, 1) & F.col("layer_coverage").isNotNull(),
+            "layer_signal_is_accepted": F.col("layer_signal").isin(*SIGNALS),
+        }
+        for member in members:
+            as_of, age = F.col(f"{member.indicator}_as_of"), F.col(f"{member.indicator}_data_age_days")
+            tests[f"{member.indicator}_expires_on_time"] = as_of.isNotNull() == age.between(0, member.max_age_days)
+        stack = stack_signals(indicators, {layer: members})
+        table = layer_table(stack, [member.indicator for member in members], with_data_age=True)
+        report = count_failures(table, ["asset", "signal_date"], tests)
+        reports.append(report.withColumn("model", F.lit(f"{layer}_layer")))
+
+    return reduce(DataFrame.unionByName, reports).select("model", "test_name", "rows_tested", "rows_failed")
 
 
 # The whole test run
@@ -379,6 +439,13 @@ MODEL_CHECKS = [
 WARN_ONLY = {"check_stale_metrics", "check_reference_points"}
 
 
+class SharedModels(NamedTuple):
+    """What the checks of the models have in common, built once for all of them."""
+
+    indicators: Mapping[str, DataFrame]
+    stack: DataFrame
+
+
 def run_data_tests(
     spark: SparkSession,
     data_dir: str,
@@ -396,33 +463,30 @@ def run_data_tests(
     chosen = list(dict.fromkeys(only)) or OBSERVATION_CHECKS + MODEL_CHECKS
     if unknown := set(chosen).difference(OBSERVATION_CHECKS, MODEL_CHECKS):
         raise ValueError(f"No such check: {', '.join(sorted(unknown))}")
-    target_dir = target_dir or scratch_folder(spark, "data-tests")
+    target_dir = target_dir or shared_folder(spark, "data-tests")
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
+    vocabulary = spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet")
+    points = spark.read.schema(REFERENCE_POINTS).parquet(f"{data_dir}/reference_points.parquet")
 
-    def build_shared_models() -> dict[str, DataFrame]:
-        models = dict(indicators or build_indicators(observations))
-        stack, stack_dir = stack_signals(models), scratch_folder(spark, "signal-stack")
+    def build_shared_models() -> SharedModels:
+        scored = indicators or build_indicators(observations)
+        stack, stack_dir = stack_signals(scored), scratch_folder(spark, "signal-stack")
         stack.write.parquet(stack_dir)
-        return {**models, "stack": spark.read.schema(stack.schema).parquet(stack_dir)}
+        return SharedModels(scored, spark.read.schema(stack.schema).parquet(stack_dir))
 
-    violations_of: dict[str, Callable[[], DataFrame]] = {
+    # The checks of the stored rows start at once. Those of the models wait for the shared build.
+    violations_of = {
         "check_required_columns": lambda: missing_required_columns(observations),
         "check_duplicate_observations": lambda: repeated_instants(observations),
-        "check_accepted_values": lambda: unlisted_labels(
-            observations, spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet")
-        ),
+        "check_accepted_values": lambda: unlisted_labels(observations, vocabulary),
         "check_value_ranges": lambda: out_of_range_values(observations),
         "check_stale_metrics": lambda: stale_metrics(observations, now),
         "check_trailing_imputation": lambda: dead_yield_legs(observations),
-        "check_stack_grain": lambda: crowded_days(shared.result()["stack"]),
-        "check_warmup": lambda: overdue_signals(shared.result()["stack"]),
-        "check_layer_complete": lambda: absent_indicators(shared.result()["stack"]),
-        "check_reference_points": lambda: disputed_points(
-            shared.result()["stack"], spark.read.schema(REFERENCE_POINTS).parquet(f"{data_dir}/reference_points.parquet")
-        ),
-        "check_model_invariants": lambda: invariant_counts(
-            shared.result(), layer_scores(signals_in_force(shared.result()["stack"]))
-        ).where(F.col("rows_failed") > 0),
+        "check_stack_grain": lambda: crowded_days(shared.result().stack),
+        "check_warmup": lambda: overdue_signals(shared.result().stack),
+        "check_layer_complete": lambda: absent_indicators(shared.result().stack),
+        "check_reference_points": lambda: disputed_points(shared.result().stack, points),
+        "check_model_invariants": lambda: invariant_counts(*shared.result()).where(F.col("rows_failed") > 0),
     }
 
     def run_check(name: str) -> tuple[str, str, int | None, str]:

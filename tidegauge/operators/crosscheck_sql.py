@@ -143,7 +143,8 @@ def _volatility(metric: str, smoothing: int, history: int) -> str:
                 THEN greatest(-3, least(3, (mean - avg(mean) OVER frame) / stddev_samp(mean) OVER frame))
             END AS zscore
         FROM (
-            SELECT *, CASE WHEN count(value) OVER recent = {smoothing} THEN list_avg(list(value) OVER recent) END AS mean
+            SELECT *,
+                CASE WHEN count(value) OVER recent = {smoothing} THEN list_avg(list(value) OVER recent) END AS mean
             FROM ({_aligned(value=metric)})
             WINDOW recent AS (PARTITION BY asset ORDER BY event_time ROWS {smoothing - 1} PRECEDING)
         )
@@ -260,7 +261,8 @@ BTC_MVRV_ZSCORE = _indicator(
     f"""
     SELECT *, CASE WHEN mvrv > 0 THEN market_cap / mvrv END AS realized_cap,
         stddev_samp(market_cap) OVER series AS market_cap_std, count(market_cap) OVER series AS n_obs,
-        CASE WHEN year(event_time) >= 2012 AND n_obs >= 365 AND min(market_cap) OVER series < max(market_cap) OVER series
+        CASE WHEN year(event_time) >= 2012 AND n_obs >= 365
+                AND min(market_cap) OVER series < max(market_cap) OVER series
             THEN (market_cap - realized_cap) / market_cap_std
         END AS mvrv_z
     FROM ({_aligned(market_cap="btc_market_cap", mvrv="btc_mvrv")})
@@ -383,6 +385,22 @@ SIGNALS_AS_OF = f"SELECT * EXCLUDE (weight) FROM ({_IN_FORCE})"
 
 LAYER_SCORES = _scores(_IN_FORCE)
 
+LAYER_CALENDARS = f"""
+    WITH in_force AS MATERIALIZED ({_IN_FORCE}),
+    rosters AS (
+        SELECT asset, layer, count(*) AS n_indicators, sum(weight)::DECIMAL(18, 4) AS layer_weight
+        FROM (SELECT DISTINCT asset, layer, indicator, weight FROM in_force) GROUP BY ALL
+    )
+    SELECT rosters.*, min(signal_date) AS first_day, max(signal_date) AS last_day,
+        min(signal_date) FILTER (layer_coverage >= 0.70) AS first_scored_day, last_day - first_day + 1 AS n_days,
+        count(*) FILTER (layer_signal = 'BULLISH') AS bullish_days,
+        count(*) FILTER (layer_signal = 'NEUTRAL') AS neutral_days,
+        count(*) FILTER (layer_signal = 'BEARISH') AS bearish_days
+    FROM rosters JOIN ({_scores("FROM in_force")}) AS scores
+        ON rosters.asset IS NOT DISTINCT FROM scores.asset AND rosters.layer = scores.layer
+    GROUP BY rosters.asset, rosters.layer, n_indicators, layer_weight
+"""
+
 LAYER_SCORE_BREAKDOWN = f"""
     SELECT asset, indicator, layer, signal_date, as_of_date, data_age_days, normalized_value, weight,
         (normalized_value::DECIMAL(3, 2) * weight)::DECIMAL(12, 6) AS contribution
@@ -439,7 +457,9 @@ RULE_BAND_SIGNALS = f"""
 """
 
 RULE_LAYER_SCORES = _scores(
-    _in_force(f"SELECT *, rule_name AS indicator, event_time::DATE AS event_date FROM ({_RULED_VALUES}) WHERE weight > 0")
+    _in_force(
+        f"SELECT *, rule_name AS indicator, event_time::DATE AS event_date FROM ({_RULED_VALUES}) WHERE weight > 0"
+    )
 )
 
 # Checks
@@ -571,7 +591,8 @@ DISPUTED_POINTS = f"""
 INVARIANT_COUNTS = f"""
     WITH scores AS MATERIALIZED ({LAYER_SCORES}),
     verdicts(asset, rule_name, holds) AS (
-        SELECT asset, 'spread_needs_both_legs', (raw_diff IS NULL) = (dgs2 IS NULL OR dgs10 IS NULL) FROM ({YIELD_CURVE})
+        SELECT asset, 'spread_needs_both_legs', (raw_diff IS NULL) = (dgs2 IS NULL OR dgs10 IS NULL)
+            FROM ({YIELD_CURVE})
         UNION ALL SELECT asset, 'nupl_below_one', nupl < 1 FROM ({BTC_NUPL}) WHERE nupl IS NOT NULL
         UNION ALL SELECT asset, 'realized_cap_positive', realized_cap > 0 FROM ({BTC_MVRV_ZSCORE})
             WHERE realized_cap IS NOT NULL
@@ -581,7 +602,8 @@ INVARIANT_COUNTS = f"""
         UNION ALL SELECT asset, 'onchain_start', signal_date >= DATE '2022-11-26' OR layer_signal IS NULL FROM scores
             WHERE layer = 'onchain'
     )
-    SELECT asset, rule_name, count(*) AS rows_tested, count(*) FILTER (NOT holds) AS rows_failed FROM verdicts GROUP BY ALL
+    SELECT asset, rule_name, count(*) AS rows_tested, count(*) FILTER (NOT holds) AS rows_failed
+    FROM verdicts GROUP BY ALL
 """
 
 DATA_TEST_GRADES = " UNION ALL ".join(
@@ -621,6 +643,27 @@ CONTINUITY_PROFILE = """
     GROUP BY asset, metric
 """
 
+REVISION_DELAYS = """
+    WITH versions AS (
+        SELECT source, metric, first_value(value) OVER deliveries AS original,
+            last_value(value) OVER deliveries AS final,
+            ingested_at::DATE - event_time::DATE AS delay, asset, event_time, value
+        FROM market_metrics WHERE metric IS NOT NULL AND event_time IS NOT NULL AND isfinite(value)
+        WINDOW deliveries AS (
+            PARTITION BY source, asset, metric, event_time ORDER BY ingested_at, value
+            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+        )
+    ),
+    observations AS (
+        SELECT source, metric, original, final, min(delay) FILTER (value = final AND final <> original) AS delay
+        FROM versions GROUP BY source, asset, metric, event_time, original, final
+    )
+    SELECT source, metric, count(*) AS n_observations, count(delay) AS n_revised,
+        count(*) FILTER (delay >= 30) AS n_beyond_window, max(delay)::INT AS max_delay_days,
+        max(abs(final / nullif(original, 0) - 1)) FILTER (delay IS NOT NULL) AS max_relative_change
+    FROM observations GROUP BY ALL
+"""
+
 PERIOD_EXTREMES = f"""
     SELECT asset, metric, period_name, count(*) AS n_values,
         min(value) AS min_value, first(event_time ORDER BY value, event_time) AS min_time,
@@ -633,25 +676,30 @@ PERIOD_EXTREMES = f"""
 
 PAYLOAD_AUDIT = r"""
     WITH parsed AS MATERIALIZED (
-        SELECT metric, value, payload, if(json_valid(payload) AND ltrim(payload) LIKE '{%', payload, NULL)::JSON AS record
+        SELECT metric, value, payload,
+            if(json_valid(payload) AND ltrim(payload) LIKE '{%', payload, NULL)::JSON AS record
         FROM market_metrics WHERE metric IS NOT NULL
     ),
     figures AS (
         SELECT *,
             [key FOR key IN [metric, 'value', 'OBS_VALUE', 'Close', 'total'] IF key IN json_keys(record)][1] AS key,
             trim(json_extract_string(record, '/' || key)) AS text,
-            if(regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast(text AS DOUBLE), NULL) AS figure,
+            if(regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'),
+                try_cast(text AS DOUBLE), NULL) AS figure,
             isfinite(figure) AND isfinite(value) AS is_compared,
-            CASE WHEN json_type(record, '$.etfs') = 'OBJECT' AND json_type(record, '$.total') SIMILAR TO 'DOUBLE|U?BIGINT'
+            CASE WHEN json_type(record, '$.etfs') = 'OBJECT'
+                    AND json_type(record, '$.total') SIMILAR TO 'DOUBLE|U?BIGINT'
                 THEN json_extract(record, '$.total')::DOUBLE - coalesce(list_sum([
-                    flow::DOUBLE FOR flow IN json_extract(record, '$.etfs.*') IF json_type(flow) SIMILAR TO 'DOUBLE|U?BIGINT'
+                    flow::DOUBLE FOR flow IN json_extract(record, '$.etfs.*')
+                    IF json_type(flow) SIMILAR TO 'DOUBLE|U?BIGINT'
                 ]), 0)
             END AS fund_gap
         FROM parsed
     )
     SELECT metric, count(*) AS n_rows, count(*) - count(payload) AS n_without,
         count(payload) - count(record) AS n_unparsable, count(*) FILTER (is_compared) AS n_compared,
-        count(*) FILTER (is_compared AND abs(value - figure) > 1e-9 * greatest(abs(value), abs(figure))) AS n_value_mismatch,
+        count(*) FILTER (is_compared AND abs(value - figure) > 1e-9 * greatest(abs(value), abs(figure)))
+            AS n_value_mismatch,
         count(*) FILTER (abs(fund_gap) > 0.05) AS n_fund_mismatch
     FROM figures GROUP BY metric
 """
@@ -677,7 +725,8 @@ PROVIDER_RECONCILIATION = " UNION ALL ".join(
 
 PROVIDER_DATE_SHIFT = f"""
     SELECT derived.asset, shift_days::INT AS shift_days, count(*) AS n_pairs, avg(abs(nupl - value)) AS mean_abs_diff,
-        row_number() OVER (PARTITION BY derived.asset ORDER BY mean_abs_diff, abs(shift_days), shift_days) = 1 AS is_best
+        row_number() OVER (PARTITION BY derived.asset ORDER BY mean_abs_diff, abs(shift_days), shift_days) = 1
+            AS is_best
     FROM (SELECT *, unnest(generate_series(-21, 21)) AS shift_days FROM ({BTC_NUPL})) AS derived
     JOIN ({CURRENT_VALUES}) AS published
         ON derived.asset IS NOT DISTINCT FROM published.asset
@@ -724,7 +773,8 @@ SIGNAL_AGREEMENT = f"""
             SELECT asset, indicator, event_time, signal FROM ({STACKED_SIGNALS}) WHERE layer = 'onchain'
             UNION ALL SELECT asset, 'btc_realized_price', event_time, signal FROM ({BTC_REALIZED_PRICE})
         )
-        QUALIFY row_number() OVER (PARTITION BY asset, indicator, day ORDER BY event_time DESC) = 1 AND signal IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY asset, indicator, day ORDER BY event_time DESC) = 1
+            AND signal IS NOT NULL
     )
     SELECT a.asset, period_name, a.indicator AS indicator_a, b.indicator AS indicator_b, count(*) AS n_days,
         count(*) FILTER (a.signal <> b.signal) / count(*) AS share_different,
@@ -786,7 +836,8 @@ REGIME_OUTLOOK = f"""
         SELECT walk.asset, walk.layer, walk.from_signal, step.to_signal, horizon_days + 1,
             sum(walk.probability * step.probability)
         FROM walk JOIN one_day AS step
-            ON walk.asset IS NOT DISTINCT FROM step.asset AND walk.layer = step.layer AND walk.to_signal = step.from_signal
+            ON walk.asset IS NOT DISTINCT FROM step.asset AND walk.layer = step.layer
+                AND walk.to_signal = step.from_signal
         WHERE horizon_days < 30 GROUP BY ALL
     )
     SELECT * FROM walk WHERE horizon_days IN (1, 7, 30)

@@ -8,6 +8,7 @@ into words for readers.
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,8 +50,27 @@ INPUT_METRICS = {
 # The indicators that look at one instant only, and so need no ordering.
 POINTWISE = {"btc_nupl", "btc_sopr", "btc_rhodl_ratio", "btc_realized_price"}
 
-# The column that each on-chain indicator scores.
-ONCHAIN_MEASURES = {"btc_nupl": "nupl", "btc_mvrv_zscore": "mvrv_z", "btc_sopr": "sopr", "btc_rhodl_ratio": "rhodl"}
+# The measure that each indicator scores.
+SCORED_COLUMN = {
+    "yield_curve": "raw_diff",
+    "fed_balance_sheet": "delta",
+    "dxy": "distance",
+    "spx": "distance",
+    "nasdaq_tech_risk": "distance_to_ma200",
+    "vix": "zscore",
+    "move": "zscore",
+    "usa_m2": "yoy_percentile",
+    "eurozone_m3": "yoy_percentile",
+    "china_m2": "yoy_percentile",
+    "btc_etf_net_flow": "net_flow_musd",
+    "btc_exchange_net_flow": "net_flow_btc",
+    "btc_nupl": "nupl",
+    "btc_mvrv_zscore": "mvrv_z",
+    "btc_sopr": "sopr",
+    "btc_rhodl_ratio": "rhodl",
+    "btc_realized_price": "distance",
+}
+ONCHAIN_MEASURES = {name: SCORED_COLUMN[name] for name, layer in LAYER_OF.items() if layer == "onchain"}
 
 # Until then most coins had been mined before there was a price, so realized value says little.
 REALIZED_VALUE_FROM = datetime(2012, 1, 1, tzinfo=timezone.utc)
@@ -421,6 +441,18 @@ def build_indicators(observations: DataFrame, names: Sequence[str] = tuple(LAYER
     return {name: FORMULAS[name](inputs) for name in names}
 
 
+def stack_measures(observations: DataFrame, measure_of: Mapping[str, str]) -> DataFrame:
+    """One chosen column of each named indicator, as `measure`, in a long table with the rows' scores."""
+    indicators = build_indicators(observations, list(measure_of))
+    parts = [
+        indicators[name]
+        .withColumns({"indicator": F.lit(name), "measure": F.col(column)})
+        .select("asset", "indicator", "event_time", "measure", "normalized_value")
+        for name, column in measure_of.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # One job per indicator, for when only that one is wanted
 
 

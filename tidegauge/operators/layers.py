@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidegauge.functions.expressions import bias_of, signal_of, utc_date
 from tidegauge.operators.indicators import build_indicators
 from tidegauge.operators.series import current_values
-from tidegauge.rules import LAYER_BULLISH_FROM, LAYER_NEUTRAL_FROM, LAYERS, MIN_COVERAGE, Member
+from tidegauge.rules import LAYER_BULLISH_FROM, LAYER_NEUTRAL_FROM, LAYERS, MIN_COVERAGE, SIGNALS, Member
 from tidegauge.schemas import INDICATOR_RULES, MARKET_METRICS
 from tidegauge.sources.folders import observation_paths
 
@@ -167,6 +167,27 @@ def signals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def layer_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asset and layer, the indicators and weight behind it, its span, and its days under each signal."""
+    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    in_force = signals_in_force(stack_signals(build_indicators(observations)))
+
+    # Every indicator that an asset has is listed on each of its days, so these two are the same on all of them.
+    roster = [F.count("*").alias("n_indicators"), F.sum("weight").alias("layer_weight")]
+    signal = F.col("layer_signal")
+    return (
+        layer_scores(in_force, roster)
+        .groupBy("asset", "layer", "n_indicators", "layer_weight")
+        .agg(
+            F.min("signal_date").alias("first_day"),
+            F.max("signal_date").alias("last_day"),
+            F.min(F.when(signal.isNotNull(), F.col("signal_date"))).alias("first_scored_day"),
+            F.count("*").alias("n_days"),
+            *[F.count_if(signal == name).alias(f"{name.lower()}_days") for name in SIGNALS],
+        )
+    )
+
+
 def layer_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each indicator contributes to its layer's newest score. Expired indicators are listed too."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))

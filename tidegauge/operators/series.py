@@ -93,12 +93,14 @@ def series_trend_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
     series = number_rows(current_values(observations).drop("ingested_at"), SERIES_KEY)
 
+    # Spark adds up a sliding frame anew for every row, so the 200 rows are taken as ten sums of twenty.
     in_order = Window.partitionBy("chunk", *SERIES_KEY).orderBy("position")
-    last_200 = in_order.rowsBetween(-199, Window.currentRow)
+    last_20 = in_order.rowsBetween(-19, Window.currentRow)
     return (
         forward_fill(into_chunks(series, lookback=199), SERIES_KEY, {"filled_value": "value"})
         .withColumn("previous", F.lag("value").over(in_order))
-        .withColumn("ma200", F.when(F.count("value").over(last_200) == 200, F.avg("value").over(last_200)))
+        .withColumn("sum_of_20", F.when(F.count("value").over(last_20) == 20, F.sum("value").over(last_20)))
+        .withColumn("ma200", sum(F.lag("sum_of_20", back).over(in_order) for back in range(0, 200, 20)) / 200)
         .where(~F.col("is_copy"))
         .select(
             "asset",

@@ -20,8 +20,8 @@ from tidegauge.plans.loader_runs import clean_batch, to_table_rows, validate
 from tidegauge.plans.refresh import refresh
 from tidegauge.rules import LAYER_OF, LAYERS, MESSAGES
 from tidegauge.schemas import LAYER_TABLES, LOADER_PAYLOADS, MARKET_METRICS, VOCABULARY
-from tidegauge.sources.folders import new_version, observation_paths, scratch_folder
-from tidegauge.sources.merge import merge_rows
+from tidegauge.sources.folders import new_version, observation_paths, scratch_folder, shared_folder
+from tidegauge.sources.merge import apply_changes, change_set
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def checked_layer_table(layer: str, stack: DataFrame) -> DataFrame:
 
 def publish_layer(spark: SparkSession, data_dir: str, target_dir: str | None, layer: str) -> DataFrame:
     """Build one layer from the observation table, replace its table in the target, and return what was published."""
-    target_dir = target_dir or scratch_folder(spark, "build")
+    target_dir = target_dir or shared_folder(spark, "build")
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
     indicators = build_indicators(observations, MODELS[f"{layer}_layer"])
     table = checked_layer_table(layer, stack_signals(indicators))
@@ -90,13 +90,15 @@ def build_models(spark: SparkSession, data_dir: str, target_dir: str, only: Sequ
             table = checked_layer_table(layer, models[f"{layer}_signals"])
             models[f"{layer}_layer"] = table.sortWithinPartitions("asset", "signal_date")
 
+    def publish(name: str) -> DataFrame:
+        folder = new_version(spark, f"{target_dir}/{name}")
+        models[name].write.parquet(folder)
+        return spark.read.schema(models[name].schema).parquet(folder)
+
     # The tables do not depend on each other, so they are written side by side to keep the cluster busy.
-    folders = {name: new_version(spark, f"{target_dir}/{name}") for name in chosen}
     with ThreadPoolExecutor() as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(models[name].write.parquet), folders[name]) for name in chosen]
-    for name, write in zip(chosen, writes):
-        write.result()
-        models[name] = spark.read.schema(models[name].schema).parquet(folders[name])
+        writes = {name: pool.submit(inheritable_thread_target(spark)(publish), name) for name in chosen}
+    models.update({name: write.result() for name, write in writes.items()})
 
     for name, model in models.items():
         model.createOrReplaceTempView(name)
@@ -114,24 +116,25 @@ def published_scores(models: Mapping[str, DataFrame]) -> DataFrame:
 
 def build_all_layers(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """The whole model build. Returns the published scores, one row per asset, layer and day."""
-    return published_scores(build_models(spark, data_dir, target_dir or scratch_folder(spark, "build")))
+    return published_scores(build_models(spark, data_dir, target_dir or shared_folder(spark, "build")))
 
 
 def rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published days that landing the pending loader payloads would add, remove or change.
 
-    A changed day appears twice, with `side` old and new. Both builds stay in scratch folders.
+    A changed day appears twice, with `side` old and new. Neither build touches the published tables.
     """
     stored = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
     payloads = spark.read.schema(LOADER_PAYLOADS).parquet(f"{data_dir}/loader_payloads.parquet")
     vocabulary = spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet")
-    merged = merge_rows(stored, clean_batch(validate(to_table_rows(payloads), vocabulary)))
+
+    changes = change_set(stored, clean_batch(validate(to_table_rows(payloads), vocabulary)))
+    changes_dir = scratch_folder(spark, "pending-changes")
+    changes.write.parquet(changes_dir)
+    merged = apply_changes(stored, spark.read.schema(changes.schema).parquet(changes_dir))
 
     def build(side: str, observations: DataFrame) -> DataFrame:
-        scores = layer_scores(signals_in_force(stack_signals(build_indicators(observations))))
-        folder = scratch_folder(spark, f"{side}-scores")
-        scores.write.parquet(folder)
-        scores = spark.read.schema(scores.schema).parquet(folder)
+        scores = layer_scores(signals_in_force(stack_signals(build_indicators(observations)))).checkpoint()
         log.info("Rows per layer in the %s build: %s", side, dict(scores.groupBy("layer").count().collect()))
         return scores.withColumn("side", F.lit(side))
 
@@ -159,7 +162,7 @@ def daily_run(
     Failed loads, late feeds and failed checks are reported in `refresh_loads`, `source_freshness` and
     `data_tests`, and remove no rows. Every stage can be repeated, so a day that stopped is simply run again.
     """
-    target_dir = target_dir or scratch_folder(spark, "daily-run")
+    target_dir = target_dir or shared_folder(spark, "daily-run")
     refresh(spark, data_dir, target_dir)
     models = build_models(spark, data_dir, target_dir)
 

@@ -30,7 +30,9 @@ MACRO_LAYER = _layer_table(
     "macro", "yield_curve fed_balance_sheet dxy vix spx nasdaq_tech_risk move eurozone_m3 usa_m2 china_m2".split()
 )
 CRYPTO_LIQUIDITY_LAYER = _layer_table("crypto_liquidity", ["btc_etf_net_flow", "btc_exchange_net_flow"])
-ONCHAIN_LAYER = _layer_table("onchain", ["btc_nupl", "btc_mvrv_zscore", "btc_sopr", "btc_rhodl_ratio"], with_data_age=True)
+ONCHAIN_LAYER = _layer_table(
+    "onchain", ["btc_nupl", "btc_mvrv_zscore", "btc_sopr", "btc_rhodl_ratio"], with_data_age=True
+)
 
 _VALIDATED = r"""
     WITH terms AS (SELECT field_name || '=' || term FROM vocabulary)

@@ -20,8 +20,8 @@ from tidegauge.functions.expressions import (
     utc_date,
     utc_midnight,
 )
-from tidegauge.schemas import LOADER_PAYLOADS, MARKET_METRICS, VOCABULARY
-from tidegauge.sources.folders import new_version, observation_paths, scratch_folder, version_labels
+from tidegauge.schemas import LOADER_PAYLOADS, MARKET_METRICS, VOCABULARY, WRITE_KEY
+from tidegauge.sources.folders import new_version, observation_paths, shared_folder, version_labels
 from tidegauge.sources.merge import change_set, check_labels, keep_last, upsert
 
 log = logging.getLogger(__name__)
@@ -135,7 +135,7 @@ def land_day_by_day(spark: SparkSession, data_dir: str, target_dir: str) -> int:
 
 def land_loader_payloads(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Land the loaders' payloads as one batch, and return the observation table."""
-    target_dir = target_dir or scratch_folder(spark, "land")
+    target_dir = target_dir or shared_folder(spark, "land")
     land_as_one_batch(spark, data_dir, target_dir)
     return spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, target_dir))
 
@@ -145,7 +145,7 @@ def catch_up_missed_runs(spark: SparkSession, data_dir: str, target_dir: str | N
 
     One batch would stamp a value with its last delivery. This way `ingested_at` is still its first.
     """
-    target_dir = target_dir or scratch_folder(spark, "catch-up")
+    target_dir = target_dir or shared_folder(spark, "catch-up")
     land_day_by_day(spark, data_dir, target_dir)
     return spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
 
@@ -191,8 +191,13 @@ def merge_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet")
     stored = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
 
+    # A merge never compares the original records, so they need not be parsed here.
+    rows = to_table_rows(payloads).withColumn("payload", F.lit(None).cast("string"))
+    batch = clean_batch(validate(rows, vocabulary))
+
     # Stored rows older than every payload cannot match, and the scan can skip them.
-    rows = to_table_rows(payloads)
-    first_day = rows.agg(F.min(utc_date(F.col("event_time")))).first()[0]
+    (first_day,) = rows.agg(F.min(utc_date(F.col("event_time")))).first()
     overlap = stored.where(F.col("event_time") >= utc_midnight(F.lit(first_day).cast("date")))
-    return change_set(overlap, clean_batch(validate(rows, vocabulary))).withColumnRenamed("value", "new_value")
+    return change_set(overlap, batch).select(
+        *WRITE_KEY, F.col("value").alias("new_value"), "matched_rows", "changed_rows", "action"
+    )

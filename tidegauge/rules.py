@@ -201,3 +201,6 @@ LAYER_BULLISH_FROM = Decimal("0.3")
 LAYER_NEUTRAL_FROM = Decimal("-0.3")
 
 SIGNALS = ("BULLISH", "NEUTRAL", "BEARISH")
+
+# Providers revise a figure for about a month, so the daily refresh merges this many days again.
+REFRESH_WINDOW_DAYS = 30

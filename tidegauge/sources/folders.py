@@ -18,15 +18,26 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under `spark.checkpoint.dir`, the storage that all executors share and that outlives them."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.split("[")[0] != "local":
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.split("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidegauge-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidegauge-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/{purpose}-{uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A place for an intermediate table, in a new shared folder that is removed when the application ends."""
+    folder = shared_folder(spark, "scratch")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return f"{folder}/{purpose}"
 
 
 def new_version(

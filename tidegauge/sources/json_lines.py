@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, TimestampType
 
 from tidegauge.functions.expressions import json_document, json_number
 from tidegauge.schemas import MARKET_METRICS, METRIC_LINES
-from tidegauge.sources.folders import new_version, observation_paths, scratch_folder, table_paths
+from tidegauge.sources.folders import new_version, observation_paths, shared_folder, table_paths
 from tidegauge.sources.merge import write_by_period
 
 log = logging.getLogger(__name__)
@@ -101,7 +101,7 @@ def load_json_lines(
     """
     if mode not in ("append", "replace"):
         raise ValueError(f"The mode must be append or replace, not {mode!r}")
-    target_dir = target_dir or scratch_folder(spark, "load-json-lines")
+    target_dir = target_dir or shared_folder(spark, "load-json-lines")
     if files_dir:
         text = spark.read.text(files_dir, recursiveFileLookup=True)
         lines = text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))

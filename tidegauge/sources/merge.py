@@ -77,9 +77,10 @@ def _is_revision() -> Column:
 
 
 def change_set(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """What a merge would do with each row of a batch: `insert` it, `update` with it, or leave it `unchanged`.
+    """Add to each row of a batch the `action` that a merge would take: insert, update or unchanged.
 
-    Matches are counted over an inner join, which Spark can split where one key is stored very many times.
+    The batch holds each key once. Its matches are counted over an inner join, which Spark can split where
+    one key is stored very many times.
     """
     matches = (
         stored.alias("stored")
@@ -87,29 +88,30 @@ def change_set(stored: DataFrame, batch: DataFrame) -> DataFrame:
         .groupBy(*[f"batch.{name}" for name in WRITE_KEY])
         .agg(F.count("*").alias("matched_rows"), F.count_if(_is_revision()).alias("changed_rows"))
     )
-    action = F.when(F.col("matched_rows") == 0, "insert").when(F.col("changed_rows") > 0, "update").otherwise("unchanged")
+    action = F.when(F.col("matched_rows") == 0, "insert").when(F.col("changed_rows") > 0, "update")
     return (
         batch.alias("batch")
         .join(matches.alias("stored"), _same_key(), "left")
-        .select(*[f"batch.{name}" for name in WRITE_KEY], "value", "matched_rows", "changed_rows")
+        .select("batch.*", "matched_rows", "changed_rows")
         .fillna(0, ["matched_rows", "changed_rows"])
-        .withColumn("action", action)
+        .withColumn("action", action.otherwise("unchanged"))
     )
 
 
-def merge_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows with a batch's revisions applied and its new keys added. The batch has each key once."""
-    revised = (
-        stored.alias("stored")
-        .join(batch.alias("batch"), _same_key(), "left")
-        .select(
-            *[f"stored.{name}" for name in WRITE_KEY],
-            *[F.when(_is_revision(), F.col(f"batch.{name}")).otherwise(F.col(f"stored.{name}")).alias(name) for name in REVISED],
-        )
-    )
-    stored_keys = stored.select(*WRITE_KEY).distinct()
-    inserted = batch.alias("batch").join(stored_keys.alias("stored"), _same_key(), "left_anti")
-    return revised.select(*MARKET_METRICS.names).unionByName(inserted.select(*MARKET_METRICS.names))
+def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows with a change set's revisions applied and its new keys added.
+
+    Only the revisions are joined. They are usually few enough to broadcast, so the wide rows need no shuffle.
+    """
+    revisions = changes.where(F.col("action") == "update")
+    inserts = changes.where(F.col("action") == "insert").select(*MARKET_METRICS.names)
+
+    is_revision = _is_revision()
+    columns = {name: F.col(f"stored.{name}") for name in MARKET_METRICS.names}
+    for name in REVISED:
+        columns[name] = F.when(is_revision, F.col(f"batch.{name}")).otherwise(columns[name]).alias(name)
+    revised = stored.alias("stored").join(revisions.alias("batch"), _same_key(), "left").select(*columns.values())
+    return revised.unionByName(inserts)
 
 
 def event_period() -> Column:
@@ -140,7 +142,7 @@ def write_by_period(rows: DataFrame, folder: str, sort_by: Sequence[str] = ("met
 
 
 def upsert(batch: DataFrame, data_dir: str, target_dir: str, label: str = "") -> DataFrame:
-    """Merge a batch into the observation table in `target_dir`, and return the keys that changed it.
+    """Merge a batch into the observation table in `target_dir`, and return the rows that changed it.
 
     The first merge starts that table from the one in `data_dir`. Nothing is deleted, and merging the same
     batch again changes nothing. The batch is staged first; a merge that fails leaves it there to inspect.
@@ -152,22 +154,24 @@ def upsert(batch: DataFrame, data_dir: str, target_dir: str, label: str = "") ->
     staged = spark.read.schema(MARKET_METRICS).parquet(staging_dir)
     staged_per_period = dict(staged.groupBy(event_period()).count().collect())
 
+    # Find the changes, reading only the key and compared columns of the periods that the batch covers.
     paths = observation_paths(spark, data_dir, target_dir)
     overlap = spark.read.schema(MARKET_METRICS).parquet(*paths_of_periods(paths, staged_per_period))
-    changes = change_set(overlap.where(event_period().isin(*staged_per_period)), staged).where(F.col("action") != "unchanged")
+    overlap = overlap.where(event_period().isin(*staged_per_period))
+    changes = change_set(overlap, staged).where(F.col("action") != "unchanged")
     changes_dir = new_version(spark, f"{target_dir}/merge_changes", label=label)
     changes.write.parquet(changes_dir)
     changes = spark.read.schema(changes.schema).parquet(changes_dir)
-    touched_per_period = dict(changes.groupBy(event_period()).agg(F.sum(F.greatest("changed_rows", F.lit(1)))).collect())
-
-    is_first_merge = not table_paths(spark, table_dir)
-    is_touched = event_period().isin(*touched_per_period)
-    stored = spark.read.schema(MARKET_METRICS).parquet(*(paths if is_first_merge else paths_of_periods(paths, touched_per_period)))
-    merged = merge_rows(stored.where(is_touched), staged.where(is_touched))
-    if is_first_merge:
-        write_by_period(merged.unionByName(stored.where(~is_touched)), new_version(spark, table_dir, "full", label))
+    rows_touched = F.sum(F.when(F.col("action") == "insert", 1).otherwise(F.col("changed_rows")))
+    touched_per_period = dict(changes.groupBy(event_period()).agg(rows_touched).collect())
+
+    # Rewrite the periods that change. A target that has no table yet gets all of them.
+    if table_paths(spark, table_dir):
+        paths, version = paths_of_periods(paths, touched_per_period), new_version(spark, table_dir, "patch", label)
     else:
-        write_by_period(merged, new_version(spark, table_dir, "patch", label))
+        version = new_version(spark, table_dir, "full", label)
+    stored = spark.read.schema(MARKET_METRICS).parquet(*paths)
+    write_by_period(apply_changes(stored, changes), version)
 
     staging_path = spark._jvm.org.apache.hadoop.fs.Path(staging_dir)
     staging_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(staging_path, True)

@@ -4,6 +4,8 @@ Each job takes whatever has arrived since its checkpoint and then stops, so run
 the same target. There are no watermarks, because a revision must land however old its date is. Spark may
 repeat the batch during which a job stopped, so every write below either changes nothing when repeated or
 carries the batch's number and is skipped when that number is already there.
+
+The source paths are in braces, which makes them patterns that match a single file as well as a folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tidegauge.plans.refresh import LoadWindow, delivered_rows, grade_deliveries, response_deliveries, series_settings
 from tidegauge.schemas import MARKET_METRICS, METRIC_LINES, PROVIDER_RESPONSES, WRITE_KEY
-from tidegauge.sources.folders import new_version, observation_paths, scratch_folder, table_paths, version_labels
+from tidegauge.sources.folders import new_version, observation_paths, shared_folder, table_paths, version_labels
 from tidegauge.sources.json_lines import file_report, parse_lines
-from tidegauge.sources.merge import keep_last, upsert, write_by_period
+from tidegauge.sources.merge import event_period, keep_last, paths_of_periods, upsert, write_by_period
 
 
 def stream_refresh_responses(
@@ -24,39 +26,41 @@ def stream_refresh_responses(
     Each response is a load of its own, and the failed ones are listed in `failed_responses`. What has been
     delivered is kept in `delivered`, so that an older fetch which arrives late cannot undo a newer one.
     """
-    target_dir = target_dir or scratch_folder(spark, "stream-refresh")
+    target_dir = target_dir or shared_folder(spark, "stream-refresh")
     failed_dir, delivered_dir = f"{target_dir}/failed_responses", f"{target_dir}/delivered"
     order = ["delivery_id", "pos"]
 
-    def merge_arrivals(responses: DataFrame, batch_id: int) -> None:
-        session, label = responses.sparkSession, f"batch-{batch_id}"
-        deliveries = grade_deliveries(response_deliveries(responses, series_settings(session, data_dir)), LoadWindow())
-        decoded_dir = scratch_folder(session, "decoded-deliveries")
-        deliveries.write.parquet(decoded_dir)
-        deliveries = spark.read.schema(deliveries.schema).parquet(decoded_dir)
+    responses = (
+        spark.readStream.schema(PROVIDER_RESPONSES)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/{{provider_responses.parquet}}")
+    )
+    graded = grade_deliveries(response_deliveries(responses, series_settings(spark, data_dir)), LoadWindow())
 
+    def merge_arrivals(deliveries: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
+        deliveries = deliveries.checkpoint()
         if label not in version_labels(spark, failed_dir):
             failed = deliveries.where(F.col("status") != "ok")
             failed = failed.select(F.col("delivery_id").alias("response_id"), "series", "fetched_at", "status")
             failed.write.parquet(new_version(spark, failed_dir, "append", label))
 
-        arrived = keep_last(delivered_rows(deliveries.where(F.col("status") == "ok")), order).drop("n_occurrences")
+        arrived = keep_last(delivered_rows(deliveries.where(F.col("status") == "ok")), order)
         arrived_dir = new_version(spark, delivered_dir, "append", label)
-        arrived.sortWithinPartitions("event_time").write.parquet(arrived_dir)
-        arrived = spark.read.schema(arrived.schema).parquet(arrived_dir)
+        write_by_period(arrived, arrived_dir)
+        keys = spark.read.schema(arrived.schema).parquet(arrived_dir).select(*WRITE_KEY)
+        periods = {period for (period,) in keys.select(event_period()).distinct().collect()}
 
-        # For the keys that just arrived, the batch is the latest of all their deliveries so far.
+        # For the keys that just arrived, the batch is the latest of all their deliveries so far. Structs
+        # compare equal with nulls inside, so the join also finds the keys without an asset or a timeframe.
         key = F.struct(*WRITE_KEY).alias("key")
-        delivered = spark.read.schema(arrived.schema).parquet(*table_paths(spark, delivered_dir))
-        rivals = delivered.select("*", key).join(arrived.select(key), "key", "left_semi")
+        delivered_paths = paths_of_periods(table_paths(spark, delivered_dir), periods)
+        delivered = spark.read.schema(arrived.schema).parquet(*delivered_paths)
+        rivals = delivered.select("*", key).join(keys.select(key), "key", "left_semi")
         upsert(keep_last(rivals, order), data_dir, target_dir, label)
 
-    # The braces make the path a pattern, which a file stream accepts for a single file as well as a folder.
     (
-        spark.readStream.schema(PROVIDER_RESPONSES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/{{provider_responses.parquet}}")
-        .writeStream.foreachBatch(merge_arrivals)
+        graded.writeStream.foreachBatch(merge_arrivals)
         .option("checkpointLocation", f"{target_dir}/checkpoints/refresh_responses")
         .trigger(availableNow=True)
         .start()
@@ -73,7 +77,7 @@ def stream_load_json_lines(
     The files are those that appear under `files_dir`, or else those whose lines land, a whole file at a time,
     in `metric_lines`. The report, `streamed_files`, also records the rejected ones.
     """
-    target_dir = target_dir or scratch_folder(spark, "stream-json-lines")
+    target_dir = target_dir or shared_folder(spark, "stream-json-lines")
     rows_dir, report_dir = f"{target_dir}/loaded_metrics", f"{target_dir}/streamed_files"
     if files_dir:
         text = spark.readStream.text(files_dir, recursiveFileLookup=True)

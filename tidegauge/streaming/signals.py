@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.expressions import finite, utc_date, utc_midnight
 from tidegauge.operators.crosscheck_sql import BTC_EXCHANGE_NET_FLOW, LAYER_SCORES
-from tidegauge.operators.indicators import INPUT_METRICS, ONCHAIN_MEASURES, build_indicators, with_labels
+from tidegauge.operators.indicators import (
+    INPUT_METRICS,
+    ONCHAIN_MEASURES,
+    btc_exchange_net_flow,
+    build_indicators,
+    indicator_inputs,
+    with_labels,
+)
 from tidegauge.operators.layers import SCORE_COLUMNS, stack_signals
 from tidegauge.operators.series import SERIES_KEY, current_values
 from tidegauge.plans.build import checked_layer_table
 from tidegauge.schemas import EXCHANGE_FLOW_SIGNAL, MARKET_METRICS, ONCHAIN_LAYER
-from tidegauge.sources.folders import new_version, scratch_folder, table_paths
+from tidegauge.sources.folders import new_version, shared_folder, table_paths
 from tidegauge.sources.merge import event_period, paths_of_periods, write_by_period
 
 # An exchange-flow streak reaches back this many calendar days.
@@ -32,7 +39,7 @@ def stream_series_status(
     The stream's state is one row per series. An old observation that arrives late is counted, but never
     replaces a newer one.
     """
-    target_dir = target_dir or scratch_folder(spark, "stream-series-status")
+    target_dir = target_dir or shared_folder(spark, "stream-series-status")
     board_dir = f"{target_dir}/series_status"
     reading = F.struct("event_time", "ingested_at", finite(F.col("value")).alias("value"))
     status = (
@@ -80,7 +87,7 @@ def stream_exchange_flow_signal(
     A reading can change only its own day and the streaks of the next two. So a batch scores again just those
     days of the assets that it touches, and rewrites just their periods.
     """
-    target_dir = target_dir or scratch_folder(spark, "stream-exchange-flow")
+    target_dir = target_dir or shared_folder(spark, "stream-exchange-flow")
     readings_dir, signal_dir = f"{target_dir}/exchange_flow_readings", f"{target_dir}/exchange_flow_signal"
     # Structs compare equal with a null inside, so this key also matches the rows of the global market.
     asset_day = F.struct("asset", utc_date(F.col("event_time")).alias("day")).alias("asset_day")
@@ -103,13 +110,16 @@ def stream_exchange_flow_signal(
         is_period_affected = dict(days.groupBy("period").agg(F.bool_or("is_affected")).collect())
         affected_days = days.where(F.col("is_affected"))
 
-        readings = spark.read.schema(arrived.schema).parquet(*paths_of_periods(table_paths(spark, readings_dir), is_period_affected))
+        reading_paths = paths_of_periods(table_paths(spark, readings_dir), is_period_affected)
+        readings = spark.read.schema(arrived.schema).parquet(*reading_paths)
         needed = readings.select("*", asset_day).join(days, "asset_day", "left_semi")
-        scored = with_labels(build_indicators(needed, ["btc_exchange_net_flow"])["btc_exchange_net_flow"])
+        scored = with_labels(btc_exchange_net_flow(indicator_inputs(needed, ["btc_exchange_net_flow"])))
         corrected = scored.select(*EXCHANGE_FLOW_SIGNAL.names, asset_day).join(affected_days, "asset_day", "left_semi")
 
+        # A patch replaces whole periods, so it takes their other rows along.
         periods = [period for period, is_affected in is_period_affected.items() if is_affected]
-        written = spark.read.schema(EXCHANGE_FLOW_SIGNAL).parquet(*paths_of_periods(table_paths(spark, signal_dir), periods))
+        written_paths = paths_of_periods(table_paths(spark, signal_dir), periods)
+        written = spark.read.schema(EXCHANGE_FLOW_SIGNAL).parquet(*written_paths)
         unaffected = written.select("*", asset_day).join(affected_days, "asset_day", "left_anti")
         patch = corrected.unionByName(unaffected).drop("asset_day")
         write_by_period(patch, new_version(spark, signal_dir, "patch", label), sort_by=["asset", "event_time"])
@@ -137,7 +147,7 @@ def stream_onchain_layer(
     One old market value moves the deviation of all later days, and can move the start of the calendar. So a
     batch rebuilds the assets that it touches from all their readings, and keeps the rows of the others.
     """
-    target_dir = target_dir or scratch_folder(spark, "stream-onchain")
+    target_dir = target_dir or shared_folder(spark, "stream-onchain")
     readings_dir, layer_dir = f"{target_dir}/onchain_readings", f"{target_dir}/onchain_layer"
     metrics = sorted({metric for name in ONCHAIN_MEASURES for metric in INPUT_METRICS[name]})
 
@@ -145,7 +155,8 @@ def stream_onchain_layer(
         label = f"batch-{batch_id}"
         arrived_dir = new_version(spark, readings_dir, "append", label)
         arrivals.write.parquet(arrived_dir)
-        touched = spark.read.schema(arrivals.schema).parquet(arrived_dir).select(F.col("asset").alias("touched")).distinct()
+        arrived = spark.read.schema(arrivals.schema).parquet(arrived_dir)
+        touched = arrived.select(F.col("asset").alias("touched")).distinct()
         is_touched = F.col("asset").eqNullSafe(F.col("touched"))
 
         readings = spark.read.schema(arrivals.schema).parquet(*table_paths(spark, readings_dir))
