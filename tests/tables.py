@@ -4,7 +4,6 @@ import json
 import random
 from collections import Counter
 from datetime import datetime, timedelta, timezone
-from itertools import chain
 from math import inf, nan
 from pathlib import Path
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidegauge import schemas
-from tidegauge.operators.indicators import INPUT_METRICS
+from tidegauge.rules import RULES
 
 TABLES = [
     "market_metrics",
@@ -69,7 +68,8 @@ def unruly_observations() -> list[dict]:
     rows = []
 
     # Every metric with values on the band edges, several rows a day, and ties between versions.
-    for metric in sorted({"btc_price", "btc_nupl", "btc_mvrv_zscore", "", *chain(*INPUT_METRICS.values())}):
+    inputs = {metric for rule in RULES.values() for metric in rule.inputs.values()}
+    for metric in sorted(inputs | {"btc_price", "btc_nupl", "btc_mvrv_zscore", ""}):
         for _ in range(120):
             time = at("2011-12-10") + timedelta(hours=12 * draw.randrange(90), microseconds=draw.choice([0, 0, -1]))
             ingested_at = draw.choice(["2012-01-01", "2012-02-01T00:00:00.5", "2026-03-01T00:00:00.5"])

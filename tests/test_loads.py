@@ -182,10 +182,12 @@ def test_first_broken_rule_is_named(spark, tmp_path):
 
 
 def test_payloads_become_compact_objects_with_sorted_keys(spark, tmp_path):
-    records = ['{ "b": {"z": 1.0, "a": [2, "3.0"]}, "a": null }', "{ }", "[1]", '{"a": 1} x', '{"a":', None]
+    unusable = ["{ }", "[1]", '{"a": 1} x', '{"a":', '{"a": 01}', '{"a": 1, 2: 3}', None]
+    records = ['{ "b": {"z": 19529714.0, "a": [-2, 1e-05, "3.0 \\" 4"]}, "a": null }', *unusable]
     given = payloads(*[{"raw_observation": text, "obs_date": "2026-02-10T23:30:00-05:00"} for text in records])
     rows = rows_of(loader_runs.map_raw_rows(spark, write_tables(tmp_path, loader_payloads=given)), "payload_id")
-    assert [row["payload"] for row in rows] == ['{"a":null,"b":{"a":[2,"3.0"],"z":1.0}}'] + [None] * 5
+    assert rows[0]["payload"] == '{"a":null,"b":{"a":[-2,1e-05,"3.0 \\" 4"],"z":19529714.0}}'
+    assert [row["payload"] for row in rows[1:]] == [None] * len(unusable)
     assert rows[0]["event_time"] == at("2026-02-10")
 
 

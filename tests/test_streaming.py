@@ -7,6 +7,7 @@ import pytest
 from tests import plain_loads
 from tests.tables import assert_matches_sql, assert_same_rows, connect, observation, read_table, rows_of, write_tables
 from tidegauge.sources.folders import table_paths
+from tidegauge.streaming import crosscheck_sql as sql
 from tidegauge.streaming import loads, signals
 
 
@@ -20,9 +21,9 @@ def forget_last_commit(target) -> None:
 @pytest.mark.parametrize(
     "job, statement",
     [
-        (signals.stream_series_status, signals.SERIES_STATUS_SQL),
-        (signals.stream_exchange_flow_signal, signals.EXCHANGE_FLOW_SIGNAL_SQL),
-        (signals.stream_onchain_layer, signals.ONCHAIN_SCORES_SQL),
+        (signals.stream_series_status, sql.SERIES_STATUS),
+        (signals.stream_exchange_flow_signal, sql.EXCHANGE_FLOW_SIGNAL),
+        (signals.stream_onchain_layer, sql.ONCHAIN_SCORES),
     ],
     ids=["series_status", "exchange_flow_signal", "onchain_layer"],
 )

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tidegauge.operators import audits, checks, indicators, layers, series, studies
 from tidegauge.plans import build, loader_runs, refresh
 from tidegauge.rules import REFRESH_WINDOW_DAYS
+from tidegauge.schemas import MARKET_METRICS
 from tidegauge.sources import decoders, json_lines
-from tidegauge.sources.folders import new_version, table_paths
+from tidegauge.sources.folders import new_version, observation_paths, table_paths
 from tidegauge.streaming import loads, signals
 
 STREAMS = {
@@ -124,7 +125,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> bool:
             report.show(truncate=False)
             return report.where(status == "fail").isEmpty()
         case "freshness":
-            report = checks.source_freshness(spark, args.data, args.now)
+            observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, args.data, args.target))
+            report = checks.grade_freshness(observations, args.now)
             if args.target:
                 report.write.parquet(new_version(spark, f"{args.target}/source_freshness"))
             report.orderBy(F.desc("age_seconds")).show(truncate=False)

@@ -10,15 +10,15 @@ from math import inf
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidegauge.rules import Bands
+from tidegauge.rules import Rule
 
 SECONDS_PER_DAY = 86_400
 
 DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 CALENDAR_DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
 
-# JSON text up to the end of the next number, outside strings, whose fraction is all zeros.
-UP_TO_ZERO_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^".]++|\.(?!0++(?![\deE])))*+\.0++)'
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 
 def finite(value: Column) -> Column:
@@ -58,9 +58,18 @@ def json_document(text: Column) -> Column:
     return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
 
 
-def keep_fractions(json_text: Column) -> Column:
-    """Spell 12.0 as 12.0e0, so that it is still a fraction, not 12, after a round trip through a variant."""
-    return F.regexp_replace(json_text, UP_TO_ZERO_FRACTION, "$1e0")
+def shield_numbers(json_text: Column) -> Column:
+    """Turn the numbers of a JSON text into strings that start with a form feed, which counts as white space.
+
+    A variant would print 12.0 as 12. Shielded, a provider's numbers reach the payload digit for digit.
+    """
+    up_to_next_number = rf'\G((?:{JSON_STRING}|[^"\d-]++)*+)({JSON_NUMBER})(?!\s*:)'
+    return F.regexp_replace(json_text, up_to_next_number, r'$1"\\f$2"')
+
+
+def payload_json(record: Column) -> Column:
+    """A parsed record as compact JSON with sorted keys, and with its shielded numbers as they were written."""
+    return F.regexp_replace(F.to_json(record), rf'(?<!\\)"\\f({JSON_NUMBER})"', "$1")
 
 
 def json_number(variant: Column) -> Column:
@@ -68,12 +77,12 @@ def json_number(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant).rlike("^(BIGINT|DECIMAL|DOUBLE)"), variant.try_cast("double"))
 
 
-def band_score(measure: Column, bands: Bands) -> Column:
+def band_score(measure: Column, rule: Rule) -> Column:
     """The score of the band that holds the unrounded measure, or null without a measure."""
     chain = F.when(F.isnan(measure), None)
-    for edge, score in zip(bands.edges, bands.scores):
+    for edge, score in zip(rule.edges, rule.scores):
         chain = chain.when(measure < edge, score)
-    return chain.when(measure.isNotNull(), bands.scores[-1])
+    return chain.when(measure.isNotNull(), rule.scores[-1])
 
 
 def signal_of(score: Column) -> Column:

@@ -39,7 +39,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: str = "event_time")
     ordered = spark.read.schema(ordered.schema).parquet(folder)
 
     # Row ids are consecutive within a slice. Shifting each slice closes the gaps between them, and takes
-    # only one row per shuffle partition to the driver.
+    # only one row per shuffle partition to the Spark driver.
     slices = ordered.groupBy("slice").agg(F.min("row_id").alias("first_id"), F.count("*").alias("size")).collect()
     shifts = [0] * (max((row.slice for row in slices), default=0) + 1)
     rows_before = 0

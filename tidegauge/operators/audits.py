@@ -19,7 +19,7 @@ from tidegauge.functions.windows import number_rows
 from tidegauge.operators.indicators import ONCHAIN_MEASURES, build_indicators, stack_measures
 from tidegauge.operators.layers import stack_signals
 from tidegauge.operators.series import SERIES_KEY, current_values
-from tidegauge.rules import BANDS, REFRESH_WINDOW_DAYS
+from tidegauge.rules import REFRESH_WINDOW_DAYS, RULES
 from tidegauge.schemas import MARKET_METRICS, MARKET_PERIODS
 from tidegauge.sources.folders import observation_paths
 
@@ -205,7 +205,7 @@ def reconcile_provider_series(spark: SparkSession, data_dir: str) -> DataFrame:
     # A realized price has no bands of its own, so its mismatches stay null.
     in_other_band = F.coalesce(
         *[
-            F.when(F.col("indicator") == name, band_score(derived, BANDS[name]) != band_score(published, BANDS[name]))
+            F.when(F.col("indicator") == name, band_score(derived, RULES[name]) != band_score(published, RULES[name]))
             for name in ("btc_nupl", "btc_mvrv_zscore")
         ]
     )
@@ -268,7 +268,7 @@ def nearest_to_band_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     names = list(ONCHAIN_MEASURES)
-    edges_of = F.map_from_arrays(F.lit(names), F.lit([list(BANDS[name].edges) for name in names]))
+    edges_of = F.map_from_arrays(F.lit(names), F.lit([list(RULES[name].edges) for name in names]))
     is_above = measure >= F.col("edge")
     outwards = F.struct(F.when(is_above, measure).otherwise(-measure), "event_time")
     return (

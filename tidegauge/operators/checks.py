@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.expressions import SECONDS_PER_DAY, finite, signal_of
 from tidegauge.functions.windows import into_chunks, number_rows, running_aggregate
-from tidegauge.operators.indicators import SCORED_COLUMN, align_metrics, build_indicators, indicator_inputs
+from tidegauge.operators.indicators import align_metrics, build_indicators, indicator_inputs
 from tidegauge.operators.layers import layer_scores, layer_table, signals_in_force, stack_signals
-from tidegauge.rules import FRESHNESS_BLOCKS, LAYER_OF, LAYERS, MIN_COVERAGE, SIGNALS
+from tidegauge.rules import FRESHNESS_BLOCKS, LAYER_OF, LAYERS, MIN_COVERAGE, RULES, SIGNALS
 from tidegauge.schemas import CONTROLLED_LABELS, MARKET_METRICS, REFERENCE_POINTS, SERIES_CATALOG, VOCABULARY
 from tidegauge.sources.folders import new_version, observation_paths, scratch_folder, shared_folder
 
@@ -253,12 +253,12 @@ def dead_yield_legs(observations: DataFrame) -> DataFrame:
         last_with_value = F.max(F.when(F.col(leg).isNotNull(), F.col("position")))
         return F.coalesce(F.max("position") - last_with_value, F.count("*"))
 
+    (legs,) = indicator_inputs(observations, ["yield_curve"])
     return (
-        indicator_inputs(observations, ["yield_curve"])
-        .groupBy("asset")
+        legs.groupBy("asset")
         .agg(
-            rows_since_last("input_1").alias("dgs2_trailing_rows"),
-            rows_since_last("input_2").alias("dgs10_trailing_rows"),
+            rows_since_last("short_yield").alias("dgs2_trailing_rows"),
+            rows_since_last("long_yield").alias("dgs10_trailing_rows"),
         )
         .where(F.greatest("dgs2_trailing_rows", "dgs10_trailing_rows") > MAX_CARRIED_ROWS)
     )
@@ -395,7 +395,7 @@ def check_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         tests = {
             "time_is_present": F.col("event_time").isNotNull(),
             "score_is_accepted": F.col("normalized_value").isin(-1.0, -0.6, -0.3, 0.0, 0.6, 1.0),
-            "score_needs_measure": F.col("normalized_value").isNull() == F.col(SCORED_COLUMN[name]).isNull(),
+            "score_needs_measure": F.col("normalized_value").isNull() == F.col(RULES[name].measure).isNull(),
         }
         report = count_failures(scored, ["asset", "event_time"], tests)
         reports.append(report.withColumn("model", F.lit(f"indicator_{name}")))
@@ -457,7 +457,7 @@ def run_data_tests(
     """Run all checks, or those in `only`, side by side, and grade each as pass, warn or fail.
 
     Each check's violations are written to `violations/<check>` in the target, and only their number reaches
-    the driver. A check that cannot run fails without a number and does not stop the others. Pass the
+    the Spark driver. A check that cannot run fails without a number and does not stop the others. Pass the
     `indicators` of a build that has just run to test those instead of scoring them again.
     """
     chosen = list(dict.fromkeys(only)) or OBSERVATION_CHECKS + MODEL_CHECKS

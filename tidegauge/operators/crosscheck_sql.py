@@ -5,7 +5,7 @@ the constants, so that they share no method with the jobs. They read the input t
 names in a UTC session. No job runs them.
 """
 
-from tidegauge.rules import MESSAGES
+from tidegauge.rules import RULES
 
 # Series
 
@@ -120,8 +120,8 @@ def _score(measure: str, edges: list[float], scores: list[float]) -> str:
 
 def _indicator(name: str, measures: str, score: str) -> str:
     labels = "['BEARISH', 'NEUTRAL', 'BULLISH'][sign(normalized_value) + 2] AS signal"
-    if name in MESSAGES:
-        messages = " ".join(f"WHEN {value} THEN $${text}$$" for value, text in MESSAGES[name].items())
+    if RULES[name].messages:
+        messages = " ".join(f"WHEN {value} THEN $${text}$$" for value, text in RULES[name].messages.items())
         labels += ", ['negative', 'neutral', 'positive'][sign(normalized_value) + 2] AS btc_bias"
         labels += f", CASE normalized_value {messages} END AS message"
     return f"SELECT *, {labels} FROM (SELECT *, {score} AS normalized_value FROM ({measures}))"

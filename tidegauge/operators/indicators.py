@@ -1,9 +1,9 @@
 """The indicators: each turns one to three stored metrics into a score from -1 to 1 and a signal.
 
-`indicator_inputs` reads the observation table once for any set of indicators. Each formula then picks its
-own rows, derives a measure and scores it by the bands in `tidegauge.rules`. Windows count rows, not days,
-and give no measure until they are full. Every asset is scored on its own. `with_labels` puts the score
-into words for readers.
+`indicator_inputs` reads the observation table once for any set of indicators. Each formula takes its own
+input rows, derives a measure and scores it by its rule in `tidegauge.rules`, and `with_labels` puts the score
+into words. Every asset is scored on its own. Windows count rows, not days, and give no measure until they are
+full. They run over the chunks of `tidegauge.functions.windows`, so that a dense series is spread over tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,148 +22,110 @@ from tidegauge.functions.windows import (
     rolling_percentile,
     rolling_zscore,
 )
-from tidegauge.rules import BANDS, LAYER_OF, MESSAGES
+from tidegauge.rules import LAYER_OF, RULES, Rule
 from tidegauge.schemas import MARKET_METRICS
 from tidegauge.sources.folders import observation_paths
 
-# The stored metrics that each indicator reads. Its formula finds them as input_1, input_2 and input_3.
-INPUT_METRICS = {
-    "yield_curve": ["yield_2y", "yield_10y"],
-    "fed_balance_sheet": ["fed_liquidity"],
-    "dxy": ["dxy"],
-    "spx": ["spx"],
-    "nasdaq_tech_risk": ["ndx"],
-    "vix": ["vix"],
-    "move": ["move"],
-    "usa_m2": ["m2_usa"],
-    "eurozone_m3": ["m3_eurozone"],
-    "china_m2": ["m2_china"],
-    "btc_etf_net_flow": ["btc_etf_net_flow"],
-    "btc_exchange_net_flow": ["btc_exchange_inflow", "btc_exchange_outflow"],
-    "btc_nupl": ["btc_mvrv"],
-    "btc_mvrv_zscore": ["btc_market_cap", "btc_mvrv"],
-    "btc_sopr": ["btc_sopr"],
-    "btc_rhodl_ratio": ["btc_rhodl_ratio"],
-    "btc_realized_price": ["btc_market_cap", "btc_mvrv", "btc_supply"],
-}
-
-# The indicators that look at one instant only, and so need no ordering.
-POINTWISE = {"btc_nupl", "btc_sopr", "btc_rhodl_ratio", "btc_realized_price"}
-
-# The measure that each indicator scores.
-SCORED_COLUMN = {
-    "yield_curve": "raw_diff",
-    "fed_balance_sheet": "delta",
-    "dxy": "distance",
-    "spx": "distance",
-    "nasdaq_tech_risk": "distance_to_ma200",
-    "vix": "zscore",
-    "move": "zscore",
-    "usa_m2": "yoy_percentile",
-    "eurozone_m3": "yoy_percentile",
-    "china_m2": "yoy_percentile",
-    "btc_etf_net_flow": "net_flow_musd",
-    "btc_exchange_net_flow": "net_flow_btc",
-    "btc_nupl": "nupl",
-    "btc_mvrv_zscore": "mvrv_z",
-    "btc_sopr": "sopr",
-    "btc_rhodl_ratio": "rhodl",
-    "btc_realized_price": "distance",
-}
-ONCHAIN_MEASURES = {name: SCORED_COLUMN[name] for name, layer in LAYER_OF.items() if layer == "onchain"}
+ONCHAIN_MEASURES = {name: RULES[name].measure for name, layer in LAYER_OF.items() if layer == "onchain"}
 
 # Until then most coins had been mined before there was a price, so realized value says little.
 REALIZED_VALUE_FROM = datetime(2012, 1, 1, tzinfo=timezone.utc)
 
 
 def align_metrics(observations: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per indicator, asset and instant, with the current values of its metrics side by side.
+    """One row per indicator, asset and instant, with the current values of its inputs in `slot_0`, `slot_1`, ...
 
-    A single aggregation both picks the last ingested version of each metric and aligns the metrics on the
-    union of their times.
+    A single aggregation both picks the last ingested version of each metric and aligns an indicator's metrics
+    on the union of their times.
     """
     uses_of_metric: dict[str, list[Column]] = {}
     for name in names:
-        for slot, metric in enumerate(INPUT_METRICS[name], start=1):
+        for slot, metric in enumerate(RULES[name].inputs.values()):
             use = F.struct(F.lit(name).alias("indicator"), F.lit(slot).alias("slot"))
             uses_of_metric.setdefault(metric, []).append(use)
     metrics = list(uses_of_metric)
     uses = F.map_from_arrays(F.lit(metrics), F.array(*[F.array(*uses_of_metric[metric]) for metric in metrics]))
-    slots = range(1, max(len(INPUT_METRICS[name]) for name in names) + 1)
+    slots = range(max(len(RULES[name].inputs) for name in names))
 
     version = F.struct("ingested_at", finite(F.col("value")).alias("value"))
-    inputs = (
+    aligned = (
         observations.where(F.col("metric").isin(metrics) & F.col("event_time").isNotNull())
         .select("asset", "event_time", "ingested_at", "value", F.inline(uses[F.col("metric")]))
         .groupBy("event_time", "asset", "indicator")
-        .agg(*[F.max(F.when(F.col("slot") == slot, version))["value"].alias(f"input_{slot}") for slot in slots])
+        .agg(*[F.max(F.when(F.col("slot") == slot, version))["value"].alias(f"slot_{slot}") for slot in slots])
     )
-    if "btc_etf_net_flow" in names:
-        # A fund flow of zero means that the market was closed. Such a day is no session and breaks no streak.
-        inputs = inputs.where((F.col("indicator") != "btc_etf_net_flow") | (F.col("input_1") != 0))
-    return inputs
+    # A fund flow of zero means that the market was closed. Such a day is no session and breaks no streak.
+    return aligned.where((F.col("indicator") != "btc_etf_net_flow") | (F.col("slot_0") != 0))
+
 
+def indicator_inputs(observations: DataFrame, names: Sequence[str]) -> list[DataFrame]:
+    """The input rows of each named indicator: `asset`, `event_time` and the columns that its rule names.
 
-def indicator_inputs(observations: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows that the named indicators' formulas take, numbered in time order if any formula looks back."""
-    inputs = align_metrics(observations, names)
-    return inputs if POINTWISE.issuperset(names) else number_rows(inputs, ["indicator", "asset"])
+    If any of the indicators looks back, the rows also have their `position` in time order.
+    """
+    aligned = align_metrics(observations, names)
+    if any(RULES[name].looks_back for name in names):
+        aligned = number_rows(aligned, ["indicator", "asset"])
+
+    inputs = []
+    for name in names:
+        column_of_slot = {f"slot_{slot}": column for slot, column in enumerate(RULES[name].inputs)}
+        inputs.append(aligned.where(F.col("indicator") == name).withColumnsRenamed(column_of_slot))
+    return inputs
 
 
-def with_labels(scored: DataFrame, messages: Mapping[float, str] | None = None) -> DataFrame:
-    """Add the `signal` that each score stands for and, given a message per score, `btc_bias` and `message`."""
+def with_labels(scored: DataFrame, rule: Rule) -> DataFrame:
+    """Add the `signal` that each score stands for and, if the rule has messages, `btc_bias` and `message`."""
     score = F.col("normalized_value")
     labelled = scored.withColumn("signal", signal_of(score))
-    if messages is None:
+    if rule.messages is None:
         return labelled
-    message_of = F.map_from_arrays(F.lit(list(messages)), F.lit(list(messages.values())))
+    message_of = F.map_from_arrays(F.lit(list(rule.messages)), F.lit(list(rule.messages.values())))
     return labelled.withColumns({"btc_bias": bias_of(score), "message": message_of[score]})
 
 
 # Rates and central-bank liquidity
 
 
-def yield_curve(inputs: DataFrame) -> DataFrame:
+def yield_curve(legs: DataFrame) -> DataFrame:
     """The 10-year yield minus the 2-year yield. A missing leg is carried forward, however old, and flagged."""
-    legs = inputs.where(F.col("indicator") == "yield_curve")
     return (
-        forward_fill(into_chunks(legs), ["asset"], {"dgs2": "input_1", "dgs10": "input_2"})
+        forward_fill(into_chunks(legs), ["asset"], {"dgs2": "short_yield", "dgs10": "long_yield"})
         .withColumn("raw_diff", F.col("dgs10") - F.col("dgs2"))
         .select(
             "asset",
             "event_time",
             "dgs2",
             "dgs10",
-            F.col("input_1").isNull().alias("is_dgs2_imputed"),
-            F.col("input_2").isNull().alias("is_dgs10_imputed"),
+            F.col("short_yield").isNull().alias("is_dgs2_imputed"),
+            F.col("long_yield").isNull().alias("is_dgs10_imputed"),
             "raw_diff",
-            band_score(F.col("raw_diff"), BANDS["yield_curve"]).alias("normalized_value"),
+            band_score(F.col("raw_diff"), RULES["yield_curve"]).alias("normalized_value"),
         )
     )
 
 
-def fed_balance_sheet(inputs: DataFrame) -> DataFrame:
+def fed_balance_sheet(reports: DataFrame) -> DataFrame:
     """The change of the central bank's balance sheet, stored in millions, from one report to the next."""
-    reports = inputs.where(F.col("indicator") == "fed_balance_sheet").withColumn("value", F.col("input_1") * 1e6)
     in_order = Window.partitionBy("chunk", "asset").orderBy("position")
     return (
         into_chunks(reports, lookback=1)
+        .withColumn("value", F.col("millions") * 1e6)
         .withColumn("delta", F.col("value") - F.lag("value").over(in_order))
         .where(~F.col("is_copy"))
         .select("asset", "event_time", "value", "delta")
-        .withColumn("normalized_value", band_score(F.col("delta"), BANDS["fed_balance_sheet"]))
+        .withColumn("normalized_value", band_score(F.col("delta"), RULES["fed_balance_sheet"]))
     )
 
 
 # Distance from trend
 
 
-def trend_distance(inputs: DataFrame, name: str, size: int) -> DataFrame:
+def trend_distance(levels: DataFrame, size: int) -> DataFrame:
     """An index's `value`, the `previous` one, the `mean` of the last `size` and its `distance` from that.
 
     The mean is shown while it is still partial. The distance needs a value in every one of its rows.
     """
-    levels = inputs.where(F.col("indicator") == name).withColumnRenamed("input_1", "value")
     in_order = Window.partitionBy("chunk", "asset").orderBy("position")
     frame = in_order.rowsBetween(1 - size, Window.currentRow)
     return (
@@ -180,42 +142,41 @@ def trend_distance(inputs: DataFrame, name: str, size: int) -> DataFrame:
     )
 
 
-def dxy(inputs: DataFrame) -> DataFrame:
+def dxy(levels: DataFrame) -> DataFrame:
     """The currency index against its 50-row mean. A strong currency drains liquidity, so high is bearish."""
     return (
-        trend_distance(inputs, "dxy", 50)
+        trend_distance(levels, size=50)
         .select("asset", "event_time", "value", F.col("mean").alias("ma50"), "distance")
-        .withColumn("normalized_value", band_score(F.col("distance"), BANDS["dxy"]))
+        .withColumn("normalized_value", band_score(F.col("distance"), RULES["dxy"]))
     )
 
 
-def spx(inputs: DataFrame) -> DataFrame:
+def spx(levels: DataFrame) -> DataFrame:
     """The broad stock index against its 200-row mean, as a gauge of the appetite for risk."""
     return (
-        trend_distance(inputs, "spx", 200)
+        trend_distance(levels, size=200)
         .select("asset", "event_time", "value", F.col("mean").alias("ma200"), "distance")
-        .withColumn("normalized_value", band_score(F.col("distance"), BANDS["spx"]))
+        .withColumn("normalized_value", band_score(F.col("distance"), RULES["spx"]))
     )
 
 
-def nasdaq_tech_risk(inputs: DataFrame) -> DataFrame:
+def nasdaq_tech_risk(levels: DataFrame) -> DataFrame:
     """The technology index against its 200-row mean, with its change from the previous close as a fraction."""
-    return trend_distance(inputs, "nasdaq_tech_risk", 200).select(
+    return trend_distance(levels, size=200).select(
         "asset",
         "event_time",
         F.col("value").alias("close"),
         (F.try_divide("value", "previous") - 1).alias("daily_change_pct"),
         F.col("distance").alias("distance_to_ma200"),
-        band_score(F.col("distance"), BANDS["nasdaq_tech_risk"]).alias("normalized_value"),
+        band_score(F.col("distance"), RULES["nasdaq_tech_risk"]).alias("normalized_value"),
     )
 
 
 # Volatility
 
 
-def smoothed_volatility(inputs: DataFrame, name: str, smoothing: int, history: int) -> DataFrame:
+def smoothed_volatility(levels: DataFrame, name: str, smoothing: int, history: int) -> DataFrame:
     """The capped z-score, over `history` rows, of a volatility index's mean over `smoothing` rows."""
-    levels = inputs.where(F.col("indicator") == name).withColumnRenamed("input_1", "value")
     frame = Window.partitionBy("chunk", "asset").orderBy("position").rowsBetween(1 - smoothing, Window.currentRow)
     mean = f"{name}_ma{smoothing}"
 
@@ -227,33 +188,32 @@ def smoothed_volatility(inputs: DataFrame, name: str, smoothing: int, history: i
         rolling_zscore(smoothed, ["asset"], mean, history)
         .where(~F.col("is_copy"))
         .select("asset", "event_time", "value", mean, "zscore")
-        .withColumn("normalized_value", band_score(F.col("zscore"), BANDS[name]))
+        .withColumn("normalized_value", band_score(F.col("zscore"), RULES[name]))
     )
 
 
-def vix(inputs: DataFrame) -> DataFrame:
+def vix(levels: DataFrame) -> DataFrame:
     """Stock volatility, smoothed over 20 rows, against about three years of its own history."""
-    return smoothed_volatility(inputs, "vix", smoothing=20, history=750)
+    return smoothed_volatility(levels, "vix", smoothing=20, history=750)
 
 
-def move(inputs: DataFrame) -> DataFrame:
+def move(levels: DataFrame) -> DataFrame:
     """Bond volatility, smoothed over 30 rows, against about four years of its own history."""
-    return smoothed_volatility(inputs, "move", smoothing=30, history=1000)
+    return smoothed_volatility(levels, "move", smoothing=30, history=1000)
 
 
 # Money supply
 
 
-def money_growth(inputs: DataFrame, name: str, growth: str, months: int) -> DataFrame:
+def money_growth(supply: DataFrame, name: str, growth: str, months: int) -> DataFrame:
     """A money aggregate's yearly growth, in column `growth`, ranked within its own last `months` rows.
 
     Growth needs the row twelve back to be exactly a year old, so one missing month blanks twelve rows.
     """
-    stock = inputs.where(F.col("indicator") == name).withColumnRenamed("input_1", "value")
     in_order = Window.partitionBy("chunk", "asset").orderBy("position")
     is_year_apart = F.add_months(F.lag("month", 12).over(in_order), 12) == F.col("month")
     grown = (
-        into_chunks(stock, lookback=12 + (months - 1))
+        into_chunks(supply, lookback=12 + (months - 1))
         .withColumn("month", F.trunc(utc_date(F.col("event_time")), "month"))
         .withColumn(growth, F.when(is_year_apart, F.try_divide("value", F.lag("value", 12).over(in_order)) - 1))
     )
@@ -266,34 +226,33 @@ def money_growth(inputs: DataFrame, name: str, growth: str, months: int) -> Data
             "value",
             growth,
             F.col("percentile").alias("yoy_percentile"),
-            band_score(F.col("percentile"), BANDS[name]).alias("normalized_value"),
+            band_score(F.col("percentile"), RULES[name]).alias("normalized_value"),
         )
     )
 
 
-def usa_m2(inputs: DataFrame) -> DataFrame:
+def usa_m2(supply: DataFrame) -> DataFrame:
     """Dollar money growth within its last twenty years."""
-    return money_growth(inputs, "usa_m2", "m2_yoy", months=240)
+    return money_growth(supply, "usa_m2", "m2_yoy", months=240)
 
 
-def eurozone_m3(inputs: DataFrame) -> DataFrame:
+def eurozone_m3(supply: DataFrame) -> DataFrame:
     """Euro money growth within its last fifteen years."""
-    return money_growth(inputs, "eurozone_m3", "m3_yoy", months=180)
+    return money_growth(supply, "eurozone_m3", "m3_yoy", months=180)
 
 
-def china_m2(inputs: DataFrame) -> DataFrame:
+def china_m2(supply: DataFrame) -> DataFrame:
     """Yuan money growth within its last ten years."""
-    return money_growth(inputs, "china_m2", "m2_yoy", months=120)
+    return money_growth(supply, "china_m2", "m2_yoy", months=120)
 
 
 # Flows
 
 
-def btc_etf_net_flow(inputs: DataFrame) -> DataFrame:
+def btc_etf_net_flow(sessions: DataFrame) -> DataFrame:
     """The net flow into the funds per session. A modest flow counts if it is the fifth in one direction."""
-    sessions = inputs.where(F.col("indicator") == "btc_etf_net_flow").withColumnRenamed("input_1", "net_flow_musd")
     direction = F.signum("net_flow_musd")
-    score_of_day = band_score(F.col("net_flow_musd"), BANDS["btc_etf_net_flow"])
+    score_of_day = band_score(F.col("net_flow_musd"), RULES["btc_etf_net_flow"])
 
     last_five = Window.partitionBy("chunk", "asset").orderBy("position").rowsBetween(-4, Window.currentRow)
     return (
@@ -305,18 +264,14 @@ def btc_etf_net_flow(inputs: DataFrame) -> DataFrame:
     )
 
 
-def btc_exchange_net_flow(inputs: DataFrame) -> DataFrame:
+def btc_exchange_net_flow(legs: DataFrame) -> DataFrame:
     """Coins leaving exchanges minus coins arriving. A moderate score becomes strong on its third day running.
 
     Two legs of zero mean that nothing was measured, and give no net flow.
     """
     inflow, outflow = F.col("inflow_btc"), F.col("outflow_btc")
-    flows = (
-        inputs.where(F.col("indicator") == "btc_exchange_net_flow")
-        .withColumnsRenamed({"input_1": "inflow_btc", "input_2": "outflow_btc"})
-        .withColumn("net_flow_btc", F.when((inflow != 0) | (outflow != 0), outflow - inflow))
-    )
-    score_of_day = band_score(F.col("net_flow_btc"), BANDS["btc_exchange_net_flow"])
+    flows = legs.withColumn("net_flow_btc", F.when((inflow != 0) | (outflow != 0), outflow - inflow))
+    score_of_day = band_score(F.col("net_flow_btc"), RULES["btc_exchange_net_flow"])
     direction, day = F.signum(score_of_day), utc_date(F.col("event_time"))
 
     in_order = Window.partitionBy("chunk", "asset").orderBy("position")
@@ -337,24 +292,19 @@ def btc_exchange_net_flow(inputs: DataFrame) -> DataFrame:
 # On-chain cycle
 
 
-def btc_nupl(inputs: DataFrame) -> DataFrame:
+def btc_nupl(ratios: DataFrame) -> DataFrame:
     """Holders' unrealized profit as a share of market value, derived from market over realized value."""
     mvrv = F.col("mvrv")
     is_meaningful = (F.col("event_time") >= F.lit(REALIZED_VALUE_FROM)) & (mvrv > 0)
     return (
-        inputs.where(F.col("indicator") == "btc_nupl")
-        .withColumnRenamed("input_1", "mvrv")
-        .withColumn("nupl", F.when(is_meaningful, 1 - 1 / mvrv))
+        ratios.withColumn("nupl", F.when(is_meaningful, 1 - 1 / mvrv))
         .select("asset", "event_time", "mvrv", "nupl")
-        .withColumn("normalized_value", band_score(F.col("nupl"), BANDS["btc_nupl"]))
+        .withColumn("normalized_value", band_score(F.col("nupl"), RULES["btc_nupl"]))
     )
 
 
-def btc_mvrv_zscore(inputs: DataFrame, min_observations: int = 365) -> DataFrame:
+def btc_mvrv_zscore(values: DataFrame, min_observations: int = 365) -> DataFrame:
     """Market value minus realized value, in standard deviations of all the market values so far."""
-    values = inputs.where(F.col("indicator") == "btc_mvrv_zscore").withColumnsRenamed(
-        {"input_1": "market_cap", "input_2": "mvrv"}
-    )
     market_cap, mvrv = F.col("market_cap"), F.col("mvrv")
     is_meaningful = (F.col("event_time") >= F.lit(REALIZED_VALUE_FROM)) & (F.col("n_obs") >= min_observations)
     return (
@@ -370,47 +320,42 @@ def btc_mvrv_zscore(inputs: DataFrame, min_observations: int = 365) -> DataFrame
             "market_cap_std",
             "n_obs",
             "mvrv_z",
-            band_score(F.col("mvrv_z"), BANDS["btc_mvrv_zscore"]).alias("normalized_value"),
+            band_score(F.col("mvrv_z"), RULES["btc_mvrv_zscore"]).alias("normalized_value"),
         )
     )
 
 
-def btc_sopr(inputs: DataFrame) -> DataFrame:
+def btc_sopr(ratios: DataFrame) -> DataFrame:
     """The ratio of selling to buying price of the coins spent. Losses weigh more than profits."""
     return (
-        inputs.where(F.col("indicator") == "btc_sopr")
-        .withColumn("sopr", F.when(F.col("input_1") > 0, F.col("input_1")))
+        ratios.withColumn("sopr", F.when(F.col("ratio") > 0, F.col("ratio")))
         .select("asset", "event_time", "sopr")
-        .withColumn("normalized_value", band_score(F.col("sopr"), BANDS["btc_sopr"]))
+        .withColumn("normalized_value", band_score(F.col("sopr"), RULES["btc_sopr"]))
     )
 
 
-def btc_rhodl_ratio(inputs: DataFrame) -> DataFrame:
+def btc_rhodl_ratio(ratios: DataFrame) -> DataFrame:
     """The value of recently moved coins against that of long-held ones. It peaks with speculation."""
     return (
-        inputs.where(F.col("indicator") == "btc_rhodl_ratio")
-        .withColumn("rhodl", F.when(F.col("input_1") > 0, F.col("input_1")))
+        ratios.withColumn("rhodl", F.when(F.col("ratio") > 0, F.col("ratio")))
         .select("asset", "event_time", "rhodl")
-        .withColumn("normalized_value", band_score(F.col("rhodl"), BANDS["btc_rhodl_ratio"]))
+        .withColumn("normalized_value", band_score(F.col("rhodl"), RULES["btc_rhodl_ratio"]))
     )
 
 
-def btc_realized_price(inputs: DataFrame) -> DataFrame:
+def btc_realized_price(values: DataFrame) -> DataFrame:
     """The spot price against holders' average cost. It restates `btc_nupl`'s input, so no layer weighs it."""
-    market_cap, mvrv, supply = F.col("input_1"), F.col("input_2"), F.col("input_3")
+    market_cap, mvrv, supply = F.col("market_cap"), F.col("mvrv"), F.col("supply")
     is_meaningful = (F.col("event_time") >= F.lit(REALIZED_VALUE_FROM)) & (mvrv > 0)
-    return (
-        inputs.where(F.col("indicator") == "btc_realized_price")
-        .select(
-            "asset",
-            "event_time",
-            mvrv.alias("mvrv"),
-            F.when(is_meaningful, F.try_divide(F.try_divide(market_cap, mvrv), supply)).alias("realized_price"),
-            F.when(is_meaningful, F.try_divide(market_cap, supply)).alias("spot_price"),
-            F.when(is_meaningful, mvrv - 1).alias("distance"),
-        )
-        .select("*")
-        .withColumn("normalized_value", band_score(F.col("distance"), BANDS["btc_realized_price"]))
+    distance = F.when(is_meaningful, mvrv - 1)
+    return values.select(
+        "asset",
+        "event_time",
+        "mvrv",
+        F.when(is_meaningful, F.try_divide(F.try_divide(market_cap, mvrv), supply)).alias("realized_price"),
+        F.when(is_meaningful, F.try_divide(market_cap, supply)).alias("spot_price"),
+        distance.alias("distance"),
+        band_score(distance, RULES["btc_realized_price"]).alias("normalized_value"),
     )
 
 
@@ -438,7 +383,7 @@ FORMULAS = {
 def build_indicators(observations: DataFrame, names: Sequence[str] = tuple(LAYER_OF)) -> dict[str, DataFrame]:
     """The measures and scores of the named indicators, by default all that a layer weighs, from one read."""
     inputs = indicator_inputs(observations, names)
-    return {name: FORMULAS[name](inputs) for name in names}
+    return {name: FORMULAS[name](rows) for name, rows in zip(names, inputs)}
 
 
 def stack_measures(observations: DataFrame, measure_of: Mapping[str, str]) -> DataFrame:
@@ -459,117 +404,117 @@ def stack_measures(observations: DataFrame, measure_of: Mapping[str, str]) -> Da
 def indicator_yield_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the spread between long and short yields."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["yield_curve"])
-    return with_labels(yield_curve(inputs))
+    (inputs,) = indicator_inputs(observations, ["yield_curve"])
+    return with_labels(yield_curve(inputs), RULES["yield_curve"])
 
 
 def indicator_fed_balance_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the growth of the central bank's balance sheet."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["fed_balance_sheet"])
-    return with_labels(fed_balance_sheet(inputs))
+    (inputs,) = indicator_inputs(observations, ["fed_balance_sheet"])
+    return with_labels(fed_balance_sheet(inputs), RULES["fed_balance_sheet"])
 
 
 def indicator_dxy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the currency index against its trend."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["dxy"])
-    return with_labels(dxy(inputs))
+    (inputs,) = indicator_inputs(observations, ["dxy"])
+    return with_labels(dxy(inputs), RULES["dxy"])
 
 
 def indicator_spx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the broad stock index against its trend."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["spx"])
-    return with_labels(spx(inputs))
+    (inputs,) = indicator_inputs(observations, ["spx"])
+    return with_labels(spx(inputs), RULES["spx"])
 
 
 def indicator_nasdaq_tech_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the technology index against its trend."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["nasdaq_tech_risk"])
-    return with_labels(nasdaq_tech_risk(inputs), MESSAGES["nasdaq_tech_risk"])
+    (inputs,) = indicator_inputs(observations, ["nasdaq_tech_risk"])
+    return with_labels(nasdaq_tech_risk(inputs), RULES["nasdaq_tech_risk"])
 
 
 def indicator_vix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score stock volatility against its history."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["vix"])
-    return with_labels(vix(inputs))
+    (inputs,) = indicator_inputs(observations, ["vix"])
+    return with_labels(vix(inputs), RULES["vix"])
 
 
 def indicator_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score bond volatility against its history."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["move"])
-    return with_labels(move(inputs))
+    (inputs,) = indicator_inputs(observations, ["move"])
+    return with_labels(move(inputs), RULES["move"])
 
 
 def indicator_usa_m2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score dollar money growth against its history."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["usa_m2"])
-    return with_labels(usa_m2(inputs), MESSAGES["usa_m2"])
+    (inputs,) = indicator_inputs(observations, ["usa_m2"])
+    return with_labels(usa_m2(inputs), RULES["usa_m2"])
 
 
 def indicator_eurozone_m3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score euro money growth against its history."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["eurozone_m3"])
-    return with_labels(eurozone_m3(inputs), MESSAGES["eurozone_m3"])
+    (inputs,) = indicator_inputs(observations, ["eurozone_m3"])
+    return with_labels(eurozone_m3(inputs), RULES["eurozone_m3"])
 
 
 def indicator_china_m2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score yuan money growth against its history."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["china_m2"])
-    return with_labels(china_m2(inputs), MESSAGES["china_m2"])
+    (inputs,) = indicator_inputs(observations, ["china_m2"])
+    return with_labels(china_m2(inputs), RULES["china_m2"])
 
 
 def indicator_btc_etf_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the daily flow into the funds."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["btc_etf_net_flow"])
-    return with_labels(btc_etf_net_flow(inputs), MESSAGES["btc_etf_net_flow"])
+    (inputs,) = indicator_inputs(observations, ["btc_etf_net_flow"])
+    return with_labels(btc_etf_net_flow(inputs), RULES["btc_etf_net_flow"])
 
 
 def indicator_btc_exchange_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the coins leaving and reaching exchanges."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["btc_exchange_net_flow"])
-    return with_labels(btc_exchange_net_flow(inputs), MESSAGES["btc_exchange_net_flow"])
+    (inputs,) = indicator_inputs(observations, ["btc_exchange_net_flow"])
+    return with_labels(btc_exchange_net_flow(inputs), RULES["btc_exchange_net_flow"])
 
 
 def indicator_btc_nupl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score holders' unrealized profit."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["btc_nupl"])
-    return with_labels(btc_nupl(inputs), MESSAGES["btc_nupl"])
+    (inputs,) = indicator_inputs(observations, ["btc_nupl"])
+    return with_labels(btc_nupl(inputs), RULES["btc_nupl"])
 
 
 def indicator_btc_mvrv_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the gap between market and realized value."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["btc_mvrv_zscore"])
-    return with_labels(btc_mvrv_zscore(inputs), MESSAGES["btc_mvrv_zscore"])
+    (inputs,) = indicator_inputs(observations, ["btc_mvrv_zscore"])
+    return with_labels(btc_mvrv_zscore(inputs), RULES["btc_mvrv_zscore"])
 
 
 def indicator_btc_sopr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the profit on spent coins."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["btc_sopr"])
-    return with_labels(btc_sopr(inputs), MESSAGES["btc_sopr"])
+    (inputs,) = indicator_inputs(observations, ["btc_sopr"])
+    return with_labels(btc_sopr(inputs), RULES["btc_sopr"])
 
 
 def indicator_btc_rhodl_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score new money against long-term holdings."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["btc_rhodl_ratio"])
-    return with_labels(btc_rhodl_ratio(inputs), MESSAGES["btc_rhodl_ratio"])
+    (inputs,) = indicator_inputs(observations, ["btc_rhodl_ratio"])
+    return with_labels(btc_rhodl_ratio(inputs), RULES["btc_rhodl_ratio"])
 
 
 def indicator_btc_realized_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the spot price against holders' average cost."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    inputs = indicator_inputs(observations, ["btc_realized_price"])
-    return with_labels(btc_realized_price(inputs), MESSAGES["btc_realized_price"])
+    (inputs,) = indicator_inputs(observations, ["btc_realized_price"])
+    return with_labels(btc_realized_price(inputs), RULES["btc_realized_price"])

@@ -320,9 +320,11 @@ def combined_cycle_signal(spark: SparkSession, data_dir: str, max_age_days: int
 def apply_threshold_rules(observations: DataFrame, rules: DataFrame) -> DataFrame:
     """Score each current value by every rule on its metric. Of overlapping bands, the first listed wins.
 
-    The rules are a short list kept by hand, which Spark broadcasts after checking its size.
+    The rules are a short list kept by hand. Spark broadcasts them, and their metrics become a filter that
+    reaches the scan.
     """
-    ruled = observations.join(rules.select("metric"), "metric", "left_semi")
+    metrics = [row.metric for row in rules.select("metric").distinct().collect()]
+    ruled = observations.where(F.col("metric").isin(metrics))
     value = F.col("value")
 
     def holds_value(band: Column) -> Column:

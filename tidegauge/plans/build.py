@@ -18,7 +18,7 @@ from tidegauge.operators.indicators import FORMULAS, build_indicators, with_labe
 from tidegauge.operators.layers import SCORE_COLUMNS, layer_scores, layer_table, signals_in_force, stack_signals
 from tidegauge.plans.loader_runs import clean_batch, to_table_rows, validate
 from tidegauge.plans.refresh import refresh
-from tidegauge.rules import LAYER_OF, LAYERS, MESSAGES
+from tidegauge.rules import LAYER_OF, LAYERS, RULES
 from tidegauge.schemas import LAYER_TABLES, LOADER_PAYLOADS, MARKET_METRICS, VOCABULARY
 from tidegauge.sources.folders import new_version, observation_paths, scratch_folder, shared_folder
 from tidegauge.sources.merge import apply_changes, change_set
@@ -82,7 +82,7 @@ def build_models(spark: SparkSession, data_dir: str, target_dir: str, only: Sequ
 
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
     indicators = build_indicators(observations, sorted({name for model in chosen for name in MODELS[model]}))
-    models = {f"indicator_{name}": with_labels(scored, MESSAGES.get(name)) for name, scored in indicators.items()}
+    models = {f"indicator_{name}": with_labels(scored, RULES[name]) for name, scored in indicators.items()}
     for layer, members in LAYERS.items():
         if f"{layer}_signals" in chosen or f"{layer}_layer" in chosen:
             models[f"{layer}_signals"] = stack_signals(indicators, {layer: members})
@@ -157,7 +157,7 @@ def rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """The scheduled day: refresh, rebuild the layers, test, and return each layer's newest reading.
+    """The scheduled day: refresh, rebuild the layers, test, and publish and return `newest_readings`.
 
     Failed loads, late feeds and failed checks are reported in `refresh_loads`, `source_freshness` and
     `data_tests`, and remove no rows. Every stage can be repeated, so a day that stopped is simply run again.
@@ -174,7 +174,7 @@ def daily_run(
 
     by_day = Window.partitionBy("asset", "layer").orderBy("signal_date")
     scored_date = F.when(F.col("layer_signal").isNotNull(), F.col("signal_date"))
-    return (
+    newest = (
         published_scores(models)
         .withColumn("previous_signal", F.lag("layer_signal").over(by_day))
         .withColumn("last_scored_date", F.max(scored_date).over(by_day))
@@ -182,3 +182,6 @@ def daily_run(
         .where(F.col("next_date").isNull())
         .drop("next_date")
     )
+    folder = new_version(spark, f"{target_dir}/newest_readings")
+    newest.write.parquet(folder)
+    return spark.read.schema(newest.schema).parquet(folder)

@@ -16,7 +16,8 @@ from tidegauge.functions.expressions import (
     calendar_date,
     finite,
     json_document,
-    keep_fractions,
+    payload_json,
+    shield_numbers,
     utc_date,
     utc_midnight,
 )
@@ -34,8 +35,9 @@ def to_table_rows(payloads: DataFrame) -> DataFrame:
     """Map payloads, valid or not, to the columns of the observation table. No label is trimmed or recased."""
     # The date is cut from the text, because converting its offset to UTC could move it by a day.
     written_date = calendar_date(F.substring_index("obs_date", "T", 1))
-    # A variant prints compactly and with sorted keys. Only an object with a key is kept.
-    normalized = F.to_json(json_document(keep_fractions(F.col("raw_observation"))))
+    # Only an object with at least one key is worth keeping.
+    record = payload_json(json_document(shield_numbers(F.col("raw_observation"))))
+    payload = F.when(F.col("raw_observation").rlike(r'^\s*\{\s*"'), record)
     return payloads.select(
         "payload_id",
         "series",
@@ -50,8 +52,8 @@ def to_table_rows(payloads: DataFrame) -> DataFrame:
         F.nullif("timeframe_name", F.lit("")).alias("timeframe"),
         utc_midnight(written_date).alias("event_time"),
         F.col("fetched_at").alias("ingested_at"),
-        normalized.alias("payload"),
-    ).withColumn("payload", F.when(F.col("payload").startswith('{"'), F.col("payload")))
+        payload.alias("payload"),
+    )
 
 
 def validate(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -1,50 +1,39 @@
-"""The business constants: score bands, layer weights, expiries and freshness limits.
+"""The business constants: each indicator's inputs and bands, layer weights, expiries and freshness limits.
 
 Each is defined once. In particular an indicator expires after the same number of days that puts its
 feed's freshness block in error, so the layers and the freshness checks cannot drift apart.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 from math import isfinite
 
 
 @dataclass(frozen=True)
-class Bands:
-    """Ascending edges and the score of each band, lowest first. An edge belongs to the band above it."""
+class Rule:
+    """What an indicator reads, and how its measure is scored.
 
+    `inputs` names the stored metric behind each column that the formula takes, and `measure` is the column
+    that it derives. The `edges` ascend and separate the `scores`; an edge belongs to the band above it. An
+    indicator that does not look back needs only the current instant. `messages` put each score into words.
+    """
+
+    inputs: Mapping[str, str]
+    measure: str
     edges: tuple[float, ...]
     scores: tuple[float, ...]
+    looks_back: bool = True
+    messages: Mapping[float, str] | None = None
 
     def __post_init__(self) -> None:
         if list(self.edges) != sorted(set(self.edges)) or len(self.scores) != len(self.edges) + 1:
-            raise ValueError(f"Bands need ascending edges and one more score than edges: {self}")
+            raise ValueError(f"The bands of {self.measure} need ascending edges and one more score than edges")
 
 
 HIGH_IS_BULLISH = (-1.0, -0.6, 0.0, 0.6, 1.0)
 HIGH_IS_BEARISH = (1.0, 0.6, 0.0, -0.6, -1.0)
 
-# The band edges of each indicator's measure and the scores between them.
-BANDS = {
-    "yield_curve": Bands((-1.0, -0.25, 0.25, 1.0), HIGH_IS_BULLISH),
-    "fed_balance_sheet": Bands((-2e10, -5e9, 5e9, 2e10), HIGH_IS_BULLISH),
-    "dxy": Bands((-0.05, -0.01, 0.01, 0.05), HIGH_IS_BEARISH),
-    "spx": Bands((-0.10, -0.02, 0.02, 0.10), HIGH_IS_BULLISH),
-    "nasdaq_tech_risk": Bands((-0.10, -0.02, 0.02, 0.10), HIGH_IS_BULLISH),
-    "vix": Bands((-1.0, -0.5, 0.5, 1.0), HIGH_IS_BEARISH),
-    "move": Bands((-1.0, -0.5, 0.5, 1.0), HIGH_IS_BEARISH),
-    "usa_m2": Bands((0.1, 0.3, 0.7, 0.9), HIGH_IS_BULLISH),
-    "eurozone_m3": Bands((0.1, 0.3, 0.7, 0.9), HIGH_IS_BULLISH),
-    "china_m2": Bands((0.1, 0.3, 0.7, 0.9), HIGH_IS_BULLISH),
-    "btc_etf_net_flow": Bands((-100.0, 200.0), (-1.0, 0.0, 1.0)),
-    "btc_exchange_net_flow": Bands((-5000.0, -2000.0, 2000.0, 5000.0), HIGH_IS_BULLISH),
-    "btc_nupl": Bands((0.0, 0.3, 0.6, 0.7), HIGH_IS_BEARISH),
-    "btc_mvrv_zscore": Bands((0.0, 2.0, 4.0, 7.0), HIGH_IS_BEARISH),
-    "btc_sopr": Bands((0.90, 0.98, 1.00, 1.05), (1.0, 0.6, 0.0, -0.3, -0.6)),
-    "btc_rhodl_ratio": Bands((350.0, 1000.0, 5000.0, 22000.0), HIGH_IS_BEARISH),
-    "btc_realized_price": Bands((-0.30, -0.05, 0.05, 0.30), (1.0, 0.6, 0.0, 0.6, -0.6)),
-}
-
 MONEY_GROWTH_MESSAGES = {
     -1.0: "Money growth is among the weakest of recent history.",
     -0.6: "Money growth is weaker than usual.",
@@ -53,66 +42,172 @@ MONEY_GROWTH_MESSAGES = {
     1.0: "Money growth is among the strongest of recent history.",
 }
 
-# What each score means, for the indicators that explain themselves to the reader.
-MESSAGES = {
-    "nasdaq_tech_risk": {
-        -1.0: "Technology stocks are far below their long-term trend.",
-        -0.6: "Technology stocks are below their long-term trend.",
-        0.0: "Technology stocks are close to their long-term trend.",
-        0.6: "Technology stocks are above their long-term trend.",
-        1.0: "Technology stocks are far above their long-term trend.",
-    },
-    "usa_m2": MONEY_GROWTH_MESSAGES,
-    "eurozone_m3": MONEY_GROWTH_MESSAGES,
-    "china_m2": MONEY_GROWTH_MESSAGES,
-    "btc_etf_net_flow": {
-        -1.0: "A large amount left the funds.",
-        -0.6: "Money has left the funds for five sessions in a row.",
-        0.0: "Fund flows show no clear direction.",
-        0.6: "Money has entered the funds for five sessions in a row.",
-        1.0: "A large amount entered the funds.",
-    },
-    "btc_exchange_net_flow": {
-        -1.0: "Deposits on exchanges are heavy or persistent, which points to selling.",
-        -0.6: "More coins are arriving on exchanges than leaving.",
-        0.0: "Exchange flows are balanced.",
-        0.6: "More coins are leaving exchanges than arriving.",
-        1.0: "Withdrawals from exchanges are heavy or persistent, which points to accumulation.",
-    },
-    "btc_nupl": {
-        1.0: "Holders as a whole are at a loss.",
-        0.6: "Holders have little unrealized profit.",
-        0.0: "Unrealized profit is at mid-cycle levels.",
-        -0.6: "Unrealized profit is high enough to tempt sellers.",
-        -1.0: "Unrealized profit is at the levels of past cycle tops.",
-    },
-    "btc_mvrv_zscore": {
-        1.0: "The market trades below its realized value.",
-        0.6: "The market trades a little above its realized value.",
-        0.0: "The premium over realized value is moderate.",
-        -0.6: "The premium over realized value is stretched.",
-        -1.0: "The premium over realized value is at the levels of past cycle tops.",
-    },
-    "btc_sopr": {
-        1.0: "Coins are being sold at a heavy loss.",
-        0.6: "Coins are being sold at a loss.",
-        0.0: "Coins are changing hands at about their cost.",
-        -0.3: "Holders are taking modest profits.",
-        -0.6: "Holders are taking large profits.",
-    },
-    "btc_rhodl_ratio": {
-        1.0: "Long-term holders dominate, as at past cycle bottoms.",
-        0.6: "Little new money is active.",
-        0.0: "New and long-term holders are in balance.",
-        -0.6: "New money is becoming dominant.",
-        -1.0: "New money dominates, as at past cycle tops.",
-    },
-    "btc_realized_price": {
-        1.0: "The price is far below holders' average cost.",
-        0.6: "The price is within reach of holders' average cost.",
-        0.0: "The price is at holders' average cost.",
-        -0.6: "The price is far above holders' average cost.",
-    },
+# The built-in indicators.
+RULES = {
+    "yield_curve": Rule(
+        inputs={"short_yield": "yield_2y", "long_yield": "yield_10y"},
+        measure="raw_diff",
+        edges=(-1.0, -0.25, 0.25, 1.0),
+        scores=HIGH_IS_BULLISH,
+    ),
+    "fed_balance_sheet": Rule(
+        inputs={"millions": "fed_liquidity"},
+        measure="delta",
+        edges=(-2e10, -5e9, 5e9, 2e10),
+        scores=HIGH_IS_BULLISH,
+    ),
+    "dxy": Rule(
+        inputs={"value": "dxy"},
+        measure="distance",
+        edges=(-0.05, -0.01, 0.01, 0.05),
+        scores=HIGH_IS_BEARISH,
+    ),
+    "spx": Rule(
+        inputs={"value": "spx"},
+        measure="distance",
+        edges=(-0.10, -0.02, 0.02, 0.10),
+        scores=HIGH_IS_BULLISH,
+    ),
+    "nasdaq_tech_risk": Rule(
+        inputs={"value": "ndx"},
+        measure="distance_to_ma200",
+        edges=(-0.10, -0.02, 0.02, 0.10),
+        scores=HIGH_IS_BULLISH,
+        messages={
+            -1.0: "Technology stocks are far below their long-term trend.",
+            -0.6: "Technology stocks are below their long-term trend.",
+            0.0: "Technology stocks are close to their long-term trend.",
+            0.6: "Technology stocks are above their long-term trend.",
+            1.0: "Technology stocks are far above their long-term trend.",
+        },
+    ),
+    "vix": Rule(
+        inputs={"value": "vix"},
+        measure="zscore",
+        edges=(-1.0, -0.5, 0.5, 1.0),
+        scores=HIGH_IS_BEARISH,
+    ),
+    "move": Rule(
+        inputs={"value": "move"},
+        measure="zscore",
+        edges=(-1.0, -0.5, 0.5, 1.0),
+        scores=HIGH_IS_BEARISH,
+    ),
+    "usa_m2": Rule(
+        inputs={"value": "m2_usa"},
+        measure="yoy_percentile",
+        edges=(0.1, 0.3, 0.7, 0.9),
+        scores=HIGH_IS_BULLISH,
+        messages=MONEY_GROWTH_MESSAGES,
+    ),
+    "eurozone_m3": Rule(
+        inputs={"value": "m3_eurozone"},
+        measure="yoy_percentile",
+        edges=(0.1, 0.3, 0.7, 0.9),
+        scores=HIGH_IS_BULLISH,
+        messages=MONEY_GROWTH_MESSAGES,
+    ),
+    "china_m2": Rule(
+        inputs={"value": "m2_china"},
+        measure="yoy_percentile",
+        edges=(0.1, 0.3, 0.7, 0.9),
+        scores=HIGH_IS_BULLISH,
+        messages=MONEY_GROWTH_MESSAGES,
+    ),
+    "btc_etf_net_flow": Rule(
+        inputs={"net_flow_musd": "btc_etf_net_flow"},
+        measure="net_flow_musd",
+        edges=(-100.0, 200.0),
+        scores=(-1.0, 0.0, 1.0),
+        messages={
+            -1.0: "A large amount left the funds.",
+            -0.6: "Money has left the funds for five sessions in a row.",
+            0.0: "Fund flows show no clear direction.",
+            0.6: "Money has entered the funds for five sessions in a row.",
+            1.0: "A large amount entered the funds.",
+        },
+    ),
+    "btc_exchange_net_flow": Rule(
+        inputs={"inflow_btc": "btc_exchange_inflow", "outflow_btc": "btc_exchange_outflow"},
+        measure="net_flow_btc",
+        edges=(-5000.0, -2000.0, 2000.0, 5000.0),
+        scores=HIGH_IS_BULLISH,
+        messages={
+            -1.0: "Deposits on exchanges are heavy or persistent, which points to selling.",
+            -0.6: "More coins are arriving on exchanges than leaving.",
+            0.0: "Exchange flows are balanced.",
+            0.6: "More coins are leaving exchanges than arriving.",
+            1.0: "Withdrawals from exchanges are heavy or persistent, which points to accumulation.",
+        },
+    ),
+    "btc_nupl": Rule(
+        inputs={"mvrv": "btc_mvrv"},
+        measure="nupl",
+        edges=(0.0, 0.3, 0.6, 0.7),
+        scores=HIGH_IS_BEARISH,
+        looks_back=False,
+        messages={
+            1.0: "Holders as a whole are at a loss.",
+            0.6: "Holders have little unrealized profit.",
+            0.0: "Unrealized profit is at mid-cycle levels.",
+            -0.6: "Unrealized profit is high enough to tempt sellers.",
+            -1.0: "Unrealized profit is at the levels of past cycle tops.",
+        },
+    ),
+    "btc_mvrv_zscore": Rule(
+        inputs={"market_cap": "btc_market_cap", "mvrv": "btc_mvrv"},
+        measure="mvrv_z",
+        edges=(0.0, 2.0, 4.0, 7.0),
+        scores=HIGH_IS_BEARISH,
+        messages={
+            1.0: "The market trades below its realized value.",
+            0.6: "The market trades a little above its realized value.",
+            0.0: "The premium over realized value is moderate.",
+            -0.6: "The premium over realized value is stretched.",
+            -1.0: "The premium over realized value is at the levels of past cycle tops.",
+        },
+    ),
+    "btc_sopr": Rule(
+        inputs={"ratio": "btc_sopr"},
+        measure="sopr",
+        edges=(0.90, 0.98, 1.00, 1.05),
+        scores=(1.0, 0.6, 0.0, -0.3, -0.6),
+        looks_back=False,
+        messages={
+            1.0: "Coins are being sold at a heavy loss.",
+            0.6: "Coins are being sold at a loss.",
+            0.0: "Coins are changing hands at about their cost.",
+            -0.3: "Holders are taking modest profits.",
+            -0.6: "Holders are taking large profits.",
+        },
+    ),
+    "btc_rhodl_ratio": Rule(
+        inputs={"ratio": "btc_rhodl_ratio"},
+        measure="rhodl",
+        edges=(350.0, 1000.0, 5000.0, 22000.0),
+        scores=HIGH_IS_BEARISH,
+        looks_back=False,
+        messages={
+            1.0: "Long-term holders dominate, as at past cycle bottoms.",
+            0.6: "Little new money is active.",
+            0.0: "New and long-term holders are in balance.",
+            -0.6: "New money is becoming dominant.",
+            -1.0: "New money dominates, as at past cycle tops.",
+        },
+    ),
+    "btc_realized_price": Rule(
+        inputs={"market_cap": "btc_market_cap", "mvrv": "btc_mvrv", "supply": "btc_supply"},
+        measure="distance",
+        edges=(-0.30, -0.05, 0.05, 0.30),
+        scores=(1.0, 0.6, 0.0, 0.6, -0.6),
+        looks_back=False,
+        messages={
+            1.0: "The price is far below holders' average cost.",
+            0.6: "The price is within reach of holders' average cost.",
+            0.0: "The price is at holders' average cost.",
+            -0.6: "The price is far above holders' average cost.",
+        },
+    ),
 }
 
 

@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.expressions import finite, utc_date, utc_midnight
-from tidegauge.operators.crosscheck_sql import BTC_EXCHANGE_NET_FLOW, LAYER_SCORES
 from tidegauge.operators.indicators import (
-    INPUT_METRICS,
     ONCHAIN_MEASURES,
     btc_exchange_net_flow,
     build_indicators,
@@ -23,6 +21,7 @@ from tidegauge.operators.indicators import (
 from tidegauge.operators.layers import SCORE_COLUMNS, stack_signals
 from tidegauge.operators.series import SERIES_KEY, current_values
 from tidegauge.plans.build import checked_layer_table
+from tidegauge.rules import RULES
 from tidegauge.schemas import EXCHANGE_FLOW_SIGNAL, MARKET_METRICS, ONCHAIN_LAYER
 from tidegauge.sources.folders import new_version, shared_folder, table_paths
 from tidegauge.sources.merge import event_period, paths_of_periods, write_by_period
@@ -89,6 +88,7 @@ def stream_exchange_flow_signal(
     """
     target_dir = target_dir or shared_folder(spark, "stream-exchange-flow")
     readings_dir, signal_dir = f"{target_dir}/exchange_flow_readings", f"{target_dir}/exchange_flow_signal"
+    rule = RULES["btc_exchange_net_flow"]
     # Structs compare equal with a null inside, so this key also matches the rows of the global market.
     asset_day = F.struct("asset", utc_date(F.col("event_time")).alias("day")).alias("asset_day")
 
@@ -113,7 +113,8 @@ def stream_exchange_flow_signal(
         reading_paths = paths_of_periods(table_paths(spark, readings_dir), is_period_affected)
         readings = spark.read.schema(arrived.schema).parquet(*reading_paths)
         needed = readings.select("*", asset_day).join(days, "asset_day", "left_semi")
-        scored = with_labels(btc_exchange_net_flow(indicator_inputs(needed, ["btc_exchange_net_flow"])))
+        (legs,) = indicator_inputs(needed, ["btc_exchange_net_flow"])
+        scored = with_labels(btc_exchange_net_flow(legs), rule)
         corrected = scored.select(*EXCHANGE_FLOW_SIGNAL.names, asset_day).join(affected_days, "asset_day", "left_semi")
 
         # A patch replaces whole periods, so it takes their other rows along.
@@ -128,7 +129,7 @@ def stream_exchange_flow_signal(
         spark.readStream.schema(MARKET_METRICS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{market_metrics.parquet}}")
-        .where(F.col("metric").isin(INPUT_METRICS["btc_exchange_net_flow"]) & F.col("event_time").isNotNull())
+        .where(F.col("metric").isin(*rule.inputs.values()) & F.col("event_time").isNotNull())
         .select("asset", "metric", "event_time", "value", "ingested_at")
         .writeStream.foreachBatch(correct_signal)
         .option("checkpointLocation", f"{target_dir}/checkpoints/exchange_flow_signal")
@@ -149,7 +150,7 @@ def stream_onchain_layer(
     """
     target_dir = target_dir or shared_folder(spark, "stream-onchain")
     readings_dir, layer_dir = f"{target_dir}/onchain_readings", f"{target_dir}/onchain_layer"
-    metrics = sorted({metric for name in ONCHAIN_MEASURES for metric in INPUT_METRICS[name]})
+    metrics = sorted({metric for name in ONCHAIN_MEASURES for metric in RULES[name].inputs.values()})
 
     def republish(arrivals: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
@@ -181,19 +182,3 @@ def stream_onchain_layer(
     )
     published = spark.read.schema(ONCHAIN_LAYER).parquet(*table_paths(spark, layer_dir))
     return published.select("asset", "signal_date", *SCORE_COLUMNS)
-
-
-# The three final tables stated in DuckDB SQL, for the tests to compare the streams with.
-
-SERIES_STATUS_SQL = """
-    SELECT asset, metric, count(*) AS n_rows, max(ingested_at) AS last_loaded_at, max(event_time) AS newest_time,
-        first(reading ORDER BY event_time DESC NULLS LAST, ingested_at DESC, reading DESC NULLS LAST) AS newest_value
-    FROM (SELECT *, CASE WHEN isfinite(value) AND event_time IS NOT NULL THEN value END AS reading FROM market_metrics)
-    WHERE metric IS NOT NULL GROUP BY asset, metric
-"""
-
-EXCHANGE_FLOW_SIGNAL_SQL = f"""
-    SELECT asset, event_time, net_flow_btc, is_streak_signal, normalized_value, signal FROM ({BTC_EXCHANGE_NET_FLOW})
-"""
-
-ONCHAIN_SCORES_SQL = f"SELECT * EXCLUDE (layer) FROM ({LAYER_SCORES}) WHERE layer = 'onchain'"
