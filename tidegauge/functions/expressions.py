@@ -54,6 +54,7 @@ def json_document(text: Column) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    # Testing the parsed list inside a filter parses the text once, where a `when` would parse it twice.
     intact = F.filter(F.array(sealed), lambda items: F.try_variant_get(items, "$[1]", "long") == seal)
     return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
 

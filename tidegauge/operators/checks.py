@@ -501,6 +501,7 @@ def run_data_tests(
             return name, severity, None, "fail"
         if n_violations == 0:
             return name, severity, 0, "pass"
+        log.warning("%s found %d violations. They are listed in %s", name, n_violations, folder)
         return name, severity, n_violations, "warn" if name in WARN_ONLY else "fail"
 
     with ThreadPoolExecutor(max_workers=len(chosen) + 1) as pool:

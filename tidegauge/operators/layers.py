@@ -79,6 +79,7 @@ def signals_in_force(stack: DataFrame) -> DataFrame:
         {
             "since": F.when(is_first, F.col("first_day")).otherwise(F.greatest("event_date", "first_day")),
             "until": F.coalesce(F.date_sub(F.lead("event_date").over(in_order), 1), "last_day"),
+            "weighted_value": F.col("closing_value").cast("decimal(9, 4)") * F.col("weight"),
         }
     ).where(F.col("first_day").isNotNull() & (F.col("since") <= F.col("until")))
 
@@ -94,27 +95,32 @@ def signals_in_force(stack: DataFrame) -> DataFrame:
         F.when(is_fresh, F.col("closing_value")).alias("normalized_value"),
         age.alias("data_age_days"),
         "weight",
-        F.when(is_fresh, F.col("closing_value").cast("decimal(12, 4)") * F.col("weight")).alias("contribution"),
+        F.when(is_fresh, F.col("weighted_value")).alias("contribution"),
         "last_day",
     )
 
 
-def weigh(contributions: Column, weight_with_signal: Column, total_weight: Column) -> dict[str, Column]:
-    """A layer's score, coverage and signal from the day's three sums.
+def weigh(sums: DataFrame) -> DataFrame:
+    """Add a layer's score, coverage and signal, from `contributions`, `weight_with_signal` and `total_weight`.
 
     The arithmetic is decimal because results land exactly on the cuts, as 7.7 / 11 does on 70 percent. The
     sums are narrowed first, since Spark would otherwise shorten the quotient to fit 38 digits.
     """
-    weight_with_signal = F.zeroifnull(weight_with_signal).cast("decimal(12, 4)")
-    coverage = (weight_with_signal / total_weight.cast("decimal(12, 4)")).cast("decimal(38, 9)")
-    mean = F.try_divide(contributions.cast("decimal(18, 8)"), weight_with_signal).cast("decimal(38, 9)")
-    score = F.when(coverage >= F.lit(MIN_COVERAGE), mean)
+    covered = F.zeroifnull("weight_with_signal").cast("decimal(12, 4)")
+    coverage = covered / F.col("total_weight").cast("decimal(12, 4)")
+    mean = F.try_divide(F.col("contributions").cast("decimal(18, 8)"), covered)
+    score = F.col("layer_score")
     signal = (
         F.when(score >= F.lit(LAYER_BULLISH_FROM), "BULLISH")
         .when(score >= F.lit(LAYER_NEUTRAL_FROM), "NEUTRAL")
         .when(score.isNotNull(), "BEARISH")
     )
-    return {"layer_score": score, "layer_coverage": coverage, "layer_signal": signal}
+    return (
+        sums.withColumn("layer_coverage", coverage.cast("decimal(38, 9)"))
+        .withColumn("layer_score", F.when(F.col("layer_coverage") >= F.lit(MIN_COVERAGE), mean.cast("decimal(38, 9)")))
+        .withColumn("layer_signal", signal)
+        .select(*sums.columns, *SCORE_COLUMNS)
+    )
 
 
 def layer_scores(in_force: DataFrame, details: Sequence[Column] = ()) -> DataFrame:
@@ -125,8 +131,7 @@ def layer_scores(in_force: DataFrame, details: Sequence[Column] = ()) -> DataFra
         F.sum(F.when(F.col("contribution").isNotNull(), F.col("weight"))).alias("weight_with_signal"),
         F.sum("weight").alias("total_weight"),
     )
-    scores = weigh(F.col("contributions"), F.col("weight_with_signal"), F.col("total_weight"))
-    return sums.withColumns(scores).drop("contributions", "weight_with_signal", "total_weight")
+    return weigh(sums).drop("contributions", "weight_with_signal", "total_weight")
 
 
 def layer_table(stack: DataFrame, indicators: Sequence[str], with_data_age: bool = False) -> DataFrame:
@@ -214,7 +219,6 @@ def layer_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
     in_force = signals_in_force(stack_signals(build_indicators(observations)))
 
-    # Taking an indicator's own share off the day's sums scores the day without it.
     same_day = Window.partitionBy("asset", "layer", "signal_date")
     own_weight = F.when(F.col("contribution").isNotNull(), F.col("weight"))
     days = in_force.withColumns(
@@ -224,19 +228,23 @@ def layer_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
             "total_weight": F.sum("weight").over(same_day),
         }
     )
-    with_all = weigh(F.col("contributions"), F.col("weight_with_signal"), F.col("total_weight"))
-    without = weigh(
-        F.col("contributions") - F.zeroifnull("contribution"),
-        F.col("weight_with_signal") - F.zeroifnull(own_weight),
-        F.col("total_weight"),
+    published = weigh(days).select(*days.columns, F.col("layer_signal").alias("published_signal"))
+
+    # Taking an indicator's own share off the day's sums scores the day without it.
+    without = published.withColumns(
+        {
+            "contributions": F.col("contributions") - F.zeroifnull("contribution"),
+            "weight_with_signal": F.col("weight_with_signal") - F.zeroifnull(own_weight),
+        }
     )
+    before, after = F.col("published_signal"), F.col("layer_signal")
     return (
-        days.withColumns({"published": with_all["layer_signal"], "without": without["layer_signal"]})
+        weigh(without)
         .groupBy("asset", "indicator", "layer")
         .agg(
-            F.count("published").alias("scored_days"),
-            F.count_if(F.col("published").isNotNull() & F.col("without").isNull()).alias("days_lost"),
-            F.count_if(F.col("published") != F.col("without")).alias("days_changed"),
+            F.count(before).alias("scored_days"),
+            F.count_if(before.isNotNull() & after.isNull()).alias("days_lost"),
+            F.count_if(before != after).alias("days_changed"),
         )
     )
 

@@ -167,7 +167,11 @@ def daily_run(
     models = build_models(spark, data_dir, target_dir)
 
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, target_dir))
-    grade_freshness(observations, now).write.parquet(new_version(spark, f"{target_dir}/source_freshness"))
+    freshness, freshness_dir = grade_freshness(observations, now), new_version(spark, f"{target_dir}/source_freshness")
+    freshness.write.parquet(freshness_dir)
+    grades = spark.read.schema(freshness.schema).parquet(freshness_dir).groupBy("status").count()
+    log.info("Source freshness: %s. The blocks are listed in %s", dict(grades.collect()), freshness_dir)
+
     indicators = {name: models[f"indicator_{name}"] for name in LAYER_OF}
     tests = run_data_tests(spark, data_dir, target_dir, now=now, indicators=indicators)
     tests.write.parquet(new_version(spark, f"{target_dir}/data_tests"))

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from tidegauge.plans.refresh import LoadWindow, delivered_rows, grade_deliveries, response_deliveries, series_settings
 from tidegauge.schemas import MARKET_METRICS, METRIC_LINES, PROVIDER_RESPONSES, WRITE_KEY
-from tidegauge.sources.folders import new_version, observation_paths, shared_folder, table_paths, version_labels
+from tidegauge.sources.folders import (
+    new_version,
+    observation_paths,
+    scratch_folder,
+    shared_folder,
+    table_paths,
+    version_labels,
+)
 from tidegauge.sources.json_lines import file_report, parse_lines
 from tidegauge.sources.merge import event_period, keep_last, paths_of_periods, upsert, write_by_period
 
@@ -30,16 +37,15 @@ def stream_refresh_responses(
     failed_dir, delivered_dir = f"{target_dir}/failed_responses", f"{target_dir}/delivered"
     order = ["delivery_id", "pos"]
 
-    responses = (
-        spark.readStream.schema(PROVIDER_RESPONSES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/{{provider_responses.parquet}}")
-    )
-    graded = grade_deliveries(response_deliveries(responses, series_settings(spark, data_dir)), LoadWindow())
-
-    def merge_arrivals(deliveries: DataFrame, batch_id: int) -> None:
+    def merge_arrivals(responses: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        deliveries = deliveries.checkpoint()
+        # The settings are read for every batch, so that a series added meanwhile is known.
+        settings = series_settings(responses.sparkSession, data_dir)
+        deliveries = grade_deliveries(response_deliveries(responses, settings), LoadWindow())
+        decoded_dir = scratch_folder(spark, "decoded-deliveries")
+        deliveries.write.parquet(decoded_dir)
+        deliveries = spark.read.schema(deliveries.schema).parquet(decoded_dir)
+
         if label not in version_labels(spark, failed_dir):
             failed = deliveries.where(F.col("status") != "ok")
             failed = failed.select(F.col("delivery_id").alias("response_id"), "series", "fetched_at", "status")
@@ -60,7 +66,10 @@ def stream_refresh_responses(
         upsert(keep_last(rivals, order), data_dir, target_dir, label)
 
     (
-        graded.writeStream.foreachBatch(merge_arrivals)
+        spark.readStream.schema(PROVIDER_RESPONSES)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/{{provider_responses.parquet}}")
+        .writeStream.foreachBatch(merge_arrivals)
         .option("checkpointLocation", f"{target_dir}/checkpoints/refresh_responses")
         .trigger(availableNow=True)
         .start()

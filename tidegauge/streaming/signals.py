@@ -23,7 +23,7 @@ from tidegauge.operators.series import SERIES_KEY, current_values
 from tidegauge.plans.build import checked_layer_table
 from tidegauge.rules import RULES
 from tidegauge.schemas import EXCHANGE_FLOW_SIGNAL, MARKET_METRICS, ONCHAIN_LAYER
-from tidegauge.sources.folders import new_version, shared_folder, table_paths
+from tidegauge.sources.folders import new_version, scratch_folder, shared_folder, table_paths
 from tidegauge.sources.merge import event_period, paths_of_periods, write_by_period
 
 # An exchange-flow streak reaches back this many calendar days.
@@ -105,8 +105,10 @@ def stream_exchange_flow_signal(
             .withColumn("event_time", utc_midnight(F.date_add("day", "offset")))
             .groupBy(asset_day, event_period().alias("period"))
             .agg(F.bool_or(F.col("offset") >= 0).alias("is_affected"))
-            .checkpoint()
         )
+        days_dir = scratch_folder(spark, "affected-days")
+        days.write.parquet(days_dir)
+        days = spark.read.schema(days.schema).parquet(days_dir)
         is_period_affected = dict(days.groupBy("period").agg(F.bool_or("is_affected")).collect())
         affected_days = days.where(F.col("is_affected"))
 
