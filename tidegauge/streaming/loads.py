@@ -94,18 +94,22 @@ def stream_load_json_lines(
     else:
         lines = spark.readStream.schema(METRIC_LINES).parquet(f"{data_dir}/{{metric_lines.parquet}}")
     parsed_lines = parse_lines(lines)
+    report_schema = file_report(parsed_lines).schema
 
     def load_arrivals(parsed: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        report = file_report(parsed.persist()).persist()
+        parsed.persist()
         try:
+            # Read back from storage, the report has a known size, and the join below can split a huge file.
+            batch_report_dir = scratch_folder(spark, "file-report")
+            file_report(parsed).write.parquet(batch_report_dir)
+            report = spark.read.schema(report_schema).parquet(batch_report_dir)
             if label not in version_labels(spark, report_dir):
                 report.write.parquet(new_version(spark, report_dir, "append", label))
             if label not in version_labels(spark, rows_dir):
                 rows = parsed.where(F.col("is_good")).join(report.where(F.col("n_bad") > 0), "file_name", "left_anti")
                 write_by_period(rows.select(*MARKET_METRICS.names), new_version(spark, rows_dir, "append", label))
         finally:
-            report.unpersist()
             parsed.unpersist()
 
     (
@@ -115,4 +119,4 @@ def stream_load_json_lines(
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(file_report(parsed_lines).schema).parquet(*table_paths(spark, report_dir))
+    return spark.read.schema(report_schema).parquet(*table_paths(spark, report_dir))
