@@ -9,7 +9,7 @@ from tidegauge.__main__ import main
 from tidegauge.operators import checks
 from tidegauge.operators import crosscheck_sql as sql
 from tidegauge.plans import build
-from tidegauge.sources.folders import table_paths
+from tidegauge.sources.folders import observation_paths, table_paths
 
 
 @pytest.fixture
@@ -83,6 +83,28 @@ def test_refresh_previews_by_default_and_saves_before_it_fails(spark, sample_dir
         command_line("refresh", "--data", data_dir, "--backfill", "--days", 5)
 
 
+@pytest.mark.parametrize("command", ["land", "catch-up", "load-json"])
+def test_a_rejected_input_fails_the_run_and_keeps_the_table(spark, tmp_path, command_line, command):
+    # The payload without labels and the cut-off line are made up to be rejected.
+    stored = [observation("vix", "2026-02-10", 20.0)]
+    data_dir = write_tables(
+        tmp_path,
+        market_metrics=stored,
+        loader_payloads=[{"payload_id": 1, "series": "s", "fetched_at": at("2026-02-19")}],
+        metric_lines=[{"line_id": 1, "file_name": "a.jsonl", "line_text": '{"metric":'}],
+    )
+    assert command_line(command, "--data", data_dir, "--target", data_dir) == 1
+    assert rows_of(spark.read.parquet(*observation_paths(spark, data_dir))) == stored
+
+
+def test_build_publishes_only_the_chosen_models(spark, tmp_path, command_line):
+    data_dir = write_tables(tmp_path / "data", market_metrics=[observation("btc_sopr", "2026-02-10", 0.5)])
+    target = tmp_path / "target"
+    assert command_line("build", "--data", data_dir, "--target", target, "--models", "indicator_btc_sopr") == 0
+    assert [path.name for path in target.iterdir()] == ["indicator_btc_sopr"]
+    assert [row["signal"] for row in rows_of(spark.table("indicator_btc_sopr"))] == ["BULLISH"]
+
+
 def test_only_error_checks_and_blocks_fail_a_run(spark, tmp_path, command_line):
     rows = [observation("vix", "2026-02-10", None, ingested_at="2026-02-11")]
     folders = ["--data", write_tables(tmp_path / "data", market_metrics=rows), "--target", tmp_path / "target"]
