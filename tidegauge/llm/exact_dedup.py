@@ -44,7 +44,7 @@ def mark_exact_duplicates(
     n_blocks = max(1, min(ceil(docs.count() * CELLS_PER_ROW / BLOCK_CELLS), max_filter_bytes // BLOCK_BYTES))
 
     # A hash picks one block of the filter and a few cells in that block.
-    text = F.coalesce(F.col("row")[text_col], F.lit(""))
+    doc_id, text = F.col(f"row.{id_col}"), F.coalesce(f"row.{text_col}", F.lit(""))
     cells = [F.pmod(F.xxhash64("text_hash", F.lit(probe)), F.lit(BLOCK_CELLS)) for probe in range(PROBES)]
     hashed = (
         docs.drop("keep_id", "group_size", "kept", "text_sha256")
@@ -77,7 +77,7 @@ def mark_exact_duplicates(
     )
     unique = tested.where(~F.col("suspect")).select(
         "row.*",
-        F.col("row")[id_col].alias("keep_id"),
+        doc_id.alias("keep_id"),
         F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"),
         "text_sha256",
@@ -94,7 +94,7 @@ def mark_exact_duplicates(
 
     # A group is salted by the partitions that its rows came from, so no task gets the whole of a large one.
     same_text = Window.partitionBy("text_sha256")
-    contender = F.struct(F.col("row")[id_col].alias("id"), "row_number")
+    contender = F.struct(doc_id.alias("id"), "row_number")
     groups = (
         suspects.groupBy("text_sha256", "salt")
         .agg(F.max(contender).alias("winner"), F.count("*").alias("group_size"))
