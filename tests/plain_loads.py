@@ -92,13 +92,15 @@ class Page(HTMLParser):
     def __init__(self, markup):
         super().__init__()
         self.pieces, self.cells = [], {"thead": [], "tbody": []}
-        self.table, self.section, self.in_cell = "ahead", None, False
+        self.table, self.section, self.in_cell, self.nesting = "ahead", None, False, 0
         self.feed(markup or "")
         self.close()
 
     def handle_starttag(self, tag, attrs):
         if tag == "table" and self.table == "ahead" and "etf" in (dict(attrs).get("class") or "").split():
             self.table = "inside"
+        elif self.table == "inside" and (tag == "table" or self.nesting):
+            self.nesting += tag == "table"
         elif self.table == "inside" and tag in ("thead", "tbody", "tfoot", "tr"):
             self.section, self.in_cell = self.section if tag == "tr" else tag, False
         elif self.section in self.cells and tag in ("td", "th"):
@@ -106,7 +108,9 @@ class Page(HTMLParser):
             self.in_cell = True
 
     def handle_endtag(self, tag):
-        if self.table == "inside" and tag in ("td", "th", "tr", "thead", "tbody", "table"):
+        if self.nesting:
+            self.nesting -= tag == "table"
+        elif self.table == "inside" and tag in ("td", "th", "tr", "thead", "tbody", "table"):
             self.in_cell = False
             self.section = self.section if tag in ("td", "th", "tr") else None
             self.table = "behind" if tag == "table" else "inside"
