@@ -12,7 +12,8 @@ from tidegauge.plans import loader_runs, refresh
 from tidegauge.schemas import MARKET_METRICS
 from tidegauge.sources import merge
 from tidegauge.sources.folders import new_version, observation_paths, table_paths, version_labels
-from tidegauge.sources.json_lines import load_json_lines
+from tidegauge.sources.json_lines import iso_instant, load_json_lines
+from tidegauge.streaming.loads import stream_load_json_lines
 
 VOCABULARY = [
     {"field_name": field, "term": term}
@@ -191,6 +192,12 @@ def test_payloads_become_compact_objects_with_sorted_keys(spark, tmp_path):
     assert rows[0]["event_time"] == at("2026-02-10")
 
 
+def test_payloads_keep_the_last_of_a_repeated_key_and_strings_that_look_like_numbers(spark, tmp_path):
+    record = r'{"a": 1, "b": ["\f12", "\u000C3", "\f\f4", "x\"\f5", "\\f6"], "\f7": 8, "a": 2.0}'
+    data_dir = write_tables(tmp_path, loader_payloads=payloads({"raw_observation": record}))
+    assert json.loads(loader_runs.map_raw_rows(spark, data_dir).first().payload) == json.loads(record)
+
+
 def test_catch_up_resumes_after_a_stop_and_keeps_first_capture_times(spark, tmp_path, monkeypatch):
     values = {"2026-02-21": (1.0, 1.0), "2026-02-19": (1.0, 1.0), "2026-02-20": (1.0, 2.0)}
     given = [
@@ -350,6 +357,30 @@ def test_one_bad_line_rejects_its_file(spark, tmp_path):
     assert [row["event_time"] for row in rows_of(table, "event_time")] == sorted(times * 2)
 
 
+def test_every_form_of_an_iso_time_is_read(spark):
+    instants = {
+        "20260218T000000Z": at("2026-02-18"),
+        "20260218T0130-0100": at("2026-02-18T02:30"),
+        "2026-02-18T07": at("2026-02-18T07:00"),
+        "2026-02-18T07:08:09,1234567+01": at("2026-02-18T06:08:09.123456"),
+        "2026-W01-1T00:00": at("2025-12-29"),
+        "2026W083T12Z": at("2026-02-18T12:00"),
+        "2024-366T00:00:00": at("2024-12-31"),
+        **dict.fromkeys(["2026-366T00", "2025-W53-1T00", "2026-0218T00", "20260230T00", "20260218T00:0000", "x", None]),
+    }
+    texts = spark.createDataFrame([(text,) for text in instants], "text string")
+    rows = rows_of(texts.withColumn("instant", iso_instant(texts.text)))
+    assert {row["text"]: row["instant"] for row in rows} == instants
+
+
+def test_a_line_may_repeat_a_key(spark, tmp_path):
+    line = '{"value": "none", ' + json_line(event_time="20260218T000000Z")[1:]
+    data_dir = write_tables(tmp_path, metric_lines=[{"line_id": 1, "file_name": "a.jsonl", "line_text": line}])
+    (row,) = rows_of(load_json_lines(spark, data_dir))
+    assert (row["value"], row["event_time"]) == (1.5, at("2026-02-18"))
+    assert stream_load_json_lines(spark.newSession(), data_dir).first().rows_loaded == 1
+
+
 def test_bulk_load_modes(spark, tmp_path):
     lines = [{"line_id": 1, "file_name": "a.jsonl", "line_text": json_line()}]
     data_dir = write_tables(

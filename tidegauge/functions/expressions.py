@@ -7,7 +7,7 @@ expressions here are strict, give null for anything else, and always work in UTC
 
 from math import inf
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.rules import Rule
@@ -46,12 +46,14 @@ def calendar_date(text: Column) -> Column:
     return F.when(text.rlike(CALENDAR_DATE), text.try_cast("date"))
 
 
-def json_document(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value, with no key named twice in an object.
+def json_document(spark: SparkSession, text: Column) -> Column:
+    """The variant of a text that is exactly one JSON value. Of a key named twice in an object, the last value counts.
 
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as the first
     item of a list that ends with the text's own hash, which only a complete value leaves in second place.
     """
+    # Spark reads this option when the plan runs, so it has to stay set in the session that runs it.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     # Testing the parsed list inside a filter parses the text once, where a `when` would parse it twice.
@@ -62,15 +64,17 @@ def json_document(text: Column) -> Column:
 def shield_numbers(json_text: Column) -> Column:
     """Turn the numbers of a JSON text into strings that start with a form feed, which counts as white space.
 
-    A variant would print 12.0 as 12. Shielded, a provider's numbers reach the payload digit for digit.
+    A variant would print 12.0 as 12. Shielded, a provider's numbers reach the payload digit for digit. A string
+    that starts with a form feed of its own gets a second one, so that it is never taken for a number.
     """
     up_to_next_number = rf'\G((?:{JSON_STRING}|[^"\d-]++)*+)({JSON_NUMBER})(?!\s*:)'
-    return F.regexp_replace(json_text, up_to_next_number, r'$1"\\f$2"')
+    escaped = F.regexp_replace(json_text, r'"(?<!\\")(?=\\f|\\u000[cC])', r'"\\f')
+    return F.regexp_replace(escaped, up_to_next_number, r'$1"\\f$2"')
 
 
 def payload_json(record: Column) -> Column:
     """A parsed record as compact JSON with sorted keys, and with its shielded numbers as they were written."""
-    return F.regexp_replace(F.to_json(record), rf'(?<!\\)"\\f({JSON_NUMBER})"', "$1")
+    return F.regexp_replace(F.to_json(record), rf'(?<!\\)(?:"\\f({JSON_NUMBER})"|(")\\f)', "$1$2")
 
 
 def json_number(variant: Column) -> Column:

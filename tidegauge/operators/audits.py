@@ -159,7 +159,7 @@ def audit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     records = (
         observations.where(F.col("metric").isNotNull())
-        .withColumn("fields", json_document(F.col("payload")).try_cast("map<string, variant>"))
+        .withColumn("fields", json_document(spark, F.col("payload")).try_cast("map<string, variant>"))
         .select(
             "metric",
             F.col("payload").isNotNull().alias("has_payload"),

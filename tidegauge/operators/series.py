@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidegauge.functions.expressions import finite, json_document, json_number, utc_date
 from tidegauge.functions.windows import (
@@ -42,8 +43,14 @@ def current_values(observations: DataFrame) -> DataFrame:
 
 def staged_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table as the models see it: labels and value, one row per series and instant."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    return stage(observations)
+    # The reader would fail on a value or a time of another type, so these two are read as they are stored.
+    paths = observation_paths(spark, data_dir)
+    as_stored = {}
+    if paths == [f"{data_dir}/market_metrics.parquet"]:
+        delivered = spark.read.parquet(*paths).schema
+        as_stored = {field.name: field for field in delivered if field.name in ("value", "event_time")}
+    schema = StructType([as_stored.get(field.name, field) for field in MARKET_METRICS])
+    return stage(spark.read.schema(schema).parquet(*paths))
 
 
 def stage(observations: DataFrame) -> DataFrame:
@@ -53,9 +60,14 @@ def stage(observations: DataFrame) -> DataFrame:
     are ranked by value and then by label, so the result does not depend on the order of the rows.
     """
     version = F.struct("ingested_at", "value", "source", "market_type", "metric_family", "unit", "timeframe")
+    event_time = F.col("event_time").try_cast("timestamp")
+    if dict(observations.dtypes)["event_time"] != "timestamp":
+        # A date, or a time without an offset, is in UTC and not in the session's zone.
+        in_utc = [F.concat(F.col("event_time").cast("string"), F.lit(ending)) for ending in ("Z", ":00Z", "T00:00:00Z")]
+        event_time = F.coalesce(*[text.try_cast("timestamp") for text in in_utc], event_time)
     return (
         observations.withColumn("value", finite(F.col("value").try_cast("double")))
-        .withColumn("event_time", F.col("event_time").try_cast("timestamp"))
+        .withColumn("event_time", event_time)
         .where(F.col("metric").isNotNull() & F.col("event_time").isNotNull())
         .groupBy("event_time", "asset", "metric")
         .agg(F.max(version).alias("latest"))
@@ -189,7 +201,7 @@ def point_in_time_monthly(spark: SparkSession, data_dir: str, last_day: date = d
 def fund_flow_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fund flows recovered from stored payloads, with each fund's running total and rank on the day."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    funds = F.try_variant_get(json_document(F.col("payload")), "$.etfs", "map<string, variant>")
+    funds = F.try_variant_get(json_document(spark, F.col("payload")), "$.etfs", "map<string, variant>")
 
     reports = (
         observations.where((F.col("metric") == "btc_etf_net_flow") & F.col("event_time").isNotNull())

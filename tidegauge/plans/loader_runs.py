@@ -36,7 +36,7 @@ def to_table_rows(payloads: DataFrame) -> DataFrame:
     # The date is cut from the text, because converting its offset to UTC could move it by a day.
     written_date = calendar_date(F.substring_index("obs_date", "T", 1))
     # Only an object with at least one key is worth keeping.
-    record = payload_json(json_document(shield_numbers(F.col("raw_observation"))))
+    record = payload_json(json_document(payloads.sparkSession, shield_numbers(F.col("raw_observation"))))
     payload = F.when(F.col("raw_observation").rlike(r'^\s*\{\s*"'), record)
     return payloads.select(
         "payload_id",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, TimestampType
 
-from tidegauge.functions.expressions import json_document, json_number
+from tidegauge.functions.expressions import calendar_date, json_document, json_number
 from tidegauge.schemas import MARKET_METRICS, METRIC_LINES
 from tidegauge.sources.folders import new_version, observation_paths, shared_folder, table_paths
 from tidegauge.sources.merge import write_by_period
@@ -22,15 +22,37 @@ log = logging.getLogger(__name__)
 
 OPTIONAL_COLUMNS = ["asset", "timeframe", "payload"]
 
-# An ISO 8601 date and time up to the minute, then optional seconds and an optional offset.
-ISO_DATE_TIME = r"^((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+# An ISO 8601 date and time, with or without separators: the year, the day in it, the clock and an optional offset.
+ISO_DATE_TIME = (
+    r"^((?!0000)\d{4})(-\d\d-\d\d|\d{4}|-W\d\d-[1-7]|W\d\d[1-7]|-?\d{3})"
+    r"T(\d\d(?:(:?)\d\d(?:\4\d\d(?:[.,]\d+)?)?)?)(Z|[+-]\d\d(?::?\d\d)?)?\z"
+)
 
 
 def iso_instant(text: Column) -> Column:
-    """The instant that an ISO 8601 date and time names. Without an offset it is in UTC."""
-    minute, seconds, offset = (F.regexp_extract(text, ISO_DATE_TIME, group) for group in (1, 2, 3))
-    seconds = F.regexp_replace(F.translate(seconds, ",", "."), "^$", ":00")
-    return F.concat(minute, seconds, F.regexp_replace(offset, "^$", "Z")).try_cast("timestamp")
+    """The instant that an ISO 8601 date and time names. Without an offset it is in UTC.
+
+    The day may be given by month, by week or by its number in the year.
+    """
+
+    def instant(parts: Column) -> Column:
+        year, in_year, clock, offset = (parts[index] for index in range(4))
+        number, fourth_of_january = F.ltrim(in_year, F.lit("W")).cast("int"), F.make_date(year, F.lit(1), F.lit(4))
+        week = (number / 10).cast("int")
+        by_week = F.date_add(fourth_of_january, 7 * (week - 1) + number % 10 - 1 - F.weekday(fourth_of_january))
+        by_number = F.date_add(fourth_of_january, number - 4)
+        day = (
+            F.when(in_year.startswith("W"), F.when(F.weekofyear(by_week) == week, by_week))
+            .when(F.length(in_year) == 3, F.when(F.dayofyear(by_number) == number, by_number))
+            .otherwise(calendar_date(F.concat_ws("-", year, F.left(in_year, F.lit(2)), F.right(in_year, F.lit(2)))))
+        )
+        to_seconds = F.regexp_replace(F.rpad(clock, 12, "0"), r"(..)(..)(..)(.+)", "T$1:$2:$3.$4")
+        return F.concat(day.cast("string"), to_seconds, F.regexp_replace(offset, "^$", "Z")).try_cast("timestamp")
+
+    year, in_year, clock, offset = (F.regexp_extract(text, ISO_DATE_TIME, group) for group in (1, 2, 3, 5))
+    parts = F.array(year, F.translate(in_year, "-", ""), F.translate(clock, ":.,", ""), offset)
+    # As the argument of a lambda the parts are extracted once, however often they are used.
+    return F.transform(F.array(parts), lambda found: F.when(found[0] != "", instant(found)))[0]
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -52,8 +74,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         is_left_out = given.isNull() | F.is_variant_null(given)
         rules.append(is_typed | is_left_out if column.name in OPTIONAL_COLUMNS else is_typed)
 
+    document = json_document(lines.sparkSession, F.col("line_text"))
     return (
-        lines.withColumn("fields", json_document(F.col("line_text")).try_cast("map<string, variant>"))
+        lines.withColumn("fields", document.try_cast("map<string, variant>"))
         .withColumns(columns)
         .select(
             "file_name",
