@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.tables import TABLES, connect, unruly_observations, write_tables
 from tidegauge.functions import windows
@@ -63,7 +63,22 @@ def short_chunks():
 
 
 @pytest.fixture(scope="module")
-def sample_results(request, spark, sample_dir):
+def written_plans(spark) -> dict[str, str]:
+    """The physical plan of each table that the module's jobs write, by its folder. Their results hide those plans."""
+    plans = {}
+    write_parquet = DataFrameWriter.parquet
+
+    def record_and_write(writer, folder, **options):
+        plans[folder] = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        write_parquet(writer, folder, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir, written_plans):
     """The future result on the sample tables of each `job` that the module's selected tests ask for.
 
     On tables this small a job mostly waits for its own planning, so the jobs run a few at a time.

@@ -1,10 +1,13 @@
 """The refresh, the loader runs, the bulk load and the upsert beneath them. Damaged inputs are made up."""
 
 import json
+import re
 from datetime import date
 from math import nan
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_loads
 from tests.tables import assert_same_rows, at, observation, read_table, rows_of, write_tables
@@ -134,23 +137,63 @@ def test_upsert_revises_only_what_differs_and_rewrites_only_those_months(spark,
     assert merge.upsert(spark.createDataFrame([], MARKET_METRICS), data_dir, str(target)).isEmpty()
     merge.upsert(spark.createDataFrame([*batch, new("2026-02-02", 9.0)], MARKET_METRICS), data_dir, str(target))
     assert_same_rows(written_table(spark, target), [*expected, new("2026-02-02", 9.0)])
-    assert [path.name for path in target.glob("market_metrics/*-patch/*=*")] == ["event_period=202602"]
     assert not list(target.glob("staged_batches/*"))
 
+    # That batch only inserted, so its version holds no stored row. The next one revises January alone.
+    (appended,) = target.glob("market_metrics/000003-append/*=*")
+    assert_same_rows(spark.read.parquet(str(appended)), [new("2026-02-02", 9.0)])
+    revision, addition = new("2026-01-01", 1.5), new("2026-02-03", 1.0)
+    merge.upsert(spark.createDataFrame([revision, addition], MARKET_METRICS), data_dir, str(target))
+    expected = [revision if row == untouched[2] else row for row in expected]
+    assert_same_rows(written_table(spark, target), [*expected, new("2026-02-02", 9.0), addition])
+    patched = {path.name: spark.read.parquet(str(path)).count() for path in target.glob("market_metrics/*-patch/*=*")}
+    assert patched == {"event_period=202601": 8, "event_period=202602": 1}
+
+
+def test_a_merge_pushes_its_time_range_to_files_that_have_statistics(spark, tmp_path, written_plans):
+    data_dir = write_tables(tmp_path, market_metrics=[observation("price", "1999-12-31", 1.0)])
+    batch = spark.newSession().createDataFrame([observation("price", "2026-02-10", 2.0)], MARKET_METRICS)
+    merge.upsert(batch, data_dir, data_dir)
+
+    (search,) = [plan for folder, plan in written_plans.items() if f"{data_dir}/merge_changes/" in folder]
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(event_time,.*LessThanOrEqual\(event_time,", search)
+    (early,) = tmp_path.glob("market_metrics/*/event_period=199912/*.parquet")
+    assert pq.read_metadata(early).row_group(0).column(MARKET_METRICS.names.index("event_time")).is_stats_set
+
+
+def test_a_key_that_holds_a_third_of_the_table_is_split(spark, tmp_path, capsys):
+    session = spark.newSession()
+    for name, value in {
+        "autoBroadcastJoinThreshold": -1,
+        "adaptive.advisoryPartitionSizeInBytes": "4k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "shuffle.partitions": 40,
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    batch = session.createDataFrame([observation("price", "2026-02-10", -1.0)], MARKET_METRICS)
+    labels = {name: F.lit(value) for name, value in observation("price", "2026-02-10", 0, payload="").items()}
+    asset = F.when(F.col("id") % 3 == 0, "COIN").otherwise(F.col("id").cast("string"))
+    stored = session.range(60_000, numPartitions=8).withColumns(labels | {"asset": asset, "value": F.sqrt("id")})
+
+    changes = merge.change_set(stored, batch)
+    assert [(row.action, row.changed_rows) for row in changes.collect()] == [("update", 20_000)]
+    changes.explain()
+    assert "skew=true" in capsys.readouterr().out
+
 
 def test_readers_see_only_complete_versions(spark, tmp_path):
     table_dir = str(tmp_path / "table")
 
-    def write(kind, rows, label=""):
-        folder = new_version(spark, table_dir, kind, label)
-        spark.createDataFrame(rows, "part int, n int").write.partitionBy("part").parquet(folder)
+    def write(kind, rows, label="", replaces=()):
+        folder = new_version(spark, table_dir, kind, label, replaces)
+        spark.createDataFrame(rows, "part int, n int").write.partitionBy("part").parquet(folder, mode="append")
 
     def numbers():
         return sorted(row.n for row in spark.read.schema("n int").parquet(*table_paths(spark, table_dir)).collect())
 
     write("full", [(1, 1), (2, 2)])
     write("append", [(1, 3), (2, 4)], "batch-0")
-    write("patch", [(2, 5)])
+    write("append", [(2, 5)], replaces=[2])
     assert numbers() == [1, 3, 5]
 
     unfinished = tmp_path / "table" / "000004-full-batch-1" / "part=1"
@@ -158,6 +201,11 @@ def test_readers_see_only_complete_versions(spark, tmp_path):
     assert numbers() == [1, 3, 5]
     assert version_labels(spark, table_dir) == {"", "batch-0"}
 
+    new_version(spark, table_dir, "append", replaces=[1])
+    assert numbers() == [1, 3, 5]
+    write("append", [], replaces=[1])
+    assert numbers() == [5]
+
     write("full", [(3, 6)])
     assert numbers() == [6]
 
@@ -210,14 +258,14 @@ def test_catch_up_resumes_after_a_stop_and_keeps_first_capture_times(spark, tmp_
     write_by_period = merge.write_by_period
 
     def stop_on_second_day(rows, folder):
-        if folder.endswith("2026-02-20"):
+        if "run-2026-02-20" in folder:
             raise RuntimeError("stopped")
         write_by_period(rows, folder)
 
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
         patched.setattr(merge, "write_by_period", stop_on_second_day)
         loader_runs.catch_up_missed_runs(spark, data_dir, str(target))
-    assert version_labels(spark, f"{target}/market_metrics") == {"run-2026-02-19"}
+    assert [label[:14] for label in version_labels(spark, f"{target}/market_metrics")] == ["run-2026-02-19"]
     assert len(list(target.glob("staged_batches/*"))) == 1
 
     rows = rows_of(loader_runs.catch_up_missed_runs(spark, data_dir, str(target)), "metric")
@@ -225,7 +273,37 @@ def test_catch_up_resumes_after_a_stop_and_keeps_first_capture_times(spark, tmp_
         ("restored", 1.0, at("2026-02-21")),
         ("steady", 1.0, at("2026-02-19")),
     ]
-    assert len(list(target.glob("market_metrics/*"))) == 3
+    assert len(list(target.glob("market_metrics/*/_SUCCESS"))) == 3
+
+
+def test_catch_up_lands_late_payloads_of_a_completed_day_as_a_fresh_run_would(spark, tmp_path):
+    def fetch(metric, value, time):
+        return {"series": metric, "metric_code": metric, "obs_value": value, "fetched_at": at(time)}
+
+    given = payloads(
+        fetch("first", 1.0, "2026-02-18"),
+        fetch("spoiled", 1.0, "2026-02-19") | {"obs_date": "2025-05-05"},
+        fetch("steady", 2.0, "2026-02-20"),
+        fetch("late", 3.0, "2026-02-19T22:00"),
+        fetch("spoiled", None, "2026-02-19T22:00"),
+        fetch("steady", 2.0, "2026-02-19T22:00"),
+    )
+    data_dir = write_tables(tmp_path, vocabulary=VOCABULARY, loader_payloads=given[:3])
+    assert loader_runs.catch_up_missed_runs(spark, data_dir, data_dir).count() == 3
+    other_load = spark.createDataFrame([observation("other", "2026-02-10", 9.0)], MARKET_METRICS)
+    merge.upsert(other_load, data_dir, data_dir)
+
+    write_tables(tmp_path, loader_payloads=given[3:])
+    rows = rows_of(loader_runs.catch_up_missed_runs(spark, data_dir, data_dir), "metric")
+    assert [(row["metric"], row["ingested_at"]) for row in rows] == [
+        ("first", at("2026-02-18")),
+        ("late", at("2026-02-19T22:00")),
+        ("other", at("2026-02-18")),
+        ("steady", at("2026-02-19T22:00")),
+    ]
+    versions = sorted(tmp_path.glob("market_metrics/*"))
+    loader_runs.catch_up_missed_runs(spark, data_dir, data_dir)
+    assert sorted(tmp_path.glob("market_metrics/*")) == versions
 
 
 # The refresh's windows and options
@@ -314,6 +392,15 @@ def test_contradictory_windows_are_refused(options):
         refresh.LoadWindow(**options)
 
 
+def test_responses_to_a_series_of_price_bars_are_counted(spark, tmp_path, caplog):
+    data_dir = write_tables(
+        tmp_path,
+        series_catalog=[{"series": "s", "provider": "price_bars"}],
+        provider_responses=[{"response_id": 1, "series": "s", "url": "u", "fetched_at": at("2026-02-19")}],
+    )
+    assert refresh.refresh_dry_run(spark, data_dir).isEmpty() and "1 responses are addressed" in caplog.text
+
+
 def test_an_unknown_chosen_series_is_refused(spark, delivered_dir):
     with pytest.raises(ValueError, match="uncatalogued"):
         refresh.landed_deliveries(spark, delivered_dir, refresh.LoadWindow(), only=["plain", "uncatalogued"])

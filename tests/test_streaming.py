@@ -1,12 +1,26 @@
 """The streams must end where the batch jobs do, however the arrivals are ordered, grouped and interrupted."""
 
+import json
 import random
+import re
+from pathlib import Path
 
 import pytest
 
 from tests import plain_loads
-from tests.tables import assert_matches_sql, assert_same_rows, connect, observation, read_table, rows_of, write_tables
-from tidegauge.sources.folders import table_paths
+from tests.tables import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    connect,
+    observation,
+    read_table,
+    rows_of,
+    write_tables,
+)
+from tidegauge.schemas import MARKET_METRICS
+from tidegauge.sources.folders import observation_paths, table_paths
+from tidegauge.sources.merge import upsert
 from tidegauge.streaming import crosscheck_sql as sql
 from tidegauge.streaming import loads, signals
 
@@ -18,7 +32,7 @@ def forget_last_commit(target) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(
+each_signal_stream = pytest.mark.parametrize(
     "job, statement",
     [
         (signals.stream_series_status, sql.SERIES_STATUS),
@@ -27,6 +41,9 @@ def forget_last_commit(target) -> None:
     ],
     ids=["series_status", "exchange_flow_signal", "onchain_layer"],
 )
+
+
+@each_signal_stream
 def test_table_is_right_after_each_arrival_and_a_repeated_batch(spark, sample_dir, tmp_path, job, statement):
     rows = read_table(sample_dir, "market_metrics")
     random.Random(3).shuffle(rows)
@@ -40,6 +57,68 @@ def test_table_is_right_after_each_arrival_and_a_repeated_batch(spark, sample_di
     assert_matches_sql(job(spark, data_dir, str(target)), connect(data_dir), statement)
 
 
+@each_signal_stream
+def test_table_follows_the_loads_into_a_live_folder(spark, tmp_path, job, statement):
+    def readings(day, value, ingested_at):
+        legs = {"btc_exchange_inflow": value, "btc_exchange_outflow": 3000 * value, "btc_sopr": value}
+        return [observation(metric, day, figure, ingested_at=ingested_at) for metric, figure in legs.items()]
+
+    delivered, inserted = readings("2026-01-30", 1.0, "2026-02-01"), readings("2026-01-31", 1.0, "2026-02-02")
+    appended, revised = readings("2026-02-01", 1.0, "2026-02-03"), readings("2026-02-01", 0.5, "2026-02-02")
+    live = write_tables(tmp_path / "live", market_metrics=delivered)
+    job(spark, live, live)
+
+    steps = [(inserted, inserted), (appended, inserted + appended), (revised, inserted + revised)]
+    for number, (batch, loaded) in enumerate(steps):
+        upsert(spark.createDataFrame(batch, MARKET_METRICS).coalesce(1), live, live)
+        expected = connect(write_tables(tmp_path / f"after-{number}", market_metrics=delivered + loaded))
+        assert assert_matches_sql(job(spark, live, live, files_per_batch=1), expected, statement)
+    # The append was an increment. The first load and the revision each began a generation, in a single batch.
+    checkpoints = sorted((tmp_path / "live").glob("checkpoints/*"))
+    assert [len(list(checkpoint.glob("commits/[0-9]*"))) for checkpoint in checkpoints] == [1, 2, 1]
+    assert not (tmp_path / "live" / "onchain_layer").exists()
+
+
+def test_a_batch_of_one_asset_rewrites_one_bucket_and_leaves_no_scratch(spark, tmp_path, written_plans):
+    data, target = tmp_path / "data", tmp_path / "target"
+    write_tables(data, market_metrics=[observation("btc_sopr", "2026-01-01", 1.0, asset) for asset in "ABCD"])
+    signals.stream_onchain_layer(spark, str(data), str(target))
+    written_plans.clear()
+
+    write_tables(data, market_metrics=[observation("btc_sopr", f"2026-01-0{day}", 1.0, "A") for day in (1, 2)])
+    assert signals.stream_onchain_layer(spark, str(data), str(target)).count() == 5
+    for table in ("onchain_readings", "live_onchain_layer"):
+        (bucket,) = target.glob(f"{table}/000002-*/asset_bucket=*")
+        assert spark.read.parquet(str(bucket)).count() == 2
+        assert set(re.findall(r"asset_bucket=\d+", " ".join(written_plans.values()))) == {bucket.name}
+    scratch = [Path(folder.removeprefix("file:")) for folder in written_plans if "/scratch-" in folder]
+    assert scratch and not any(folder.exists() for folder in scratch)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 10_000])
+def test_a_stored_null_does_not_depend_on_the_grouping_of_arrivals(spark, sample_dir, tmp_path, files_per_batch):
+    terms = {row["field_name"]: row["term"] for row in read_table(sample_dir, "vocabulary")}
+    labels = {"source_name": terms["source"], "market_type": "crypto", "metric_family_code": "price"}
+    series = {"provider": "observation_json", "remote_key": "k", "metric_code": "price", "frequency": "daily", **labels}
+    stored = observation("price", "2026-02-18", None, asset=None, source=terms["source"])
+
+    def response(number, unit):
+        body = json.dumps({"observations": [{"date": "2026-02-18", "value": number}]})
+        return {"response_id": number, "series": unit, "url": "u", "fetched_at": at("2026-02-19"), "body": body}
+
+    write_tables(
+        tmp_path,
+        market_metrics=[stored],
+        vocabulary=read_table(sample_dir, "vocabulary"),
+        provider_defaults=[{"provider": "observation_json"}],
+        series_catalog=[series | {"series": unit, "unit": unit} for unit in ("btc", "usd")],
+        provider_responses=[response(1, "btc")],
+    )
+    data_dir, target = write_tables(tmp_path, provider_responses=[response(2, "usd")]), tmp_path / "target"
+    assert rows_of(loads.stream_refresh_responses(spark, data_dir, str(target), files_per_batch)) == [stored]
+    assert any(target.glob("market_metrics/*-before-*")) == (files_per_batch == 1)
+
+
 def test_a_late_leg_completes_a_streak_across_the_end_of_a_month(spark, tmp_path):
     days = ["2026-01-30", "2026-01-31", "2026-02-01", "2026-02-02"]
     early = [observation("btc_exchange_outflow", day, 3000) for day in days]
@@ -90,7 +169,8 @@ def test_landed_lines_are_reported_and_loaded_once(spark, sample_dir, tmp_path):
     forget_last_commit(tmp_path)
     report, rows = plain_loads.json_files(sample_dir)
     assert_same_rows(loads.stream_load_json_lines(spark, sample_dir, str(tmp_path)), report)
-    assert_same_rows(spark.read.parquet(*table_paths(spark, f"{tmp_path}/loaded_metrics")), rows)
+    table = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, sample_dir, str(tmp_path)))
+    assert_same_rows(table, read_table(sample_dir, "market_metrics") + rows)
 
 
 def test_files_are_loaded_as_they_appear(spark, sample_dir, tmp_path):

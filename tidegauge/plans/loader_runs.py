@@ -7,7 +7,7 @@ also a job of its own, for finding out why a row did or did not land.
 """
 
 import logging
-from datetime import datetime, time, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,16 @@ from tidegauge.functions.expressions import (
     utc_midnight,
 )
 from tidegauge.schemas import LOADER_PAYLOADS, MARKET_METRICS, VOCABULARY, WRITE_KEY
-from tidegauge.sources.folders import new_version, observation_paths, shared_folder, version_labels
-from tidegauge.sources.merge import change_set, check_labels, keep_last, upsert
+from tidegauge.sources.folders import (
+    Version,
+    current_folders,
+    new_version,
+    observation_paths,
+    observation_versions,
+    shared_folder,
+    table_versions,
+)
+from tidegauge.sources.merge import change_set, check_labels, keep_last, restore_keys, upsert, write_key
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +68,7 @@ def validate(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add `failed_field`, the first field that breaks a rule: a label, the metric, the value or the time."""
     failed_field = F.coalesce(
         "failed_field",
-        F.when(F.col("value").isNull(), "value"),
+        F.when(finite(F.col("value")).isNull(), "value"),
         F.when(F.col("event_time").isNull(), "event_time"),
     )
     return check_labels(rows, vocabulary).withColumn("failed_field", failed_field)
@@ -112,26 +120,61 @@ def land_as_one_batch(spark: SparkSession, data_dir: str, target_dir: str) -> in
     return land(validate(to_table_rows(payloads), vocabulary), data_dir, target_dir)
 
 
+def completed_runs(versions: list[Version]) -> dict[date, Version]:
+    """The version that landed each day, leaving out the days that were undone since."""
+    runs = {}
+    for version in versions:
+        step, _, day = version.label.partition("-")
+        if step == "run":
+            runs[date.fromisoformat(day[:10])] = version
+        elif step == "undo":
+            runs = {run_date: run for run_date, run in runs.items() if run_date < date.fromisoformat(day)}
+    return runs
+
+
+def undo_runs(runs: dict[date, Version], payloads: DataFrame, data_dir: str, target_dir: str) -> None:
+    """Put the keys that these runs changed, as far as the payloads deliver them, back to before the first of them.
+
+    Whatever other loads have done to other keys in the meantime stays.
+    """
+    spark = payloads.sparkSession
+    versions = observation_versions(spark, data_dir, target_dir)
+    before = current_folders(versions[: versions.index(runs[min(runs)])])
+    labels = {run.label for run in runs.values()}
+    merges = [merge for merge in table_versions(spark, f"{target_dir}/merge_changes") if merge.label in labels]
+
+    changed = spark.read.schema(MARKET_METRICS).parquet(*[merge.folders[""] for merge in merges]).select(write_key())
+    keys = changed.intersect(to_table_rows(payloads).select(write_key()))
+    restore_keys(keys, spark.read.schema(MARKET_METRICS).parquet(*before), data_dir, target_dir, f"undo-{min(runs)}")
+
+
 def land_day_by_day(spark: SparkSession, data_dir: str, target_dir: str) -> int:
     """Land the pending payloads in one merge per day, oldest first, and return the number of failed loads.
 
-    Each day's version of the table is labelled with that day, so a rerun resumes at the first one missing.
+    Each day's version of the table is labelled with that day and a checksum of its payloads' ids. A rerun resumes at
+    the first day that is missing or has got late payloads. If that or later days have already landed, they are undone
+    and merged again, so the table ends as if everything had arrived in time.
     """
     payloads = spark.read.schema(LOADER_PAYLOADS).parquet(f"{data_dir}/loader_payloads.parquet")
     vocabulary = spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet")
-    completed = version_labels(spark, f"{target_dir}/market_metrics")
+    fetched_at = F.col("fetched_at")
+    days = payloads.groupBy(utc_date(fetched_at)).agg(F.hex(F.bit_xor(F.xxhash64("payload_id"))))
+    label_of = {run_date: f"run-{run_date}-{checksum}" for run_date, checksum in days.collect()}
+
+    runs = completed_runs(table_versions(spark, f"{target_dir}/market_metrics"))
+    pending = sorted(label_of)
+    while pending and pending[0] in runs and runs[pending[0]].label == label_of[pending[0]]:
+        log.info("The run of %s is already complete", pending.pop(0))
 
     n_failed = 0
-    fetched_at = F.col("fetched_at")
-    for (run_date,) in sorted(payloads.select(utc_date(fetched_at)).distinct().collect()):
-        label = f"run-{run_date}"
-        if label in completed:
-            log.info("The run of %s is already complete", run_date)
-            continue
+    for run_date in pending:
         # A range on the fetch time, unlike a test of its date, reaches the Parquet scan.
         start = datetime.combine(run_date, time.min, timezone.utc)
+        if outdated := {day: runs.pop(day) for day in list(runs) if day >= run_date}:
+            log.warning("Payloads of %s arrived late. The runs from that day on are repeated", run_date)
+            undo_runs(outdated, payloads.where(fetched_at >= start), data_dir, target_dir)
         of_day = payloads.where((fetched_at >= start) & (fetched_at < start + timedelta(days=1)))
-        n_failed += land(validate(to_table_rows(of_day), vocabulary), data_dir, target_dir, label)
+        n_failed += land(validate(to_table_rows(of_day), vocabulary), data_dir, target_dir, label_of[run_date])
     return n_failed
 
 

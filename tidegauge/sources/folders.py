@@ -3,7 +3,9 @@
 A job never overwrites a table. It writes a new numbered folder beside the earlier ones::
 
     market_metrics/000001-full/event_period=202512/...
-    market_metrics/000002-patch-run-2026-02-19/event_period=202602/...
+    market_metrics/000002-patch/_replaces-202512
+    market_metrics/000002-patch/event_period=202512/...
+    market_metrics/000003-append/event_period=202602/...
     macro_layer/000001-full/...
 
 Readers see only the versions in which Spark has left its `_SUCCESS` marker. A job that fails or is
@@ -11,21 +13,40 @@ stopped therefore leaves the table as it was, and a reader keeps its snapshot wh
 A table has one writer at a time.
 """
 
-import tempfile
-from typing import Literal
+from collections import defaultdict
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Literal, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_scratch_of_step: ContextVar[list] = ContextVar("scratch_of_step")
+
+
+class Version(NamedTuple):
+    """One complete write of a table, with the folders of the partitions that it holds and those that it replaces."""
+
+    number: int
+    kind: str
+    label: str
+    folders: dict[str, str]
+    replaces: set[str]
+
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under `spark.checkpoint.dir`, the storage that all executors share and that outlives them."""
+    """A new folder under `spark.checkpoint.dir`, the storage that all executors share and that outlives them.
+
+    Where that is unset it becomes a folder of the warehouse, unless that is on one machine of a cluster.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and context.master.split("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidegauge-"))
+        context.setCheckpointDir(f"{warehouse}/checkpoints")
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/{purpose}-{uuid4().hex}"
 
@@ -37,58 +58,101 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _scratch_of_step.get([]).append((file_system, path))
     return f"{folder}/{purpose}"
 
 
+@contextmanager
+def dropping_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a step made as soon as it has succeeded. Its results must be written by then."""
+    made = []
+    token = _scratch_of_step.set(made)
+    try:
+        yield
+    finally:
+        _scratch_of_step.reset(token)
+    for file_system, path in made:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def new_version(
-    spark: SparkSession, table_dir: str, kind: Literal["full", "patch", "append"] = "full", label: str = ""
+    spark: SparkSession,
+    table_dir: str,
+    kind: Literal["full", "append"] = "full",
+    label: str = "",
+    replaces: Collection[int] = (),
 ) -> str:
     """The folder for a table's next version.
 
-    A `full` version replaces the table, a `patch` replaces the partitions that it holds, and an `append`
-    adds rows. The label ends the folder's name, so one write both stores a run and records it as complete.
+    A `full` version replaces the table, and an `append` adds rows. An append that `replaces` some partitions is a
+    patch. Its folder already holds their markers, so it is written in append mode. The label ends the folder's name,
+    so one write both stores a run and records it as complete.
     """
     started = [int(path.split("/")[-1].split("-")[0]) for path in _matching(spark, f"{table_dir}/[0-9]*")]
-    name = f"{max(started, default=0) + 1:06d}-{kind}"
-    return f"{table_dir}/{name}-{label}" if label else f"{table_dir}/{name}"
+    is_patch = kind == "append" and len(replaces) > 0
+    name = f"{max(started, default=0) + 1:06d}-{'patch' if is_patch else kind}"
+    folder = f"{table_dir}/{name}-{label}" if label else f"{table_dir}/{name}"
+    for partition in replaces if is_patch else ():
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_replaces-{partition}")
+        marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker).close()
+    return folder
+
+
+def table_versions(spark: SparkSession, table_dir: str) -> list[Version]:
+    """A table's complete versions, oldest first, from one listing."""
+    entries_of = defaultdict(list)
+    for path in _matching(spark, f"{table_dir}/[0-9]*/{{_SUCCESS,_replaces-*,*=*}}"):
+        name, entry = path.split("/")[-2:]
+        entries_of[name].append(entry)
+
+    versions = []
+    for name, entries in entries_of.items():
+        if "_SUCCESS" in entries:
+            number, kind, *label = name.split("-")
+            folders = {entry.split("=")[1]: f"{table_dir}/{name}/{entry}" for entry in entries if "=" in entry}
+            replaces = {entry.removeprefix("_replaces-") for entry in entries if entry.startswith("_replaces-")}
+            unpartitioned = {"": f"{table_dir}/{name}"}
+            versions.append(Version(int(number), kind, "-".join(label), folders or unpartitioned, replaces))
+    return sorted(versions)
 
 
 def version_labels(spark: SparkSession, table_dir: str) -> set[str]:
     """The labels of a table's complete versions, which tell a restarted job what it has already done."""
-    return {"-".join(name.split("-")[2:]) for name in _complete_versions(spark, table_dir)}
+    return {version.label for version in table_versions(spark, table_dir)}
+
+
+def current_folders(versions: list[Version]) -> list[str]:
+    """The folders that together hold the rows which are left after these versions."""
+    folders, replaced = [], set()
+    for version in reversed(versions):
+        folders += [folder for partition, folder in version.folders.items() if partition not in replaced]
+        if version.kind == "full":
+            break
+        replaced |= version.replaces
+    return sorted(folders)
 
 
 def table_paths(spark: SparkSession, table_dir: str) -> list[str]:
     """The folders that together hold a table's current rows. There are none before its first write."""
-    folders_of_partition: dict[str, list[str]] = {}
-    settled: set[str] = set()
-    for name in reversed(_complete_versions(spark, table_dir)):
-        kind, version = name.split("-")[1], f"{table_dir}/{name}"
-        held = {path.split("/")[-1]: path for path in _matching(spark, f"{version}/*=*")} or {"": version}
-        for partition in held.keys() - settled:
-            folders_of_partition.setdefault(partition, []).append(held[partition])
-        if kind == "full":
-            break
-        if kind == "patch":
-            settled.update(held)
-    return sorted(folder for folders in folders_of_partition.values() for folder in folders)
+    return current_folders(table_versions(spark, table_dir))
 
 
-def observation_paths(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> list[str]:
-    """The observation table as loads have left it in the target or data folder, or else as it was delivered."""
-    for folder in filter(None, [target_dir, data_dir]):
-        if paths := table_paths(spark, f"{folder}/market_metrics"):
-            return paths
-    return [f"{data_dir}/market_metrics.parquet"]
+def observation_versions(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> list[Version]:
+    """The observation table as it was delivered, then the loads into the data folder, then those into the target."""
+    versions = [Version(0, "full", "delivered", {"": f"{data_dir}/market_metrics.parquet"}, set())]
+    for folder in dict.fromkeys([data_dir.rstrip("/"), (target_dir or data_dir).rstrip("/")]):
+        versions += table_versions(spark, f"{folder}/market_metrics")
+    return versions
 
 
-def _complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """The names of a table's complete versions, oldest first."""
-    return [marker.split("/")[-2] for marker in _matching(spark, f"{table_dir}/[0-9]*/_SUCCESS")]
+def observation_paths(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> list[str]:
+    """The folders that hold the observation table as the loads have left it."""
+    return current_folders(observation_versions(spark, data_dir, target_dir))
 
 
 def _matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob pattern, on any file system that Spark can reach."""
+    """The paths that match a glob pattern, on any file system that Spark can reach."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    return [status.getPath().toString() for status in found or []]

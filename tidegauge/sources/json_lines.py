@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, TimestampType
 
 from tidegauge.functions.expressions import calendar_date, json_document, json_number
 from tidegauge.schemas import MARKET_METRICS, METRIC_LINES
-from tidegauge.sources.folders import new_version, observation_paths, shared_folder, table_paths
+from tidegauge.sources.folders import new_version, observation_paths, shared_folder, table_versions
 from tidegauge.sources.merge import write_by_period
 
 log = logging.getLogger(__name__)
@@ -145,10 +145,10 @@ def load_json_lines(
             table_dir = f"{target_dir}/market_metrics"
             if mode == "replace":
                 write_by_period(rows, new_version(spark, table_dir, "full"))
-            elif table_paths(spark, table_dir):
+            elif any(version.kind == "full" for version in table_versions(spark, table_dir)):
                 write_by_period(rows, new_version(spark, table_dir, "append"))
             else:
-                stored = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+                stored = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
                 write_by_period(stored.unionByName(rows), new_version(spark, table_dir, "full"))
     finally:
         parsed.unpersist()

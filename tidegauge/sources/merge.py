@@ -1,22 +1,22 @@
 """The steps that every load shares: validating labels, reducing a batch to its last word, and the upsert.
 
-The observation table is partitioned by the period of `event_time`. A merge reads only the periods that its
-batch covers and rewrites only those in which something changes, so a daily load costs the same however
-long the history is.
+The observation table is partitioned by the month of `event_time`. A merge reads only the months that its
+batch covers, rewrites only those in which a row is revised and appends to the others, so a daily load costs
+the same however long the history is.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import and_, or_
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.expressions import utc_date
 from tidegauge.schemas import CONTROLLED_LABELS, MARKET_METRICS, WRITE_KEY
-from tidegauge.sources.folders import new_version, observation_paths, table_paths
+from tidegauge.sources.folders import new_version, observation_paths, table_versions
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +25,6 @@ log = logging.getLogger(__name__)
 COMPARED = ["value", "unit", "market_type", "metric_family"]
 REVISED = [*COMPARED, "payload", "ingested_at"]
 
-# From this year on a period is a month, which keeps the daily rewrite small. Earlier history is sparse and
-# seldom revised, so there a period is a year, which keeps the files large.
-MONTHLY_FROM_YEAR = 2025
-
 
 def check_labels(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add `failed_field`: the first label that the vocabulary lacks, or `metric` if that is not in lower case.
@@ -60,6 +56,12 @@ def keep_last(rows: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
     )
 
 
+def write_key() -> Column:
+    """The write key as one struct, which joins with nulls inside. Empty text is no asset and no timeframe."""
+    parts = [F.nullif(name, F.lit("")).alias(name) if name in ("asset", "timeframe") else name for name in WRITE_KEY]
+    return F.struct(*parts).alias("write_key")
+
+
 def _same_key() -> Column:
     """Whether a `stored` and a `batch` row share the write key. Empty text is no asset and no timeframe."""
     matches = []
@@ -115,10 +117,9 @@ def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def event_period() -> Column:
-    """The partition of a row: its UTC month as YYYYMM, in early history its year as YYYY, or 0 without a time."""
+    """The partition of a row: its UTC month as YYYYMM, or 0 without a time."""
     day = utc_date(F.col("event_time"))
-    year = F.year(day)
-    return F.coalesce(F.when(year >= MONTHLY_FROM_YEAR, year * 100 + F.month(day)), year, F.lit(0))
+    return F.zeroifnull(F.year(day) * 100 + F.month(day))
 
 
 def paths_of_periods(paths: Sequence[str], periods: Collection[int]) -> list[str]:
@@ -132,15 +133,50 @@ def write_by_period(rows: DataFrame, folder: str, sort_by: Sequence[str] = ("met
     The rebalance splits a heavy period over many tasks and gathers light ones. The sort lets a reader of one
     metric skip the row groups of the others.
     """
+    # Unlike Spark's default, this timestamp type has statistics, so filters on time can skip row groups too.
+    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     (
         rows.withColumn("event_period", event_period())
         .hint("rebalance", "event_period")
         .sortWithinPartitions("event_period", *sort_by)
         .write.partitionBy("event_period")
-        .parquet(folder)
+        .parquet(folder, mode="append")
     )
 
 
+def _rewrite_periods(
+    spark: SparkSession,
+    rewrite: Callable[[DataFrame], DataFrame],
+    periods: Collection[int],
+    data_dir: str,
+    target_dir: str,
+    label: str,
+) -> None:
+    """Replace the stored rows of some periods by what `rewrite` makes of them, in one commit.
+
+    Its rows of other periods are appended. A target that has no table of its own yet gets all periods.
+    """
+    table_dir = f"{target_dir}/market_metrics"
+    paths = observation_paths(spark, data_dir, target_dir)
+    if any(version.kind == "full" for version in table_versions(spark, table_dir)):
+        paths, folder = paths_of_periods(paths, periods), new_version(spark, table_dir, "append", label, periods)
+    else:
+        folder = new_version(spark, table_dir, "full", label)
+    write_by_period(rewrite(spark.read.schema(MARKET_METRICS).parquet(*paths)), folder)
+
+
+def restore_keys(keys: DataFrame, earlier: DataFrame, data_dir: str, target_dir: str, label: str) -> None:
+    """Give each `write_key` in `keys` the rows that it has in `earlier`, which may be none, in place of its own."""
+    periods = [row[0] for row in keys.select("write_key.*").select(event_period()).distinct().collect()]
+    restored = earlier.select("*", write_key()).join(keys, "write_key", "left_semi")
+
+    def restore(stored: DataFrame) -> DataFrame:
+        others = stored.select("*", write_key()).join(keys, "write_key", "left_anti")
+        return others.unionByName(restored).drop("write_key")
+
+    _rewrite_periods(keys.sparkSession, restore, periods, data_dir, target_dir, label)
+
+
 def upsert(batch: DataFrame, data_dir: str, target_dir: str, label: str = "") -> DataFrame:
     """Merge a batch into the observation table in `target_dir`, and return the rows that changed it.
 
@@ -148,32 +184,30 @@ def upsert(batch: DataFrame, data_dir: str, target_dir: str, label: str = "") ->
     batch again changes nothing. The batch is staged first; a merge that fails leaves it there to inspect.
     """
     spark = batch.sparkSession
-    table_dir = f"{target_dir}/market_metrics"
     staging_dir = f"{target_dir}/staged_batches/{uuid4().hex}"
     batch.select(*[F.col(field.name).cast(field.dataType) for field in MARKET_METRICS]).write.parquet(staging_dir)
     staged = spark.read.schema(MARKET_METRICS).parquet(staging_dir)
-    staged_per_period = dict(staged.groupBy(event_period()).count().collect())
-
-    # Find the changes, reading only the key and compared columns of the periods that the batch covers.
-    paths = observation_paths(spark, data_dir, target_dir)
-    overlap = spark.read.schema(MARKET_METRICS).parquet(*paths_of_periods(paths, staged_per_period))
-    overlap = overlap.where(event_period().isin(*staged_per_period))
+    micros = F.unix_micros("event_time")
+    n_staged, periods, first, last = staged.agg(
+        F.count("*"), F.collect_set(event_period()), F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))
+    ).first()
+
+    # Find the changes, reading only the key and compared columns of the periods that the batch covers. The range
+    # reaches the scan, so it also skips row groups of a table that is not yet laid out by period.
+    paths = paths_of_periods(observation_paths(spark, data_dir, target_dir), periods)
+    in_range = F.col("event_time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    overlap = spark.read.schema(MARKET_METRICS).parquet(*paths).where(in_range & event_period().isin(periods))
     changes = change_set(overlap, staged).where(F.col("action") != "unchanged")
     changes_dir = new_version(spark, f"{target_dir}/merge_changes", label=label)
     changes.write.parquet(changes_dir)
     changes = spark.read.schema(changes.schema).parquet(changes_dir)
-    rows_touched = F.sum(F.when(F.col("action") == "insert", 1).otherwise(F.col("changed_rows")))
-    touched_per_period = dict(changes.groupBy(event_period()).agg(rows_touched).collect())
-
-    # Rewrite the periods that change. A target that has no table yet gets all of them.
-    if table_paths(spark, table_dir):
-        paths, version = paths_of_periods(paths, touched_per_period), new_version(spark, table_dir, "patch", label)
-    else:
-        version = new_version(spark, table_dir, "full", label)
-    stored = spark.read.schema(MARKET_METRICS).parquet(*paths)
-    write_by_period(apply_changes(stored, changes), version)
+    n_touched, revised_periods = changes.agg(
+        F.zeroifnull(F.sum(F.greatest("changed_rows", F.lit(1)))),
+        F.collect_set(F.when(F.col("action") == "update", event_period())),
+    ).first()
+    _rewrite_periods(spark, lambda stored: apply_changes(stored, changes), revised_periods, data_dir, target_dir, label)
 
     staging_path = spark._jvm.org.apache.hadoop.fs.Path(staging_dir)
     staging_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(staging_path, True)
-    log.info("Staged %d rows and touched %d", sum(staged_per_period.values()), sum(touched_per_period.values()))
+    log.info("Staged %d rows and touched %d", n_staged, n_touched)
     return changes

@@ -8,12 +8,16 @@ carries the batch's number and is skipped when that number is already there.
 The source paths are in braces, which makes them patterns that match a single file as well as a folder.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.plans.refresh import LoadWindow, delivered_rows, grade_deliveries, response_deliveries, series_settings
-from tidegauge.schemas import MARKET_METRICS, METRIC_LINES, PROVIDER_RESPONSES, WRITE_KEY
+from tidegauge.schemas import MARKET_METRICS, METRIC_LINES, PROVIDER_RESPONSES
 from tidegauge.sources.folders import (
+    dropping_scratch,
     new_version,
     observation_paths,
     scratch_folder,
@@ -22,7 +26,16 @@ from tidegauge.sources.folders import (
     version_labels,
 )
 from tidegauge.sources.json_lines import file_report, parse_lines
-from tidegauge.sources.merge import event_period, keep_last, paths_of_periods, upsert, write_by_period
+from tidegauge.sources.merge import (
+    COMPARED,
+    event_period,
+    keep_last,
+    paths_of_periods,
+    restore_keys,
+    upsert,
+    write_by_period,
+    write_key,
+)
 
 
 def stream_refresh_responses(
@@ -32,13 +45,34 @@ def stream_refresh_responses(
 
     Each response is a load of its own, and the failed ones are listed in `failed_responses`. What has been
     delivered is kept in `delivered`, so that an older fetch which arrives late cannot undo a newer one.
+
+    A stored null differs from nothing, so a delivery that fills it would let a later one revise a row that the later
+    one alone leaves as it is. The rows of such keys are therefore kept in `incomplete_rows` as the stream found them,
+    and every delivery is applied to those. The values then do not depend on how the arrivals were grouped.
     """
     target_dir = target_dir or shared_folder(spark, "stream-refresh")
     failed_dir, delivered_dir = f"{target_dir}/failed_responses", f"{target_dir}/delivered"
+    incomplete_dir = f"{target_dir}/incomplete_rows"
     order = ["delivery_id", "pos"]
 
+    def start_from_original_rows(keys: DataFrame, periods: set[int], label: str) -> None:
+        originals = spark.read.schema(MARKET_METRICS).parquet(*table_paths(spark, incomplete_dir))
+        kept_keys = originals.select(write_key())
+        delivered_again = keys.join(kept_keys, "write_key", "left_semi")
+        if not delivered_again.isEmpty():
+            restore_keys(delivered_again, originals, data_dir, target_dir, f"before-{label}")
+
+        paths = paths_of_periods(observation_paths(spark, data_dir, target_dir), periods)
+        stored = spark.read.schema(MARKET_METRICS).parquet(*paths).select("*", write_key())
+        with_null = stored.where(reduce(or_, [F.col(name).isNull() for name in COMPARED]))
+        new_keys = keys.join(with_null, "write_key", "left_semi").join(kept_keys, "write_key", "left_anti")
+        if not new_keys.isEmpty():
+            found = stored.join(new_keys, "write_key", "left_semi").drop("write_key")
+            found.write.parquet(new_version(spark, incomplete_dir, "append", label))
+
+    @dropping_scratch()
     def merge_arrivals(responses: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
+        label = f"responses-{batch_id}"
         # The settings are read for every batch, so that a series added meanwhile is known.
         settings = series_settings(responses.sparkSession, data_dir)
         deliveries = grade_deliveries(response_deliveries(responses, settings), LoadWindow())
@@ -54,15 +88,15 @@ def stream_refresh_responses(
         arrived = keep_last(delivered_rows(deliveries.where(F.col("status") == "ok")), order)
         arrived_dir = new_version(spark, delivered_dir, "append", label)
         write_by_period(arrived, arrived_dir)
-        keys = spark.read.schema(arrived.schema).parquet(arrived_dir).select(*WRITE_KEY)
-        periods = {period for (period,) in keys.select(event_period()).distinct().collect()}
+        arrived = spark.read.schema(arrived.schema).parquet(arrived_dir).drop("event_period")
+        keys = arrived.select(write_key())
+        periods = {period for (period,) in arrived.select(event_period()).distinct().collect()}
+        start_from_original_rows(keys, periods, label)
 
-        # For the keys that just arrived, the batch is the latest of all their deliveries so far. Structs
-        # compare equal with nulls inside, so the join also finds the keys without an asset or a timeframe.
-        key = F.struct(*WRITE_KEY).alias("key")
+        # For the keys that just arrived, the batch is the latest of all their deliveries so far.
         delivered_paths = paths_of_periods(table_paths(spark, delivered_dir), periods)
         delivered = spark.read.schema(arrived.schema).parquet(*delivered_paths)
-        rivals = delivered.select("*", key).join(keys.select(key), "key", "left_semi")
+        rivals = delivered.select("*", write_key()).join(keys, "write_key", "left_semi")
         upsert(keep_last(rivals, order), data_dir, target_dir, label)
 
     (
@@ -81,13 +115,13 @@ def stream_refresh_responses(
 def stream_load_json_lines(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Append each good JSON-lines file to `loaded_metrics` exactly once, and return the report of all files.
+    """Append each good JSON-lines file to the observation table exactly once, and return the report of all files.
 
     The files are those that appear under `files_dir`, or else those whose lines land, a whole file at a time,
     in `metric_lines`. The report, `streamed_files`, also records the rejected ones.
     """
     target_dir = target_dir or shared_folder(spark, "stream-json-lines")
-    rows_dir, report_dir = f"{target_dir}/loaded_metrics", f"{target_dir}/streamed_files"
+    rows_dir, report_dir = f"{target_dir}/market_metrics", f"{target_dir}/streamed_files"
     if files_dir:
         text = spark.readStream.text(files_dir, recursiveFileLookup=True)
         lines = text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
@@ -96,8 +130,9 @@ def stream_load_json_lines(
     parsed_lines = parse_lines(lines)
     report_schema = file_report(parsed_lines).schema
 
+    @dropping_scratch()
     def load_arrivals(parsed: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
+        label = f"lines-{batch_id}"
         parsed.persist()
         try:
             # Read back from storage, the report has a known size, and the join below can split a huge file.

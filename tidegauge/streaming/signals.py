@@ -4,11 +4,16 @@ Each job takes whatever has arrived since its checkpoint and then stops, so run
 the same target. After every batch its table equals the batch job's result over all rows seen. No row is too
 late, so there are no watermarks, and repeating a batch after a stop changes nothing.
 
-The source paths are in braces, which makes them patterns that match a single file as well as a folder.
+The streams follow the live observation table: the delivered files, and whatever the loads have committed. Each
+writes a table of its own, which no batch job writes.
 """
 
+from collections.abc import Callable
+from os.path import commonprefix
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidegauge.functions.expressions import finite, utc_date, utc_midnight
 from tidegauge.operators.indicators import (
@@ -23,12 +28,56 @@ from tidegauge.operators.series import SERIES_KEY, current_values
 from tidegauge.plans.build import checked_layer_table
 from tidegauge.rules import RULES
 from tidegauge.schemas import EXCHANGE_FLOW_SIGNAL, MARKET_METRICS, ONCHAIN_LAYER
-from tidegauge.sources.folders import new_version, scratch_folder, shared_folder, table_paths
+from tidegauge.sources.folders import (
+    current_folders,
+    dropping_scratch,
+    new_version,
+    observation_versions,
+    scratch_folder,
+    shared_folder,
+    table_paths,
+    table_versions,
+    version_labels,
+)
 from tidegauge.sources.merge import event_period, paths_of_periods, write_by_period
 
 # An exchange-flow streak reaches back this many calendar days.
 STREAK_DAYS = 2
 
+# The number of folders over which the on-chain stream spreads the assets. It is fixed for the life of a target.
+ASSET_BUCKETS = 256
+
+
+def follow_observations(
+    spark: SparkSession, data_dir: str, target_dir: str, table_dir: str, files_per_batch: int
+) -> tuple[DataFrame, str]:
+    """The files of the observation table as a stream for the job that writes `table_dir`, and their generation.
+
+    Within a generation rows are only added. A load that revises or removes rows begins a new one, because a stream
+    cannot take back what it has counted. The job then starts again from a new checkpoint, and takes the whole table
+    in one batch, so that it never replaces a complete result by a partial one.
+    """
+    versions = observation_versions(spark, data_dir, target_dir)
+    last_rewrite = [version for version in versions if version.kind != "append"][-1]
+    is_in_target = min(last_rewrite.folders.values()).startswith(f"{target_dir.rstrip('/')}/market_metrics/")
+    generation = f"{'target' if is_in_target else 'data'}-{last_rewrite.number}"
+
+    # By default Spark would ignore a file that is a week older than the newest.
+    reader = spark.readStream.schema(MARKET_METRICS).option("maxFileAge", "36500d")
+    written = version_labels(spark, table_dir)
+    if generation in written or not written:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+    # A stream takes one path, but a pattern in braces matches any list of files and folders.
+    paths = current_folders(versions)
+    root = commonprefix(paths).rpartition("/")[0]
+    return reader.parquet(f"{root}/{{{','.join(path.removeprefix(f'{root}/') for path in paths)}}}"), generation
+
+
+def written_so_far(spark: SparkSession, table_dir: str, generation: str) -> list[str]:
+    """The folders of a stream's table, or none if it was written from an earlier generation."""
+    return current_folders([version for version in table_versions(spark, table_dir) if version.label == generation])
+
 
 def stream_series_status(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, files_per_batch: int = 10_000
@@ -40,12 +89,10 @@ def stream_series_status(
     """
     target_dir = target_dir or shared_folder(spark, "stream-series-status")
     board_dir = f"{target_dir}/series_status"
+    observations, generation = follow_observations(spark, data_dir, target_dir, board_dir, files_per_batch)
     reading = F.struct("event_time", "ingested_at", finite(F.col("value")).alias("value"))
     status = (
-        spark.readStream.schema(MARKET_METRICS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/{{market_metrics.parquet}}")
-        .where(F.col("metric").isNotNull())
+        observations.where(F.col("metric").isNotNull())
         .groupBy(*SERIES_KEY)
         .agg(
             F.count("*").alias("n_rows"),
@@ -58,19 +105,19 @@ def stream_series_status(
 
     def update_board(changed: DataFrame, batch_id: int) -> None:
         # A series' count only grows, so its entry with the most rows is the current one.
-        board = spark.read.schema(status.schema).parquet(*table_paths(spark, board_dir))
+        board = spark.read.schema(status.schema).parquet(*written_so_far(spark, board_dir, generation))
         (
             changed.unionByName(board)
             .groupBy(*SERIES_KEY)
             .agg(F.max(F.struct("n_rows", "last_loaded_at", "newest_time", "newest_value")).alias("entry"))
             .select(*SERIES_KEY, "entry.*")
-            .write.parquet(new_version(spark, board_dir, label=f"batch-{batch_id}"))
+            .write.parquet(new_version(spark, board_dir, label=generation))
         )
 
     (
         status.writeStream.outputMode("update")
         .foreachBatch(update_board)
-        .option("checkpointLocation", f"{target_dir}/checkpoints/series_status")
+        .option("checkpointLocation", f"{target_dir}/checkpoints/series_status-{generation}")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
@@ -88,14 +135,15 @@ def stream_exchange_flow_signal(
     """
     target_dir = target_dir or shared_folder(spark, "stream-exchange-flow")
     readings_dir, signal_dir = f"{target_dir}/exchange_flow_readings", f"{target_dir}/exchange_flow_signal"
+    observations, generation = follow_observations(spark, data_dir, target_dir, signal_dir, files_per_batch)
     rule = RULES["btc_exchange_net_flow"]
     # Structs compare equal with a null inside, so this key also matches the rows of the global market.
     asset_day = F.struct("asset", utc_date(F.col("event_time")).alias("day")).alias("asset_day")
 
+    @dropping_scratch()
     def correct_signal(arrivals: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
         arrived = current_values(arrivals)
-        write_by_period(arrived, new_version(spark, readings_dir, "append", label))
+        write_by_period(arrived, new_version(spark, readings_dir, "append", generation))
 
         # The days to score again, and the days before them that their streaks look back on.
         days = (
@@ -112,7 +160,7 @@ def stream_exchange_flow_signal(
         is_period_affected = dict(days.groupBy("period").agg(F.bool_or("is_affected")).collect())
         affected_days = days.where(F.col("is_affected"))
 
-        reading_paths = paths_of_periods(table_paths(spark, readings_dir), is_period_affected)
+        reading_paths = paths_of_periods(written_so_far(spark, readings_dir, generation), is_period_affected)
         readings = spark.read.schema(arrived.schema).parquet(*reading_paths)
         needed = readings.select("*", asset_day).join(days, "asset_day", "left_semi")
         (legs,) = indicator_inputs(needed, ["btc_exchange_net_flow"])
@@ -121,20 +169,18 @@ def stream_exchange_flow_signal(
 
         # A patch replaces whole periods, so it takes their other rows along.
         periods = [period for period, is_affected in is_period_affected.items() if is_affected]
-        written_paths = paths_of_periods(table_paths(spark, signal_dir), periods)
-        written = spark.read.schema(EXCHANGE_FLOW_SIGNAL).parquet(*written_paths)
+        written_paths = written_so_far(spark, signal_dir, generation)
+        written = spark.read.schema(EXCHANGE_FLOW_SIGNAL).parquet(*paths_of_periods(written_paths, periods))
         unaffected = written.select("*", asset_day).join(affected_days, "asset_day", "left_anti")
         patch = corrected.unionByName(unaffected).drop("asset_day")
-        write_by_period(patch, new_version(spark, signal_dir, "patch", label), sort_by=["asset", "event_time"])
+        folder = new_version(spark, signal_dir, "append" if written_paths else "full", generation, replaces=periods)
+        write_by_period(patch, folder, sort_by=["asset", "event_time"])
 
     (
-        spark.readStream.schema(MARKET_METRICS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/{{market_metrics.parquet}}")
-        .where(F.col("metric").isin(*rule.inputs.values()) & F.col("event_time").isNotNull())
+        observations.where(F.col("metric").isin(*rule.inputs.values()) & F.col("event_time").isNotNull())
         .select("asset", "metric", "event_time", "value", "ingested_at")
         .writeStream.foreachBatch(correct_signal)
-        .option("checkpointLocation", f"{target_dir}/checkpoints/exchange_flow_signal")
+        .option("checkpointLocation", f"{target_dir}/checkpoints/exchange_flow_signal-{generation}")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
@@ -145,39 +191,56 @@ def stream_exchange_flow_signal(
 def stream_onchain_layer(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Keep the published `onchain_layer` current as observations arrive, and return its scores.
+    """Keep `live_onchain_layer`, which has the columns of the on-chain table, current, and return its scores.
 
     One old market value moves the deviation of all later days, and can move the start of the calendar. So a
-    batch rebuilds the assets that it touches from all their readings, and keeps the rows of the others.
+    batch rebuilds the assets that it touches from all their readings. The readings, one per instant, and the table
+    are both bucketed by asset, and a batch reads and rewrites only the buckets of those assets.
     """
     target_dir = target_dir or shared_folder(spark, "stream-onchain")
-    readings_dir, layer_dir = f"{target_dir}/onchain_readings", f"{target_dir}/onchain_layer"
+    readings_dir, layer_dir = f"{target_dir}/onchain_readings", f"{target_dir}/live_onchain_layer"
+    observations, generation = follow_observations(spark, data_dir, target_dir, layer_dir, files_per_batch)
     metrics = sorted({metric for name in ONCHAIN_MEASURES for metric in RULES[name].inputs.values()})
+    bucket = F.pmod(F.xxhash64("asset"), F.lit(ASSET_BUCKETS))
+
+    def rewrite_buckets(
+        table_dir: str, schema: StructType, buckets: set[int], rewrite: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        paths = written_so_far(spark, table_dir, generation)
+        endings = tuple(f"/asset_bucket={number}" for number in buckets)
+        rows = rewrite(spark.read.schema(schema).parquet(*[path for path in paths if path.endswith(endings)]))
+        folder = new_version(spark, table_dir, "append" if paths else "full", generation, replaces=buckets)
+        (
+            rows.withColumn("asset_bucket", bucket)
+            .hint("rebalance", "asset_bucket")
+            .sortWithinPartitions("asset_bucket", *schema.names[:3])
+            .write.partitionBy("asset_bucket")
+            .parquet(folder, mode="append")
+        )
+        return spark.read.schema(schema).parquet(folder)
 
+    @dropping_scratch()
     def republish(arrivals: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        arrived_dir = new_version(spark, readings_dir, "append", label)
-        arrivals.write.parquet(arrived_dir)
-        arrived = spark.read.schema(arrivals.schema).parquet(arrived_dir)
-        touched = arrived.select(F.col("asset").alias("touched")).distinct()
+        touched_dir = scratch_folder(spark, "touched-assets")
+        arrivals.select(F.col("asset").alias("touched"), bucket.alias("bucket")).distinct().write.parquet(touched_dir)
+        touched = spark.read.parquet(touched_dir)
+        buckets = {number for (number,) in touched.select("bucket").distinct().collect()}
         is_touched = F.col("asset").eqNullSafe(F.col("touched"))
 
-        readings = spark.read.schema(arrivals.schema).parquet(*table_paths(spark, readings_dir))
+        readings = rewrite_buckets(
+            readings_dir, arrivals.schema, buckets, lambda earlier: current_values(earlier.unionByName(arrivals))
+        )
         indicators = build_indicators(readings.join(touched, is_touched, "left_semi"), list(ONCHAIN_MEASURES))
         rebuilt = checked_layer_table("onchain", stack_signals(indicators))
-
-        published = spark.read.schema(ONCHAIN_LAYER).parquet(*table_paths(spark, layer_dir))
-        table = rebuilt.unionByName(published.join(touched, is_touched, "left_anti"))
-        table.sortWithinPartitions("asset", "signal_date").write.parquet(new_version(spark, layer_dir, label=label))
+        rewrite_buckets(
+            layer_dir, ONCHAIN_LAYER, buckets, lambda days: days.join(touched, is_touched, "left_anti").union(rebuilt)
+        )
 
     (
-        spark.readStream.schema(MARKET_METRICS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/{{market_metrics.parquet}}")
-        .where(F.col("metric").isin(metrics) & F.col("event_time").isNotNull())
+        observations.where(F.col("metric").isin(metrics) & F.col("event_time").isNotNull())
         .select("asset", "metric", "event_time", "value", "ingested_at")
         .writeStream.foreachBatch(republish)
-        .option("checkpointLocation", f"{target_dir}/checkpoints/onchain_layer")
+        .option("checkpointLocation", f"{target_dir}/checkpoints/onchain_layer-{generation}")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
