@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.tables import at, observation, rows_of, write_tables
+from tests.tables import at, daily, observation, rows_of, write_tables
 from tidegauge import schemas
 from tidegauge.operators import layers
 from tidegauge.plans import build
@@ -111,6 +111,17 @@ def test_cycle_signal_averages_the_layers_and_flags_a_conflict(spark, tmp_path):
     ]
 
 
+def test_cycle_signal_keeps_nine_places_and_a_layer_without_a_score_hides_its_older_ones(spark, tmp_path):
+    rows = daily("btc_sopr", [0.5, None]) + daily("btc_rhodl_ratio", [2000, 2000]) + daily("btc_etf_net_flow", [500])
+    rows += daily("btc_exchange_inflow", [3000]) + daily("btc_exchange_outflow", [0])
+    cycle = layers.combined_cycle_signal(spark, write_tables(tmp_path, market_metrics=rows))
+    first, second = rows_of(cycle, "signal_date")
+    # The layers score 0.7 / 1.8 and 0.64 / 2.4.
+    assert (first["onchain_score"], first["crypto_liquidity_score"]) == (Decimal("0.388888889"), Decimal("0.266666667"))
+    assert first["cycle_score"] == Decimal("0.327777778")
+    assert (second["onchain_score"], second["cycle_coverage"], second["cycle_score"]) == (None, Decimal("0.5"), None)
+
+
 def test_a_drifted_or_failed_build_leaves_the_published_table(spark, tmp_path, monkeypatch):
     data_dir = write_tables(tmp_path / "data", market_metrics=[observation("btc_etf_net_flow", "2026-01-01", 500)])
     target = tmp_path / "target"

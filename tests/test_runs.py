@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests import plain_loads
 from tests.tables import assert_matches_sql, at, connect, observation, read_table, rows_of, write_tables
 from tidegauge.__main__ import main
-from tidegauge.operators import checks
+from tidegauge.operators import audits, checks, indicators
 from tidegauge.operators import crosscheck_sql as sql
 from tidegauge.plans import build
 from tidegauge.sources.folders import observation_paths, table_paths
@@ -23,12 +23,20 @@ def command_line(spark):
         spark.conf.set(name, value)
 
 
-def test_daily_run_reports_on_the_merged_table(spark, sample_dir, tmp_path):
+def test_daily_run_reports_on_the_merged_table_after_stops_between_its_stages(spark, sample_dir, tmp_path, monkeypatch):
     merged, _ = plain_loads.merge(read_table(sample_dir, "market_metrics"), plain_loads.refresh(sample_dir)[1])
     others = {name: read_table(sample_dir, name) for name in ("vocabulary", "reference_points")}
     expected = connect(write_tables(tmp_path / "expected", market_metrics=merged, **others))
     target = tmp_path / "target"
 
+    def stop(*args, **options):
+        raise RuntimeError("stopped")
+
+    for next_stage in ("build_indicators", "run_data_tests", "published_scores"):
+        with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+            patched.setattr(build, next_stage, stop)
+            build.daily_run(spark, sample_dir, str(target))
+
     newest = f"""
         SELECT *, lag(layer_signal) OVER days AS previous_signal,
             max(signal_date) FILTER (layer_signal IS NOT NULL) OVER days AS last_scored_date
@@ -39,6 +47,8 @@ def test_daily_run_reports_on_the_merged_table(spark, sample_dir, tmp_path):
     assert assert_matches_sql(build.daily_run(spark, sample_dir, str(target)), expected, newest)
     for table, statement in [("data_tests", sql.DATA_TEST_GRADES), ("source_freshness", sql.SOURCE_FRESHNESS)]:
         assert_matches_sql(spark.read.parquet(*table_paths(spark, f"{target}/{table}")), expected, statement)
+    model_tests = spark.read.parquet(*table_paths(spark, f"{target}/model_tests")).dropna()
+    assert sorted(row.check_name for row in model_tests.collect()) == sorted(checks.LAW_CHECKS)
     assert_matches_sql(spark.table("indicator_btc_sopr"), expected, sql.BTC_SOPR)
     assert_matches_sql(
         spark.table("onchain_signals"), expected, f"FROM ({sql.STACKED_SIGNALS}) WHERE layer = 'onchain'"
@@ -125,17 +135,20 @@ def test_a_check_that_cannot_run_does_not_stop_the_others(spark, tmp_path, monke
     assert [(row["n_violations"], row["status"]) for row in report] == [(None, "fail"), (0, "pass")]
 
 
-def test_column_tests_count_planted_faults(spark):
-    table = spark.createDataFrame([(1, 0.5), (1, 2.0), (None, None), (None, -1.0), (2, 1.0)], "day int, share double")
-    tests = {"day_is_present": F.col("day").isNotNull(), "share_is_in_range": F.col("share").between(0, 1)}
-    assert sorted(map(tuple, checks.count_failures(table, ["day"], tests).collect())) == [
-        (5, "day_is_present", 2),
-        (5, "key_is_unique", 2),
-        (5, "share_is_in_range", 2),
-    ]
+def test_a_broken_formula_fails_the_run(spark, tmp_path, command_line, monkeypatch):
+    def shifted_nupl(ratios):
+        return indicators.btc_nupl(ratios).withColumn("nupl", F.col("nupl") + 0.01)
+
+    monkeypatch.setitem(indicators.FORMULAS, "btc_nupl", shifted_nupl)
+    data_dir = target = write_tables(tmp_path, market_metrics=[observation("btc_mvrv", "2026-02-10", 2.0)])
+    assert command_line("test", "--data", data_dir, "--target", target, "--checks", "check_indicator_formulas") == 1
+
+    (failing,) = rows_of(spark.read.parquet(*table_paths(spark, f"{target}/violations/check_indicator_formulas")))
+    assert list(failing.values()) == ["COIN", "onchain", "btc_nupl", at("2026-02-10"), "formula"]
 
 
-def test_the_models_pass_their_column_tests(spark, sample_dir):
-    report = rows_of(checks.check_model_columns(spark, sample_dir))
-    assert len({row["model"] for row in report if row["rows_tested"] > 0}) == 19
-    assert [row for row in report if row["rows_failed"]] == []
+@pytest.mark.parametrize("job", [checks.run_data_tests, checks.check_warmup, audits.indicator_history_span])
+def test_the_series_are_sorted_once(spark, tmp_path, written_plans, job):
+    written_plans.clear()
+    job(spark, write_tables(tmp_path, market_metrics=[observation("fed_liquidity", "2026-02-10", 2.0)]))
+    assert sum("rangepartitioning" in plan for plan in written_plans.values()) == 1

@@ -13,8 +13,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.operators import audits, checks, indicators, layers, series, studies
-from tidegauge.plans import build, loader_runs, refresh
+from tidegauge.operators import audits, checks, indicators, laws, layers, series, studies
+from tidegauge.plans import build, loader_runs, refresh, repair
 from tidegauge.rules import REFRESH_WINDOW_DAYS
 from tidegauge.schemas import MARKET_METRICS
 from tidegauge.sources import decoders, json_lines
@@ -41,7 +41,7 @@ def _is_report(job) -> bool:
 
 REPORTS = {
     name: job
-    for module in (decoders, refresh, loader_runs, series, indicators, layers, checks, audits, studies, build)
+    for module in (decoders, refresh, loader_runs, series, indicators, layers, checks, laws, audits, studies, build)
     for name, job in inspect.getmembers(module, _is_report)
 }
 
@@ -72,6 +72,7 @@ def make_parser() -> argparse.ArgumentParser:
 
     command("land", "validate and merge the loaders' payloads as one batch")
     command("catch-up", "merge the loaders' pending days one by one")
+    command("repair", "rewrite the stored observations, and quarantine invalid, repeated and superseded rows")
 
     bulk = command("load-json", "bulk-load JSON-lines files")
     bulk.add_argument("--files", help="the folder of the files; by default their lines come from metric_lines")
@@ -79,9 +80,10 @@ def make_parser() -> argparse.ArgumentParser:
 
     models = command("build", "publish the layer tables")
     models.add_argument("--models", nargs="+", default=[], choices=build.MODELS, metavar="MODEL", help="only these")
+    command("publish", "build and test the layers, and publish those of each asset that passes")
 
     tests = command("test", "run the data checks")
-    names = checks.OBSERVATION_CHECKS + checks.MODEL_CHECKS
+    names = checks.OBSERVATION_CHECKS + checks.MODEL_CHECKS + checks.LAW_CHECKS
     tests.add_argument("--checks", nargs="+", default=[], choices=names, metavar="CHECK", help="only these")
 
     freshness = command("freshness", "grade how recently each group of feeds loaded", needs_target=False)
@@ -118,10 +120,15 @@ def run(spark: SparkSession, args: argparse.Namespace) -> bool:
             json_lines.load_json_lines(spark, args.data, args.target, args.files, args.mode)
             report = spark.read.parquet(*table_paths(spark, f"{args.target}/json_line_files"))
             return report.where(F.col("n_bad") > 0).isEmpty()
+        case "repair":
+            repair.repair_market_metrics(spark, args.data, args.target)
+        case "publish":
+            return build.publish_tested_layers(spark, args.data, args.target).where(status == "held").isEmpty()
         case "build":
             build.build_models(spark, args.data, args.target, args.models)
         case "test":
             report = checks.run_data_tests(spark, args.data, args.target, args.checks, args.now)
+            report = report.unionByName(spark.read.parquet(*table_paths(spark, f"{args.target}/model_tests")))
             report.show(truncate=False)
             return report.where(status == "fail").isEmpty()
         case "freshness":
@@ -133,7 +140,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> bool:
             return report.where(status == "error").isEmpty()
         case "daily":
             build.daily_run(spark, args.data, args.target, args.now).orderBy("asset", "layer").show(truncate=False)
-            tables = ["refresh_loads", "source_freshness", "data_tests"]
+            tables = ["refresh_loads", "source_freshness", "data_tests", "model_tests"]
             reports = [spark.read.parquet(*table_paths(spark, f"{args.target}/{table}")) for table in tables]
             return all(report.where(~status.isin("ok", "pass", "warn")).isEmpty() for report in reports)
         case "stream" if args.name == "load_json_lines":
@@ -156,7 +163,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         SparkSession.builder.appName(f"tidegauge {args.command}")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        # Unlike Spark's default, this timestamp type has statistics, so filters on time can skip row groups.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .getOrCreate()
     )

@@ -335,13 +335,11 @@ def signal_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_history_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Since when each indicator has history and a signal, how long it warmed up, and its holes after that."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    rows = stack_signals(build_indicators(observations)).select(
-        "asset", "indicator", "event_time", "event_date", F.col("signal").isNotNull().alias("has_signal")
-    )
+    stack = stack_signals(build_indicators(observations), carried=["position"])
     first_scored_position = F.min(F.when(F.col("has_signal"), F.col("position")))
     warmup_rows = F.coalesce(first_scored_position - F.min("position"), F.count("*"))
     return (
-        number_rows(rows, ["indicator", "asset"])
+        stack.withColumn("has_signal", F.col("signal").isNotNull())
         .groupBy("asset", "indicator")
         .agg(
             F.min("event_date").alias("history_from"),

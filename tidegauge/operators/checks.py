@@ -2,25 +2,24 @@
 
 A check returns the rows that violate it, so no rows means that it passes. Each is written as a function of
 DataFrames, which lets `run_data_tests` run them all over one build of the models, and is followed by the
-job that runs it alone.
+job that runs it alone. The laws of single model rows are in `tidegauge.operators.laws`.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime, timezone
-from functools import reduce
-from typing import NamedTuple
+from datetime import datetime, timezone
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.expressions import SECONDS_PER_DAY, finite, signal_of
-from tidegauge.functions.windows import into_chunks, number_rows, running_aggregate
-from tidegauge.operators.indicators import align_metrics, build_indicators, indicator_inputs
-from tidegauge.operators.layers import layer_scores, layer_table, signals_in_force, stack_signals
-from tidegauge.rules import FRESHNESS_BLOCKS, LAYER_OF, LAYERS, MIN_COVERAGE, RULES, SIGNALS
+from tidegauge.functions.windows import into_chunks
+from tidegauge.operators import laws
+from tidegauge.operators.indicators import align_metrics, build_indicators
+from tidegauge.operators.layers import stack_signals
+from tidegauge.rules import FRESHNESS_BLOCKS, LAYER_OF, LAYERS
 from tidegauge.schemas import CONTROLLED_LABELS, MARKET_METRICS, REFERENCE_POINTS, SERIES_CATALOG, VOCABULARY
 from tidegauge.sources.folders import new_version, observation_paths, scratch_folder, shared_folder
 
@@ -40,9 +39,6 @@ SIGNAL_DUE_FROM_ROW = {
 
 MAX_CARRIED_ROWS = 5
 
-# The first day on which enough on-chain feeds exist to score that layer.
-ONCHAIN_SCORED_FROM = date(2022, 11, 26)
-
 
 # The stored observations
 
@@ -63,9 +59,17 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_instants(observations: DataFrame) -> DataFrame:
-    """The instants at which a series is stored more than once. More than one value means versions conflict."""
+    """The instants at which a series is stored more than once. More than one value means versions conflict.
+
+    Distinct counts multiply the rows that are shuffled, so they are taken only where the hash of a key repeats.
+    """
+    spark = observations.sparkSession
+    hashed = observations.withColumn("key_hash", F.xxhash64("asset", "metric", "event_time"))
+    folder = scratch_folder(spark, "repeated-keys")
+    hashed.groupBy("key_hash").count().where(F.col("count") > 1).write.parquet(folder)
     return (
-        observations.groupBy("asset", "metric", "event_time")
+        hashed.join(spark.read.schema("key_hash long").parquet(folder), "key_hash", "left_semi")
+        .groupBy("asset", "metric", "event_time")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("source").alias("n_sources"),
@@ -229,13 +233,25 @@ def check_stack_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_signals(stack: DataFrame) -> DataFrame:
-    """The rows without a signal although enough rows precede them, as after a missing value or month."""
-    series = ["indicator", "asset"]
-    checked = stack.where(F.col("indicator").isin(*SIGNAL_DUE_FROM_ROW)).select(*series, "event_time", "signal")
+    """The rows without a signal although enough rows precede them, as after a missing value or month.
+
+    The stack carries `position`, so a row's place in its series is its distance from the series' first row.
+    """
+    series = F.struct("indicator", "asset").alias("series")
+    checked = stack.where(F.col("indicator").isin(*SIGNAL_DUE_FROM_ROW)).select("*", series)
     due_from = F.map_from_arrays(F.lit(list(SIGNAL_DUE_FROM_ROW)), F.lit(list(SIGNAL_DUE_FROM_ROW.values())))
+    # The first position is repeated for every chunk of a series, which spreads the join of a long one.
+    chunked = into_chunks(checked)
+    firsts = (
+        chunked.groupBy("series", "chunk")
+        .agg(F.min("position").alias("first_position"))
+        .withColumn("first_position", F.min("first_position").over(Window.partitionBy("series")))
+    )
     return (
-        running_aggregate(into_chunks(number_rows(checked, series)), series, F.sum, {"row_position": F.lit(1)})
-        .where(F.col("signal").isNull() & (F.col("row_position") >= due_from[F.col("indicator")]))
+        chunked.where(F.col("signal").isNull())
+        .join(firsts, ["series", "chunk"])
+        .withColumn("row_position", F.col("position") - F.col("first_position") + 1)
+        .where(F.col("row_position") >= due_from[F.col("indicator")])
         .select("asset", "indicator", "event_time", "row_position")
     )
 
@@ -243,22 +259,22 @@ def overdue_signals(stack: DataFrame) -> DataFrame:
 def check_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the indicator rows that have no signal although their window should be full."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    return overdue_signals(stack_signals(build_indicators(observations, list(SIGNAL_DUE_FROM_ROW))))
+    indicators = build_indicators(observations, list(SIGNAL_DUE_FROM_ROW))
+    return overdue_signals(stack_signals(indicators, carried=["position"]))
 
 
-def dead_yield_legs(observations: DataFrame) -> DataFrame:
+def dead_yield_legs(yield_curve: DataFrame) -> DataFrame:
     """The assets whose yield curve ends in too many rows on which one leg is only carried forward."""
 
     def rows_since_last(leg: str) -> Column:
-        last_with_value = F.max(F.when(F.col(leg).isNotNull(), F.col("position")))
+        last_with_value = F.max(F.when(~F.col(f"is_{leg}_imputed"), F.col("position")))
         return F.coalesce(F.max("position") - last_with_value, F.count("*"))
 
-    (legs,) = indicator_inputs(observations, ["yield_curve"])
     return (
-        legs.groupBy("asset")
+        yield_curve.groupBy("asset")
         .agg(
-            rows_since_last("short_yield").alias("dgs2_trailing_rows"),
-            rows_since_last("long_yield").alias("dgs10_trailing_rows"),
+            rows_since_last("dgs2").alias("dgs2_trailing_rows"),
+            rows_since_last("dgs10").alias("dgs10_trailing_rows"),
         )
         .where(F.greatest("dgs2_trailing_rows", "dgs10_trailing_rows") > MAX_CARRIED_ROWS)
     )
@@ -267,7 +283,7 @@ def dead_yield_legs(observations: DataFrame) -> DataFrame:
 def check_trailing_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch a yield feed that died. Its leg is carried without limit, so the indicator itself never expires."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    return dead_yield_legs(observations)
+    return dead_yield_legs(build_indicators(observations, ["yield_curve"])["yield_curve"])
 
 
 def absent_indicators(indicator_rows: DataFrame) -> DataFrame:
@@ -332,91 +348,6 @@ def check_reference_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return disputed_points(stack_signals(build_indicators(observations, names)), points)
 
 
-def invariant_counts(indicators: Mapping[str, DataFrame], stack: DataFrame) -> DataFrame:
-    """Per asset and row-level law, how many rows it applies to and how many of those break it."""
-    has_both_legs = F.col("dgs2").isNotNull() & F.col("dgs10").isNotNull()
-    has_no_signal = F.col("layer_signal").isNull()
-    may_be_scored = F.col("signal_date") >= F.lit(ONCHAIN_SCORED_FROM)
-    # A law is true or false on the rows that it applies to, and null on the others.
-    laws_of_tables = [
-        (indicators["yield_curve"], {"spread_needs_both_legs": F.col("raw_diff").isNotNull() == has_both_legs}),
-        (indicators["btc_nupl"], {"nupl_below_one": F.col("nupl") < 1}),
-        (indicators["btc_mvrv_zscore"], {"realized_cap_positive": F.col("realized_cap") > 0}),
-        (indicators["btc_etf_net_flow"], {"session_flow_nonzero": F.col("net_flow_musd") != 0}),
-        (
-            layer_scores(signals_in_force(stack)),
-            {
-                "signal_needs_coverage": has_no_signal == (F.col("layer_coverage") < F.lit(MIN_COVERAGE)),
-                "score_in_range": F.col("layer_score").between(-1, 1),
-                "onchain_start": F.when(F.col("layer") == "onchain", may_be_scored | has_no_signal),
-            },
-        ),
-    ]
-    verdicts = [
-        table.withColumns(laws).unpivot("asset", list(laws), "rule_name", "holds") for table, laws in laws_of_tables
-    ]
-    return (
-        reduce(DataFrame.unionByName, verdicts)
-        .groupBy("asset", "rule_name")
-        .agg(F.count("holds").alias("rows_tested"), F.count_if(~F.col("holds")).alias("rows_failed"))
-        .where(F.col("rows_tested") > 0)
-    )
-
-
-def check_model_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the row-level laws of the indicator and layer tables. It passes if no law has a failed row."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    indicators = build_indicators(observations)
-    return invariant_counts(indicators, stack_signals(indicators))
-
-
-def count_failures(table: DataFrame, key: Sequence[str], tests: Mapping[str, Column]) -> DataFrame:
-    """Count the rows of any table that fail each test. Its key must be unique, and a null verdict passes."""
-    failures = [F.count_if(~holds).alias(name) for name, holds in tests.items()]
-    per_key = table.groupBy(*key).agg(F.count("*").alias("n_rows"), *failures)
-    totals = per_key.agg(
-        F.sum("n_rows").alias("rows_tested"),
-        F.sum(F.col("n_rows") - 1).alias("key_is_unique"),
-        *[F.sum(name).alias(name) for name in tests],
-    )
-    return totals.fillna(0).unpivot("rows_tested", None, "test_name", "rows_failed")
-
-
-def check_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the key, the required columns and the accepted values and ranges of every indicator and layer.
-
-    Unlike the other checks this one guards against a faulty change of a formula, not against faulty data.
-    """
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
-    indicators = build_indicators(observations)
-
-    reports = []
-    for name, scored in indicators.items():
-        tests = {
-            "time_is_present": F.col("event_time").isNotNull(),
-            "score_is_accepted": F.col("normalized_value").isin(-1.0, -0.6, -0.3, 0.0, 0.6, 1.0),
-            "score_needs_measure": F.col("normalized_value").isNull() == F.col(RULES[name].measure).isNull(),
-        }
-        report = count_failures(scored, ["asset", "event_time"], tests)
-        reports.append(report.withColumn("model", F.lit(f"indicator_{name}")))
-
-    for layer, members in LAYERS.items():
-        tests = {
-            "date_is_present": F.col("signal_date").isNotNull(),
-            "coverage_is_a_share": F.col("layer_coverage").between(0, 1) & F.col("layer_coverage").isNotNull(),
-            "layer_signal_is_accepted": F.col("layer_signal").isin(*SIGNALS),
-        }
-        for member in members:
-            as_of, age = F.col(f"{member.indicator}_as_of"), F.col(f"{member.indicator}_data_age_days")
-            tests[f"{member.indicator}_expires_on_time"] = as_of.isNotNull() == age.between(0, member.max_age_days)
-        stack = stack_signals(indicators, {layer: members})
-        table = layer_table(stack, [member.indicator for member in members], with_data_age=True)
-        report = count_failures(table, ["asset", "signal_date"], tests)
-        reports.append(report.withColumn("model", F.lit(f"{layer}_layer")))
-
-    return reduce(DataFrame.unionByName, reports).select("model", "test_name", "rows_tested", "rows_failed")
-
-
 # The whole test run
 
 OBSERVATION_CHECKS = [
@@ -425,27 +356,22 @@ OBSERVATION_CHECKS = [
     "check_accepted_values",
     "check_value_ranges",
     "check_stale_metrics",
-    "check_trailing_imputation",
 ]
 MODEL_CHECKS = [
+    "check_trailing_imputation",
     "check_stack_grain",
     "check_warmup",
     "check_layer_complete",
     "check_reference_points",
     "check_model_invariants",
 ]
+# These test the models' code more than the data, and are graded in a table of their own.
+LAW_CHECKS = ["check_indicator_formulas", "check_output_domains", "check_model_columns"]
 
 # One late feed or one disputed call should be seen, but should not fail the day.
 WARN_ONLY = {"check_stale_metrics", "check_reference_points"}
 
 
-class SharedModels(NamedTuple):
-    """What the checks of the models have in common, built once for all of them."""
-
-    indicators: Mapping[str, DataFrame]
-    stack: DataFrame
-
-
 def run_data_tests(
     spark: SparkSession,
     data_dir: str,
@@ -459,20 +385,26 @@ def run_data_tests(
     Each check's violations are written to `violations/<check>` in the target, and only their number reaches
     the Spark driver. A check that cannot run fails without a number and does not stop the others. Pass the
     `indicators` of a build that has just run to test those instead of scoring them again.
+
+    The grades of the data checks are returned. Those of `LAW_CHECKS` are written to `model_tests`, and each of them
+    also reports its tested and failed rows per asset, indicator and law in a table of its own name.
     """
-    chosen = list(dict.fromkeys(only)) or OBSERVATION_CHECKS + MODEL_CHECKS
-    if unknown := set(chosen).difference(OBSERVATION_CHECKS, MODEL_CHECKS):
+    chosen = list(dict.fromkeys(only)) or OBSERVATION_CHECKS + MODEL_CHECKS + LAW_CHECKS
+    if unknown := set(chosen).difference(OBSERVATION_CHECKS, MODEL_CHECKS, LAW_CHECKS):
         raise ValueError(f"No such check: {', '.join(sorted(unknown))}")
     target_dir = target_dir or shared_folder(spark, "data-tests")
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
     vocabulary = spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet")
     points = spark.read.schema(REFERENCE_POINTS).parquet(f"{data_dir}/reference_points.parquet")
+    models_dir = scratch_folder(spark, "models")
+
+    def build_rows() -> DataFrame:
+        laws.model_rows(indicators or build_indicators(observations)).write.parquet(f"{models_dir}/rows")
+        return spark.read.parquet(f"{models_dir}/rows")
 
-    def build_shared_models() -> SharedModels:
-        scored = indicators or build_indicators(observations)
-        stack, stack_dir = stack_signals(scored), scratch_folder(spark, "signal-stack")
-        stack.write.parquet(stack_dir)
-        return SharedModels(scored, spark.read.schema(stack.schema).parquet(stack_dir))
+    def build_days() -> DataFrame:
+        laws.layer_days(rows.result()).write.parquet(f"{models_dir}/days")
+        return spark.read.parquet(f"{models_dir}/days")
 
     # The checks of the stored rows start at once. Those of the models wait for the shared build.
     violations_of = {
@@ -481,21 +413,37 @@ def run_data_tests(
         "check_accepted_values": lambda: unlisted_labels(observations, vocabulary),
         "check_value_ranges": lambda: out_of_range_values(observations),
         "check_stale_metrics": lambda: stale_metrics(observations, now),
-        "check_trailing_imputation": lambda: dead_yield_legs(observations),
-        "check_stack_grain": lambda: crowded_days(shared.result().stack),
-        "check_warmup": lambda: overdue_signals(shared.result().stack),
-        "check_layer_complete": lambda: absent_indicators(shared.result().stack),
-        "check_reference_points": lambda: disputed_points(shared.result().stack, points),
-        "check_model_invariants": lambda: invariant_counts(*shared.result()).where(F.col("rows_failed") > 0),
+        "check_trailing_imputation": lambda: dead_yield_legs(rows.result().where(F.col("indicator") == "yield_curve")),
+        "check_stack_grain": lambda: crowded_days(rows.result()),
+        "check_warmup": lambda: overdue_signals(rows.result()),
+        "check_layer_complete": lambda: absent_indicators(rows.result()),
+        "check_reference_points": lambda: disputed_points(rows.result(), points),
     }
+    verdicts_of = {
+        "check_model_invariants": lambda: laws.invariant_verdicts(rows.result(), days.result()),
+        "check_indicator_formulas": lambda: laws.formula_verdicts(rows.result()),
+        "check_output_domains": lambda: laws.domain_verdicts(rows.result(), days.result()),
+        "check_model_columns": lambda: laws.column_verdicts(rows.result(), days.result()),
+    }
+
+    def broken_laws(name: str) -> DataFrame:
+        verdicts = verdicts_of[name]()
+        failing = verdicts.where(~F.col("holds")).drop("holds")
+        if name in LAW_CHECKS:
+            report = laws.count_verdicts(verdicts, ["asset", "indicator"])
+            folder = new_version(spark, f"{target_dir}/{name}")
+            report.write.parquet(folder)
+            if spark.read.schema(report.schema).parquet(folder).where(F.col("rows_failed") > 0).isEmpty():
+                return failing.where(F.lit(False))
+        return failing
 
     def run_check(name: str) -> tuple[str, str, int | None, str]:
         severity = "warn" if name in WARN_ONLY else "error"
         try:
-            violations, folder = violations_of[name](), new_version(spark, f"{target_dir}/violations/{name}")
+            violations = broken_laws(name) if name in verdicts_of else violations_of[name]()
+            folder = new_version(spark, f"{target_dir}/violations/{name}")
             violations.write.parquet(folder)
-            total = F.sum("rows_failed") if name == "check_model_invariants" else F.count("*")
-            n_violations = spark.read.schema(violations.schema).parquet(folder).agg(total).first()[0] or 0
+            n_violations = spark.read.schema(violations.schema).parquet(folder).count()
         except Exception:
             log.exception("%s could not run", name)
             return name, severity, None, "fail"
@@ -504,9 +452,15 @@ def run_data_tests(
         log.warning("%s found %d violations. They are listed in %s", name, n_violations, folder)
         return name, severity, n_violations, "warn" if name in WARN_ONLY else "fail"
 
-    with ThreadPoolExecutor(max_workers=len(chosen) + 1) as pool:
-        if set(chosen) & set(MODEL_CHECKS):
-            shared = pool.submit(inheritable_thread_target(spark)(build_shared_models))
+    with ThreadPoolExecutor(max_workers=len(chosen) + 2) as pool:
+        if set(chosen) - set(OBSERVATION_CHECKS):
+            rows = pool.submit(inheritable_thread_target(spark)(build_rows))
+        if set(chosen) & set(verdicts_of):
+            days = pool.submit(inheritable_thread_target(spark)(build_days))
         runs = [pool.submit(inheritable_thread_target(spark)(run_check), name) for name in chosen]
+
     results = [run.result() for run in runs]
-    return spark.createDataFrame(results, "check_name string, severity string, n_violations long, status string")
+    grades = spark.createDataFrame(results, "check_name string, severity string, n_violations long, status string")
+    is_law_check = F.col("check_name").isin(LAW_CHECKS)
+    grades.where(is_law_check).write.parquet(new_version(spark, f"{target_dir}/model_tests"))
+    return grades.where(~is_law_check)

@@ -385,6 +385,40 @@ SIGNALS_AS_OF = f"SELECT * EXCLUDE (weight) FROM ({_IN_FORCE})"
 
 LAYER_SCORES = _scores(_IN_FORCE)
 
+_KNOWN_PICKS = f"""
+    WITH stack AS MATERIALIZED ({STACKED_SIGNALS}),
+    inputs(indicator, metric) AS (
+        VALUES {", ".join(str((name, metric)) for name, rule in RULES.items() for metric in rule.inputs.values())}
+    ),
+    captured AS (
+        SELECT asset, indicator, event_time, max(ingested_at)::DATE AS known_date
+        FROM market_metrics JOIN inputs USING (metric) GROUP BY ALL
+    ),
+    usable AS (
+        SELECT stack.*, known_date, event_date + unnest(generate_series(0, max_age_days))::INT AS day
+        FROM stack JOIN captured ON stack.asset IS NOT DISTINCT FROM captured.asset
+            AND stack.indicator = captured.indicator AND stack.event_time = captured.event_time
+    ),
+    picks AS (
+        FROM usable WHERE known_date <= day
+        QUALIFY row_number() OVER (PARTITION BY asset, indicator, day ORDER BY event_time DESC) = 1
+    ),
+    grid AS (SELECT *, min(signal_date) OVER (PARTITION BY asset, layer) AS first_day FROM ({_IN_FORCE}))
+    SELECT grid.asset, grid.layer, signal_date, grid.weight,
+        if(event_date >= first_day, picks.normalized_value, NULL) AS normalized_value
+    FROM grid LEFT JOIN picks ON grid.asset IS NOT DISTINCT FROM picks.asset
+        AND grid.indicator = picks.indicator AND signal_date = day
+"""
+
+KNOWN_LAYER_SCORES = f"""
+    SELECT known.asset, known.layer, known.signal_date, known.layer_score AS known_score,
+        known.layer_coverage AS known_coverage, known.layer_signal AS known_signal, published.layer_signal,
+        known.layer_signal IS DISTINCT FROM published.layer_signal AS look_ahead
+    FROM ({_scores(_KNOWN_PICKS)}) AS known JOIN ({LAYER_SCORES}) AS published
+        ON known.asset IS NOT DISTINCT FROM published.asset AND known.layer = published.layer
+            AND known.signal_date = published.signal_date
+"""
+
 LAYER_CALENDARS = f"""
     WITH in_force AS MATERIALIZED ({_IN_FORCE}),
     rosters AS (
@@ -606,6 +640,60 @@ INVARIANT_COUNTS = f"""
     FROM verdicts GROUP BY ALL
 """
 
+FORMULA_COUNTS = f"""
+    WITH nupl AS MATERIALIZED ({BTC_NUPL}), zscore AS MATERIALIZED ({BTC_MVRV_ZSCORE}),
+    verdicts(asset, indicator, rule_name, holds) AS (
+        SELECT asset, 'btc_nupl', 'null_mask', (nupl IS NULL) = (year(event_time) < 2012 OR mvrv IS NULL OR mvrv <= 0)
+            FROM nupl
+        UNION ALL SELECT asset, 'btc_nupl', 'formula', abs(nupl - (1 - 1 / mvrv)) < 1e-9
+            FROM nupl WHERE nupl IS NOT NULL
+        UNION ALL SELECT asset, 'btc_mvrv_zscore', 'null_mask', (mvrv_z IS NULL) = (year(event_time) < 2012
+            OR n_obs < 365 OR market_cap IS NULL OR coalesce(mvrv, 0) <= 0 OR coalesce(market_cap_std, 0) <= 0)
+            FROM zscore
+        UNION ALL SELECT asset, 'btc_mvrv_zscore', 'formula',
+            market_cap_std > 0 AND abs(mvrv_z - (market_cap - realized_cap) / market_cap_std) < 1e-9
+            FROM zscore WHERE mvrv_z IS NOT NULL
+        UNION ALL SELECT asset, 'btc_mvrv_zscore', 'realized_cap_formula',
+            abs(realized_cap - market_cap / mvrv) < 1e-6 * market_cap FROM zscore WHERE realized_cap IS NOT NULL
+        UNION ALL SELECT asset, 'btc_nupl', 'signal_mask', (signal IS NULL) = (nupl IS NULL) FROM nupl
+        UNION ALL SELECT asset, 'btc_mvrv_zscore', 'signal_mask', (signal IS NULL) = (mvrv_z IS NULL) FROM zscore
+        UNION ALL SELECT asset, 'btc_sopr', 'signal_mask', (signal IS NULL) = (sopr IS NULL) FROM ({BTC_SOPR})
+        UNION ALL SELECT asset, 'btc_rhodl_ratio', 'signal_mask', (signal IS NULL) = (rhodl IS NULL)
+            FROM ({BTC_RHODL_RATIO})
+        UNION ALL SELECT asset, 'btc_exchange_net_flow', 'signal_mask', (signal IS NULL) = (net_flow_btc IS NULL)
+            FROM ({BTC_EXCHANGE_NET_FLOW})
+    )
+    SELECT asset, indicator, rule_name, count(*) AS rows_tested, count(*) FILTER (holds IS NOT TRUE) AS rows_failed
+    FROM verdicts GROUP BY ALL
+"""
+
+_BIASES = " UNION ALL ".join(
+    f"SELECT asset, '{name}' AS indicator, btc_bias FROM ({statement})"
+    for _, name, statement, _, _ in _MEMBERS
+    if RULES[name].messages
+)
+
+DOMAIN_COUNTS = f"""
+    WITH stack AS MATERIALIZED ({STACKED_SIGNALS}),
+    verdicts(asset, indicator, rule_name, holds) AS (
+        SELECT asset, indicator, 'signal_accepted', signal IN ('BULLISH', 'NEUTRAL', 'BEARISH') FROM stack
+        UNION ALL SELECT asset, indicator, 'bias_accepted', btc_bias IN ('positive', 'neutral', 'negative')
+            FROM ({_BIASES})
+        UNION ALL SELECT asset, 'btc_sopr', 'measure_positive', sopr > 0 FROM ({BTC_SOPR})
+        UNION ALL SELECT asset, 'btc_rhodl_ratio', 'measure_positive', rhodl > 0 FROM ({BTC_RHODL_RATIO})
+        UNION ALL SELECT asset, indicator, 'stack_member',
+            (layer, indicator) IN ({", ".join(str(member[:2]) for member in _MEMBERS)}) FROM stack
+        UNION ALL SELECT asset, indicator, 'stack_expiry',
+            max_age_days IS NOT NULL AND (layer <> 'onchain' OR max_age_days IN (3, 10)) FROM stack
+        UNION ALL SELECT asset, indicator, 'stack_weight', weight IS NOT NULL FROM stack
+        UNION ALL SELECT asset, indicator, 'data_age',
+            data_age_days >= 0 AND (as_of_date IS NULL OR data_age_days <= if(indicator = 'btc_sopr', 10, 3))
+            FROM ({SIGNALS_AS_OF}) WHERE layer = 'onchain'
+    )
+    SELECT asset, indicator, rule_name, count(*) AS rows_tested, count(*) FILTER (NOT holds) AS rows_failed
+    FROM verdicts WHERE holds IS NOT NULL GROUP BY ALL
+"""
+
 DATA_TEST_GRADES = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS check_name, '{severity}' AS severity, coalesce({total}, 0)::BIGINT AS n_violations,

@@ -31,6 +31,12 @@ ONCHAIN_MEASURES = {name: RULES[name].measure for name, layer in LAYER_OF.items(
 # Until then most coins had been mined before there was a price, so realized value says little.
 REALIZED_VALUE_FROM = datetime(2012, 1, 1, tzinfo=timezone.utc)
 
+# The deviation of the market value says little until it covers this many observations.
+MIN_MARKET_VALUES = 365
+
+# What every formula passes on. With the position, later steps can count rows without sorting them again.
+ROW = ["asset", "event_time", "position"]
+
 
 def align_metrics(observations: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per indicator, asset and instant, with the current values of its inputs in `slot_0`, `slot_1`, ...
@@ -61,11 +67,13 @@ def align_metrics(observations: DataFrame, names: Sequence[str]) -> DataFrame:
 def indicator_inputs(observations: DataFrame, names: Sequence[str]) -> list[DataFrame]:
     """The input rows of each named indicator: `asset`, `event_time` and the columns that its rule names.
 
-    If any of the indicators looks back, the rows also have their `position` in time order.
+    Their `position` counts them in time order. It is null if none of the indicators looks back.
     """
     aligned = align_metrics(observations, names)
     if any(RULES[name].looks_back for name in names):
         aligned = number_rows(aligned, ["indicator", "asset"])
+    else:
+        aligned = aligned.withColumn("position", F.lit(None).cast("long"))
 
     inputs = []
     for name in names:
@@ -74,14 +82,18 @@ def indicator_inputs(observations: DataFrame, names: Sequence[str]) -> list[Data
     return inputs
 
 
-def with_labels(scored: DataFrame, rule: Rule) -> DataFrame:
-    """Add the `signal` that each score stands for and, if the rule has messages, `btc_bias` and `message`."""
+def score_labels(rule: Rule) -> dict[str, Column]:
+    """The `signal` that each score stands for and, if the rule has messages, `btc_bias` and `message`."""
     score = F.col("normalized_value")
-    labelled = scored.withColumn("signal", signal_of(score))
     if rule.messages is None:
-        return labelled
+        return {"signal": signal_of(score)}
     message_of = F.map_from_arrays(F.lit(list(rule.messages)), F.lit(list(rule.messages.values())))
-    return labelled.withColumns({"btc_bias": bias_of(score), "message": message_of[score]})
+    return {"signal": signal_of(score), "btc_bias": bias_of(score), "message": message_of[score]}
+
+
+def with_labels(scored: DataFrame, rule: Rule) -> DataFrame:
+    """An indicator as its readers see it: with its scores put into words, and without the rows' positions."""
+    return scored.withColumns(score_labels(rule)).drop("position")
 
 
 # Rates and central-bank liquidity
@@ -93,8 +105,7 @@ def yield_curve(legs: DataFrame) -> DataFrame:
         forward_fill(into_chunks(legs), ["asset"], {"dgs2": "short_yield", "dgs10": "long_yield"})
         .withColumn("raw_diff", F.col("dgs10") - F.col("dgs2"))
         .select(
-            "asset",
-            "event_time",
+            *ROW,
             "dgs2",
             "dgs10",
             F.col("short_yield").isNull().alias("is_dgs2_imputed"),
@@ -113,7 +124,7 @@ def fed_balance_sheet(reports: DataFrame) -> DataFrame:
         .withColumn("value", F.col("millions") * 1e6)
         .withColumn("delta", F.col("value") - F.lag("value").over(in_order))
         .where(~F.col("is_copy"))
-        .select("asset", "event_time", "value", "delta")
+        .select(*ROW, "value", "delta")
         .withColumn("normalized_value", band_score(F.col("delta"), RULES["fed_balance_sheet"]))
     )
 
@@ -146,7 +157,7 @@ def dxy(levels: DataFrame) -> DataFrame:
     """The currency index against its 50-row mean. A strong currency drains liquidity, so high is bearish."""
     return (
         trend_distance(levels, size=50)
-        .select("asset", "event_time", "value", F.col("mean").alias("ma50"), "distance")
+        .select(*ROW, "value", F.col("mean").alias("ma50"), "distance")
         .withColumn("normalized_value", band_score(F.col("distance"), RULES["dxy"]))
     )
 
@@ -155,7 +166,7 @@ def spx(levels: DataFrame) -> DataFrame:
     """The broad stock index against its 200-row mean, as a gauge of the appetite for risk."""
     return (
         trend_distance(levels, size=200)
-        .select("asset", "event_time", "value", F.col("mean").alias("ma200"), "distance")
+        .select(*ROW, "value", F.col("mean").alias("ma200"), "distance")
         .withColumn("normalized_value", band_score(F.col("distance"), RULES["spx"]))
     )
 
@@ -163,8 +174,7 @@ def spx(levels: DataFrame) -> DataFrame:
 def nasdaq_tech_risk(levels: DataFrame) -> DataFrame:
     """The technology index against its 200-row mean, with its change from the previous close as a fraction."""
     return trend_distance(levels, size=200).select(
-        "asset",
-        "event_time",
+        *ROW,
         F.col("value").alias("close"),
         (F.try_divide("value", "previous") - 1).alias("daily_change_pct"),
         F.col("distance").alias("distance_to_ma200"),
@@ -187,7 +197,7 @@ def smoothed_volatility(levels: DataFrame, name: str, smoothing: int, history: i
     return (
         rolling_zscore(smoothed, ["asset"], mean, history)
         .where(~F.col("is_copy"))
-        .select("asset", "event_time", "value", mean, "zscore")
+        .select(*ROW, "value", mean, "zscore")
         .withColumn("normalized_value", band_score(F.col("zscore"), RULES[name]))
     )
 
@@ -221,8 +231,7 @@ def money_growth(supply: DataFrame, name: str, growth: str, months: int) -> Data
         rolling_percentile(grown, ["asset"], growth, months)
         .where(~F.col("is_copy"))
         .select(
-            "asset",
-            "event_time",
+            *ROW,
             "value",
             growth,
             F.col("percentile").alias("yoy_percentile"),
@@ -259,7 +268,7 @@ def btc_etf_net_flow(sessions: DataFrame) -> DataFrame:
         into_chunks(sessions, lookback=4)
         .withColumn("is_streak_signal", (score_of_day == 0) & (F.abs(F.sum(direction).over(last_five)) == 5))
         .where(~F.col("is_copy"))
-        .select("asset", "event_time", "net_flow_musd", "is_streak_signal")
+        .select(*ROW, "net_flow_musd", "is_streak_signal")
         .withColumn("normalized_value", F.when(F.col("is_streak_signal"), 0.6 * direction).otherwise(score_of_day))
     )
 
@@ -284,7 +293,7 @@ def btc_exchange_net_flow(legs: DataFrame) -> DataFrame:
         into_chunks(flows, lookback=2)
         .withColumn("is_streak_signal", F.when(F.col("net_flow_btc").isNotNull(), is_streak))
         .where(~F.col("is_copy"))
-        .select("asset", "event_time", "inflow_btc", "outflow_btc", "net_flow_btc", "is_streak_signal")
+        .select(*ROW, "inflow_btc", "outflow_btc", "net_flow_btc", "is_streak_signal")
         .withColumn("normalized_value", F.when(F.col("is_streak_signal"), direction).otherwise(score_of_day))
     )
 
@@ -298,12 +307,12 @@ def btc_nupl(ratios: DataFrame) -> DataFrame:
     is_meaningful = (F.col("event_time") >= F.lit(REALIZED_VALUE_FROM)) & (mvrv > 0)
     return (
         ratios.withColumn("nupl", F.when(is_meaningful, 1 - 1 / mvrv))
-        .select("asset", "event_time", "mvrv", "nupl")
+        .select(*ROW, "mvrv", "nupl")
         .withColumn("normalized_value", band_score(F.col("nupl"), RULES["btc_nupl"]))
     )
 
 
-def btc_mvrv_zscore(values: DataFrame, min_observations: int = 365) -> DataFrame:
+def btc_mvrv_zscore(values: DataFrame, min_observations: int = MIN_MARKET_VALUES) -> DataFrame:
     """Market value minus realized value, in standard deviations of all the market values so far."""
     market_cap, mvrv = F.col("market_cap"), F.col("mvrv")
     is_meaningful = (F.col("event_time") >= F.lit(REALIZED_VALUE_FROM)) & (F.col("n_obs") >= min_observations)
@@ -312,8 +321,7 @@ def btc_mvrv_zscore(values: DataFrame, min_observations: int = 365) -> DataFrame
         .withColumn("realized_cap", F.when(mvrv > 0, market_cap / mvrv))
         .withColumn("mvrv_z", F.when(is_meaningful, F.try_divide(market_cap - F.col("realized_cap"), "market_cap_std")))
         .select(
-            "asset",
-            "event_time",
+            *ROW,
             "market_cap",
             "mvrv",
             "realized_cap",
@@ -329,7 +337,7 @@ def btc_sopr(ratios: DataFrame) -> DataFrame:
     """The ratio of selling to buying price of the coins spent. Losses weigh more than profits."""
     return (
         ratios.withColumn("sopr", F.when(F.col("ratio") > 0, F.col("ratio")))
-        .select("asset", "event_time", "sopr")
+        .select(*ROW, "sopr")
         .withColumn("normalized_value", band_score(F.col("sopr"), RULES["btc_sopr"]))
     )
 
@@ -338,7 +346,7 @@ def btc_rhodl_ratio(ratios: DataFrame) -> DataFrame:
     """The value of recently moved coins against that of long-held ones. It peaks with speculation."""
     return (
         ratios.withColumn("rhodl", F.when(F.col("ratio") > 0, F.col("ratio")))
-        .select("asset", "event_time", "rhodl")
+        .select(*ROW, "rhodl")
         .withColumn("normalized_value", band_score(F.col("rhodl"), RULES["btc_rhodl_ratio"]))
     )
 
@@ -349,8 +357,7 @@ def btc_realized_price(values: DataFrame) -> DataFrame:
     is_meaningful = (F.col("event_time") >= F.lit(REALIZED_VALUE_FROM)) & (mvrv > 0)
     distance = F.when(is_meaningful, mvrv - 1)
     return values.select(
-        "asset",
-        "event_time",
+        *ROW,
         "mvrv",
         F.when(is_meaningful, F.try_divide(F.try_divide(market_cap, mvrv), supply)).alias("realized_price"),
         F.when(is_meaningful, F.try_divide(market_cap, supply)).alias("spot_price"),

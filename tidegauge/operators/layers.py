@@ -15,15 +15,32 @@ from pyspark.sql import functions as F
 from tidegauge.functions.expressions import bias_of, signal_of, utc_date
 from tidegauge.operators.indicators import build_indicators
 from tidegauge.operators.series import current_values
-from tidegauge.rules import LAYER_BULLISH_FROM, LAYER_NEUTRAL_FROM, LAYERS, MIN_COVERAGE, SIGNALS, Member
+from tidegauge.rules import (
+    LAYER_BULLISH_FROM,
+    LAYER_NEUTRAL_FROM,
+    LAYER_OF,
+    LAYERS,
+    MIN_COVERAGE,
+    RULES,
+    SIGNALS,
+    Member,
+)
 from tidegauge.schemas import INDICATOR_RULES, MARKET_METRICS
-from tidegauge.sources.folders import observation_paths
+from tidegauge.sources.folders import observation_paths, scratch_folder
 
 SCORE_COLUMNS = ["layer_score", "layer_coverage", "layer_signal"]
 
+# Scores are weighed as decimals with as many places as a layer's score has.
+EXACT_SCORE = "decimal(14, 9)"
 
-def stack_signals(indicators: Mapping[str, DataFrame], layers: Mapping[str, Sequence[Member]] = LAYERS) -> DataFrame:
-    """The given indicators as one long table with layer, weight and expiry. Rows without a signal stay."""
+
+def stack_signals(
+    indicators: Mapping[str, DataFrame], layers: Mapping[str, Sequence[Member]] = LAYERS, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The given indicators as one long table with layer, weight and expiry. Rows without a signal stay.
+
+    The `carried` columns come along from the indicators that have them.
+    """
     members = [
         indicators[member.indicator].select(
             "asset",
@@ -33,12 +50,14 @@ def stack_signals(indicators: Mapping[str, DataFrame], layers: Mapping[str, Sequ
             "normalized_value",
             F.lit(member.max_age_days).alias("max_age_days"),
             F.lit(member.weight).alias("weight"),
+            *[name for name in carried if name in indicators[member.indicator].columns],
         )
         for layer in layers
         for member in layers[layer]
         if member.indicator in indicators
     ]
-    return reduce(DataFrame.unionByName, members).select(
+    stack = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), members)
+    return stack.select(
         "asset",
         "indicator",
         "event_time",
@@ -48,13 +67,14 @@ def stack_signals(indicators: Mapping[str, DataFrame], layers: Mapping[str, Sequ
         "normalized_value",
         F.col("max_age_days").cast("long"),
         F.col("weight").cast("decimal(8, 4)"),
+        *[name for name in carried if name in stack.columns],
     )
 
 
-def signals_in_force(stack: DataFrame) -> DataFrame:
-    """One row per calendar day and indicator, with the observation in force on that day.
+def signals_in_force(stack: DataFrame, only_last_day: bool = False) -> DataFrame:
+    """One row per calendar day, or only the last, and indicator, with the observation in force on that day.
 
-    An asset's calendar in a layer runs from its first signal to its last row (`last_day`). Each day takes
+    An asset's calendar in a layer runs from its first signal to its last row. Each day takes
     the indicator's latest row since the calendar began, even one without a signal, which hides older
     signals. Once that row is older than the expiry, only its age is still shown.
 
@@ -79,14 +99,18 @@ def signals_in_force(stack: DataFrame) -> DataFrame:
         {
             "since": F.when(is_first, F.col("first_day")).otherwise(F.greatest("event_date", "first_day")),
             "until": F.coalesce(F.date_sub(F.lead("event_date").over(in_order), 1), "last_day"),
-            "weighted_value": F.col("closing_value").cast("decimal(9, 4)") * F.col("weight"),
+            "weighted_value": F.col("closing_value").cast(EXACT_SCORE) * F.col("weight"),
         }
     ).where(F.col("first_day").isNotNull() & (F.col("since") <= F.col("until")))
+    if only_last_day:
+        days = spans.where(F.col("until") == F.col("last_day")).withColumn("signal_date", F.col("last_day"))
+    else:
+        days = spans.withColumn("signal_date", F.explode(F.sequence("since", "until")))
 
     is_carried = F.col("event_date").between(F.col("first_day"), F.col("signal_date"))
     age = F.when(is_carried, F.datediff("signal_date", "event_date").cast("long"))
     is_fresh = age <= F.col("max_age_days")
-    return spans.withColumn("signal_date", F.explode(F.sequence("since", "until"))).select(
+    return days.select(
         "asset",
         "layer",
         "indicator",
@@ -96,7 +120,6 @@ def signals_in_force(stack: DataFrame) -> DataFrame:
         age.alias("data_age_days"),
         "weight",
         F.when(is_fresh, F.col("weighted_value")).alias("contribution"),
-        "last_day",
     )
 
 
@@ -108,7 +131,7 @@ def weigh(sums: DataFrame) -> DataFrame:
     """
     covered = F.zeroifnull("weight_with_signal").cast("decimal(12, 4)")
     coverage = covered / F.col("total_weight").cast("decimal(12, 4)")
-    mean = F.try_divide(F.col("contributions").cast("decimal(18, 8)"), covered)
+    mean = F.try_divide(F.col("contributions").cast("decimal(23, 13)"), covered)
     score = F.col("layer_score")
     signal = (
         F.when(score >= F.lit(LAYER_BULLISH_FROM), "BULLISH")
@@ -197,20 +220,16 @@ def layer_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each indicator contributes to its layer's newest score. Expired indicators are listed too."""
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
     stack = stack_signals(build_indicators(observations))
-    return (
-        signals_in_force(stack)
-        .where(F.col("signal_date") == F.col("last_day"))
-        .select(
-            "asset",
-            "indicator",
-            "layer",
-            "signal_date",
-            "as_of_date",
-            "data_age_days",
-            "normalized_value",
-            "weight",
-            F.col("contribution").cast("decimal(12, 6)"),
-        )
+    return signals_in_force(stack, only_last_day=True).select(
+        "asset",
+        "indicator",
+        "layer",
+        "signal_date",
+        "as_of_date",
+        "data_age_days",
+        "normalized_value",
+        "weight",
+        F.col("contribution").cast("decimal(12, 6)"),
     )
 
 
@@ -290,13 +309,13 @@ def combined_cycle_signal(spark: SparkSession, data_dir: str, max_age_days: int
     """One market-cycle reading per asset and day, combining the layers as a layer combines its indicators.
 
     The layers that an asset has weigh the same, and the reading needs the usual coverage of them. Layers
-    end on different days, so a layer's latest score stays in force for `max_age_days`. `layers_conflict`
-    warns that a bullish and a bearish layer offset each other.
+    end on different days, so a layer's latest score stays in force for `max_age_days`. A day on which a layer has
+    no score hides its earlier ones. `layers_conflict` warns that a bullish and a bearish layer offset each other.
     """
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
     scores = layer_scores(signals_in_force(stack_signals(build_indicators(observations))))
 
-    stack_of_layers = scores.where(F.col("layer_score").isNotNull()).select(
+    stack_of_layers = scores.select(
         "asset",
         F.lit("cycle").alias("layer"),
         F.col("layer").alias("indicator"),
@@ -322,6 +341,77 @@ def combined_cycle_signal(spark: SparkSession, data_dir: str, max_age_days: int
     )
 
 
+def signals_as_known(stack: DataFrame) -> DataFrame:
+    """Like `signals_in_force`, but each day may use only the rows whose `known_date` it has reached.
+
+    Of those it takes the latest by `event_time`, so an old observation that arrives late never replaces a newer one.
+    """
+    series = ["asset", "layer", "indicator"]
+    usable_from = F.greatest("event_date", "known_date").alias("day")
+    arrivals = stack.groupBy(*series, "weight", "max_age_days", usable_from).agg(
+        F.max(F.struct("event_time", "event_date", "normalized_value")).alias("pick"),
+        F.min(F.when(F.col("normalized_value").isNotNull(), F.col("event_date"))).alias("first_day"),
+    )
+
+    calendar, in_order = Window.partitionBy("asset", "layer"), Window.partitionBy(*series).orderBy("day")
+    bounded = arrivals.withColumns(
+        {"first_day": F.min("first_day").over(calendar), "last_day": F.max("pick.event_date").over(calendar)}
+    )
+    is_first = F.row_number().over(in_order) == 1
+    spans = bounded.withColumns(
+        {
+            "pick": F.max("pick").over(in_order),
+            "since": F.when(is_first, F.col("first_day")).otherwise(F.greatest("day", "first_day")),
+            "until": F.least(F.date_sub(F.lead("day").over(in_order), 1), "last_day"),
+        }
+    ).where(F.col("first_day").isNotNull() & (F.col("since") <= F.col("until")))
+
+    counts = (
+        (F.col("day") <= F.col("signal_date"))
+        & (F.col("pick.event_date") >= F.col("first_day"))
+        & (F.datediff("signal_date", "pick.event_date") <= F.col("max_age_days"))
+    )
+    contribution = F.when(counts, F.col("pick.normalized_value").cast(EXACT_SCORE) * F.col("weight"))
+    days = spans.withColumn("signal_date", F.explode(F.sequence("since", "until")))
+    return days.select(*series, "signal_date", "weight", contribution.alias("contribution"))
+
+
+def point_in_time_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layers' history for backtests, in which an observation counts only from the day on which it was captured.
+
+    `look_ahead` marks the days whose published signal differs from the one that could have been known then.
+    """
+    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+
+    # An indicator's row is known once the last version of the last of its inputs has been ingested.
+    readers = F.array(*[F.when(F.col("metric").isin(*RULES[name].inputs.values()), name) for name in LAYER_OF])
+    row_key = F.struct("asset", "indicator", "event_time").alias("row_key")
+    captured = (
+        observations.withColumn("indicator", F.explode(readers))
+        .where(F.col("indicator").isNotNull())
+        .groupBy(row_key)
+        .agg(utc_date(F.max("ingested_at")).alias("known_date"))
+    )
+    folder = scratch_folder(spark, "dated-stack")
+    stack = stack_signals(build_indicators(observations))
+    stack.select("*", row_key).join(captured, "row_key").drop("row_key").write.parquet(folder)
+    stack = spark.read.parquet(folder)
+
+    day_key = F.struct("asset", "layer", "signal_date").alias("day_key")
+    published = layer_scores(signals_in_force(stack)).select(day_key, "layer_signal")
+    known = layer_scores(signals_as_known(stack)).select(
+        day_key, *[F.col(name).alias(name.replace("layer", "known")) for name in SCORE_COLUMNS]
+    )
+    return known.join(published, "day_key").select(
+        "day_key.*",
+        "known_score",
+        "known_coverage",
+        "known_signal",
+        "layer_signal",
+        (~F.col("known_signal").eqNullSafe(F.col("layer_signal"))).alias("look_ahead"),
+    )
+
+
 # Rules kept as data
 
 

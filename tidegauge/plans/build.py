@@ -13,14 +13,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.operators.checks import DEFAULT_NOW, grade_freshness, run_data_tests
+from tidegauge.operators import laws
+from tidegauge.operators.checks import (
+    DEFAULT_NOW,
+    absent_indicators,
+    crowded_days,
+    dead_yield_legs,
+    grade_freshness,
+    overdue_signals,
+    run_data_tests,
+)
 from tidegauge.operators.indicators import FORMULAS, build_indicators, with_labels
 from tidegauge.operators.layers import SCORE_COLUMNS, layer_scores, layer_table, signals_in_force, stack_signals
 from tidegauge.plans.loader_runs import clean_batch, to_table_rows, validate
 from tidegauge.plans.refresh import refresh
 from tidegauge.rules import LAYER_OF, LAYERS, RULES
 from tidegauge.schemas import LAYER_TABLES, LOADER_PAYLOADS, MARKET_METRICS, VOCABULARY
-from tidegauge.sources.folders import new_version, observation_paths, scratch_folder, shared_folder
+from tidegauge.sources.folders import new_version, observation_paths, scratch_folder, shared_folder, table_paths
 from tidegauge.sources.merge import apply_changes, change_set
 
 log = logging.getLogger(__name__)
@@ -70,18 +79,25 @@ def onchain_layer(spark: SparkSession, data_dir: str, target_dir: str | None = N
     return publish_layer(spark, data_dir, target_dir, "onchain")
 
 
-def build_models(spark: SparkSession, data_dir: str, target_dir: str, only: Sequence[str] = ()) -> dict[str, DataFrame]:
+def build_models(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str,
+    only: Sequence[str] = (),
+    indicators: Mapping[str, DataFrame] | None = None,
+) -> dict[str, DataFrame]:
     """Publish the three layer tables, or the models in `only`, from one snapshot of the observation table.
 
     They and every model beneath them are returned by name and registered as temporary views. All layers are
-    checked before anything is written.
+    checked before anything is written. Pass `indicators` that are already scored to build on those.
     """
     chosen = list(dict.fromkeys(only)) or [f"{layer}_layer" for layer in LAYERS]
     if unknown := set(chosen) - set(MODELS):
         raise ValueError(f"No such model: {', '.join(sorted(unknown))}")
 
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
-    indicators = build_indicators(observations, sorted({name for model in chosen for name in MODELS[model]}))
+    needed = sorted({name for model in chosen for name in MODELS[model]})
+    indicators = indicators or build_indicators(observations, needed)
     models = {f"indicator_{name}": with_labels(scored, RULES[name]) for name, scored in indicators.items()}
     for layer, members in LAYERS.items():
         if f"{layer}_signals" in chosen or f"{layer}_layer" in chosen:
@@ -119,6 +135,86 @@ def build_all_layers(spark: SparkSession, data_dir: str, target_dir: str | None
     return published_scores(build_models(spark, data_dir, target_dir or shared_folder(spark, "build")))
 
 
+def blocking_violations(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Every violation that holds a layer back, with its `asset`, `layer`, `check_name` and its `details` as JSON."""
+    is_broken = ~F.col("holds")
+    found_by = {
+        "check_stack_grain": crowded_days(rows),
+        "check_warmup": overdue_signals(rows),
+        "check_trailing_imputation": dead_yield_legs(rows.where(F.col("indicator") == "yield_curve")).withColumn(
+            "indicator", F.lit("yield_curve")
+        ),
+        "check_layer_complete": absent_indicators(rows),
+        "check_model_invariants": laws.invariant_verdicts(rows, days).where(is_broken),
+        "check_indicator_formulas": laws.formula_verdicts(rows).where(is_broken),
+        "check_output_domains": laws.domain_verdicts(rows, days).where(is_broken),
+        "check_model_columns": laws.key_verdicts(rows, days).where(is_broken),
+    }
+    layer_of = F.map_from_arrays(F.lit(list(LAYER_OF)), F.lit(list(LAYER_OF.values())))
+    parts = [
+        found.select(
+            "asset",
+            "layer" if "layer" in found.columns else layer_of[F.col("indicator")].alias("layer"),
+            F.lit(name).alias("check_name"),
+            F.to_json(F.struct("*").dropFields("asset", "layer", "holds"), {"timeZone": "UTC"}).alias("details"),
+        )
+        for name, found in found_by.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def publish_tested_layers(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Build the layers aside, test that build, and publish each asset's layer only if it has no violation.
+
+    A held asset keeps the rows that it had in that layer's table, and holds back no other. The violations are written
+    to `layer_violations`. The decision on each asset and layer is written to `layer_decisions`, and returned.
+    """
+    target_dir = target_dir or shared_folder(spark, "tested-build")
+    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
+
+    build_dir = scratch_folder(spark, "candidate")
+    laws.model_rows(build_indicators(observations)).write.parquet(f"{build_dir}/rows")
+    rows = spark.read.parquet(f"{build_dir}/rows")
+    tables = [
+        checked_layer_table(layer, rows.where(F.col("layer") == layer)).withColumn("layer", F.lit(layer))
+        for layer in LAYERS
+    ]
+    days = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+    days.write.parquet(f"{build_dir}/days")
+    days = spark.read.parquet(f"{build_dir}/days")
+
+    violations_dir = new_version(spark, f"{target_dir}/layer_violations")
+    blocking_violations(rows, days).write.parquet(violations_dir)
+
+    decisions_dir = new_version(spark, f"{target_dir}/layer_decisions")
+    is_held = F.count("check_name") > 0
+    (
+        rows.select("asset", "layer")
+        .unionByName(days.select("asset", "layer", "signal_date"), allowMissingColumns=True)
+        .unionByName(spark.read.parquet(violations_dir), allowMissingColumns=True)
+        .groupBy("asset", "layer")
+        .agg(
+            F.when(is_held, "held").otherwise("published").alias("status"),
+            F.count("check_name").alias("n_violations"),
+            F.when(is_held, F.array_join(F.sort_array(F.collect_set("check_name")), ",")).alias("failed_checks"),
+            F.count("signal_date").alias("days_built"),
+            F.when(is_held, 0).otherwise(F.count("signal_date")).alias("days_published"),
+        )
+        .write.parquet(decisions_dir)
+    )
+    decisions = spark.read.parquet(decisions_dir)
+
+    for layer, declared in LAYER_TABLES.items():
+        table_dir, is_own = f"{target_dir}/{layer}_layer", F.col("layer") == layer
+        held = decisions.where(is_own & (F.col("status") == "held")).select(F.col("asset").alias("held_asset"))
+        of_held_asset = F.col("asset").eqNullSafe(F.col("held_asset"))
+        passed = days.where(is_own).select(*declared.names).join(held, of_held_asset, "left_anti")
+        earlier = spark.read.schema(declared).parquet(*table_paths(spark, table_dir))
+        table = passed.unionByName(earlier.join(held, of_held_asset, "left_semi"))
+        table.sortWithinPartitions("asset", "signal_date").write.parquet(new_version(spark, table_dir))
+    return decisions
+
+
 def rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published days that landing the pending loader payloads would add, remove or change.
 
@@ -159,20 +255,20 @@ def daily_run(
 ) -> DataFrame:
     """The scheduled day: refresh, rebuild the layers, test, and publish and return `newest_readings`.
 
-    Failed loads, late feeds and failed checks are reported in `refresh_loads`, `source_freshness` and
-    `data_tests`, and remove no rows. Every stage can be repeated, so a day that stopped is simply run again.
+    Failed loads, late feeds and failed checks are reported in `refresh_loads`, `source_freshness`, `data_tests`
+    and `model_tests`, and remove no rows. Every stage can be repeated, so a day that stopped is simply run again.
     """
     target_dir = target_dir or shared_folder(spark, "daily-run")
     refresh(spark, data_dir, target_dir)
-    models = build_models(spark, data_dir, target_dir)
-
     observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, target_dir))
+    indicators = build_indicators(observations)
+    models = build_models(spark, data_dir, target_dir, indicators=indicators)
+
     freshness, freshness_dir = grade_freshness(observations, now), new_version(spark, f"{target_dir}/source_freshness")
     freshness.write.parquet(freshness_dir)
     grades = spark.read.schema(freshness.schema).parquet(freshness_dir).groupBy("status").count()
     log.info("Source freshness: %s. The blocks are listed in %s", dict(grades.collect()), freshness_dir)
 
-    indicators = {name: models[f"indicator_{name}"] for name in LAYER_OF}
     tests = run_data_tests(spark, data_dir, target_dir, now=now, indicators=indicators)
     tests.write.parquet(new_version(spark, f"{target_dir}/data_tests"))
 

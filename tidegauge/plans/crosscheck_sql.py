@@ -3,7 +3,18 @@
 They read the input tables as views of the same names in a UTC session. No job runs them.
 """
 
-from tidegauge.operators.crosscheck_sql import LAYER_SCORES, SIGNALS_AS_OF
+from tidegauge.operators.crosscheck_sql import (
+    ABSENT_INDICATORS,
+    CROWDED_DAYS,
+    DEAD_YIELD_LEGS,
+    DOMAIN_COUNTS,
+    FORMULA_COUNTS,
+    INVARIANT_COUNTS,
+    LAYER_SCORES,
+    OVERDUE_SIGNALS,
+    SIGNALS_AS_OF,
+    STACKED_SIGNALS,
+)
 
 
 def _layer_table(layer: str, indicators: list[str], with_data_age: bool = False) -> str:
@@ -34,6 +45,54 @@ ONCHAIN_LAYER = _layer_table(
     "onchain", ["btc_nupl", "btc_mvrv_zscore", "btc_sopr", "btc_rhodl_ratio"], with_data_age=True
 )
 
+PUBLISHING_DECISIONS = f"""
+    WITH members AS MATERIALIZED (SELECT DISTINCT asset, layer, indicator FROM ({STACKED_SIGNALS})),
+    layer_of AS (SELECT DISTINCT indicator, layer FROM members),
+    built AS MATERIALIZED ({LAYER_SCORES}),
+    findings(asset, layer, check_name, n, days) AS (
+        SELECT asset, layer, NULL, 0, 0 FROM members
+        UNION ALL SELECT asset, layer, 'check_model_invariants',
+            ((layer_signal IS NULL) <> (layer_coverage < 0.70))::INT + (abs(layer_score) > 1 IS TRUE)::INT, 1 FROM built
+        UNION ALL SELECT asset, layer, 'check_stack_grain', 1, 0 FROM ({CROWDED_DAYS}) JOIN layer_of USING (indicator)
+        UNION ALL SELECT asset, 'macro', 'check_warmup', 1, 0 FROM ({OVERDUE_SIGNALS})
+        UNION ALL SELECT asset, 'macro', 'check_trailing_imputation', 1, 0 FROM ({DEAD_YIELD_LEGS})
+        UNION ALL SELECT asset, layer, 'check_layer_complete', 1, 0 FROM ({ABSENT_INDICATORS})
+        UNION ALL SELECT asset, CASE rule_name WHEN 'spread_needs_both_legs' THEN 'macro'
+            WHEN 'session_flow_nonzero' THEN 'crypto_liquidity' ELSE 'onchain' END, 'check_model_invariants',
+            rows_failed, 0 FROM ({INVARIANT_COUNTS}) WHERE rule_name NOT IN ('signal_needs_coverage', 'score_in_range')
+        UNION ALL SELECT asset, layer, 'check_indicator_formulas', rows_failed, 0
+            FROM ({FORMULA_COUNTS}) JOIN layer_of USING (indicator)
+        UNION ALL SELECT asset, layer, 'check_output_domains', rows_failed, 0
+            FROM ({DOMAIN_COUNTS}) JOIN layer_of USING (indicator)
+    )
+    SELECT asset, layer, if(sum(n) > 0, 'held', 'published') AS status, sum(n)::BIGINT AS n_violations,
+        string_agg(DISTINCT check_name, ',' ORDER BY check_name) FILTER (n > 0) AS failed_checks,
+        sum(days)::BIGINT AS days_built, if(sum(n) > 0, 0, sum(days))::BIGINT AS days_published
+    FROM findings GROUP BY asset, layer
+"""
+
+REPAIRED_OBSERVATIONS = """
+    WITH terms AS (SELECT field_name || '=' || term FROM vocabulary),
+    valid AS (
+        SELECT DISTINCT * REPLACE (nullif(asset, '') AS asset, nullif(timeframe, '') AS timeframe) FROM market_metrics
+        WHERE 'source=' || source IN (FROM terms) AND 'market_type=' || market_type IN (FROM terms)
+            AND 'metric_family=' || metric_family IN (FROM terms) AND 'unit=' || unit IN (FROM terms)
+            AND (coalesce(timeframe, '') = '' OR 'timeframe=' || timeframe IN (FROM terms))
+            AND metric <> '' AND metric = lower(metric) AND isfinite(value) AND event_time IS NOT NULL
+    ),
+    run_starts AS (
+        SELECT *, row_number() OVER versions AS place FROM valid
+        WINDOW versions AS (
+            PARTITION BY source, metric, asset, timeframe, event_time
+            ORDER BY ingested_at, value, market_type, metric_family, unit, payload NULLS FIRST
+        )
+        QUALIFY (value, market_type, metric_family, unit)
+            IS DISTINCT FROM lag((value, market_type, metric_family, unit)) OVER versions
+    )
+    SELECT * EXCLUDE (place) FROM run_starts
+    QUALIFY place = max(place) OVER (PARTITION BY source, metric, asset, timeframe, event_time)
+"""
+
 _VALIDATED = r"""
     WITH terms AS (SELECT field_name || '=' || term FROM vocabulary)
     SELECT *, fetched_at::DATE AS run_date,
