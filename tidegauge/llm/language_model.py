@@ -147,7 +147,8 @@ def train_round(texts: DataFrame, outputs: dict, weights: np.ndarray, rate: floa
     start = texts.sparkSession.sparkContext.broadcast(weights)
 
     def descend(batches):
-        replica = start.value.copy()
+        # Unpickling gives an array a dtype object of its own, with which `np.add.at` takes a far slower path.
+        replica = start.value.view(np.float32).copy()
         visits = np.zeros((2, len(replica) // (N_CLASSES + OUTPUTS_PER_CLASS)), np.int64)
         random, n_tokens = np.random.default_rng(0), 0
         for batch in bounded_slices(batches, SLICE_BYTES):
