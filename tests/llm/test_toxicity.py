@@ -79,7 +79,8 @@ def test_held_out_accuracy(spark, corpus_dir):
     ids=["odd", "unlabelled", "empty"],
 )
 def test_odd_and_empty_tables(spark, tmp_path, rows, labels):
-    pq.write_table(pa.Table.from_pylist([dict(zip(LABELS.names, row)) for row in labels], LABELS), tmp_path / "labels.parquet")
+    labels = pa.Table.from_pylist([dict(zip(LABELS.names, row)) for row in labels], LABELS)
+    pq.write_table(labels, tmp_path / "labels.parquet")
     scores = toxicity_scores(spark, write_documents(tmp_path, rows)).collect()
     assert Counter(row.doc_id for row in scores) == Counter(row["doc_id"] for row in rows)
     assert all(0 < row.score < 0.5 and row.predicted == 0 for row in scores)

@@ -37,8 +37,8 @@ LEXICON = {
     "intent": "'ll going gonna shall will werde werden allons vais vamos voy",
     "target": "you your yourself dich dir du euch te toi tu vous eres tú usted",
     "negation": "'t never no nobody not kein keine nicht nie niemals jamais pas nunca",
-    "report": """called calls quoted reported said says shouted wrote nannte sagte schrieb dit traité écrit dijo escribió
-        llamó""",
+    "report": """called calls quoted reported said says shouted wrote nannte sagte schrieb dit traité écrit dijo
+        escribió llamó""",
     "quote": '" “ ” „ « »',
     "end": ". ! ? ;",
 }
@@ -54,6 +54,7 @@ STEM_LENGTHS = range(4, 9)
 MAX_CANDIDATES = 5000
 # Without labels, a document is toxic from a severity of about 1.4: two insults, or one with a target.
 PRIOR_COEFFICIENTS = (-4.0, 4.5, 0.0)
+PRIOR_VARIANCE = 10.0
 
 # A transducer maps a state and a symbol to the next state, the symbol that it writes and a weight. It starts in None.
 Transducer = Callable[[Hashable, str], tuple[Hashable, str | None, float]]
@@ -167,7 +168,7 @@ def matched_clauses(text: Column, learned_terms: list[str]) -> Column:
 
 
 def evidence(clauses: Column, text: Column) -> list[Column]:
-    """The inputs of the calibration: 1, the log of the total severity, and the log of the text's length if it has any."""
+    """The inputs of the calibration: 1, the log of the total severity and, with any severity, that of the length."""
     severity = F.aggregate(clauses, F.lit(0.0), lambda total, clause: total + clause.severity)
     length = F.when(F.size(clauses) > 0, F.log1p(F.octet_length(text) / 1000)).otherwise(0.0)
     return [F.lit(1.0), F.log1p(severity), length]
@@ -195,7 +196,8 @@ def learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
         .write.parquet(folder)
     )
     terms = sample.sparkSession.read.parquet(folder)
-    n_terms, clean_words = terms.agg(F.count("*"), F.sum(F.when(~F.col("term").endswith("*"), F.col("in_clean")))).first()
+    is_word = ~F.col("term").endswith("*")
+    n_terms, clean_words = terms.agg(F.count("*"), F.sum(F.when(is_word, F.col("in_clean")))).first()
     candidates = (
         terms.where(F.col("in_toxic") > F.col("in_clean") + 2)
         .orderBy(F.desc(F.col("in_toxic") - F.col("in_clean")), "term")
@@ -207,7 +209,7 @@ def learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
         .join(F.broadcast(candidates), "term")
         .groupBy("term", "in_clean")
         .agg(F.collect_list("id").alias("ids"))
-        .orderBy(F.desc(F.length("term")), "term")
+        .orderBy(is_word.desc(), F.length("term").desc(), "term")
         .toArrow()
     )
     if not clean_words or not len(hits):
@@ -227,9 +229,10 @@ def learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
         share = (in_toxic + 0.5) / (in_toxic + in_clean + 1)
         gain = in_toxic * np.log(share / expected) + in_clean * np.log((1 - share) / (1 - expected))
         gain[~is_open | (share <= max(0.5, expected))] = 0
-        best = gain.argmax()
-        if gain[best] <= log(n_terms):
+        if gain.max() <= log(n_terms):
             break
+        # The narrowest term that is nearly as good as any: a word before its stems, and a long stem before a short one.
+        best = np.argmax(gain >= 0.9 * gain.max())
         chosen.append(names[best])
         np.add.at(times_explained, text_of_hit[term_of_hit == best], 1)
         # A word that this term matches must not explain its text again through a longer or shorter stem.
@@ -275,8 +278,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int =
     if is_toxic.any() and not is_toxic.all():
         for _ in range(100):
             predicted = 1 / (1 + np.exp(-inputs @ coefficients))
-            slope = inputs.T @ (predicted - is_toxic) + (coefficients - prior)
-            curvature = inputs.T * (predicted * (1 - predicted)) @ inputs + np.eye(len(prior))
+            slope = inputs.T @ (predicted - is_toxic) + (coefficients - prior) / PRIOR_VARIANCE
+            curvature = inputs.T * (predicted * (1 - predicted)) @ inputs + np.eye(len(prior)) / PRIOR_VARIANCE
             step = np.linalg.solve(curvature, slope)
             coefficients = coefficients - step / max(1, np.abs(step).max())
     # However many labelled texts are toxic, one in which the grammar finds nothing is never rejected.
