@@ -8,7 +8,7 @@ from tests.llm.documents import odd_documents, prose, write_documents
 from tests.llm.plain_links import plain_links
 from tidegauge.llm import jaccard_join
 from tidegauge.llm.components import connected_components
-from tidegauge.llm.jaccard_join import link_similar_texts, near_duplicate_texts, rarest_sufficient, sign
+from tidegauge.llm.jaccard_join import link_similar_texts, near_duplicate_texts, needed_signatures, sign
 
 
 def plain_join(documents, width=5, percent=75):
@@ -68,17 +68,15 @@ def test_large_groups_and_boilerplate_across_many_tiles(spark, monkeypatch, widt
 
 def test_any_similar_pair_marks_a_common_signature_whatever_the_frequencies():
     random_numbers = np.random.default_rng(0)
-
-    def marked(shingles):
-        for band, differences, signatures in sign(shingles, 75, n_buckets=1000):
-            is_needed, are_enough = rarest_sufficient(signatures, 1 + signatures % 5, differences)
-            yield from signatures[is_needed] if are_enough else [*signatures[is_needed], -band]
-
     for n_union in list(range(1, 700)) * 3:
         union = random_numbers.integers(1, 2**64, n_union, np.uint64)
         only_first = random_numbers.integers(n_union // 4 + 1)
         one, other = union[: n_union - n_union // 4 + only_first], union[only_first:]
-        assert set(marked(one)) & set(marked(other))
+        signed = sign([one, other], 75, n_buckets=1000)
+        _, which, in_pair = np.unique(signed.signatures, return_inverse=True, return_counts=True)
+        elsewhere = signed.signatures % random_numbers.integers(1, 5)
+        needed = needed_signatures(signed, in_pair[which] + elsewhere)
+        assert set(needed[0][0]) & set(needed[1][0])
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):

@@ -19,9 +19,10 @@ The job has four steps:
 Shingles are compared by 64-bit hashes. No other step can lose or add a link.
 """
 
-from collections.abc import Iterator
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, pairwise
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from tidegauge.llm.ordering import running_total
 from tidegauge.sources.folders import scratch_folder
 
 CELLS = 3
-SUBSETS = np.array(list(combinations(range(CELLS), CELLS - 1)))
+SUBSETS = list(combinations(range(CELLS), CELLS - 1))
 # Band b holds the sizes up to 2**b. The first is wide, so that the few shingles of a tiny set seldom share a cell.
 FIRST_BAND = 7
 SPARE_PARTS = 1.4
@@ -48,32 +49,66 @@ BLOCK_SETS = 512
 SLAB_SHINGLES = 2048
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+class Signed(NamedTuple):
+    """The signatures of some sets. A set has one entry for each band in which it can meet a partner."""
+
+    set_index: np.ndarray
+    band: np.ndarray
+    # The most shingles in which a partner in that band can differ.
+    differences: np.ndarray
+    # The row of `signatures` at which each entry begins, and the last one ends.
+    offsets: np.ndarray
+    # A row per part and a column per subset, with -1 where the subset is empty.
+    signatures: np.ndarray
+
+
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted hashes of each text's distinct shingles. A text of fewer than `width` words is one shingle."""
     distinct, words, offsets = split_words(pc.ascii_lower(texts))
-    multipliers = scramble(np.arange(1, width + 1, dtype=np.uint64)) | 1
-    for text in np.split(hash_words(distinct)[words], offsets[1:-1]):
-        shingles = np.sort(scramble(np.correlate(text, multipliers[: len(text)])))
-        yield shingles[np.append(True, shingles[1:] != shingles[:-1])]
+    # Zeros after each text keep the one shingle of a short text from running into the next.
+    padded = np.insert(hash_words(distinct)[words], np.repeat(offsets[1:], width), 0)
+    from_word = np.zeros(len(padded) - width, np.uint64)
+    for place, multiplier in enumerate(scramble(np.arange(1, width + 1, dtype=np.uint64)) | 1):
+        from_word += multiplier * padded[place : place - width]
+    from_word = scramble(from_word)
 
+    sets = []
+    for index, (start, end) in enumerate(pairwise(offsets.tolist())):
+        shingles = np.sort(from_word[start + index * width :][: max(end - start - width + 1, 1)])
+        repeats = shingles[1:] == shingles[:-1]
+        sets.append(shingles[np.append(True, ~repeats)] if repeats.any() else shingles)
+    return sets
 
-def sign(shingles: np.ndarray, percent: int, n_buckets: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """For each band of a set: the band, the most shingles in which a partner there can differ, and the signatures.
 
-    The signatures have a row per part and a column per subset, and are -1 where the subset is empty. The upper half of
-    a signature is the bucket that counts it. Signatures that are equal by chance only cost a comparison.
+def sign(sets: list[np.ndarray], percent: int, n_buckets: int) -> Signed:
+    """The sets' signatures. The upper half of one is the bucket that counts it.
+
+    A pair meets in the band of its larger set. Signatures that are equal by chance only cost a comparison.
     """
-    size = len(shingles)
-    largest_partner = size * 100 // percent
-    first, last = (max((limit - 1).bit_length(), FIRST_BAND) for limit in (size, largest_partner))
-    for band in range(first, last + 1):
-        n_parts = ceil(SPARE_PARTS * 2**band * (100 - percent) / (100 + percent)) + 1
-        cells = np.zeros(n_parts * CELLS, np.uint64)
-        np.add.at(cells, (shingles % len(cells)).view(np.int64), shingles)
-        sums = cells.reshape(n_parts, CELLS)[:, SUBSETS].sum(axis=2)
-        hashes = scramble(sums + np.arange(band * CELLS, (band + 1) * CELLS, dtype=np.uint64)) % (n_buckets << 32)
-        differences = (size + min(largest_partner, 2**band)) * (100 - percent) // (100 + percent)
-        yield band, differences, np.where(sums != 0, hashes.view(np.int64), -1)
+    entries = []
+    for index, size in enumerate(map(len, sets)):
+        largest_partner = size * 100 // percent
+        first, last = (max((limit - 1).bit_length(), FIRST_BAND) for limit in (size, largest_partner))
+        for band in range(first, last + 1):
+            differences = (size + min(largest_partner, 2**band)) * (100 - percent) // (100 + percent)
+            n_parts = ceil(SPARE_PARTS * 2**band * (100 - percent) / (100 + percent)) + 1
+            entries.append((index, size, band, differences, n_parts))
+    set_index, size, band, differences, n_parts = np.array(entries).T
+    offsets = np.append(0, np.cumsum(n_parts))
+
+    # The shingles in a cell are summed, which hashes them whatever their order.
+    shingles = np.concatenate([sets[index] for index in set_index])
+    cell = (shingles >> 32).view(np.int64) * np.repeat(CELLS * n_parts, size) >> 32
+    cells = np.zeros((offsets[-1], CELLS), np.uint64)
+    np.add.at(cells.ravel(), np.repeat(CELLS * offsets[:-1], size) + cell, shingles)
+
+    signatures = np.empty((len(cells), len(SUBSETS)), np.int64, order="F")
+    for column, subset in enumerate(SUBSETS):
+        sums = sum(cells[:, member] for member in subset)
+        hashes = scramble(sums + np.repeat(band * len(SUBSETS) + column, n_parts).view(np.uint64))
+        in_bucket = (hashes >> 32) * n_buckets >> 32 << 32 | hashes & 0xFFFFFFFF
+        signatures[:, column] = np.where(sums != 0, in_bucket.view(np.int64), -1)
+    return Signed(set_index, band, differences, offsets, signatures)
 
 
 def rarest_sufficient(signatures: np.ndarray, frequency: np.ndarray, differences: int) -> tuple[np.ndarray, bool]:
@@ -90,6 +125,24 @@ def rarest_sufficient(signatures: np.ndarray, frequency: np.ndarray, differences
     return (rank <= cut) & (signatures >= 0), cut < last
 
 
+def needed_signatures(signed: Signed, frequency: np.ndarray) -> dict[int, np.ndarray]:
+    """For each set that may have a partner, a row of the shared signatures that it needs and one of their counts."""
+    # Most sets have so many signatures to themselves that no partner could spoil them all.
+    is_own = (frequency == 1) & (signed.signatures >= 0)
+    cost_of_own = np.add.reduceat(is_own.any(axis=1).astype(np.int64) + is_own.all(axis=1), signed.offsets[:-1])
+
+    needed = defaultdict(list)
+    for entry in np.flatnonzero(cost_of_own <= signed.differences):
+        parts = slice(*signed.offsets[entry : entry + 2])
+        is_needed, are_enough = rarest_sufficient(signed.signatures[parts], frequency[parts], signed.differences[entry])
+        is_needed &= frequency[parts] > 1
+        needed[signed.set_index[entry]].append([signed.signatures[parts][is_needed], frequency[parts][is_needed]])
+        if not are_enough:
+            # Such a set may agree with a partner only on empty subsets, for which the band has one signature.
+            needed[signed.set_index[entry]].append([[-signed.band[entry]], [1]])
+    return {index: np.concatenate(rows, axis=1) for index, rows in needed.items()}
+
+
 def to_lists(keys: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
     """The distinct values of the sorted keys, and each column as one list per key."""
     firsts = np.flatnonzero(np.diff(keys, prepend=-1))
@@ -105,8 +158,7 @@ def signed_sets(texts: DataFrame, n_batches: int, width: int, percent: int) -> D
     """
 
     def ask(batch: pa.Table) -> pa.Table:
-        sets = shingle_sets(batch["text"].combine_chunks(), width)
-        found = np.concatenate([made.ravel() for shingles in sets for *_, made in sign(shingles, percent, n_batches)])
+        found = sign(shingle_sets(batch["text"].combine_chunks(), width), percent, n_batches).signatures.ravel("K")
         signatures, counts = np.unique(found[found >= 0], return_counts=True)
         buckets, lists = to_lists(signatures >> 32, tags=signatures.astype(np.int32), counts=counts.astype(np.int32))
         return pa.table({"bucket": buckets, "batch": pa.repeat(batch["batch"][0], len(buckets)), **lists})
@@ -122,36 +174,25 @@ def signed_sets(texts: DataFrame, n_batches: int, width: int, percent: int) -> D
         return pa.table({"batch": bucket["batch"].take(askers), **lists})
 
     def choose(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        shared = np.append(-1, pc.list_flatten(answers["signatures"]).to_numpy())
-        order = np.argsort(shared)
-        shared, frequencies = shared[order], np.append(1, pc.list_flatten(answers["frequencies"]).to_numpy())[order]
-
-        sets = []
-        for shingles in shingle_sets(batch["text"].combine_chunks(), width):
-            chosen = []
-            for band, differences, signatures in sign(shingles, percent, n_batches):
-                at = np.searchsorted(shared, signatures, side="right") - 1
-                frequency = np.where(shared[at] == signatures, frequencies[at], 1)
-                is_needed, are_enough = rarest_sufficient(signatures, frequency, differences)
-                is_needed &= frequency > 1
-                chosen.append([signatures[is_needed], frequency[is_needed]])
-                if not are_enough:
-                    # Such a set may agree with a partner only on empty subsets, for which the band has one signature.
-                    chosen.append([[-band], [1]])
-            signatures, frequency = np.concatenate(chosen, axis=1)
-            sets.append({"n_shingles": len(shingles)})
-            if len(signatures):
-                anchor = np.argmin(scramble(signatures.view(np.uint64)) / frequency)
-                sets[-1] |= {
-                    "anchor_frequency": frequency[anchor],
-                    "anchor": signatures[anchor],
-                    "signatures": signatures,
-                    "shingles": shingles.tobytes(),
-                }
+        sets = shingle_sets(batch["text"].combine_chunks(), width)
+        signed = sign(sets, percent, n_batches)
+        answered_at = pc.index_in(signed.signatures.ravel("F"), pc.list_flatten(answers["signatures"]))
+        frequency = pc.list_flatten(answers["frequencies"]).take(answered_at).fill_null(1).to_numpy()
+
+        rows = [{"n_shingles": len(shingles)} for shingles in sets]
+        needed = needed_signatures(signed, frequency.reshape(signed.signatures.shape, order="F"))
+        for index, (signatures, frequencies) in needed.items():
+            anchor = np.argmin(scramble(signatures.view(np.uint64)) / frequencies)
+            rows[index] |= {
+                "anchor_frequency": frequencies[anchor],
+                "anchor": signatures[anchor],
+                "signatures": signatures,
+                "shingles": sets[index].tobytes(),
+            }
         types = dict.fromkeys(["n_shingles", "anchor_frequency", "anchor"], pa.int64())
         types |= {"signatures": pa.list_(pa.int64()), "shingles": pa.binary()}
         passed_on = {name: batch[name] for name in ("id", "text_sha256", "copies")}
-        return pa.table(passed_on | {name: pa.array([row.get(name) for row in sets], types[name]) for name in types})
+        return pa.table(passed_on | {name: pa.array([row.get(name) for row in rows], types[name]) for name in types})
 
     batches = texts.withColumn("batch", F.pmod(F.xxhash64("text_sha256"), F.lit(n_batches))).groupBy("batch")
     answers = (
