@@ -42,7 +42,7 @@ SUBSETS = list(combinations(range(CELLS), CELLS - 1))
 FIRST_BAND = 7
 SPARE_PARTS = 1.4
 
-BATCH_BYTES = 2**23
+BATCH_BYTES = 2**22
 BYTES_PER_ROW = 256
 BLOCK_SHINGLES = 2**17
 BLOCK_SETS = 512
