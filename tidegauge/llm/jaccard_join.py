@@ -45,7 +45,7 @@ SPARE_PARTS = 1.4
 BATCH_BYTES = 2**22
 BYTES_PER_ROW = 256
 BLOCK_SHINGLES = 2**17
-BLOCK_SETS = 512
+BLOCK_SETS = 256
 SLAB_SHINGLES = 2048
 
 
