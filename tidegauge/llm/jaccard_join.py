@@ -48,6 +48,8 @@ BLOCK_SHINGLES = 2**17
 BLOCK_SETS = 256
 SLAB_SHINGLES = 2048
 
+EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Signed(NamedTuple):
     """The signatures of some sets. A set has one entry for each band in which it can meet a partner."""
@@ -292,7 +294,13 @@ def link_similar_texts(
 
     folder = scratch_folder(spark, "jaccard")
     sets = signed_sets(texts, n_batches, width, percent).withColumn("set_number", F.monotonically_increasing_id())
-    sets.write.parquet(f"{folder}/sets")
+    # These shuffles are twice the size of the corpus. Spark would keep their files until a garbage collection.
+    cleanup = spark.conf.get(EAGER_SHUFFLE_CLEANUP)
+    spark.conf.set(EAGER_SHUFFLE_CLEANUP, "true")
+    try:
+        sets.write.parquet(f"{folder}/sets")
+    finally:
+        spark.conf.set(EAGER_SHUFFLE_CLEANUP, cleanup)
     sets = spark.read.parquet(f"{folder}/sets")
 
     verified_links(sets, percent).write.parquet(f"{folder}/links")
