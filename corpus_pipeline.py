@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tidegauge.llm.exact_dedup import mark_exact_duplicates
 from tidegauge.llm.jaccard_join import link_similar_texts
-from tidegauge.llm.mixing import cycling_weights, mix_sources, prose_quality
+from tidegauge.llm.mixing import cycling_weights, mix_sources
 from tidegauge.llm.packing import pack_sequences
 from tidegauge.llm.toxicity import score_toxicity, train_toxicity_model
-from tidegauge.sources.folders import scratch_folder
+from tidegauge.sources.folders import dropping_scratch, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +49,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, from never to three times. A null source is a source of its own."""
-    text = F.col("text")
-    mixed = mix_sources(
-        docs.select(F.struct("*").alias("document"), "doc_id", text, "source"), cycling_weights(docs), prose_quality(text)
-    )
+    wrapped = docs.select(F.struct("*").alias("document"), "doc_id", "text", "source")
+    mixed = mix_sources(wrapped, cycling_weights(docs), budget_share=1.0, max_epochs=3)
     # Scattering a document's copies keeps the packer from putting them into one sequence.
     return (
         mixed.select("document", F.posexplode(F.array_repeat("doc_id", "copies")).alias("epoch", "id"))
@@ -77,10 +75,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written to shared storage, and the next stage reads it there."""
+    """Apply the stages to the documents. Each result is written to shared storage for the next to read."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         folder = scratch_folder(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(folder)
+        with dropping_scratch():
+            stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs

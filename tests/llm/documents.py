@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("source", pa.string())])
 
 # Names that the jobs give to their results and working columns.
-CLASHING_NAMES = """batch block clauses component_id copies copy_id count curve_index document epoch group_size held_out id
-    keep_id kept key labels length n_tokens offset position row row_number salt score shard size slice slot start taken
-    target text_sha256 toxic weight words""".split()
+CLASHING_NAMES = """batch block clauses component_id copies copy_id count curve_index document epoch group_size held_out
+    id keep_id kept key labels length n_tokens offset position row row_number salt score shard size slice slot start
+    taken target text_sha256 toxic weight words""".split()
 
 
 def prose(n_words: int, seed: int, n_types: int = 100_000) -> str:

@@ -21,7 +21,8 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     random = np.random.default_rng(0)
     originals = random.standard_normal((1500, 64))
     originals /= np.linalg.norm(originals, axis=1, keepdims=True)
-    vectors = np.vstack([originals, 3 * turned(originals[:1000], 0.90001, random), turned(originals[1000:], 0.89999, random)])
+    just_above, just_below = turned(originals[:1000], 0.90001, random), turned(originals[1000:], 0.89999, random)
+    vectors = np.vstack([originals, 3 * just_above, just_below])
     table = pa.table({"vec_id": np.arange(3000), "embedding": list(vectors)})
     rows = sorted(link_similar_vectors(spark.createDataFrame(table), leaf_size=128).collect())
 

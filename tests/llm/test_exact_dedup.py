@@ -25,10 +25,11 @@ def test_odd_and_empty_tables(spark, tmp_path, rows):
 
 
 def test_results_replace_clashing_columns_and_others_pass(spark):
-    docs = spark.createDataFrame([(1, "a", "x", "y", "z"), (2, "a", "x", "y", "z")], ["doc_id", "text", "KEPT", "row", "a.b"])
-    marked = mark_exact_duplicates(docs)
+    rows = [(1, "a", "x", "y", "z"), (2, "a", "x", "y", "z")]
+    marked = mark_exact_duplicates(spark.createDataFrame(rows, ["doc_id", "text", "KEPT", "row", "a.b"]))
     assert marked.columns == ["doc_id", "text", "row", "a.b", "keep_id", "group_size", "kept", "text_sha256"]
-    assert sorted(row[:7] for row in marked.collect()) == [(1, "a", "y", "z", 2, 2, False), (2, "a", "y", "z", 2, 2, True)]
+    expected = [(1, "a", "y", "z", 2, 2, False), (2, "a", "y", "z", 2, 2, True)]
+    assert sorted(row[:7] for row in marked.collect()) == expected
 
 
 @pytest.mark.parametrize(("max_filter_bytes", "most_suspects"), [(2**20, 20_600), (4096, 60_000)])

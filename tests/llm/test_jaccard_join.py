@@ -44,7 +44,8 @@ AT_THE_THRESHOLD = [
 
 @pytest.mark.parametrize("rows", [odd_documents() + AT_THE_THRESHOLD, []], ids=["odd", "empty"])
 def test_odd_and_empty_tables(spark, tmp_path, rows):
-    assert Counter(map(tuple, near_duplicate_texts(spark, write_documents(tmp_path, rows)).collect())) == plain_join(rows)
+    result = near_duplicate_texts(spark, write_documents(tmp_path, rows)).collect()
+    assert Counter(map(tuple, result)) == plain_join(rows)
 
 
 @pytest.mark.parametrize(("width", "percent", "first_band"), [(5, 75, jaccard_join.FIRST_BAND), (1, 50, 1)])
@@ -61,7 +62,8 @@ def test_large_groups_and_boilerplate_across_many_tiles(spark, monkeypatch, widt
     texts += [f"{prose(40, seed=1)} {prose(pick.randrange(12), seed)}" for seed in range(10, 110)]
     texts += [edited(prose(3 + seed // 4 * 6, 1000 + seed // 4), 0.015) for seed in range(200)]
     texts += [prose(pick.randint(1, 8), seed, n_types=12) for seed in range(200)]
-    documents = [{"doc_id": doc_id, "text": text} for doc_id, text in zip(pick.sample(range(10_000), len(texts)), texts)]
+    ids = pick.sample(range(10_000), len(texts))
+    documents = [{"doc_id": doc_id, "text": text} for doc_id, text in zip(ids, texts)]
     result = link_similar_texts(spark.createDataFrame(documents), width, percent).collect()
     assert Counter(map(tuple, result)) == plain_join(documents, width, percent)
 

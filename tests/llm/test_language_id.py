@@ -93,4 +93,5 @@ def test_odd_unlabelled_and_empty_tables(spark, tmp_path, rows):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = spark.createDataFrame([(1, "same", "b"), (2, "same", "a")], ["doc_id", "text", "lang"])
-    assert {(row.lang_pred, row.score) for row in identify_languages(docs, train_context_trees(docs)).collect()} == {("a", 0.5)}
+    result = identify_languages(docs, train_context_trees(docs)).collect()
+    assert {(row.lang_pred, row.score) for row in result} == {("a", 0.5)}

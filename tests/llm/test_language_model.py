@@ -74,7 +74,8 @@ def test_skip_features_are_learned_and_rare_counts_come_from_the_join(spark, ech
     words = f"{echoing_text(-1000)} unseen".split()
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words)))]
     texts += ["open1 filler5 close1", "open1 filler5 close2"]
-    rows = sorted(score_documents(spark.createDataFrame(list(enumerate(texts)), ["doc_id", "text"]), echo_model).collect())
+    docs = spark.createDataFrame(list(enumerate(texts)), ["doc_id", "text"])
+    rows = sorted(score_documents(docs, echo_model).collect())
 
     for row, (n_tokens, n_known, _, score) in zip(rows, plain_unigram_scores(map(echoing_text, range(600)), texts)):
         assert (row.n_tokens, row.n_known, row.base_score) == (n_tokens, n_known, pytest.approx(score))
@@ -86,8 +87,10 @@ def test_skip_features_are_learned_and_rare_counts_come_from_the_join(spark, ech
 def test_the_probabilities_of_all_next_tokens_add_up_to_one(echo_model):
     outputs, counts = echo_model["outputs"], dict(echo_model["vocabulary"].collect())
     distinct, tokens, offsets = tokenise(pa.array([f"open3 filler7 {token}" for token in counts]))
-    features, classes, in_class = (part[offsets[:-1] + 2] for part in to_examples(distinct, tokens, offsets, outputs))
-    (*_, of_class), (*_, of_word) = predict(echo_model["weights"], outputs, features, classes)
+    third = offsets[:-1] + 2
+    features, classes, in_class = (part[..., third] for part in to_examples(distinct, tokens, offsets, outputs))
+    factors = predict(echo_model["weights"], outputs, features, classes)
+    of_class, of_word = (odds / odds.sum(axis=1, keepdims=True) for *_, odds in factors)
     share = (np.array(list(counts.values())) + 0.5) / outputs["mass"][classes, in_class]
     each = np.arange(len(counts))
     # The rest is left for unseen words.

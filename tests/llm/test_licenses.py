@@ -35,7 +35,8 @@ def plain_report(document):
     matches, starts, base = plain_matches(words), [start for start, _ in places], {label for _, label in places}
     labels = [",".join(sorted(found)) for found in (base, base | {label for _, label, _ in matches})]
     score = max([float(bool(places)), *(containment for *_, containment in matches)])
-    return document["doc_id"], len(words), len(places), min(starts, default=None), max(starts, default=None), *labels, score
+    first, last = min(starts, default=None), max(starts, default=None)
+    return document["doc_id"], len(words), len(places), first, last, *labels, score
 
 
 def test_sample_corpus(spark, corpus_dir, corpus):

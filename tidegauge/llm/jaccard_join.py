@@ -211,16 +211,17 @@ def signed_sets(texts: DataFrame, n_batches: int, width: int, percent: int) -> D
 
 def intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
     """The number of shingles that any two different sets share, by products of slabs of their incidence matrix."""
-    owner = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-    _, shingle, n_owners = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    is_shared = n_owners > 1
-    owner, column = owner[is_shared[shingle]], (np.cumsum(is_shared) - 1)[shingle[is_shared[shingle]]]
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles)
+    as_before = np.append(False, np.diff(shingles[order]) == 0)
+    is_shared = as_before | np.roll(as_before, -1)
+    owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))[order[is_shared]]
+    slab_number, column = np.divmod(np.cumsum(~as_before[is_shared]) - 1, SLAB_SHINGLES)
 
     sizes = np.zeros((len(sets), len(sets)), np.int64)
-    for first in range(0, is_shared.sum(), SLAB_SHINGLES):
-        in_slab = (column >= first) & (column < first + SLAB_SHINGLES)
+    for first, end in pairwise([*np.flatnonzero(np.diff(slab_number, prepend=-1)), len(owner)]):
         slab = np.zeros((len(sets), SLAB_SHINGLES), np.float32)
-        slab[owner[in_slab], column[in_slab] - first] = 1
+        slab[owner[first:end], column[first:end]] = 1
         sizes += (slab @ slab.T).astype(np.int64)
     return sizes
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tidegauge.llm.arrow_text import bounded_slices, hash_words, scramble, split_words
+from tidegauge.llm.arrow_text import bounded_slices, hash_words, split_words
 from tidegauge.sources.folders import scratch_folder
 
 END = ""
@@ -33,11 +33,12 @@ OUTPUTS_PER_CLASS = 16
 # What each feature looks at, and how many tokens back.
 FEATURES = (("word", (1,)), ("word", (1, 2)), ("word", (2,)), ("class", (1, 2)), ("class", (3, 4)))
 
+HASH_MULTIPLIER = 0x9E3779B1
 TOKENS_PER_BUCKET = 8192
 MIN_BUCKETS = 2048
 MINIBATCH = 4096
 LEARNING_RATE = 0.1
-MAX_STEP_PER_MINIBATCH = 2.0
+MAX_STEP = 2.0
 WEIGHTS_PER_BLOCK = 2**14
 SLICE_BYTES = 2**22
 MAX_FREQUENT_BYTES = 32
@@ -53,44 +54,44 @@ def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def to_examples(
     distinct: pa.Array, tokens: np.ndarray, offsets: np.ndarray, outputs: dict
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token the hashes of its features, its class and its output within the class."""
+    """For each token a column of its features' hashes, its class and its output within the class."""
     class_of = np.zeros(len(distinct), np.uint8)
     for boundary in outputs["boundaries"]:
         class_of += pc.greater_equal(distinct, boundary).to_numpy(zero_copy_only=False)
     listed_at = pc.index_in(distinct, pa.array(outputs["words"], distinct.type)).fill_null(-1).to_numpy()
-    classes, output_in_class = class_of[tokens], (listed_at % OUTPUTS_PER_CLASS)[tokens]
+    classes, output_in_class = class_of[tokens], (listed_at % OUTPUTS_PER_CLASS).astype(np.uint8)[tokens]
 
-    history = {"word": hash_words(distinct)[tokens], "class": classes.astype(np.uint64) + 1}
+    history = {"word": hash_words(distinct).astype(np.uint32)[tokens], "class": classes.astype(np.uint32) + 1}
     place_in_text = np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
-    features = np.empty((len(tokens), len(FEATURES)), np.uint32)
-    for column, (kind, lags) in enumerate(FEATURES):
-        hashed = np.zeros(len(tokens), np.uint64)
+    features = np.zeros((len(FEATURES), len(tokens)), np.uint32)
+    for hashed, (kind, lags) in zip(features, FEATURES):
         for lag in lags:
-            hashed = scramble(hashed + np.roll(history[kind], lag) * (place_in_text >= lag))
-        features[:, column] = hashed >> 32
+            hashed[lag:] += history[kind][:-lag] * (place_in_text[lag:] >= lag)
+            hashed *= HASH_MULTIPLIER
+            hashed ^= hashed >> 15
     return features, classes, output_in_class
 
 
 def predict(
     weights: np.ndarray, outputs: dict, features: np.ndarray, classes: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For the class factor and then the word factor: its table, the rows that the features hit, and its softmax.
+    """For the class factor and then the word factor: its table, the rows that the features hit, and its outputs' odds.
 
     Both tables are views of the flat `weights`. Each feature has its own range of buckets in them.
     """
     n_rows = len(weights) // (N_CLASSES + OUTPUTS_PER_CLASS)
     n_buckets = n_rows // len(FEATURES)
     class_table, word_table = (part.reshape(n_rows, -1) for part in np.split(weights, [n_rows * N_CLASSES]))
-    with_class = features + classes[:, None] * np.uint32(0x9E3779B1)
-    for table, hashes, logits in (
-        (class_table, features, np.tile(outputs["class_bias"], (len(classes), 1))),
-        (word_table, with_class, outputs["word_bias"][classes]),
+    for table, hashes, bias in (
+        (class_table, features, outputs["class_bias"]),
+        (word_table, (features + classes) * HASH_MULTIPLIER, outputs["word_bias"].take(classes, axis=0)),
     ):
-        rows = (hashes % n_buckets + n_buckets * np.arange(len(FEATURES))).T.copy()
-        for rows_of_feature in rows:
+        rows = (hashes * np.int64(n_buckets) >> 32) + np.arange(0, n_rows, n_buckets)[:, None]
+        logits = table.take(rows[0], axis=0)
+        for rows_of_feature in rows[1:]:
             logits += table.take(rows_of_feature, axis=0)
-        odds = np.exp(np.clip(logits, -60, 60, out=logits), out=logits)
-        yield table, rows, odds / np.einsum("ij->i", odds)[:, None]
+        logits += bias
+        yield table, rows, np.exp(np.clip(logits, -60, 60, out=logits), out=logits)
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
@@ -143,7 +144,11 @@ def choose_outputs(vocabulary: DataFrame, frequent: pa.Table) -> dict:
 
 
 def train_round(texts: DataFrame, outputs: dict, weights: np.ndarray, rate: float, n_replicas: int) -> np.ndarray:
-    """Let each replica descend from `weights` on its share of the texts, and return the mean of the results."""
+    """Let each replica descend from `weights` on its share of the texts, and return the mean of the results.
+
+    A step raises the weights of the true output and lowers those of an output drawn from the model's softmax. In
+    expectation that is the gradient of the log likelihood, and it touches two weights per feature instead of all.
+    """
     start = texts.sparkSession.sparkContext.broadcast(weights)
 
     def descend(batches):
@@ -153,18 +158,22 @@ def train_round(texts: DataFrame, outputs: dict, weights: np.ndarray, rate: floa
         random, n_tokens = np.random.default_rng(0), 0
         for batch in bounded_slices(batches, SLICE_BYTES):
             features, *answers = to_examples(*tokenise(batch["text"]), outputs)
-            n_tokens += len(features)
-            for chosen in np.array_split(random.permutation(len(features)), ceil(len(features) / MINIBATCH)):
-                factors = predict(replica, outputs, features[chosen], answers[0][chosen])
-                for (table, rows, gradient), answer, seen in zip(factors, answers, visits):
-                    gradient[np.arange(len(chosen)), answer[chosen]] -= 1
-                    for hit in rows:
-                        # A bucket slows down as it learns, and one minibatch can move it only so far.
-                        before = seen[hit]
-                        np.add.at(seen, hit, 1)
-                        step = np.minimum(rate / np.sqrt(1 + before / 64), MAX_STEP_PER_MINIBATCH / (seen[hit] - before))
-                        cells = hit[:, None] * table.shape[1] + np.arange(table.shape[1])
-                        np.add.at(table.ravel(), cells.ravel(), (-step.astype(np.float32)[:, None] * gradient).ravel())
+            shuffled = random.permutation(features.shape[1])
+            n_tokens += len(shuffled)
+            for chosen in np.array_split(shuffled, ceil(len(shuffled) / MINIBATCH)):
+                factors = predict(replica, outputs, features.take(chosen, axis=1), answers[0][chosen])
+                for (table, rows, odds), answer, seen in zip(factors, answers, visits):
+                    running_odds = np.tri(table.shape[1], dtype=np.float32) @ odds.T
+                    draw = random.random(len(chosen), np.float32) * running_odds[-1]
+                    drawn = (running_odds[:-1] <= draw).sum(axis=0, dtype=np.uint8)
+
+                    # A bucket slows down as it learns, and one minibatch can move it only so far.
+                    before = seen.take(rows)
+                    np.add.at(seen, rows.ravel(), 1)
+                    step = np.minimum(rate / np.sqrt(1 + before / 64), MAX_STEP / (seen.take(rows) - before))
+                    step = step.astype(np.float32).ravel()
+                    np.add.at(table.ravel(), (rows * table.shape[1] + answer[chosen]).ravel(), step)
+                    np.add.at(table.ravel(), (rows * table.shape[1] + drawn).ravel(), -step)
         if n_tokens:
             offsets = np.append(np.arange(0, len(replica), WEIGHTS_PER_BLOCK), len(replica))
             blocks = pa.ListArray.from_arrays(offsets, replica)
@@ -248,9 +257,10 @@ def score_documents(docs: DataFrame, model: dict, id_col: str = "doc_id", text_c
             unseen_score = np.log10(SMOOTHING / outputs["mass"][tuple(answers)])
             for first in range(0, len(tokens), MINIBATCH):
                 chosen = slice(first, first + MINIBATCH)
-                factors = predict(weights, outputs, features[chosen], answers[0][chosen])
-                for (_, _, softmax), answer in zip(factors, answers):
-                    unseen_score[chosen] += np.log10(softmax[np.arange(len(softmax)), answer[chosen]])
+                factors = predict(weights, outputs, features[:, chosen], answers[0][chosen])
+                for (_, _, odds), answer in zip(factors, answers):
+                    probability = odds[np.arange(len(odds)), answer[chosen]] / np.einsum("ij->i", odds)
+                    unseen_score[chosen] += np.log10(probability)
 
             counts = frequent["count"].take(pc.index_in(distinct, frequent["token"])).fill_null(0).to_numpy()
             is_rare = (counts == 0)[tokens]

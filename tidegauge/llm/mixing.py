@@ -8,6 +8,8 @@ Only keys and sizes are sorted. What comes of that is one cut-off key per source
 documents where they are read.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +17,15 @@ from tidegauge.llm.ordering import running_total
 from tidegauge.sources.folders import scratch_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
-# A word that is at once said again, or a run of the symbols that mark up menus and spam.
-NOISE = r"(?<!\S)(\S++)(?=\s\1(?!\S))|[!#$%&*]{2,}|\|"
+# The symbols that mark up menus and spam.
+MARKUP = r"[!#$%&*|](?:(?<=\|)|[!#$%&*]++)"
 MIN_QUALITY = 0.05
 
 
-def prose_quality(text: Column) -> Column:
-    """One minus the marks of noise per word. It is null for a text without words."""
-    return 1 - F.try_divide(F.regexp_count(text, F.lit(NOISE)), F.regexp_count(text, F.lit(WORD)))
+def prose_quality(document: Column, words: Column) -> Column:
+    """One minus the marks of noise per word: bars, runs of symbols, and words that are at once said again."""
+    echoes = F.filter(words, lambda word, index: word == F.get(words, index + 1))
+    return 1 - F.try_divide(F.regexp_count(document["text"], F.lit(MARKUP)) + F.size(echoes), F.size(words))
 
 
 def share_budget(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
@@ -47,16 +50,17 @@ def share_budget(sources: DataFrame, budget_share: float, max_epochs: int) -> Da
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame,
-    quality: Column,
+    quality: Callable[[Column, Column], Column] = prose_quality,
     budget_share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
 ) -> DataFrame:
     """Every row of `docs`, with its `size` in words, `source_size`, `target`, `copies` and the words `taken`.
 
-    `docs` has `doc_id`, `text` and `source`, and `weights` has one row of `source` and `weight` per source. The mix
-    has `budget_share` times the words of the corpus, or fewer if every source is at `max_epochs`. A source misses its
-    target by at most half a document. The result depends on the rows and the seed, not on their partitioning.
+    `docs` has `doc_id`, `text` and `source`, and `weights` has one row of `source` and `weight` per source. `quality`
+    weighs a document from its row and its words. The mix has `budget_share` times the words of the corpus, or fewer if
+    every source is at `max_epochs`. A source misses its target by at most half a document. The result depends on the
+    rows and the seed, not on their partitioning.
 
     A null source is a source of its own, and one without a positive weight gives nothing. A null or empty text has
     size 0. A quality that is null or below `MIN_QUALITY` counts as that. Repeated rows draw the same key and are
@@ -64,14 +68,20 @@ def mix_sources(
     and an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), 12) + 0.5) / 2.0**52
     # Inside a struct, a null source joins like any other.
     source_key = F.struct("source").alias("source_key")
-    drawn = docs.select(
-        F.struct("*").dropFields("size", "source_size", "target", "copies", "taken").alias("row"),
+    split = docs.select(
+        F.struct("*").alias("row"),
         source_key,
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        (-F.log(uniform) / F.greatest(quality, F.lit(MIN_QUALITY))).alias("key"),
+        F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0).alias("words"),
+    )
+    weight = F.greatest(quality(F.col("row"), F.col("words")), F.lit(MIN_QUALITY))
+    drawn = split.select(
+        F.col("row").dropFields("size", "source_size", "target", "copies", "taken").alias("row"),
+        "source_key",
+        F.size("words").cast("long").alias("size"),
+        (-F.log(uniform) / weight).alias("key"),
     )
 
     # One sort lays all sources end to end, so a source that holds much of the corpus spreads over many tasks.
@@ -117,5 +127,5 @@ def cycling_weights(docs: DataFrame, cycle: tuple[float, ...] = (1.0, 2.0, 3.0))
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a mix as large as the corpus takes each document, with clean prose preferred to noise."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source")
-    mixed = mix_sources(docs, cycling_weights(docs), prose_quality(F.col("text")))
+    mixed = mix_sources(docs, cycling_weights(docs), prose_quality)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")

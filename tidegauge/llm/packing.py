@@ -8,10 +8,12 @@ own documents as it reads them, and nothing is shuffled.
 import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from math import ceil
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,31 +23,65 @@ from tokenizers import Tokenizer
 
 from tidegauge.llm.arrow_text import bounded_slices, split_words
 
-SLICE_BYTES = 2**24
+# A task reads about this much text, so that it meets most words many times and leaves few sequences open.
+TASK_BYTES = 2**28
+SLICE_BYTES = 2**23
+MAX_REMEMBERED_BYTES = 2**26
 WORDS_PER_CALL = 4096
 PIECES_PER_BATCH = 2048
 TOKEN = np.dtype("<u4")
 
 
-def encode(texts: pa.Array, tokenizer: Tokenizer) -> list[np.ndarray]:
-    """The token ids of each text.
+class Encoder:
+    """A tokenizer that remembers the ids of the words it has seen.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands, so it sees each distinct word of
-    the texts only once.
+    That is exact for a tokenizer which ignores case, drops white space and splits off full stops and commas, since a
+    word then has the same ids wherever it stands. Any other tokenizer is given whole texts.
     """
 
-    def ids_of(strings):
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-
-    spaced, one, two = ids_of([" one \n two\t", "one", "two"])
-    if spaced != one + two:
-        return [np.array(ids_of([text.as_py()])[0], TOKEN) for text in texts]
-
-    distinct, words, offsets = split_words(texts)
-    calls = (distinct[first : first + WORDS_PER_CALL] for first in range(0, len(distinct) + 1, WORDS_PER_CALL))
-    ids_of_word = pa.concat_arrays([pa.array(ids_of(call.to_pylist()), pa.list_(pa.uint32())) for call in calls])
-    ids = ids_of_word.take(words)
-    return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[offsets[1:-1]])
+    def __init__(self, definition: str) -> None:
+        # Spark runs one task per core, so the tokenizer must not start threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.words = pa.array(["one", ".", "two", ","])
+        self.ids = self.tokenise(self.words)
+        self.is_by_word = self.ids.values == self.tokenise(pa.array([" One. \n tWo,\t"])).values
+
+    def tokenise(self, texts: pa.Array, per_call: int = WORDS_PER_CALL) -> pa.ListArray:
+        parts = []
+        for first in range(0, len(texts) + 1, per_call):
+            strings = texts[first : first + per_call].to_numpy(zero_copy_only=False).tolist()
+            encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
+        return pa.concat_arrays(parts)
+
+    def look_up(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each of these distinct words. Only the new ones go to the tokenizer."""
+        place = pc.index_in(self.words, distinct)
+        is_new = np.ones(len(distinct), bool)
+        is_new[place.drop_null().to_numpy()] = False
+        new_words = distinct.filter(is_new).cast(self.words.type)
+        new_ids = self.tokenise(new_words)
+
+        ids = pa.concat_arrays([self.ids.filter(place.is_valid()), new_ids])
+        if self.words.nbytes + self.ids.nbytes < MAX_REMEMBERED_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, new_words]), pa.concat_arrays([self.ids, new_ids])
+        return ids.take(np.argsort(np.append(place.drop_null(), np.flatnonzero(is_new))))
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The token ids of each text."""
+        if not self.is_by_word:
+            return [ids.values.to_numpy() for ids in self.tokenise(texts, per_call=1)]
+
+        # A word of letters alone shares its ids with its forms that have capitals, a full stop or a comma.
+        distinct, words, word_offsets = split_words(texts)
+        taken_apart = pc.replace_substring(pc.replace_substring(pc.ascii_lower(distinct), ".", " ."), ",", " ,")
+        is_plain = pc.match_substring_regex(distinct, r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$")
+        distinct_parts, parts, part_offsets = split_words(pc.if_else(is_plain, taken_apart, distinct))
+
+        ids = self.look_up(distinct_parts).take(parts)
+        ids = pa.ListArray.from_arrays(ids.offsets.take(part_offsets), ids.values).take(words)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[word_offsets[1:-1]])
 
 
 def cut(n_tokens: int, capacity: int, max_padding: float) -> Iterator[tuple[int, int]]:
@@ -108,7 +144,8 @@ def pack_sequences(
     A null or empty text is the end id alone. Every row is packed, whether its id is null, repeated or unique, and
     `doc_number` tells the rows apart. Other columns are ignored, and an empty table gives an empty result.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    context = docs.sparkSession.sparkContext
+    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     counters = ["start", "length", "doc_tokens", "sequence_id", "offset", "doc_number"]
     schema = StructType(
         [
@@ -119,13 +156,10 @@ def pack_sequences(
     )
 
     def pieces_of(batches, doc_number):
-        # Spark runs one task per core, so the tokenizer must not start threads of its own.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = None
+        encoder = Encoder(definition.value)
         for batch in bounded_slices(batches, SLICE_BYTES):
-            tokenizer = tokenizer or Tokenizer.from_str(definition.value)
-            for doc_id, ids in zip(batch["id"].to_pylist(), encode(batch["text"], tokenizer)):
-                ids = np.append(ids, end_id).astype(TOKEN)
+            for doc_id, ids in zip(batch["id"].to_pylist(), encoder.encode(batch["text"])):
+                ids = np.concatenate([ids, [end_id]], dtype=TOKEN, casting="unsafe")
                 document = {id_col: doc_id, "doc_tokens": len(ids), "doc_number": doc_number}
                 doc_number += 1
                 for start, length in cut(len(ids), capacity, max_padding):
@@ -145,7 +179,10 @@ def pack_sequences(
         yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
     text = F.make_valid_utf8(F.coalesce(text_col, F.lit("")))
-    return docs.select(F.col(id_col).alias("id"), text.alias("text")).mapInArrow(pack_partition, schema)
+    n_bytes = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    n_tasks = max(ceil(n_bytes / TASK_BYTES), context.defaultParallelism)
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    return texts.coalesce(n_tasks).mapInArrow(pack_partition, schema)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

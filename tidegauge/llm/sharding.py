@@ -14,37 +14,30 @@ from tidegauge.functions.windows import number_rows
 from tidegauge.llm.ordering import running_total
 
 
-def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
-    """The position on the Hilbert curve of a point whose integer coordinates have `bits` bits each.
+def with_curve_index(points: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
+    """Replace the columns `axes`, integers of `bits` bits each, by `curve_index`, their position on the Hilbert curve.
 
     This is the transform of Skilling, "Programming the Hilbert curve" (2004).
     """
-    if len(cells) * bits > 62:
-        raise ValueError(f"{len(cells)} dimensions of {bits} bits do not fit in a long")
-
-    def orient(point, bit, axis):
-        # The half of the axis in which the point lies decides whether its finer bits are mirrored or swapped.
-        upper_half = point[axis].bitwiseAND(bit) != 0
-        swap = point[0].bitwiseXOR(point[axis]).bitwiseAND(bit - 1)
-        return F.transform(
-            point,
-            lambda value, index: F.when(upper_half & (index == 0), value.bitwiseXOR(bit - 1))
-            .when(~upper_half & ((index == 0) | (index == axis)), value.bitwiseXOR(swap))
-            .otherwise(value),
-        )
-
-    def decode(point):
-        # The interleaved bits of the oriented point are the Gray code of its position.
-        code = [F.bit_get(point[axis], F.lit(level)) for level in reversed(range(bits)) for axis in range(len(cells))]
-        return F.aggregate(F.array(*code), F.lit(0).cast("long"), lambda index, bit: 2 * index + (index + bit) % 2)
-
-    axes = F.lit(list(range(len(cells))))
-    return F.aggregate(
-        F.lit([2**level for level in reversed(range(bits))]),
-        F.array(*cells).cast("array<long>"),
-        lambda point, bit: F.aggregate(axes, point, lambda turned, axis: orient(turned, bit, axis)),
-        decode,
-    )
+    if len(axes) * bits > 63:
+        raise ValueError(f"{len(axes)} dimensions of {bits} bits do not fit in a long")
+
+    # From coarse to fine, the half of each axis in which a point lies decides whether the finer bits of the first axis
+    # are mirrored or swapped with those of that axis.
+    first = F.col(axes[0])
+    for level in range(bits - 1, 0, -1):
+        finer = 2**level - 1
+        for axis in axes:
+            in_upper_half = F.bit_get(axis, F.lit(level)) == 1
+            swap = first.bitwiseXOR(F.col(axis)).bitwiseAND(finer)
+            turned = {axis: F.col(axis).bitwiseXOR(F.when(in_upper_half, 0).otherwise(swap))}
+            turned[axes[0]] = first.bitwiseXOR(F.when(in_upper_half, finer).otherwise(swap))
+            points = points.withColumns(turned)
+
+    # The interleaved bits are now the Gray code of the position.
+    code = F.array(*[F.bit_get(axis, F.lit(level)) for level in reversed(range(bits)) for axis in axes])
+    position = F.aggregate(code, F.lit(0).cast("long"), lambda index, bit: 2 * index + (index + bit) % 2)
+    return points.withColumn("curve_index", position).drop(*axes)
 
 
 def equal_depth_cells(points: DataFrame, names: Sequence[str], n_rows: int, n_cells: int) -> list[Column]:
@@ -71,7 +64,7 @@ def equal_depth_cells(points: DataFrame, names: Sequence[str], n_rows: int, n_ce
         passed = F.size(F.filter(values, lambda value: value <= F.col(name)))
         return F.lit([0, *(row.cell for row in starts)])[passed]
 
-    return [cell_of(name) for name in names]
+    return [cell_of(name).alias(name) for name in names]
 
 
 def assign_shards(
@@ -87,11 +80,9 @@ def assign_shards(
     n_rows = max(docs.count(), 1)
     names = [f"dimension_{index}" for index in range(len(dimensions))]
     points = docs.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in zip(names, dimensions)])
-    on_curve = points.select(
-        "row",
-        hilbert_index(equal_depth_cells(points, names, n_rows, 2**bits), bits).alias("curve_index"),
-        F.col("row")[id_col].alias("id"),
-        F.spark_partition_id().alias("origin"),
+    cells = points.select("row", *equal_depth_cells(points, names, n_rows, 2**bits))
+    on_curve = with_curve_index(cells, names, bits).withColumns(
+        {"id": F.col("row")[id_col], "origin": F.spark_partition_id()}
     )
     runs = (
         number_rows(on_curve, ["curve_index", "id"], order="origin")
