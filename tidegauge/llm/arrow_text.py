@@ -8,6 +8,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# Spark holds a few copies of every Arrow batch outside its heap, and the Python worker holds two more.
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def release_memory() -> None:
+    """Hand the memory that this worker has freed back to the system.
+
+    Arrow and NumPy allocate from separate pools, each of which keeps what it once used. Spark reuses a Python worker
+    for later tasks, so the peaks of different jobs would add up.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def bounded_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The batches' rows in slices whose non-null `text` takes at most `max_bytes`, plus one text.
@@ -15,7 +28,9 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterato
     Spark sizes Arrow batches for transport. The arrays that a job derives from them are many times larger.
     """
     for batch in batches:
-        slice_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // max_bytes
+        release_memory()
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        slice_of_row = (np.cumsum(lengths, dtype=np.int64) - lengths) // max_bytes
         firsts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
         for first, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, end - first)

@@ -21,12 +21,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tidegauge.llm.arrow_text import bounded_slices, split_words
+from tidegauge.llm.arrow_text import BATCH_BYTES_OPTION, bounded_slices, release_memory, split_words
 
 # A task reads about this much text, so that it meets most words many times and leaves few sequences open.
 TASK_BYTES = 2**28
-SLICE_BYTES = 2**23
-MAX_REMEMBERED_BYTES = 2**26
+SLICE_BYTES = 2**22
+MAX_REMEMBERED_BYTES = 2**25
 WORDS_PER_CALL = 4096
 PIECES_PER_BATCH = 2048
 TOKEN = np.dtype("<u4")
@@ -43,9 +43,10 @@ class Encoder:
         # Spark runs one task per core, so the tokenizer must not start threads of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words = pa.array(["one", ".", "two", ","])
-        self.ids = self.tokenise(self.words)
-        self.is_by_word = self.ids.values == self.tokenise(pa.array([" One. \n tWo,\t"])).values
+        words = pa.array(["one", ".", "two", ","])
+        ids = self.tokenise(words)
+        self.known = pa.table({"word": words, "ids": ids})
+        self.is_by_word = ids.values == self.tokenise(pa.array([" One. \n tWo,\t"])).values
 
     def tokenise(self, texts: pa.Array, per_call: int = WORDS_PER_CALL) -> pa.ListArray:
         parts = []
@@ -57,15 +58,15 @@ class Encoder:
 
     def look_up(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each of these distinct words. Only the new ones go to the tokenizer."""
-        place = pc.index_in(self.words, distinct)
+        place = pc.index_in(self.known["word"], distinct)
         is_new = np.ones(len(distinct), bool)
         is_new[place.drop_null().to_numpy()] = False
-        new_words = distinct.filter(is_new).cast(self.words.type)
-        new_ids = self.tokenise(new_words)
+        new_words = distinct.filter(is_new).cast(pa.string())
+        new = pa.table({"word": new_words, "ids": self.tokenise(new_words)})
 
-        ids = pa.concat_arrays([self.ids.filter(place.is_valid()), new_ids])
-        if self.words.nbytes + self.ids.nbytes < MAX_REMEMBERED_BYTES:
-            self.words, self.ids = pa.concat_arrays([self.words, new_words]), pa.concat_arrays([self.ids, new_ids])
+        ids = pa.concat_arrays([*self.known["ids"].filter(place.is_valid()).chunks, *new["ids"].chunks])
+        if len(new) and self.known.nbytes < MAX_REMEMBERED_BYTES:
+            self.known = pa.concat_tables([self.known, new])
         return ids.take(np.argsort(np.append(place.drop_null(), np.flatnonzero(is_new))))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -144,6 +145,7 @@ def pack_sequences(
     A null or empty text is the end id alone. Every row is packed, whether its id is null, repeated or unique, and
     `doc_number` tells the rows apart. Other columns are ignored, and an empty table gives an empty result.
     """
+    docs.sparkSession.conf.set(BATCH_BYTES_OPTION, SLICE_BYTES)
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     counters = ["start", "length", "doc_tokens", "sequence_id", "offset", "doc_number"]
@@ -176,6 +178,7 @@ def pack_sequences(
             if len(rows) >= PIECES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
                 rows = []
+        release_memory()
         yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
     text = F.make_valid_utf8(F.coalesce(text_col, F.lit("")))

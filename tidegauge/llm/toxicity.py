@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.llm.arrow_text import BATCH_BYTES_OPTION
 from tidegauge.sources.folders import scratch_folder
 
 # The words behind each symbol, in English, German, French and Spanish.
@@ -50,6 +51,7 @@ SCOPE = 3
 SEVERITY = {"insult": 1.0, "threat": 0.5, "reported": 0.3, "negated": 0.2}
 TARGET_SEVERITY = {"insult": 1.0, "threat": 2.5}
 
+BATCH_BYTES = 2**22
 STEM_LENGTHS = range(4, 9)
 MAX_CANDIDATES = 5000
 # Without labels, a document is toxic from a severity of about 1.4: two insults, or one with a target.
@@ -293,6 +295,7 @@ def score_toxicity(docs: DataFrame, model: dict, text_col: str = "text") -> Data
     the score is below one half. Input columns with the names of the two results are replaced, and an empty table gives
     an empty result.
     """
+    docs.sparkSession.conf.set(BATCH_BYTES_OPTION, BATCH_BYTES)
     inputs = evidence(F.col("clauses"), F.col(text_col))
     log_odds = sum(coefficient * value for coefficient, value in zip(model["coefficients"], inputs))
     matched = docs.withColumn("clauses", matched_clauses(F.col(text_col), model["terms"]))
