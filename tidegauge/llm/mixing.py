@@ -54,13 +54,14 @@ def mix_sources(
     budget_share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Every row of `docs`, with its `size` in words, `source_size`, `target`, `copies` and the words `taken`.
 
     `docs` has `doc_id`, `text` and `source`, and `weights` has one row of `source` and `weight` per source. `quality`
     weighs a document from its row and its words. The mix has `budget_share` times the words of the corpus, or fewer if
     every source is at `max_epochs`. A source misses its target by at most half a document. The result depends on the
-    rows and the seed, not on their partitioning.
+    rows and the seed, not on their partitioning. Without `keep_text` it lacks `text`, and the texts are read only once.
 
     A null source is a source of its own, and one without a positive weight gives nothing. A null or empty text has
     size 0. A quality that is null or below `MIN_QUALITY` counts as that. Repeated rows draw the same key and are
@@ -83,6 +84,11 @@ def mix_sources(
         F.size("words").cast("long").alias("size"),
         (-F.log(uniform) / weight).alias("key"),
     )
+    if not keep_text:
+        # These rows are narrow, so storing them is cheaper than splitting every text again.
+        drawn_folder = scratch_folder(spark, "drawn")
+        drawn.withColumn("row", F.col("row").dropFields("text")).write.parquet(drawn_folder)
+        drawn = spark.read.parquet(drawn_folder)
 
     # One sort lays all sources end to end, so a source that holds much of the corpus spreads over many tasks.
     lots = drawn.groupBy("source_key", "key").agg(F.sum("size").alias("size"))
@@ -127,5 +133,5 @@ def cycling_weights(docs: DataFrame, cycle: tuple[float, ...] = (1.0, 2.0, 3.0))
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a mix as large as the corpus takes each document, with clean prose preferred to noise."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source")
-    mixed = mix_sources(docs, cycling_weights(docs), prose_quality)
+    mixed = mix_sources(docs, cycling_weights(docs), prose_quality, keep_text=False)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
