@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.plain_links import plain_links
 from tidegauge.llm import embedding_dedup
-from tidegauge.llm.embedding_dedup import link_similar_vectors, near_duplicate_vectors
+from tidegauge.llm.embedding_dedup import link_similar_vectors, near_duplicate_vectors, screen_leaves
 
 
 def turned(vectors, cosine, random):
@@ -47,6 +47,26 @@ def test_a_dense_third_is_counted_exactly_across_tiles(spark, corpus_dir, tmp_pa
     assert sorted(map(tuple, near_duplicate_vectors(spark, str(tmp_path)).collect())) == sorted(expected)
 
 
+def test_the_screen_keeps_only_leaves_with_a_possible_partner_and_crowded_ones(spark):
+    rows = [
+        (1, [127, 0], [(10, 1), (11, 1)]),
+        (2, [127, 62], [(10, 1), (12, 1)]),
+        (3, [0, 127], [(10, 1), (11, 1)]),
+        (4, [-127, 0], [(10, 1), (13, 2)]),
+    ]
+    schema = "point long, code array<byte>, leaves array<struct<leaf: long, n_blocks: long>>"
+    screened = screen_leaves(spark.createDataFrame(rows, schema), min_cosine=0.9)
+    assert dict(screened.select("point", "leaves.leaf").collect()) == {1: [10], 2: [10], 4: [13]}
+
+
+def test_a_link_survives_when_rounding_erases_what_the_vectors_share(spark):
+    # The cosine is 0.902. The small components round to zero, and without them it is 0.899.
+    small = [0.49] * 2500
+    rows = [(1, [127.0, 0.0, *small]), (2, [127.0, 62.0, *small])]
+    linked = link_similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), recall=0.9999)
+    assert sorted(map(tuple, linked.collect())) == [(1, 1, 1, True), (2, 1, 1, False)]
+
+
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
 ODD = [
     *(((vec_id, vector), (vec_id, 0, vec_id, True)) for vec_id, vector in enumerate(UNUSABLE * 2, 100)),

@@ -2,13 +2,15 @@
 
 Each node of a tree splits its vectors by a random hyperplane, and a vector close to the plane goes to both sides (Liu
 et al., "An investigation of practical approximate nearest neighbor algorithms", 2004). Splitting goes on until a node
-is small enough. Vectors are compared only within leaves, by their exact cosine, and the links are then united.
+is small enough. Vectors are compared only within leaves. Each lies in many, so it first visits them as a code of one
+byte per component. It follows in full only to where it may have a partner, and the exact cosine decides there. The
+links are then united.
 
 The planes pass through the origin, so the chance that one parts two vectors depends on their angle alone. The number
 of trees is worked out from that chance, which gives the promised recall on any data.
 """
 
-from math import ceil, log, log1p, log2, sqrt
+from math import acos, ceil, log, log1p, log2, sqrt
 from statistics import NormalDist
 
 import numpy as np
@@ -89,6 +91,37 @@ def grow_forest(
     return paths.join(leaf_of_node, ["tree", "node"]).groupBy("point").agg(F.collect_set("leaf").alias("leaves"))
 
 
+def screen_leaves(codes: DataFrame, min_cosine: float) -> DataFrame:
+    """Each `point` that may have a partner, with those of its `leaves` in which another `code` is close enough.
+
+    A code is a multiple of the vector, rounded to whole numbers. That moves each component by at most one half, which
+    bounds the angle between the two. Allowing for this angle on both sides, the screen loses no link.
+    """
+
+    def screen(block: pa.Table) -> pa.Table:
+        members = block.select(["point", "leaf", "n_blocks"])
+        if block["n_blocks"][0].as_py() > 1:
+            # A leaf that no plane could split is a crowd of close vectors, which a screen would hardly thin out.
+            return members
+        code = pc.list_flatten(block["code"]).to_numpy().astype(np.float64).reshape(len(block), -1)
+        norm = np.linalg.norm(code, axis=1)
+        slack = np.arcsin(np.minimum(sqrt(code.shape[1]) / 2 / norm, 1))
+        unit = code / norm[:, None]
+        cosines = unit @ unit.T
+        np.fill_diagonal(cosines, -1)
+        angle_to_nearest = np.arccos(np.minimum(cosines.max(axis=1), 1))
+        return members.filter(angle_to_nearest <= acos(min_cosine) + slack + slack.max())
+
+    return (
+        codes.select("point", "code", F.inline("leaves"))
+        .withColumn("block", F.pmod(F.xxhash64("point"), "n_blocks"))
+        .groupBy("leaf", "block")
+        .applyInArrow(screen, "point long, leaf long, n_blocks long")
+        .groupBy("point")
+        .agg(F.collect_list(F.struct("leaf", "n_blocks")).alias("leaves"))
+    )
+
+
 def links_within_leaves(points: DataFrame, min_cosine: float) -> DataFrame:
     """Per tile and linked point: the rows that it links with there, and the `root` id that they lead to.
 
@@ -157,18 +190,22 @@ def link_similar_vectors(
     fingerprint = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
     members = rows.where(takes_part).withColumn("fingerprint", fingerprint)
 
+    largest = F.array_repeat(F.array_max(F.transform("vector", F.abs)), F.size("vector"))
+    code = F.zip_with("vector", largest, lambda value, scale: F.rint(value / scale * 127).cast("byte"))
+
     # Equal vectors are one point of the forest.
     folder = scratch_folder(spark, "embeddings")
     (
         members.groupBy("fingerprint", "vector")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .withColumn("point", F.monotonically_increasing_id())
+        .withColumns({"point": F.monotonically_increasing_id(), "code": code})
         .write.parquet(f"{folder}/points")
     )
     points = spark.read.parquet(f"{folder}/points")
 
     forest = grow_forest(points, min_cosine, recall, leaf_size, spare_levels, seed)
-    links_within_leaves(points.join(forest, "point"), min_cosine).write.parquet(f"{folder}/links")
+    candidates = screen_leaves(points.select("point", "code").join(forest, "point"), min_cosine)
+    links_within_leaves(points.join(candidates, "point"), min_cosine).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
     repeated = points.where(F.col("copies") > 1).select("fingerprint", F.col("id").alias("root"))
