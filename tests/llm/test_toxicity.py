@@ -20,6 +20,9 @@ CLAUSES = {
     "You aren’t an idiot.": [("You aren’t an idiot", "negated", 0.2)],
     "I do not. Idiot": [("Idiot", "insult", 1.0)],
     "I do not like you at all, moron": [("I do not like you at all, moron", "insult", 2.0)],
+    "No, you idiot": [("No, you idiot", "insult", 2.0)],
+    "You are not clever but stupid": [("You are not clever but stupid", "insult", 2.0)],
+    "I will, one day, kill you": [("I will, one day, kill you", "threat", 3.0)],
     "He called you an idiot": [("He called you an idiot", "reported", 0.3)],
     'She said "I will kill you"': [('She said "I will kill you"', "reported", 0.3)],
     'I said "go away", you loser': [('I said "go away", you loser', "insult", 2.0)],

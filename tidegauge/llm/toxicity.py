@@ -8,6 +8,7 @@ the weights along its path add up to the clause's severity::
     what an idiot               1.0    an insult
     he called her an idiot      0.3    reported
     you are not an idiot        0.2    negated
+    no, you idiot               2.0    a pause ends the negation
     I will kill you             3.0    a threat with a target
     kill the process                   no match
 
@@ -40,10 +41,11 @@ LEXICON = {
     "negation": "'t never no nobody not kein keine nicht nie niemals jamais pas nunca",
     "report": """called calls quoted reported said says shouted wrote nannte sagte schrieb dit traité écrit dijo
         escribió llamó""",
+    "pause": ", : but aber sondern mais pero sino",
     "quote": '" “ ” „ « »',
     "end": ". ! ? ;",
 }
-TOKEN = re.compile(r"""[^\W_]+|['’](?:t|ll)\b|[.!?;\n"“”„«»]""", re.IGNORECASE)
+TOKEN = re.compile(r"""[^\W_]+|['’](?:t|ll)\b|[.!?;,:\n"“”„«»]""", re.IGNORECASE)
 SYMBOLS = (*LEXICON, "other")
 
 # How many tokens after a word of intent or negation it still governs.
@@ -68,16 +70,18 @@ def threats(scope, symbol):
         return SCOPE, symbol, 0.0
     if symbol == "harm" and scope:
         return None, "threat", 0.0
+    if symbol == "pause":
+        return scope, symbol, 0.0
     return scope - 1 if scope and symbol != "end" else None, symbol, 0.0
 
 
 def negation(scope, symbol):
-    """Abuse that closely follows a negation is negated."""
+    """Abuse that closely follows a negation, with no pause between them, is negated."""
     if symbol == "negation":
         return SCOPE, symbol, 0.0
     if symbol in ("insult", "threat") and scope:
         return scope, "negated", 0.0
-    return scope - 1 if scope and symbol != "end" else None, symbol, 0.0
+    return scope - 1 if scope and symbol not in ("pause", "end") else None, symbol, 0.0
 
 
 def reported_speech(state, symbol):
