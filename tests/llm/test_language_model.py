@@ -1,13 +1,14 @@
 import random
 import zlib
 from collections import Counter
+from itertools import pairwise
 from math import isfinite, log10
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.documents import odd_documents, write_documents
+from tests.llm.documents import odd_documents, prose, write_documents
 from tidegauge.llm import language_model
 from tidegauge.llm.language_model import (
     document_likelihoods,
@@ -85,13 +86,38 @@ def test_skip_features_are_learned_and_rare_counts_come_from_the_join(spark, ech
 
 
 def test_the_probabilities_of_all_next_tokens_add_up_to_one(echo_model):
-    outputs, counts = echo_model["outputs"], dict(echo_model["vocabulary"].collect())
-    distinct, tokens, offsets = tokenise(pa.array([f"open3 filler7 {token}" for token in counts]))
+    outputs, known = echo_model["outputs"], [row.token for row in echo_model["vocabulary"].collect()]
+    unseen = [f"{boundary}!" for boundary in ["", *outputs["boundaries"]]]
+    distinct, tokens, offsets = tokenise(pa.array([f"open3 filler7 {token}" for token in known + unseen]))
     third = offsets[:-1] + 2
-    features, classes, in_class = (part[..., third] for part in to_examples(distinct, tokens, offsets, outputs))
-    factors = predict(echo_model["weights"], outputs, features, classes)
-    of_class, of_word = (odds / odds.sum(axis=1, keepdims=True) for *_, odds in factors)
-    share = (np.array(list(counts.values())) + 0.5) / outputs["mass"][classes, in_class]
-    each = np.arange(len(counts))
-    # The rest is left for unseen words.
-    assert 0.99 < (of_class[each, classes] * of_word[each, in_class] * share).sum() <= 1.00001
+    features, paths = to_examples(distinct, tokens, offsets, outputs)
+    token_of, _, sides, logits = predict(echo_model["weights"], outputs, features[:, third], tokens[third], paths)
+    probability = np.exp(-np.bincount(token_of, np.logaddexp(0, (1 - 2 * sides) * logits)))
+    assert 0.99 < probability[: len(known)].sum() <= 1.00001
+    assert probability.sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_context_tells_apart_the_words_of_a_large_vocabulary(spark):
+    # A made-up language in which each of 1,000 equally frequent questions has its own answer.
+    pairs = [f"ask{n:03} reply{n:03}" for n in range(1000)]
+    texts = [(" ".join(random.Random(seed).sample(pairs, len(pairs))),) for seed in range(200)]
+    model = train_language_model(spark.createDataFrame(texts, ["text"]).coalesce(2))
+
+    # Both texts of a pair hold the same words. The second swaps two answers that are neighbours in the alphabet.
+    probes = [
+        f"ask{n:03} reply{n + swap:03} x x x x ask{n + 1:03} reply{n + 1 - swap:03} x x x x"
+        for n in range(0, 1000, 2)
+        for swap in (0, 1)
+    ]
+    rows = sorted(score_documents(spark.createDataFrame(list(enumerate(probes)), ["doc_id", "text"]), model).collect())
+    assert np.mean([right.score > swapped.score + 0.3 for right, swapped in zip(rows[::2], rows[1::2])]) > 0.95
+
+
+def test_the_hash_table_grows_with_the_distinct_features(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MIN_BUCKETS", 1)
+    repetitive, varied = (
+        train_language_model(spark.createDataFrame([(prose(20_000, 0, n_types),)], ["text"]), rounds=1)
+        for n_types in (10, 2000)
+    )
+    n_histories = len(set(pairwise(prose(20_000, 0, 2000).split())))
+    assert len(repetitive["weights"]) < n_histories < len(varied["weights"])

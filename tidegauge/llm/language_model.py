@@ -1,20 +1,21 @@
 """A hashed maximum-entropy language model, trained on a corpus to score its documents.
 
-A token's probability is factored by its class (Goodman, "Classes for fast maximum entropy training", 2001)::
+A token's probability is factored by classes (Goodman, "Classes for fast maximum entropy training", 2001), which are
+halved again and again until every training word stands alone (Morin and Bengio, "Hierarchical probabilistic neural
+network language model", 2005)::
 
-    P(word | history) = P(class | history) * P(word | class, history)
+    P(word | history) = product over the nodes above the word of P(branch towards the word | node, history)
 
-Each factor is a softmax over weights of n-gram and skip features of the history, which are hashed into tables of a
-bounded size (Mikolov et al., "Strategies for training large scale neural network language models", 2011). Classes
+Each factor is a two-way softmax over weights of n-gram and skip features of the history, which are hashed into one
+table (Mikolov et al., "Strategies for training large scale neural network language models", 2011). The top classes
 are ranges of the alphabet with about equal numbers of tokens, so they follow scripts and stems, and an unseen word
-has one too. The most frequent words of a class have outputs of their own, and the others share the last output in
-proportion to their smoothed counts. The counts also give the biases, so that training starts from a unigram model.
+has one too. Within them, frequent words have short paths. The smoothed counts give the nodes' biases, so that
+training starts from a unigram model.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end of text.
 """
 
-from collections.abc import Iterator
-from math import ceil, log10
+from math import ceil, log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +24,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tidegauge.llm.arrow_text import bounded_slices, hash_words, split_words
+from tidegauge.llm.arrow_text import bounded_slices, hash_words, scramble, split_words
 from tidegauge.sources.folders import scratch_folder
 
 END = ""
 SMOOTHING = 0.5
 N_CLASSES = 32
-OUTPUTS_PER_CLASS = 16
 # What each feature looks at, and how many tokens back.
 FEATURES = (("word", (1,)), ("word", (1, 2)), ("word", (2,)), ("class", (1, 2)), ("class", (3, 4)))
 
-HASH_MULTIPLIER = 0x9E3779B1
-TOKENS_PER_BUCKET = 8192
-MIN_BUCKETS = 2048
+# Even a few features need room, since each has a weight at every node that follows it.
+MIN_BUCKETS = 2**19
 MINIBATCH = 4096
 LEARNING_RATE = 0.1
 MAX_STEP = 2.0
 WEIGHTS_PER_BLOCK = 2**14
 SLICE_BYTES = 2**22
 MAX_FREQUENT_BYTES = 32
+EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -51,47 +51,59 @@ def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.concat_arrays([distinct, pa.array([END], distinct.type)]), tokens, offsets + np.arange(len(offsets))
 
 
-def to_examples(
-    distinct: pa.Array, tokens: np.ndarray, offsets: np.ndarray, outputs: dict
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token a column of its features' hashes, its class and its output within the class."""
-    class_of = np.zeros(len(distinct), np.uint8)
-    for boundary in outputs["boundaries"]:
-        class_of += pc.greater_equal(distinct, boundary).to_numpy(zero_copy_only=False)
-    listed_at = pc.index_in(distinct, pa.array(outputs["words"], distinct.type)).fill_null(-1).to_numpy()
-    classes, output_in_class = class_of[tokens], (listed_at % OUTPUTS_PER_CLASS).astype(np.uint8)[tokens]
+def classify(words: pa.Array, boundaries: list[str]) -> np.ndarray:
+    """The range of the alphabet in which each word lies."""
+    classes = np.zeros(len(words), np.int8)
+    for boundary in boundaries:
+        classes += pc.greater_equal(words, boundary).to_numpy(zero_copy_only=False)
+    return classes
 
-    history = {"word": hash_words(distinct).astype(np.uint32)[tokens], "class": classes.astype(np.uint32) + 1}
+
+def hash_features(hashes: np.ndarray, classes: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each token a column of its features' hashes, given the hashes and classes of the distinct tokens."""
+    history = {"word": hashes[tokens], "class": classes.astype(np.uint64)[tokens] + 1}
     place_in_text = np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
-    features = np.zeros((len(FEATURES), len(tokens)), np.uint32)
+    seeds = scramble(np.arange(1, len(FEATURES) + 1, dtype=np.uint64))
+    features = np.repeat(seeds[:, None], len(tokens), axis=1)
     for hashed, (kind, lags) in zip(features, FEATURES):
         for lag in lags:
             hashed[lag:] += history[kind][:-lag] * (place_in_text[lag:] >= lag)
-            hashed *= HASH_MULTIPLIER
-            hashed ^= hashed >> 15
-    return features, classes, output_in_class
+            hashed[:] = scramble(hashed)
+    return features
+
+
+def to_examples(distinct: pa.Array, tokens: np.ndarray, offsets: np.ndarray, outputs: dict) -> tuple[np.ndarray, dict]:
+    """For each token a column of its features' hashes, and the distinct tokens' paths through the tree, end to end."""
+    hashes, classes = hash_words(distinct), classify(distinct, outputs["boundaries"])
+    at = np.searchsorted(outputs["hashes"], hashes)
+    is_known = at < np.searchsorted(outputs["hashes"], hashes, side="right")
+
+    # All words climb from their leaves together. Those that have reached the root wait there.
+    levels = [outputs["branch_to_leaf"][np.where(is_known, at, len(outputs["hashes"]) + classes.astype(np.int64))]]
+    while (levels[-1] >= 0).any():
+        levels.append(outputs["branch_to_node"][np.maximum(levels[-1], 0) >> 1])
+    climbed = np.stack(levels, axis=1)
+    branches, lengths = climbed[climbed >= 0], (climbed >= 0).sum(axis=1)
+    paths = {"branches": branches, "lengths": lengths, "ends": np.cumsum(lengths)}
+    return hash_features(hashes, classes, tokens, offsets), paths
 
 
 def predict(
-    weights: np.ndarray, outputs: dict, features: np.ndarray, classes: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For the class factor and then the word factor: its table, the rows that the features hit, and its outputs' odds.
+    weights: np.ndarray, outputs: dict, features: np.ndarray, tokens: np.ndarray, paths: dict
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each node on the tokens' paths: its token, its weights' places, the side taken, and the log odds of side 1.
 
-    Both tables are views of the flat `weights`. Each feature has its own range of buckets in them.
+    A feature's weights for all nodes stand in a row, which begins at the bucket that its hash names.
     """
-    n_rows = len(weights) // (N_CLASSES + OUTPUTS_PER_CLASS)
-    n_buckets = n_rows // len(FEATURES)
-    class_table, word_table = (part.reshape(n_rows, -1) for part in np.split(weights, [n_rows * N_CLASSES]))
-    for table, hashes, bias in (
-        (class_table, features, outputs["class_bias"]),
-        (word_table, (features + classes) * HASH_MULTIPLIER, outputs["word_bias"].take(classes, axis=0)),
-    ):
-        rows = (hashes * np.int64(n_buckets) >> 32) + np.arange(0, n_rows, n_buckets)[:, None]
-        logits = table.take(rows[0], axis=0)
-        for rows_of_feature in rows[1:]:
-            logits += table.take(rows_of_feature, axis=0)
-        logits += bias
-        yield table, rows, np.exp(np.clip(logits, -60, 60, out=logits), out=logits)
+    lengths = paths["lengths"][tokens]
+    token_of = np.repeat(np.arange(len(tokens)), lengths)
+    branches = paths["branches"].take((paths["ends"][tokens] - np.cumsum(lengths))[token_of] + np.arange(len(token_of)))
+    nodes, sides = branches >> 1, (branches & 1).astype(np.float32)
+
+    buckets = features % (len(weights) - len(outputs["bias"]))
+    places = np.repeat(buckets.astype(np.int64), lengths, axis=1)
+    places += nodes
+    return token_of, places, sides, weights.take(places).sum(axis=0) + outputs["bias"].take(nodes)
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
@@ -109,8 +121,44 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def grow_tree(classes: np.ndarray, mass: np.ndarray) -> dict:
+    """A binary tree over leaves with these classes and smoothed counts, and the log odds of each node's two sides.
+
+    A node halves its classes or, within one class, the mass of its leaves in order of frequency. Branch `2 * n + side`
+    leaves node `n`, and the branch to the root, node 0, is -1.
+    """
+    order = np.lexsort((-mass, classes))
+    classes, running = classes[order], np.append(0, np.cumsum(mass[order]))
+    centres = (running[:-1] + running[1:]) / 2
+
+    branch_to_leaf, branch_to_node, bias = np.empty(len(order), np.int64), [], []
+    first, end, branch = np.array([0]), np.array([len(order)]), np.array([-1])
+    while len(branch):
+        is_leaf = end - first == 1
+        branch_to_leaf[order[first[is_leaf]]] = branch[is_leaf]
+        first, end, branch = first[~is_leaf], end[~is_leaf], branch[~is_leaf]
+
+        lowest, highest = classes[first], classes[end - 1]
+        by_class = np.searchsorted(classes, (lowest + highest + 1) // 2)
+        by_mass = np.searchsorted(centres, (running[first] + running[end]) / 2).clip(first + 1, end - 1)
+        cut = np.where(lowest < highest, by_class, by_mass)
+
+        nodes = sum(map(len, branch_to_node)) + np.arange(len(branch))
+        branch_to_node.append(branch)
+        bias.append(np.log((running[end] - running[cut]) / (running[cut] - running[first])))
+        first, end, branch = np.append(first, cut), np.append(cut, end), np.append(2 * nodes, 2 * nodes + 1)
+    return {
+        "branch_to_leaf": branch_to_leaf,
+        "branch_to_node": np.concatenate(branch_to_node),
+        "bias": np.concatenate(bias).astype(np.float32),
+    }
+
+
 def choose_outputs(vocabulary: DataFrame, frequent: pa.Table) -> dict:
-    """The classes' boundaries, the words with outputs of their own, and each output's smoothed count and bias."""
+    """The classes' boundaries, the sorted hashes of all words, and the tree.
+
+    The tree's leaves are the words in that order, and then one unseen word for each class.
+    """
     frequent = frequent.sort_by("token")
     counts = frequent["count"].to_numpy()
     equal_shares = np.arange(1, N_CLASSES) * counts.sum() / N_CLASSES
@@ -118,87 +166,94 @@ def choose_outputs(vocabulary: DataFrame, frequent: pa.Table) -> dict:
     firsts = firsts[firsts < len(counts)]
     boundaries = frequent["token"].take(firsts).to_pylist()
 
-    # Every class also has room for one unseen word.
-    mass = np.zeros((N_CLASSES, OUTPUTS_PER_CLASS))
-    mass[: len(boundaries) + 1, -1] = SMOOTHING
-    class_of = sum(((F.col("token") >= boundary).cast("int") for boundary in boundaries), F.lit(0))
-    for index, total in vocabulary.groupBy(class_of.alias("class")).agg(F.sum(F.col("count") + SMOOTHING)).collect():
-        mass[index, -1] += total
-
-    words = np.full(mass.shape, None)
-    for index, members in enumerate(np.split(np.arange(len(counts)), firsts)):
-        listed = members[np.argsort(-counts[members], kind="stable")[: OUTPUTS_PER_CLASS - 1]]
-        words[index, : len(listed)] = frequent["token"].take(listed).to_pylist()
-        mass[index, : len(listed)] = counts[listed] + SMOOTHING
-    mass[:, -1] -= mass[:, :-1].sum(axis=1)
-
-    class_mass = mass.sum(axis=1)
-    with np.errstate(divide="ignore"):
-        return {
-            "boundaries": boundaries,
-            "words": words.ravel().tolist(),
-            "mass": mass,
-            "class_bias": np.log(class_mass / mass.sum()).astype(np.float32),
-            "word_bias": np.log(mass / np.maximum(class_mass, SMOOTHING)[:, None]).astype(np.float32),
-        }
+    def describe(batches):
+        for batch in batches:
+            hashes, classes = hash_words(batch["token"]), classify(batch["token"], boundaries)
+            yield pa.record_batch({"hash": hashes.view(np.int64), "class": classes, "count": batch["count"]})
+
+    words = vocabulary.mapInArrow(describe, "hash long, class byte, count long").toArrow()
+    hashes = words["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    unseen = np.arange(len(boundaries) + 1)
+    classes = np.append(words["class"].to_numpy()[order], unseen)
+    mass = np.append(words["count"].to_numpy()[order], np.zeros(len(unseen))) + SMOOTHING
+    return {"boundaries": boundaries, "hashes": hashes[order], **grow_tree(classes, mass)}
+
+
+def count_features(texts: DataFrame, boundaries: list[str]) -> int:
+    """The number of distinct features in the texts, to about one percent."""
+
+    def distinct_in_slices(batches):
+        for batch in bounded_slices(batches, SLICE_BYTES):
+            distinct, tokens, offsets = tokenise(batch["text"])
+            for hashed in hash_features(hash_words(distinct), classify(distinct, boundaries), tokens, offsets):
+                yield pa.record_batch({"feature": pc.unique(hashed.view(np.int64))})
+
+    features = texts.mapInArrow(distinct_in_slices, "feature long")
+    return features.agg(F.hll_sketch_estimate(F.hll_sketch_agg("feature", 14))).first()[0]
 
 
 def train_round(texts: DataFrame, outputs: dict, weights: np.ndarray, rate: float, n_replicas: int) -> np.ndarray:
     """Let each replica descend from `weights` on its share of the texts, and return the mean of the results.
 
-    A step raises the weights of the true output and lowers those of an output drawn from the model's softmax. In
-    expectation that is the gradient of the log likelihood, and it touches two weights per feature instead of all.
+    A step follows the gradient of the log likelihood, which touches only the nodes on the path of the true word.
     """
-    start = texts.sparkSession.sparkContext.broadcast(weights)
+    spark = texts.sparkSession
+    start = spark.sparkContext.broadcast((weights, outputs))
 
     def descend(batches):
+        initial, tree = start.value
         # Unpickling gives an array a dtype object of its own, with which `np.add.at` takes a far slower path.
-        replica = start.value.view(np.float32).copy()
-        visits = np.zeros((2, len(replica) // (N_CLASSES + OUTPUTS_PER_CLASS)), np.int64)
+        replica = initial.view(np.float32).copy()
+        visits = np.zeros(len(replica), np.uint32)
         random, n_tokens = np.random.default_rng(0), 0
         for batch in bounded_slices(batches, SLICE_BYTES):
-            features, *answers = to_examples(*tokenise(batch["text"]), outputs)
-            shuffled = random.permutation(features.shape[1])
-            n_tokens += len(shuffled)
-            for chosen in np.array_split(shuffled, ceil(len(shuffled) / MINIBATCH)):
-                factors = predict(replica, outputs, features.take(chosen, axis=1), answers[0][chosen])
-                for (table, rows, odds), answer, seen in zip(factors, answers, visits):
-                    running_odds = np.tri(table.shape[1], dtype=np.float32) @ odds.T
-                    draw = random.random(len(chosen), np.float32) * running_odds[-1]
-                    drawn = (running_odds[:-1] <= draw).sum(axis=0, dtype=np.uint8)
-
-                    # A bucket slows down as it learns, and one minibatch can move it only so far.
-                    before = seen.take(rows)
-                    np.add.at(seen, rows.ravel(), 1)
-                    step = np.minimum(rate / np.sqrt(1 + before / 64), MAX_STEP / (seen.take(rows) - before))
-                    step = step.astype(np.float32).ravel()
-                    np.add.at(table.ravel(), (rows * table.shape[1] + answer[chosen]).ravel(), step)
-                    np.add.at(table.ravel(), (rows * table.shape[1] + drawn).ravel(), -step)
+            distinct, tokens, offsets = tokenise(batch["text"])
+            features, paths = to_examples(distinct, tokens, offsets, tree)
+            n_tokens += len(tokens)
+            for chosen in np.array_split(random.permutation(len(tokens)), ceil(len(tokens) / MINIBATCH)):
+                _, places, sides, logits = predict(replica, tree, features.take(chosen, axis=1), tokens[chosen], paths)
+                error = sides - (1 + np.tanh(logits / 2)) / 2
+
+                # A weight slows down as it learns, and one minibatch can move it only so far.
+                before = visits.take(places)
+                np.add.at(visits, places.ravel(), np.uint32(1))
+                hits = (visits.take(places) - before).astype(np.float32)
+                step = np.minimum(rate / np.sqrt(1 + before.astype(np.float32) / 64), MAX_STEP / hits)
+                np.add.at(replica, places.ravel(), (step * error).ravel())
         if n_tokens:
-            offsets = np.append(np.arange(0, len(replica), WEIGHTS_PER_BLOCK), len(replica))
-            blocks = pa.ListArray.from_arrays(offsets, replica)
-            yield pa.record_batch({"offset": offsets[:-1], "weights": blocks, "n_tokens": [n_tokens] * len(blocks)})
+            for offset in range(0, len(replica), WEIGHTS_PER_BLOCK):
+                block = slice(offset, offset + WEIGHTS_PER_BLOCK)
+                # Changes travel in half precision, which rounds far less than the replicas disagree.
+                change = (replica[block] - initial[block]).astype(np.float16).tobytes()
+                yield pa.record_batch({"offset": [offset], "change": [change], "n_tokens": [n_tokens]})
 
     def average(block: pa.Table) -> pa.Table:
-        replicas = pc.list_flatten(block["weights"]).to_numpy().reshape(len(block), -1)
-        mean = np.average(replicas, axis=0, weights=block["n_tokens"].to_numpy())
-        return pa.table({"offset": block["offset"][:1], "weights": [mean.astype(np.float32)]})
-
-    averaged = (
-        texts.coalesce(n_replicas)
-        .mapInArrow(descend, "offset long, weights array<float>, n_tokens long")
-        .groupBy("offset")
-        .applyInArrow(average, "offset long, weights array<float>")
-        .toArrow()
-    )
+        changes = np.array([np.frombuffer(change, np.float16) for change in block["change"].to_pylist()], np.float32)
+        mean = np.average(changes, axis=0, weights=block["n_tokens"].to_numpy())
+        return pa.table({"offset": block["offset"][:1], "change": [mean.astype(np.float16).tobytes()]})
+
+    # The shuffle holds every replica. Spark would keep its files until a garbage collection.
+    cleanup = spark.conf.get(EAGER_SHUFFLE_CLEANUP)
+    spark.conf.set(EAGER_SHUFFLE_CLEANUP, "true")
+    try:
+        averaged = (
+            texts.coalesce(n_replicas)
+            .mapInArrow(descend, "offset long, change binary, n_tokens long")
+            .groupBy("offset")
+            .applyInArrow(average, "offset long, change binary")
+            .toArrow()
+        )
+    finally:
+        spark.conf.set(EAGER_SHUFFLE_CLEANUP, cleanup)
     start.destroy()
-    return pc.list_flatten(averaged.sort_by("offset")["weights"]).to_numpy() if len(averaged) else weights
+    changes = np.frombuffer(b"".join(averaged.sort_by("offset")["change"].to_pylist()), np.float16)
+    return weights + changes if len(changes) else weights
 
 
 def train_language_model(
     docs: DataFrame,
     rounds: int = 3,
-    max_buckets: int = 2**17,
     max_replicas: int = 1024,
     max_frequent: int = 2**22,
     text_col: str = "text",
@@ -207,10 +262,11 @@ def train_language_model(
 
     The pass has `rounds` parts. In each, one replica of the model per core learns from its own texts, and the replicas
     are then averaged block by block (McDonald et al., "Distributed training strategies for the structured perceptron",
-    2010). A feature's hash table grows with the corpus, up to `max_buckets` buckets of 192 bytes.
+    2010). The hash table has a bucket for each distinct feature, and the tree a leaf for each distinct word. Both grow
+    with the corpus, by 4 bytes a feature and 32 a word, and must fit the memory of the Spark driver and of each task.
 
-    The vocabulary is complete and stays a table. At most `max_frequent` of its tokens are also held on the Spark
-    driver. A null text counts as an empty one, repeated rows count each time, and without rows every word is unseen.
+    The words' spellings stay a table. At most `max_frequent` of them are also held on the Spark driver. A null text
+    counts as an empty one, repeated rows count each time, and without rows every word is unseen.
     """
     texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
     vocabulary = count_tokens(texts)
@@ -219,9 +275,9 @@ def train_language_model(
     frequent = vocabulary.where(is_frequent).toArrow()
     outputs = choose_outputs(vocabulary, frequent)
 
-    n_buckets = min(max(n_tokens // TOKENS_PER_BUCKET, MIN_BUCKETS), max_buckets)
+    n_buckets = max(count_features(texts, outputs["boundaries"]), MIN_BUCKETS)
     n_replicas = min(docs.sparkSession.sparkContext.defaultParallelism, max_replicas)
-    weights = np.zeros(len(FEATURES) * n_buckets * (N_CLASSES + OUTPUTS_PER_CLASS), np.float32)
+    weights = np.zeros(n_buckets + len(outputs["bias"]), np.float32)
     for part in range(rounds):
         in_part = F.pmod(F.xxhash64("text"), F.lit(rounds)) == part
         weights = train_round(texts.where(in_part), outputs, weights, LEARNING_RATE / (1 + part), n_replicas)
@@ -251,16 +307,15 @@ def score_documents(docs: DataFrame, model: dict, id_col: str = "doc_id", text_c
         weights, outputs, frequent = shared.value
         for batch in bounded_slices(batches, SLICE_BYTES):
             distinct, tokens, offsets = tokenise(batch["text"])
-            features, *answers = to_examples(distinct, tokens, offsets, outputs)
+            features, paths = to_examples(distinct, tokens, offsets, outputs)
 
-            # Every token is first given the share of an unseen word in its output. Its count then raises that share.
-            unseen_score = np.log10(SMOOTHING / outputs["mass"][tuple(answers)])
+            score = np.zeros(len(tokens))
             for first in range(0, len(tokens), MINIBATCH):
                 chosen = slice(first, first + MINIBATCH)
-                factors = predict(weights, outputs, features[:, chosen], answers[0][chosen])
-                for (_, _, odds), answer in zip(factors, answers):
-                    probability = odds[np.arange(len(odds)), answer[chosen]] / np.einsum("ij->i", odds)
-                    unseen_score[chosen] += np.log10(probability)
+                token_of, _, sides, logits = predict(weights, outputs, features[:, chosen], tokens[chosen], paths)
+                against = (1 - 2 * sides) * logits
+                surprise = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+                score[chosen] -= np.bincount(token_of, surprise, len(tokens[chosen])) / log(10)
 
             counts = frequent["count"].take(pc.index_in(distinct, frequent["token"])).fill_null(0).to_numpy()
             is_rare = (counts == 0)[tokens]
@@ -270,14 +325,14 @@ def score_documents(docs: DataFrame, model: dict, id_col: str = "doc_id", text_c
                     "id": batch["id"],
                     "n_tokens": np.diff(offsets),
                     "n_frequent": np.diff(offsets - rare_offsets),
-                    "unseen_score": np.add.reduceat(unseen_score, offsets[:-1]),
+                    "score": np.add.reduceat(score, offsets[:-1]),
                     "frequent_gain": np.add.reduceat(np.log10(1 + counts / SMOOTHING)[tokens], offsets[:-1]),
                     "rare_tokens": pa.ListArray.from_arrays(rare_offsets, distinct.take(tokens[is_rare])),
                 }
             )
 
     sums = StructType.fromDDL(
-        "n_tokens long, n_frequent long, unseen_score double, frequent_gain double, rare_tokens array<string>"
+        "n_tokens long, n_frequent long, score double, frequent_gain double, rare_tokens array<string>"
     )
     folder = scratch_folder(spark, "partial-scores")
     (
@@ -302,7 +357,7 @@ def score_documents(docs: DataFrame, model: dict, id_col: str = "doc_id", text_c
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         (F.col("n_tokens") * unseen_unigram + gain).alias("base_score"),
-        (F.col("unseen_score") + gain).alias("score"),
+        "score",
     )
 
 
