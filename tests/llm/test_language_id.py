@@ -65,6 +65,16 @@ def test_code_lengths_equal_those_of_a_plain_coder(spark, monkeypatch):
         assert row.score == pytest.approx(2**-row.code_bits / sum(2**-length for length in bits.values()))
 
 
+@pytest.mark.parametrize("bound", [{}, {"max_nodes": 2000}], ids=["unbounded", "within-the-bound"])
+def test_rare_contexts_in_much_text_are_coded_exactly(spark, bound):
+    # Sentences made up for the test.
+    rare = "quiz the jumpy fox"
+    training = ["the cat sat on the mat " * 40_000, rare]
+    trees = train_context_trees(spark.createDataFrame([("en", text) for text in training], ["lang", "text"]), **bound)
+    (row,) = identify_languages(spark.createDataFrame([(1, rare)], ["doc_id", "text"]), trees).collect()
+    assert row.code_bits == pytest.approx(plain_code_length(training, rare))
+
+
 def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark, corpus_dir):
     trees = train_context_trees(spark.read.parquet(f"{corpus_dir}/documents.parquet"), max_nodes=20_000)
     assert sum(len(tree["nodes"]) for tree in trees.values()) <= 20_000

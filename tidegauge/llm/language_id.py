@@ -84,13 +84,14 @@ def code_lengths(tree: dict[str, np.ndarray], deepest: np.ndarray) -> np.ndarray
 
 
 def train_context_trees(
-    docs: DataFrame, max_nodes: int = 4_000_000, label_col: str = "lang", text_col: str = "text"
+    docs: DataFrame, max_nodes: int | None = None, label_col: str = "lang", text_col: str = "text"
 ) -> dict[str, dict[str, np.ndarray]]:
     """A frozen context tree per language, counted over every byte of `docs`.
 
-    Rows without a label or a text teach nothing, and repeated rows count each time. The trees have at most `max_nodes`
-    nodes together, because a node needs a least share of its language's bytes. The count of a rarer node goes to its
-    context's escape, so that byte is coded in a shorter context.
+    Rows without a label or a text teach nothing, and repeated rows count each time. The trees are whole, unless
+    `max_nodes` is given and together they have more nodes than that. Then the single bytes stay, and the room left goes
+    to the nodes with the largest shares of their languages' bytes. The count of a dropped node goes to its context's
+    escape, so that byte is coded in a shorter context. A bound below 256 nodes per language is raised to that.
     """
     spark = docs.sparkSession
 
@@ -115,9 +116,6 @@ def train_context_trees(
     if not bytes_of_lang:
         return {}
 
-    # The counts of each length add up to the language's bytes, which bounds the number of nodes that keep a share.
-    nodes_per_length = max(max_nodes // (len(bytes_of_lang) * (MAX_CONTEXT + 1)), 256)
-    n_bytes = F.map_from_arrays(F.lit(list(bytes_of_lang)), F.lit(list(bytes_of_lang.values())))[F.col("lang")]
     leading_bit = F.lit([256**length for length in range(MAX_CONTEXT + 2)])[F.col("length")]
     same_context = Window.partitionBy("lang", F.shiftright("node", 8))
     counts = (
@@ -125,11 +123,15 @@ def train_context_trees(
         .groupBy("lang", "length", (F.col("deepest") % leading_bit + leading_bit).alias("node"))
         .agg(F.sum("seen").alias("seen"))
         .withColumn("context_mass", F.sum(F.col("seen") + 1).over(same_context))
-        .where(F.col("seen") >= n_bytes / nodes_per_length)
         .withColumn("length", F.col("length").cast("long"))
-        .toArrow()
     )
-    return {lang: freeze_tree(counts.filter(pc.equal(counts["lang"], lang))) for lang in sorted(bytes_of_lang)}
+    if max_nodes is not None:
+        # In this order no node comes before the same byte in a shorter context, which its escape relies on.
+        n_bytes = F.map_from_arrays(F.lit(list(bytes_of_lang)), F.lit(list(bytes_of_lang.values())))[F.col("lang")]
+        ranked = counts.orderBy(F.col("length") > 1, F.desc(F.col("seen") / n_bytes), "length", "lang", "node")
+        counts = ranked.limit(max(max_nodes, 256 * len(bytes_of_lang)))
+    nodes = counts.toArrow()
+    return {lang: freeze_tree(nodes.filter(pc.equal(nodes["lang"], lang))) for lang in sorted(bytes_of_lang)}
 
 
 def identify_languages(
