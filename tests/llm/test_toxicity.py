@@ -23,6 +23,10 @@ CLAUSES = {
     "No, you idiot": [("No, you idiot", "insult", 2.0)],
     "You are not clever but stupid": [("You are not clever but stupid", "insult", 2.0)],
     "I will, one day, kill you": [("I will, one day, kill you", "threat", 3.0)],
+    "I will find you and kill you": [("I will find you and kill you", "threat", 3.0)],
+    "I'll hurt you and then one day kill you": [("I'll hurt you and then one day kill you", "threat", 3.5)],
+    "I will find you and never hurt you": [("I will find you and never hurt you", "negated", 0.2)],
+    "I will wait. Kill the process if you like": [],
     "He called you an idiot": [("He called you an idiot", "reported", 0.3)],
     'She said "I will kill you"': [('She said "I will kill you"', "reported", 0.3)],
     'I said "go away", you loser': [('I said "go away", you loser', "insult", 2.0)],

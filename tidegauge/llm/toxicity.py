@@ -48,8 +48,8 @@ LEXICON = {
 TOKEN = re.compile(r"""[^\W_]+|['’](?:t|ll)\b|[.!?;,:\n"“”„«»]""", re.IGNORECASE)
 SYMBOLS = (*LEXICON, "other")
 
-# How many tokens after a word of intent or negation it still governs.
-SCOPE = 3
+# How many tokens after a negation it still governs.
+NEGATION_SCOPE = 3
 SEVERITY = {"insult": 1.0, "threat": 0.5, "reported": 0.3, "negated": 0.2}
 TARGET_SEVERITY = {"insult": 1.0, "threat": 2.5}
 
@@ -64,21 +64,17 @@ PRIOR_VARIANCE = 10.0
 Transducer = Callable[[Hashable, str], tuple[Hashable, str | None, float]]
 
 
-def threats(scope, symbol):
-    """A verb of harm is a threat if it closely follows a word of intent."""
-    if symbol == "intent":
-        return SCOPE, symbol, 0.0
-    if symbol == "harm" and scope:
-        return None, "threat", 0.0
-    if symbol == "pause":
-        return scope, symbol, 0.0
-    return scope - 1 if scope and symbol != "end" else None, symbol, 0.0
+def threats(has_intent, symbol):
+    """A verb of harm is a threat if a word of intent stands anywhere before it in the clause."""
+    if symbol == "harm" and has_intent:
+        return has_intent, "threat", 0.0
+    return None if symbol == "end" else has_intent or symbol == "intent", symbol, 0.0
 
 
 def negation(scope, symbol):
     """Abuse that closely follows a negation, with no pause between them, is negated."""
     if symbol == "negation":
-        return SCOPE, symbol, 0.0
+        return NEGATION_SCOPE, symbol, 0.0
     if symbol in ("insult", "threat") and scope:
         return scope, "negated", 0.0
     return scope - 1 if scope and symbol not in ("pause", "end") else None, symbol, 0.0
