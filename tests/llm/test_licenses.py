@@ -64,6 +64,18 @@ def test_a_reworded_notice_in_a_comment_is_found(spark):
     assert found.places == [] and [tuple(match) for match in found.matches] == [(40, "mit", 17 / 19)]
 
 
+def test_long_notices_are_found_wherever_they_start_and_do_not_loosen_short_ones(spark):
+    # Notices made up for the test.
+    quoted = {f"long-{n_words}": prose(n_words, seed=n_words) for n_words in (60, 89, 400)}
+    rows = [(label, f"{'pad ' * shift}{text} pad") for label, text in quoted.items() for shift in range(41)]
+    rows.append(("scattered", f"all {'pad ' * 100}rights {'pad ' * 100}reserved"))
+    notices = [*quoted.items(), ("short", "All rights reserved")]
+    found = scan_licenses(spark.createDataFrame(rows, ["doc_id", "text"]), notices).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        assert {match.label for match in row.matches if match.containment == 1} == {row.doc_id} - {"scattered"}
+
+
 @pytest.mark.parametrize("percent", [50, 75, 100])
 def test_the_filters_lose_no_match(spark, percent):
     pick = random.Random(percent)

@@ -13,6 +13,7 @@ No filter loses a match, and every pair that passes them is verified.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -133,9 +134,10 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per row of `docs`: its id, `n_words`, the `places` of the phrases and the `matches` of the notices.
 
-    A block of twice `stride` words starts at every `stride`-th word, so any passage of up to `stride` words lies
-    whole in a block. A match is a block that contains `min_percent` of a notice's distinct words. It has the block's
-    `start`, the notice's `label` and the `containment`. Words count from 0.
+    A block starts at every `stride`-th word. Its length depends on the notice that it is compared with: the notice's
+    length rounded up to whole strides, and one stride more. So any passage as long as the notice lies whole in a block,
+    and a long notice does not loosen the search for a short one. A match is a block that contains `min_percent` of a
+    notice's distinct words. It has the block's `start`, the notice's `label` and the `containment`. Words count from 0.
 
     A null or empty text has no words and no findings, and a text of any length is scanned to its end. The id is only
     passed on, so it may be null or repeated. Other columns are ignored, and an empty table gives an empty result.
@@ -145,10 +147,16 @@ def scan_licenses(
     templates = (
         spark.range(1, numPartitions=1)
         .select(F.inline(listed))
-        .select("label", F.array_distinct(words_of(F.col("notice"))).alias("template_words"))
+        .withColumn("words", words_of(F.col("notice")))
+        .select(
+            "label",
+            F.array_distinct("words").alias("template_words"),
+            (F.greatest(F.ceil(F.size("words") / stride), F.lit(1)) + 1).alias("span"),
+        )
         .withColumn("needs", F.ceil(F.size("template_words") * min_percent / 100).cast("int"))
     )
-    vocabulary = sorted({word for template in templates.collect() for word in template.template_words})
+    collected = templates.collect()
+    vocabulary = sorted({word for template in collected for word in template.template_words})
 
     # The texts are read once. Of each stretch of `stride` words, only those that a notice uses are kept.
     words = F.col("words")
@@ -174,16 +182,21 @@ def scan_licenses(
     frequency = dict(scanned.select(F.explode(F.flatten("stretches")).alias("word")).groupBy("word").count().collect())
     rarest_first = sorted(vocabulary, key=lambda word: frequency.get(word, 0))
 
-    following = F.slice("stretches", 2, F.size("stretches"))
-    with_next = F.zip_with("stretches", following, lambda one, other: F.array_union(one, F.coalesce(other, one)))
-    blocks = scanned.select("row_number", F.posexplode(with_next).alias("block", "block_words"))
+    # A block is `span` stretches in a row.
+    pairs = []
+    for span in sorted({template.span for template in collected}):
+        block_words = F.transform(
+            "stretches", lambda _, index: F.array_distinct(F.flatten(F.slice("stretches", index + 1, span)))
+        )
+        blocks = scanned.select("row_number", F.posexplode(block_words).alias("block", "block_words"))
+        pairs.append(containment_join(blocks, templates.where(F.col("span") == span), rarest_first))
     match = F.struct(
         (F.col("block").cast("long") * stride).alias("start"),
         "label",
         (F.col("overlap") / F.size("template_words")).alias("containment"),
     )
     matches = (
-        containment_join(blocks, templates, rarest_first)
+        reduce(DataFrame.unionByName, pairs)
         .groupBy("row_number")
         .agg(F.sort_array(F.collect_list(match)).alias("matches"))
     )
