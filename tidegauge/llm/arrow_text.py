@@ -11,6 +11,10 @@ import xxhash
 # Spark holds a few copies of every Arrow batch outside its heap, and the Python worker holds two more.
 BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+SPACE = ord(" ")
+# For each byte: A to Z in lower case, a space for all other ASCII that is no letter or digit, and else the byte itself.
+TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256)).lower()
+
 
 def release_memory() -> None:
     """Hand the memory that this worker has freed back to the system.
@@ -36,6 +40,26 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterato
             yield batch.slice(first, end - first)
 
 
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null strings or binaries end to end, and the offsets at which each begins and the last ends."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def to_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The runs of a contiguous array between these offsets, each as one binary value."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def keep_terms(texts: pa.Array) -> pa.Array:
+    """The non-null texts with A to Z in lower case, and a space for each ASCII character but letters and digits."""
+    data, offsets = bytes_of(texts)
+    return to_binaries(np.frombuffer(data.tobytes().translate(TERM_BYTES), np.uint8), offsets).view(pa.string())
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split non-null texts at ASCII white space.
 
