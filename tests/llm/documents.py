@@ -18,6 +18,11 @@ def prose(n_words: int, seed: int, n_types: int = 100_000) -> str:
     return " ".join(f"w{pick.randrange(n_types)}" for _ in range(n_words))
 
 
+def huge_text(seed: int = 0) -> str:
+    """More than ten million bytes, which no slice or batch of a job holds."""
+    return ". ".join(prose(75_000, seed + part % 3, n_types=5000) for part in range(24))
+
+
 def odd_documents() -> list[dict]:
     """Nulls in every column, blank and very long texts, equal texts, repeated rows and an id with two texts."""
     rows = [
