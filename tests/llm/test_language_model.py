@@ -1,23 +1,24 @@
 import random
 import zlib
 from collections import Counter
-from itertools import pairwise
-from math import isfinite, log10
+from math import exp, isfinite, log10
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.documents import odd_documents, prose, write_documents
+from tests.llm.documents import huge_text, odd_documents, prose, write_documents
 from tidegauge.llm import language_model
 from tidegauge.llm.language_model import (
+    TEMPLATES,
+    WORD,
+    describe_tokens,
     document_likelihoods,
-    predict,
     score_documents,
-    to_examples,
-    tokenise,
     train_language_model,
+    word_tree,
 )
+from tidegauge.llm.tree_softmax import NODE_MULTIPLIER, WEIGHT, hash_features
 
 
 def plain_tokens(text):
@@ -47,13 +48,17 @@ def test_sample_corpus_is_counted_exactly_and_context_helps_on_held_out_texts(sp
     result = document_likelihoods(spark, corpus_dir).collect()
     assert_counts_are_exact(result, corpus)
     held_out = [row for row in result if row.held_out]
-    assert sum(row.score - row.base_score for row in held_out) / sum(row.n_tokens for row in held_out) > 0.05
+    assert sum(row.score - row.base_score for row in held_out) / sum(row.n_tokens for row in held_out) > 0.2
 
 
 ALL_HELD_OUT = [{"doc_id": doc_id, "text": "a b"} for doc_id in range(20) if zlib.crc32(b"%d" % doc_id) % 5 == 1]
 
 
-@pytest.mark.parametrize("rows", [odd_documents(), ALL_HELD_OUT, []], ids=["odd", "nothing-to-learn", "empty"])
+@pytest.mark.parametrize(
+    "rows",
+    [[*odd_documents(), {"doc_id": 12, "text": huge_text()}], ALL_HELD_OUT, []],
+    ids=["odd", "nothing-to-learn", "empty"],
+)
 def test_odd_and_empty_tables(spark, tmp_path, rows):
     assert_counts_are_exact(document_likelihoods(spark, write_documents(tmp_path, rows)).collect(), rows)
 
@@ -67,11 +72,11 @@ def echoing_text(seed, n_phrases=100):
 @pytest.fixture(scope="module")
 def echo_model(spark):
     docs = spark.createDataFrame([(echoing_text(seed),) for seed in range(600)], ["text"]).coalesce(2)
-    return train_language_model(docs, max_frequent=50)
+    return train_language_model(docs)
 
 
-def test_skip_features_are_learned_and_rare_counts_come_from_the_join(spark, echo_model):
-    assert len(echo_model["frequent"]) == 16
+def test_skip_features_are_learned_and_rare_counts_come_from_the_shards(spark, echo_model):
+    assert len(echo_model.classes.single_hashes) == 16
     words = f"{echoing_text(-1000)} unseen".split()
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words)))]
     texts += ["open1 filler5 close1", "open1 filler5 close2"]
@@ -85,16 +90,72 @@ def test_skip_features_are_learned_and_rare_counts_come_from_the_join(spark, ech
     assert echo.score > no_echo.score + 1
 
 
+def plain_scorer(model):
+    """A function from a text to its tokens' log10 probabilities, which walks the trees one node at a time."""
+    shards = {row.shard: row for row in model.shards.collect()}
+
+    def walk(tree, shard, leaf, history):
+        stored = np.frombuffer(shards[shard].weights, WEIGHT) if shard in shards else np.empty(0, WEIGHT)
+        features = [hashed.item() for hashed in hash_features(np.array([history]), TEMPLATES)]
+        node, probability = 0, 1.0
+        for depth in range(tree.depth_of_leaf[leaf]):
+            log_odds, side = tree.log_odds[node].item(), int(leaf >= tree.cut[node])
+            for _, template, bits, bucket, value in stored[stored["depth"] == depth].tolist():
+                log_odds += value * (bucket == (features[template] + node * NODE_MULTIPLIER) % 2**bits)
+            probability /= 1 + exp(-log_odds if side else log_odds)
+            node = tree.children[2 * node + side].item()
+        return log10(probability)
+
+    def score(text, places=slice(None)):
+        tokens = describe_tokens(pa.array([text]), model.classes)
+        for word, of_class, is_single, history, shard in list(zip(*tokens[:5]))[places]:
+            total = walk(model.classes.tree, shard, of_class, history)
+            if not is_single:
+                shard = model.classes.first_shard[-1] + of_class
+                words = np.frombuffer(shards[shard].words, WORD)
+                total += walk(word_tree(words), shard, [*words["hash"], word].index(word), history)
+            yield total
+
+    return score
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark, echo_model):
+    texts, score = [echoing_text(-1, 5), "close3 unseen Open2 filler9 close2", ""], plain_scorer(echo_model)
+    docs = spark.createDataFrame(list(enumerate(texts)), ["doc_id", "text"])
+    rows = sorted(score_documents(docs, echo_model).collect())
+    assert [row.score for row in rows] == pytest.approx([sum(score(text)) for text in texts], rel=1e-5)
+
+
 def test_the_probabilities_of_all_next_tokens_add_up_to_one(echo_model):
-    outputs, known = echo_model["outputs"], [row.token for row in echo_model["vocabulary"].collect()]
-    unseen = [f"{boundary}!" for boundary in ["", *outputs["boundaries"]]]
-    distinct, tokens, offsets = tokenise(pa.array([f"open3 filler7 {token}" for token in known + unseen]))
-    third = offsets[:-1] + 2
-    features, paths = to_examples(distinct, tokens, offsets, outputs)
-    token_of, _, sides, logits = predict(echo_model["weights"], outputs, features[:, third], tokens[third], paths)
-    probability = np.exp(-np.bincount(token_of, np.logaddexp(0, (1 - 2 * sides) * logits)))
-    assert 0.99 < probability[: len(known)].sum() <= 1.00001
-    assert probability.sum() == pytest.approx(1, abs=1e-5)
+    known, score = {word for seed in range(600) for word in echoing_text(seed).split()} | {""}, plain_scorer(echo_model)
+    guesses = [f"{stem}{n}!" for stem in ("", "close", "filler", "open") for n in range(500)]
+    unseen = dict(zip(describe_tokens(pa.array(guesses), echo_model.classes).classes[::2], guesses))
+    assert unseen.keys() == set(echo_model.classes.class_of_range)
+
+    probability = [10 ** next(score(f"open3 filler7 {word}", slice(2, 3))) for word in [*known, *unseen.values()]]
+    assert 0.99 < sum(probability[: len(known)]) <= 1.00001
+    assert sum(probability) == pytest.approx(1, abs=1e-5)
+
+
+def test_scores_do_not_depend_on_partitions_passes_or_copies(spark, corpus_dir, monkeypatch):
+    # Shards this small split the most frequent words' contexts, and take their blocks in several portions.
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 2000)
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    scores = []
+    for n_partitions, passes in ((1, 1), (32, 2)):
+        dealt = docs.repartition(n_partitions)
+        model = train_language_model(dealt.where("doc_id % 5 = 1"))
+        assert np.diff(model.classes.first_shard).max() > 1
+        scores.append([row.score for row in sorted(score_documents(dealt, model, passes).collect())])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
+
+
+def test_a_word_that_is_a_third_of_the_corpus_overloads_no_shard(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 3000)
+    texts = [" ".join(f"the {prose(2, 1000 * seed + n, 3000)}" for n in range(200)) for seed in range(200)]
+    classes = train_language_model(spark.createDataFrame([(text,) for text in texts], ["text"])).classes
+    tokens = describe_tokens(pa.array(texts), classes)
+    assert np.bincount(tokens.class_shards).max() < 4500 and np.bincount(tokens.classes[~tokens.is_single]).max() < 4500
 
 
 def test_context_tells_apart_the_words_of_a_large_vocabulary(spark):
@@ -113,11 +174,10 @@ def test_context_tells_apart_the_words_of_a_large_vocabulary(spark):
     assert np.mean([right.score > swapped.score + 0.3 for right, swapped in zip(rows[::2], rows[1::2])]) > 0.95
 
 
-def test_the_hash_table_grows_with_the_distinct_features(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "MIN_BUCKETS", 1)
-    repetitive, varied = (
-        train_language_model(spark.createDataFrame([(prose(20_000, 0, n_types),)], ["text"]), rounds=1)
-        for n_types in (10, 2000)
-    )
-    n_histories = len(set(pairwise(prose(20_000, 0, 2000).split())))
-    assert len(repetitive["weights"]) < n_histories < len(varied["weights"])
+def test_the_hash_tables_grow_with_the_distinct_examples(spark):
+    def n_buckets(n_types):
+        model = train_language_model(spark.createDataFrame([(prose(20_000, 0, n_types),)] * 3, ["text"]))
+        weights = [np.frombuffer(row.weights, WEIGHT) for row in model.shards.collect()]
+        return sum(2 ** int(of_shard["bits"].max(initial=0)) for of_shard in weights)
+
+    assert n_buckets(10) < 20_000 < n_buckets(2000)

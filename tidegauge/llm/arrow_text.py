@@ -1,7 +1,7 @@
 """Texts inside a task: slices of bounded size, and their words as arrays."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,19 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterato
             yield batch.slice(first, end - first)
 
 
+def runs_by_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of an integer column by which the rows are sorted, and its rows as they stream in."""
+
+    def slices():
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            firsts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+            for first, end in pairwise([*firsts, len(keys)]):
+                yield batch.slice(first, end - first)
+
+    return groupby(slices(), lambda rows: rows[key][0].as_py())
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries end to end, and the offsets at which each begins and the last ends."""
     values = values.cast(pa.large_binary())

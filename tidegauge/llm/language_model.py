@@ -1,364 +1,452 @@
-"""A hashed maximum-entropy language model, trained on a corpus to score its documents.
+"""A hashed maximum-entropy language model that is sharded over the executors, trained on a corpus to score it.
 
-A token's probability is factored by classes (Goodman, "Classes for fast maximum entropy training", 2001), which are
-halved again and again until every training word stands alone (Morin and Bengio, "Hierarchical probabilistic neural
-network language model", 2005)::
+A token's probability is factored by classes (Goodman, "Classes for fast maximum entropy training", 2001)::
 
-    P(word | history) = product over the nodes above the word of P(branch towards the word | node, history)
+    P(word | history) = P(class | history) * P(word | class, history)
 
-Each factor is a two-way softmax over weights of n-gram and skip features of the history, which are hashed into one
-table (Mikolov et al., "Strategies for training large scale neural network language models", 2011). The top classes
-are ranges of the alphabet with about equal numbers of tokens, so they follow scripts and stems, and an unseen word
-has one too. Within them, frequent words have short paths. The smoothed counts give the nodes' biases, so that
-training starts from a unigram model.
+A very frequent word is a class by itself. The others form ranges of the alphabet with about equal numbers of tokens,
+so that classes follow scripts and stems, and an unseen word has one too. Both factors are softmaxes over hashed n-gram
+and skip features of the history (see `tree_softmax`), and start from the unigram model.
 
-Tokens are the words between ASCII white space, with A to Z in lower case, and then one end of text.
+The weights never move. Instead each token becomes one small example per factor, which travels to the shard that holds
+its weights, where the gradients are summed or the probability is worked out:
+
+- The word factor has one shard per range, which also holds that range's part of the vocabulary.
+- The class factor has one shard per class of the previous word. After a very frequent word, the words before that
+  pick one of several. A shard has weights of its own for the skip features.
+
+There are more classes the larger the corpus is, so that a shard's size stays the same. Only the list of classes goes to
+the Spark driver. The model depends on the texts alone, not on their order, their partitions or the cluster.
+
+Tokens are the words between ASCII white space, with A to Z in lower case, and then one end of text. Words are told
+apart by 64-bit hashes.
 """
 
-from math import ceil, log, log10
+from collections.abc import Iterable, Iterator
+from itertools import chain
+from math import ceil, log10
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-from tidegauge.llm.arrow_text import bounded_slices, hash_words, scramble, split_words
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tidegauge.llm.arrow_text import (
+    BATCH_BYTES_OPTION,
+    bounded_slices,
+    bytes_of,
+    hash_words,
+    release_memory,
+    runs_by_key,
+    scramble,
+    split_words,
+    to_binaries,
+)
+from tidegauge.llm.ordering import running_total, write_releasing_shuffles
+from tidegauge.llm.tree_softmax import WEIGHT, Tree, fit_weights, grow_tree, log10_probabilities
 from tidegauge.sources.folders import scratch_folder
 
 END = ""
 SMOOTHING = 0.5
-N_CLASSES = 32
-# What each feature looks at, and how many tokens back.
-FEATURES = (("word", (1,)), ("word", (1, 2)), ("word", (2,)), ("class", (1, 2)), ("class", (3, 4)))
-
-# Even a few features need room, since each has a weight at every node that follows it.
-MIN_BUCKETS = 2**19
-MINIBATCH = 4096
-LEARNING_RATE = 0.1
-MAX_STEP = 2.0
-WEIGHTS_PER_BLOCK = 2**14
+SHARD_TOKENS = 2**19
+# There are at most twice as many classes as this range allows, at 70 bytes each. Beyond it the shards grow instead.
+MIN_CLASSES, MAX_CLASSES = 32, 2**21
 SLICE_BYTES = 2**22
-MAX_FREQUENT_BYTES = 32
-EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# A history holds 32 bits for each of the last two words: the part of the alphabet that it lies in, above its hash.
+HASH_BITS, PART_BITS = 27, 5
+LAST_WORD, LAST_PART = 2**32 - 1, (2**PART_BITS - 1) << HASH_BITS
+# The last word, the parts of the last two, the skip to the word before the last, and both words.
+TEMPLATES = (LAST_WORD, LAST_PART | LAST_PART << 32, LAST_WORD << 32, LAST_WORD | LAST_WORD << 32)
+
+# The outcome is a class or a word's hash. The number is a tally in training, and a place in its batch in scoring.
+EXAMPLE = {
+    "class": np.dtype([("outcome", "<u4"), ("history", "<u8"), ("number", "<u4")]),
+    "word": np.dtype([("outcome", "<u8"), ("history", "<u8"), ("number", "<u4")]),
+}
+WORD = np.dtype([("hash", "<u8"), ("count", "<i8")])
+DOCUMENT = np.dtype([("id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8"), ("n_known", "<i8"), ("gain", "<f8")])
+# What a shard adds to the sums of a row. Only the row's own share has its id. The gain is that of `unigram_gain`.
+SHARE = pa.schema(
+    {"row": "int64", "id": "int64", "n_tokens": "int64", "n_known": "int64", "gain": "double", "score": "double"}
+)
+
+
+class Classes(NamedTuple):
+    """The classes, in alphabetical order. Ranges and single words are also listed apart, for looking a word up."""
+
+    counts: np.ndarray
+    tree: Tree
+    range_starts: np.ndarray
+    class_of_range: np.ndarray
+    single_hashes: np.ndarray
+    class_of_single: np.ndarray
+    alphabet_part: np.ndarray
+    # The class factor's shards after class c lie between entries c and c + 1. The word factor's follow the last.
+    first_shard: np.ndarray
+
+
+class LanguageModel(NamedTuple):
+    """`shards` is a written table of each `shard`'s `words` and `weights`."""
+
+    classes: Classes
+    shards: DataFrame
+    n_types: int
+    n_tokens: int
+    n_bytes: int
+
+
+class Tokens(NamedTuple):
+    """The tokens of some texts end to end, and the offsets between the texts."""
+
+    hashes: np.ndarray
+    classes: np.ndarray
+    is_single: np.ndarray
+    histories: np.ndarray
+    class_shards: np.ndarray
+    offsets: np.ndarray
 
 
 def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens, all tokens as indices into those, and the offsets between the texts."""
+    """The distinct tokens, of which the end is the last, all tokens as indices into those, and the texts' offsets."""
     distinct, words, offsets = split_words(pc.ascii_lower(texts))
     tokens = np.insert(words, offsets[1:], len(distinct))
     return pa.concat_arrays([distinct, pa.array([END], distinct.type)]), tokens, offsets + np.arange(len(offsets))
 
 
-def classify(words: pa.Array, boundaries: list[str]) -> np.ndarray:
-    """The range of the alphabet in which each word lies."""
-    classes = np.zeros(len(words), np.int8)
-    for boundary in boundaries:
-        classes += pc.greater_equal(words, boundary).to_numpy(zero_copy_only=False)
-    return classes
-
-
-def hash_features(hashes: np.ndarray, classes: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each token a column of its features' hashes, given the hashes and classes of the distinct tokens."""
-    history = {"word": hashes[tokens], "class": classes.astype(np.uint64)[tokens] + 1}
-    place_in_text = np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
-    seeds = scramble(np.arange(1, len(FEATURES) + 1, dtype=np.uint64))
-    features = np.repeat(seeds[:, None], len(tokens), axis=1)
-    for hashed, (kind, lags) in zip(features, FEATURES):
-        for lag in lags:
-            hashed[lag:] += history[kind][:-lag] * (place_in_text[lag:] >= lag)
-            hashed[:] = scramble(hashed)
-    return features
-
-
-def to_examples(distinct: pa.Array, tokens: np.ndarray, offsets: np.ndarray, outputs: dict) -> tuple[np.ndarray, dict]:
-    """For each token a column of its features' hashes, and the distinct tokens' paths through the tree, end to end."""
-    hashes, classes = hash_words(distinct), classify(distinct, outputs["boundaries"])
-    at = np.searchsorted(outputs["hashes"], hashes)
-    is_known = at < np.searchsorted(outputs["hashes"], hashes, side="right")
-
-    # All words climb from their leaves together. Those that have reached the root wait there.
-    levels = [outputs["branch_to_leaf"][np.where(is_known, at, len(outputs["hashes"]) + classes.astype(np.int64))]]
-    while (levels[-1] >= 0).any():
-        levels.append(outputs["branch_to_node"][np.maximum(levels[-1], 0) >> 1])
-    climbed = np.stack(levels, axis=1)
-    branches, lengths = climbed[climbed >= 0], (climbed >= 0).sum(axis=1)
-    paths = {"branches": branches, "lengths": lengths, "ends": np.cumsum(lengths)}
-    return hash_features(hashes, classes, tokens, offsets), paths
-
-
-def predict(
-    weights: np.ndarray, outputs: dict, features: np.ndarray, tokens: np.ndarray, paths: dict
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each node on the tokens' paths: its token, its weights' places, the side taken, and the log odds of side 1.
-
-    A feature's weights for all nodes stand in a row, which begins at the bucket that its hash names.
-    """
-    lengths = paths["lengths"][tokens]
-    token_of = np.repeat(np.arange(len(tokens)), lengths)
-    branches = paths["branches"].take((paths["ends"][tokens] - np.cumsum(lengths))[token_of] + np.arange(len(token_of)))
-    nodes, sides = branches >> 1, (branches & 1).astype(np.float32)
-
-    buckets = features % (len(weights) - len(outputs["bias"]))
-    places = np.repeat(buckets.astype(np.int64), lengths, axis=1)
-    places += nodes
-    return token_of, places, sides, weights.take(places).sum(axis=0) + outputs["bias"].take(nodes)
-
-
-def count_tokens(texts: DataFrame) -> DataFrame:
-    """Every distinct `token` of the texts and its `count`, in a written table."""
-    spark = texts.sparkSession
+def sort_keys(words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+    """Keys that order words by their first three bytes and then by chance, so that any prefix can be split."""
+    data, offsets = bytes_of(words)
+    data, keys = np.append(data, np.zeros(3, np.uint8)), np.zeros(len(words), np.int64)
+    for place in range(3):
+        keys = keys << 8 | data[offsets[:-1] + place] * (np.diff(offsets) > place)
+    return keys << 39 | (hashes >> 25).view(np.int64)
+
+
+def describe_tokens(texts: pa.Array, classes: Classes) -> Tokens:
+    """What the model needs to know of every token. A text is taken to follow ends of texts."""
+    distinct, tokens, offsets = tokenise(texts)
+    hashes = hash_words(distinct)
+    class_of = classes.class_of_range[np.searchsorted(classes.range_starts, sort_keys(distinct, hashes), "right") - 1]
+    single = pc.index_in(hashes, pa.array(classes.single_hashes)).fill_null(-1).to_numpy()
+    is_single = single >= 0
+    class_of[is_single] = classes.class_of_single[single[is_single]]
+
+    def shifted(later: np.ndarray) -> np.ndarray:
+        earlier = np.roll(later, 1)
+        earlier[offsets[:-1]] = len(distinct) - 1
+        return earlier
+
+    tokens = tokens.astype(np.int64)
+    last = shifted(tokens)
+    second = shifted(last)
+    signatures = classes.alphabet_part[class_of] << HASH_BITS | hashes & (2**HASH_BITS - 1)
+    histories = signatures.take(second) << 32 | signatures.take(last)
+
+    class_shards, n_shards = classes.first_shard[class_of].take(last), np.diff(classes.first_shard)[class_of]
+    split = np.flatnonzero((n_shards > 1).take(last))
+    second, third = second[split], shifted(second)[split]
+    choice = scramble(hashes[second] + 3 * hashes[third] * (n_shards[second] > 1)) >> 1
+    class_shards[split] += choice.view(np.int64) % n_shards[last[split]]
+    return Tokens(hashes.take(tokens), class_of.take(tokens), is_single.take(tokens), histories, class_shards, offsets)
+
+
+def to_examples(tokens: Tokens, classes: Classes, factor: str, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens' examples for one factor, and the shard of each. A word that is a class has no word factor."""
+    if factor == "class":
+        chosen, outcomes, shards = slice(None), tokens.classes, tokens.class_shards
+    else:
+        chosen = np.flatnonzero(~tokens.is_single)
+        outcomes, shards = tokens.hashes[chosen], classes.first_shard[-1] + tokens.classes[chosen]
+    examples = np.empty(len(shards), EXAMPLE[factor])
+    examples["outcome"], examples["history"], examples["number"] = outcomes, tokens.histories[chosen], numbers[chosen]
+    return examples, shards
+
+
+def to_blocks(examples: np.ndarray, shards: np.ndarray) -> dict:
+    """One `block` of examples per `shard`, in their given order."""
+    encoded = pa.array(shards).dictionary_encode()
+    which = encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
+    in_blocks = examples.take(np.argsort(which, kind="stable"))
+    return {"shard": encoded.dictionary, "block": to_binaries(in_blocks, np.append(0, np.cumsum(np.bincount(which))))}
+
+
+def example_keys(examples: np.ndarray, shards: np.ndarray | int = 0) -> np.ndarray:
+    """A 64-bit hash of each example's shard, outcome and history."""
+    return scramble(examples["history"] + scramble(examples["outcome"] + (np.uint64(shards) << 32)))
+
+
+def merge_equal(examples: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first example with each key, now with the total tally of all of them, and its place."""
+    numbered = pa.array(keys).dictionary_encode().indices.to_numpy()
+    places = np.flatnonzero(np.diff(np.maximum.accumulate(numbered), prepend=-1))
+    merged = examples.take(places)
+    merged["number"] = np.bincount(numbered, examples["number"])
+    return merged, places
+
+
+def in_portions(rows: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about `max_bytes`."""
+    pending, n_bytes = [], 0
+    for batch in rows:
+        pending.append(batch)
+        if (n_bytes := n_bytes + batch.nbytes) >= max_bytes:
+            yield pa.concat_batches(pending)
+            pending, n_bytes = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def word_tree(words: np.ndarray) -> Tree:
+    """The tree over a range's words, from the most frequent down, and a last leaf for any unseen word."""
+    return grow_tree(np.append(words["count"], 0) + SMOOTHING)
+
+
+def leaves_of(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The leaf of each word in its range's tree."""
+    found = pc.index_in(np.ascontiguousarray(hashes), pa.array(words["hash"].copy()))
+    return found.fill_null(len(words)).to_numpy().astype(np.int64)
+
+
+def fit_shard(blocks: Iterable[pa.RecordBatch], factor: str, classes: Classes) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's words and weights. Repeated examples are merged as they arrive, so they take no memory."""
+    examples = np.empty(0, [("outcome", "<u8"), ("history", "<u8"), ("number", "<i8")])
+    for portion in in_portions(blocks, 2 * SHARD_TOKENS * EXAMPLE[factor].itemsize):
+        arrived = bytes_of(portion["block"])[0].view(EXAMPLE[factor]).astype(examples.dtype)
+        examples = np.concatenate([examples, arrived]) if len(examples) else arrived
+        keys = example_keys(examples)
+        examples, places = merge_equal(examples, keys)
+    # In an order that the examples alone decide, the sums round alike however the blocks came.
+    examples = examples.take(np.argsort(keys[places]))
+
+    words, tree, leaves = np.empty(0, WORD), classes.tree, examples["outcome"].astype(np.int64)
+    if factor == "word":
+        encoded = pa.array(examples["outcome"].copy()).dictionary_encode()
+        words = np.empty(len(encoded.dictionary), WORD)
+        words["hash"], words["count"] = encoded.dictionary, np.bincount(encoded.indices.to_numpy(), examples["number"])
+        words = words[np.lexsort((words["hash"], -words["count"]))]
+        tree, leaves = word_tree(words), leaves_of(examples["outcome"], words)
+    return words, fit_weights(tree, leaves, examples["history"], examples["number"], TEMPLATES)
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """The `hash`, sort `key` and `count` of every distinct token of the texts, in a written table."""
 
     def count_slices(batches):
         for batch in bounded_slices(batches, 4 * SLICE_BYTES):
             distinct, tokens, _ = tokenise(batch["text"])
-            yield pa.record_batch({"token": distinct, "count": np.bincount(tokens)})
-
-    folder = scratch_folder(spark, "vocabulary")
-    counts = texts.mapInArrow(count_slices, "token string, count long")
-    counts.groupBy("token").agg(F.sum("count").alias("count")).write.parquet(folder)
-    return spark.read.parquet(folder)
+            hashes = hash_words(distinct)
+            keys = sort_keys(distinct, hashes)
+            yield pa.record_batch({"hash": hashes.view(np.int64), "key": keys, "count": np.bincount(tokens)})
+
+    folder = scratch_folder(texts.sparkSession, "vocabulary")
+    counts = texts.mapInArrow(count_slices, "hash long, key long, count long")
+    write_releasing_shuffles(counts.groupBy("hash", "key").agg(F.sum("count").alias("count")), folder)
+    return texts.sparkSession.read.parquet(folder)
+
+
+def choose_classes(vocabulary: DataFrame, n_tokens: int) -> Classes:
+    """Classes of at most about `SHARD_TOKENS` tokens, unless they are a single word."""
+    per_class = max(1, ceil(n_tokens / min(max(n_tokens / SHARD_TOKENS, MIN_CLASSES), MAX_CLASSES)))
+    is_single = 2 * F.col("count") >= per_class
+    singles = vocabulary.where(is_single).toArrow()
+    ranges = (
+        running_total(vocabulary.where(~is_single).select("key", "count"), ["key"], F.col("count"))
+        .groupBy(F.floor(F.col("total_before") / per_class))
+        .agg(F.min("key").alias("key"), F.sum("count").alias("count"), F.count("*").alias("n_words"))
+        .toArrow()
+    )
+    return arrange_classes(singles, ranges)
+
+
+def arrange_classes(singles: pa.Table, ranges: pa.Table) -> Classes:
+    """Number the single words and the ranges in one order, and grow the tree over them."""
+    ranges = ranges.sort_by("key") if len(ranges) else pa.table({"key": [0], "count": [0], "n_words": [0]})
+    keys, counts = (np.append(ranges[name], singles[name].to_numpy()) for name in ("key", "count"))
+    mass = counts + SMOOTHING * np.append(ranges["n_words"].to_numpy() + 1, np.ones(len(singles)))
+    n_shards = np.append(np.ones(len(ranges), np.int64), -(-counts[len(ranges) :] // SHARD_TOKENS))
+    order = np.lexsort((mass, keys))
+    class_of, mass = np.argsort(order), mass[order]
+    return Classes(
+        counts=counts[order],
+        tree=grow_tree(mass),
+        range_starts=np.append(0, keys[1 : len(ranges)]),
+        class_of_range=class_of[: len(ranges)],
+        single_hashes=singles["hash"].to_numpy().view(np.uint64),
+        class_of_single=class_of[len(ranges) :],
+        alphabet_part=((np.cumsum(mass) - mass / 2) / mass.sum() * 2**PART_BITS).astype(np.uint64),
+        first_shard=np.append(0, np.cumsum(n_shards[order])),
+    )
 
 
-def grow_tree(classes: np.ndarray, mass: np.ndarray) -> dict:
-    """A binary tree over leaves with these classes and smoothed counts, and the log odds of each node's two sides.
+def train_factor(texts: DataFrame, shared_classes: Broadcast, factor: str) -> DataFrame:
+    """The shards of one factor. Each batch sends a shard one block, in which a repeated example takes one place."""
 
-    A node halves its classes or, within one class, the mass of its leaves in order of frequency. Branch `2 * n + side`
-    leaves node `n`, and the branch to the root, node 0, is -1.
-    """
-    order = np.lexsort((-mass, classes))
-    classes, running = classes[order], np.append(0, np.cumsum(mass[order]))
-    centres = (running[:-1] + running[1:]) / 2
-
-    branch_to_leaf, branch_to_node, bias = np.empty(len(order), np.int64), [], []
-    first, end, branch = np.array([0]), np.array([len(order)]), np.array([-1])
-    while len(branch):
-        is_leaf = end - first == 1
-        branch_to_leaf[order[first[is_leaf]]] = branch[is_leaf]
-        first, end, branch = first[~is_leaf], end[~is_leaf], branch[~is_leaf]
-
-        lowest, highest = classes[first], classes[end - 1]
-        by_class = np.searchsorted(classes, (lowest + highest + 1) // 2)
-        by_mass = np.searchsorted(centres, (running[first] + running[end]) / 2).clip(first + 1, end - 1)
-        cut = np.where(lowest < highest, by_class, by_mass)
-
-        nodes = sum(map(len, branch_to_node)) + np.arange(len(branch))
-        branch_to_node.append(branch)
-        bias.append(np.log((running[end] - running[cut]) / (running[cut] - running[first])))
-        first, end, branch = np.append(first, cut), np.append(cut, end), np.append(2 * nodes, 2 * nodes + 1)
-    return {
-        "branch_to_leaf": branch_to_leaf,
-        "branch_to_node": np.concatenate(branch_to_node),
-        "bias": np.concatenate(bias).astype(np.float32),
-    }
-
-
-def choose_outputs(vocabulary: DataFrame, frequent: pa.Table) -> dict:
-    """The classes' boundaries, the sorted hashes of all words, and the tree.
-
-    The tree's leaves are the words in that order, and then one unseen word for each class.
-    """
-    frequent = frequent.sort_by("token")
-    counts = frequent["count"].to_numpy()
-    equal_shares = np.arange(1, N_CLASSES) * counts.sum() / N_CLASSES
-    firsts = np.unique(np.searchsorted(np.cumsum(counts), equal_shares, side="right"))
-    firsts = firsts[firsts < len(counts)]
-    boundaries = frequent["token"].take(firsts).to_pylist()
-
-    def describe(batches):
-        for batch in batches:
-            hashes, classes = hash_words(batch["token"]), classify(batch["token"], boundaries)
-            yield pa.record_batch({"hash": hashes.view(np.int64), "class": classes, "count": batch["count"]})
-
-    words = vocabulary.mapInArrow(describe, "hash long, class byte, count long").toArrow()
-    hashes = words["hash"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    unseen = np.arange(len(boundaries) + 1)
-    classes = np.append(words["class"].to_numpy()[order], unseen)
-    mass = np.append(words["count"].to_numpy()[order], np.zeros(len(unseen))) + SMOOTHING
-    return {"boundaries": boundaries, "hashes": hashes[order], **grow_tree(classes, mass)}
-
-
-def count_features(texts: DataFrame, boundaries: list[str]) -> int:
-    """The number of distinct features in the texts, to about one percent."""
-
-    def distinct_in_slices(batches):
+    def send(batches):
         for batch in bounded_slices(batches, SLICE_BYTES):
-            distinct, tokens, offsets = tokenise(batch["text"])
-            for hashed in hash_features(hash_words(distinct), classify(distinct, boundaries), tokens, offsets):
-                yield pa.record_batch({"feature": pc.unique(hashed.view(np.int64))})
+            tokens = describe_tokens(batch["text"], shared_classes.value)
+            examples, shards = to_examples(tokens, shared_classes.value, factor, np.ones_like(tokens.classes))
+            examples, places = merge_equal(examples, example_keys(examples, shards))
+            yield pa.record_batch(to_blocks(examples, shards.take(places)))
 
-    features = texts.mapInArrow(distinct_in_slices, "feature long")
-    return features.agg(F.hll_sketch_estimate(F.hll_sketch_agg("feature", 14))).first()[0]
+    def fit(batches):
+        for shard, blocks in runs_by_key(batches, "shard"):
+            words, weights = fit_shard(blocks, factor, shared_classes.value)
+            release_memory()
+            yield pa.record_batch({"shard": [shard], "words": [words.tobytes()], "weights": [weights.tobytes()]})
 
+    blocks = texts.mapInArrow(send, "shard long, block binary").repartition("shard").sortWithinPartitions("shard")
+    return blocks.mapInArrow(fit, "shard long, words binary, weights binary")
 
-def train_round(texts: DataFrame, outputs: dict, weights: np.ndarray, rate: float, n_replicas: int) -> np.ndarray:
-    """Let each replica descend from `weights` on its share of the texts, and return the mean of the results.
 
-    A step follows the gradient of the log likelihood, which touches only the nodes on the path of the true word.
-    """
-    spark = texts.sparkSession
-    start = spark.sparkContext.broadcast((weights, outputs))
-
-    def descend(batches):
-        initial, tree = start.value
-        # Unpickling gives an array a dtype object of its own, with which `np.add.at` takes a far slower path.
-        replica = initial.view(np.float32).copy()
-        visits = np.zeros(len(replica), np.uint32)
-        random, n_tokens = np.random.default_rng(0), 0
-        for batch in bounded_slices(batches, SLICE_BYTES):
-            distinct, tokens, offsets = tokenise(batch["text"])
-            features, paths = to_examples(distinct, tokens, offsets, tree)
-            n_tokens += len(tokens)
-            for chosen in np.array_split(random.permutation(len(tokens)), ceil(len(tokens) / MINIBATCH)):
-                _, places, sides, logits = predict(replica, tree, features.take(chosen, axis=1), tokens[chosen], paths)
-                error = sides - (1 + np.tanh(logits / 2)) / 2
-
-                # A weight slows down as it learns, and one minibatch can move it only so far.
-                before = visits.take(places)
-                np.add.at(visits, places.ravel(), np.uint32(1))
-                hits = (visits.take(places) - before).astype(np.float32)
-                step = np.minimum(rate / np.sqrt(1 + before.astype(np.float32) / 64), MAX_STEP / hits)
-                np.add.at(replica, places.ravel(), (step * error).ravel())
-        if n_tokens:
-            for offset in range(0, len(replica), WEIGHTS_PER_BLOCK):
-                block = slice(offset, offset + WEIGHTS_PER_BLOCK)
-                # Changes travel in half precision, which rounds far less than the replicas disagree.
-                change = (replica[block] - initial[block]).astype(np.float16).tobytes()
-                yield pa.record_batch({"offset": [offset], "change": [change], "n_tokens": [n_tokens]})
-
-    def average(block: pa.Table) -> pa.Table:
-        changes = np.array([np.frombuffer(change, np.float16) for change in block["change"].to_pylist()], np.float32)
-        mean = np.average(changes, axis=0, weights=block["n_tokens"].to_numpy())
-        return pa.table({"offset": block["offset"][:1], "change": [mean.astype(np.float16).tobytes()]})
-
-    # The shuffle holds every replica. Spark would keep its files until a garbage collection.
-    cleanup = spark.conf.get(EAGER_SHUFFLE_CLEANUP)
-    spark.conf.set(EAGER_SHUFFLE_CLEANUP, "true")
-    try:
-        averaged = (
-            texts.coalesce(n_replicas)
-            .mapInArrow(descend, "offset long, change binary, n_tokens long")
-            .groupBy("offset")
-            .applyInArrow(average, "offset long, change binary")
-            .toArrow()
-        )
-    finally:
-        spark.conf.set(EAGER_SHUFFLE_CLEANUP, cleanup)
-    start.destroy()
-    changes = np.frombuffer(b"".join(averaged.sort_by("offset")["change"].to_pylist()), np.float16)
-    return weights + changes if len(changes) else weights
-
-
-def train_language_model(
-    docs: DataFrame,
-    rounds: int = 3,
-    max_replicas: int = 1024,
-    max_frequent: int = 2**22,
-    text_col: str = "text",
-) -> dict:
-    """A model trained by one pass of stochastic gradient descent over every token of `docs`.
-
-    The pass has `rounds` parts. In each, one replica of the model per core learns from its own texts, and the replicas
-    are then averaged block by block (McDonald et al., "Distributed training strategies for the structured perceptron",
-    2010). The hash table has a bucket for each distinct feature, and the tree a leaf for each distinct word. Both grow
-    with the corpus, by 4 bytes a feature and 32 a word, and must fit the memory of the Spark driver and of each task.
-
-    The words' spellings stay a table. At most `max_frequent` of them are also held on the Spark driver. A null text
-    counts as an empty one, repeated rows count each time, and without rows every word is unseen.
+def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
+    """A model of every token of `docs`, with every word and every feature. The texts are read three times.
+
+    Texts of any length count whole, and take a task about forty times their size in memory. A null text counts as an
+    empty one, repeated rows count each time, and without rows every word is unseen.
     """
+    spark = docs.sparkSession
+    spark.conf.set(BATCH_BYTES_OPTION, 2 * SLICE_BYTES)
     texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
-    vocabulary = count_tokens(texts)
-    n_types, n_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    is_frequent = (F.col("count") >= n_tokens / max_frequent) & (F.octet_length("token") <= MAX_FREQUENT_BYTES)
-    frequent = vocabulary.where(is_frequent).toArrow()
-    outputs = choose_outputs(vocabulary, frequent)
-
-    n_buckets = max(count_features(texts, outputs["boundaries"]), MIN_BUCKETS)
-    n_replicas = min(docs.sparkSession.sparkContext.defaultParallelism, max_replicas)
-    weights = np.zeros(n_buckets + len(outputs["bias"]), np.float32)
-    for part in range(rounds):
-        in_part = F.pmod(F.xxhash64("text"), F.lit(rounds)) == part
-        weights = train_round(texts.where(in_part), outputs, weights, LEARNING_RATE / (1 + part), n_replicas)
-    return {
-        "vocabulary": vocabulary,
-        "n_types": n_types,
-        "n_tokens": n_tokens,
-        "frequent": frequent,
-        "outputs": outputs,
-        "weights": weights,
-    }
-
-
-def score_documents(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of `docs`: its id, `n_tokens`, `n_known`, `base_score` and `score`.
+    vocabulary = count_words(texts)
+    n_types, n_tokens = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    classes = choose_classes(vocabulary, n_tokens)
+
+    folder, shared_classes = scratch_folder(spark, "language-model"), spark.sparkContext.broadcast(classes)
+    for factor in EXAMPLE:
+        write_releasing_shuffles(train_factor(texts, shared_classes, factor), folder)
+    return LanguageModel(classes, spark.read.parquet(folder), n_types, n_tokens, size_of(texts))
+
+
+def size_of(texts: DataFrame) -> int:
+    """The bytes of the texts, and one for the end of each."""
+    return texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 1))).first()[0]
+
+
+def unigram_gain(counts: np.ndarray) -> np.ndarray:
+    """By how much the log10 probability of words with these counts exceeds that of an unseen one."""
+    return np.log10(1 + counts / SMOOTHING)
+
+
+def score_requests(batches: Iterable[pa.RecordBatch], classes: Classes, n_copies: int) -> Iterator[pa.RecordBatch]:
+    """The blocks of examples of each batch of texts and, under a negative number, the block of its documents."""
+    first_row = TaskContext.get().partitionId() << 33
+    for number, batch in enumerate(bounded_slices(batches, SLICE_BYTES), TaskContext.get().partitionId()):
+        tokens = describe_tokens(batch["text"], classes)
+        documents, starts = np.empty(len(batch), DOCUMENT), tokens.offsets[:-1]
+        documents["id"], documents["has_id"] = batch["id"].fill_null(0), batch["id"].is_valid().to_numpy(False)
+        documents["n_tokens"] = np.diff(tokens.offsets)
+        documents["n_known"] = np.add.reduceat(tokens.is_single, starts, dtype=np.int64)
+        documents["gain"] = np.add.reduceat(unigram_gain(classes.counts)[tokens.classes] * tokens.is_single, starts)
+
+        places = np.repeat(np.arange(len(batch)), documents["n_tokens"])
+        blocks = [pa.record_batch(to_blocks(*to_examples(tokens, classes, factor, places))) for factor in EXAMPLE]
+        blocks.append(pa.record_batch({"shard": [-1 - number], "block": [documents.tobytes()]}))
+        for block in blocks:
+            copy = block["shard"].to_numpy() * n_copies + number % n_copies
+            yield pa.record_batch({"copy": copy, "first_row": np.full(len(copy), first_row), "block": block["block"]})
+        first_row += len(batch)
+
+
+def answer_requests(rows: Iterator[pa.RecordBatch], shard: int, classes: Classes) -> Iterator[pa.RecordBatch]:
+    """What one shard adds to the sums of each `row` that asks it. Its own row comes first, if it was ever trained."""
+    head, words, weights = next(rows), np.empty(0, WORD), np.empty(0, WEIGHT)
+    if head["weights"][0].is_valid:
+        words = np.frombuffer(head["words"][0].as_py(), WORD)
+        weights = np.frombuffer(head["weights"][0].as_py(), WEIGHT)
+        head = head.slice(1)
+    factor = "word" if shard >= classes.first_shard[-1] else "class"
+    tree = word_tree(words) if factor == "word" else classes.tree
+
+    requests = (batch.select(["first_row", "block"]) for batch in chain([head], rows) if len(batch))
+    for portion in in_portions(requests, SHARD_TOKENS * EXAMPLE[factor].itemsize):
+        data, offsets = bytes_of(portion["block"])
+        examples = data.view(EXAMPLE[factor])
+        row = np.repeat(portion["first_row"].to_numpy(), np.diff(offsets) // examples.itemsize) + examples["number"]
+        starts = np.flatnonzero(np.diff(row, prepend=-1))
+        n_known, gain = np.zeros(len(starts), np.int64), np.zeros(len(starts))
+        if factor == "word":
+            leaves = leaves_of(examples["outcome"], words)
+            n_known = np.add.reduceat(leaves < len(words), starts, dtype=np.int64)
+            gain = np.add.reduceat(np.append(unigram_gain(words["count"]), 0).take(leaves), starts)
+        else:
+            leaves = examples["outcome"].astype(np.int64)
+        score = np.add.reduceat(log10_probabilities(tree, weights, leaves, examples["history"], TEMPLATES), starts)
+        yield to_shares(row=row[starts], n_known=n_known, gain=gain, score=score)
+
+
+def document_shares(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents' own share of their sums, which also names them."""
+    for batch in rows:
+        for first_row, block in zip(batch["first_row"].to_pylist(), batch["block"].to_pylist()):
+            documents = np.frombuffer(block, DOCUMENT)
+            columns = {name: documents[name].copy() for name in ("n_tokens", "n_known", "gain")}
+            ids = pa.array(documents["id"].copy(), mask=~documents["has_id"])
+            yield to_shares(row=first_row + np.arange(len(ids)), id=ids, **columns)
+
+
+def to_shares(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """Shares of the documents' sums, with null for those to which they add nothing."""
+    return pa.record_batch({field.name: pa.nulls(len(columns["row"]), field.type) for field in SHARE} | columns)
+
+
+def answer_shards(batches: Iterable[pa.RecordBatch], classes: Classes, n_copies: int) -> Iterator[pa.RecordBatch]:
+    """The shares of all the shards in a task, added up per document before they are shuffled."""
+    shares = chain.from_iterable(
+        document_shares(rows) if copy < 0 else answer_requests(rows, copy // n_copies, classes)
+        for copy, rows in runs_by_key(batches, "copy")
+    )
+    for portion in in_portions(shares, 4 * SLICE_BYTES):
+        by_row = pa.table(portion).group_by("row", use_threads=False)
+        sums = by_row.aggregate([(name, "sum") for name in SHARE.names[1:]])
+        yield from sums.rename_columns(SHARE.names).to_batches()
+
+
+def score_documents(
+    docs: DataFrame, model: LanguageModel, passes: int = 3, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row per row of `docs`: its integer id, `n_tokens`, `n_known`, `base_score` and `score`.
 
     `score` is the model's log10 probability of the whole text, and `base_score` is that of a unigram model which adds
-    one half to every count. `n_known` counts the tokens seen in training.
+    one half to every count. `n_known` counts the tokens seen in training. The examples take about four times the
+    texts' bytes, so they are shuffled in several `passes`. That changes no result.
 
-    A null or empty text is one end token. The id is only passed on, so it may be null or repeated. Other columns are
-    ignored, and an empty table gives an empty result.
+    Texts of any length are scored whole. A null or empty text is one end token. The id is only passed on, so it may be
+    null or repeated. Other columns are ignored, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model["weights"], model["outputs"], model["frequent"].combine_chunks()))
+    spark.conf.set(BATCH_BYTES_OPTION, SLICE_BYTES)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    shared_classes = spark.sparkContext.broadcast(model.classes)
+
+    # A corpus that is much larger than the training texts is shared among several copies of each shard.
+    n_copies = max(1, ceil(size_of(texts) / passes / max(model.n_bytes, MIN_CLASSES * SHARD_TOKENS)))
+    copy = F.explode(F.sequence(F.col("shard") * n_copies, (F.col("shard") + 1) * n_copies - 1))
+    copies = model.shards.select(copy.alias("copy"), "words", "weights")
+
+    folder = scratch_folder(spark, "likelihoods")
+    for number in range(passes):
+        requests = texts.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).mapInArrow(
+            lambda batches: score_requests(batches, shared_classes.value, n_copies),
+            "copy long, first_row long, block binary",
+        )
+        totals = (
+            requests.unionByName(copies, allowMissingColumns=True)
+            .repartition("copy")
+            .sortWithinPartitions("copy", F.asc_nulls_first("first_row"))
+            .mapInArrow(lambda rows: answer_shards(rows, shared_classes.value, n_copies), from_arrow_schema(SHARE))
+            .groupBy("row")
+            .agg(*[F.sum(name).alias(name) for name in SHARE.names[1:]])
+        )
+        write_releasing_shuffles(totals.drop("row"), folder)
 
-    def score_slices(batches):
-        weights, outputs, frequent = shared.value
-        for batch in bounded_slices(batches, SLICE_BYTES):
-            distinct, tokens, offsets = tokenise(batch["text"])
-            features, paths = to_examples(distinct, tokens, offsets, outputs)
-
-            score = np.zeros(len(tokens))
-            for first in range(0, len(tokens), MINIBATCH):
-                chosen = slice(first, first + MINIBATCH)
-                token_of, _, sides, logits = predict(weights, outputs, features[:, chosen], tokens[chosen], paths)
-                against = (1 - 2 * sides) * logits
-                surprise = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
-                score[chosen] -= np.bincount(token_of, surprise, len(tokens[chosen])) / log(10)
-
-            counts = frequent["count"].take(pc.index_in(distinct, frequent["token"])).fill_null(0).to_numpy()
-            is_rare = (counts == 0)[tokens]
-            rare_offsets = np.append(0, np.cumsum(is_rare))[offsets]
-            yield pa.record_batch(
-                {
-                    "id": batch["id"],
-                    "n_tokens": np.diff(offsets),
-                    "n_frequent": np.diff(offsets - rare_offsets),
-                    "score": np.add.reduceat(score, offsets[:-1]),
-                    "frequent_gain": np.add.reduceat(np.log10(1 + counts / SMOOTHING)[tokens], offsets[:-1]),
-                    "rare_tokens": pa.ListArray.from_arrays(rare_offsets, distinct.take(tokens[is_rare])),
-                }
-            )
-
-    sums = StructType.fromDDL(
-        "n_tokens long, n_frequent long, score double, frequent_gain double, rare_tokens array<string>"
-    )
-    folder = scratch_folder(spark, "partial-scores")
-    (
-        docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-        .mapInArrow(score_slices, StructType([StructField("id", docs.schema[id_col].dataType), *sums]))
-        .withColumn("row_number", F.monotonically_increasing_id())
-        .write.parquet(folder)
-    )
-    partial = spark.read.parquet(folder)
-
-    # The counts of the other tokens come from a join. No key of it is hot, since the frequent tokens are done.
-    rare = (
-        partial.select("row_number", F.explode("rare_tokens").alias("token"))
-        .join(model["vocabulary"], "token")
-        .groupBy("row_number")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("rare_gain"))
-    )
-    gain = F.col("frequent_gain") + F.coalesce("rare_gain", F.lit(0.0))
-    unseen_unigram = log10(SMOOTHING / (model["n_tokens"] + SMOOTHING * (model["n_types"] + 1)))
-    return partial.join(rare, "row_number", "left").select(
-        F.col("id").alias(id_col),
-        "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (F.col("n_tokens") * unseen_unigram + gain).alias("base_score"),
-        "score",
-    )
+    unseen_unigram = log10(SMOOTHING / (model.n_tokens + SMOOTHING * (model.n_types + 1)))
+    base_score = (F.col("n_tokens") * unseen_unigram + F.col("gain")).alias("base_score")
+    return spark.read.parquet(folder).select(F.col("id").alias(id_col), "n_tokens", "n_known", base_score, "score")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,7 +454,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
     model = train_language_model(docs.where(~held_out))
-    train_tokens = F.lit(model["n_tokens"]).cast("long").alias("train_tokens")
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )

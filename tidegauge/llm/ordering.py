@@ -1,4 +1,4 @@
-"""Prefix sums over a table of any size."""
+"""Prefix sums over a table of any size, and writes that leave no shuffle files behind."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 
 from tidegauge.sources.folders import scratch_folder
 
+EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def write_releasing_shuffles(rows: DataFrame, folder: str) -> None:
+    """Add the rows to a table, and then free their shuffles' files, which Spark keeps until a garbage collection."""
+    conf = rows.sparkSession.conf
+    before = conf.get(EAGER_SHUFFLE_CLEANUP)
+    conf.set(EAGER_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(folder, mode="append")
+    finally:
+        conf.set(EAGER_SHUFFLE_CLEANUP, before)
+
 
 def running_total(rows: DataFrame, order: Sequence[str | Column], amount: Column) -> DataFrame:
     """Add `total_before`, the sum of the non-null integer `amount` over all rows that sort earlier.
