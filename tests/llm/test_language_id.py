@@ -4,12 +4,13 @@ from math import log2
 import numpy as np
 import pytest
 
-from tests.llm.documents import odd_documents, write_documents
+from tests.llm.documents import huge_text, odd_documents, write_documents
 from tidegauge.llm import language_id
 from tidegauge.llm.language_id import (
     MAX_CONTEXT,
-    code_lengths,
+    code_nodes,
     document_languages,
+    frequent_costs,
     identify_languages,
     train_context_trees,
 )
@@ -52,35 +53,38 @@ def plain_code_length(training, text):
     return bits
 
 
-def test_code_lengths_equal_those_of_a_plain_coder(spark, monkeypatch):
+@pytest.mark.parametrize("max_shared_bytes", [0, 500, 2**20], ids=["all-joined", "some-joined", "all-shared"])
+def test_code_lengths_equal_those_of_a_plain_coder(spark, monkeypatch, max_shared_bytes):
     monkeypatch.setattr(language_id, "SLICE_BYTES", 20)
+    monkeypatch.setattr(language_id, "SHARD_NODES", 10)
     trees = train_context_trees(spark.createDataFrame(TRAINING, ["lang", "text"]).coalesce(1))
-    assert sorted(trees) == ["de", "en"]
+    assert trees.languages == ["de", "en"] and trees.n_shards > 5
 
     texts = ["the other thing sat", "a", "die Matte saß dort", "Ωμέγα then", "und the"]
     docs = spark.createDataFrame(list(enumerate(texts)), ["doc_id", "text"]).coalesce(1)
-    for row, text in zip(sorted(identify_languages(docs, trees).collect()), texts, strict=True):
-        bits = {lang: plain_code_length([seen for of, seen in TRAINING if of == lang], text) for lang in trees}
+    for row, text in zip(sorted(identify_languages(docs, trees, max_shared_bytes).collect()), texts, strict=True):
+        bits = {lang: plain_code_length([seen for of, seen in TRAINING if of == lang], text) for lang in ("de", "en")}
         assert row.lang_pred == min(bits, key=bits.get) and row.code_bits == pytest.approx(min(bits.values()))
         assert row.score == pytest.approx(2**-row.code_bits / sum(2**-length for length in bits.values()))
 
 
-@pytest.mark.parametrize("bound", [{}, {"max_nodes": 2000}], ids=["unbounded", "within-the-bound"])
-def test_rare_contexts_in_much_text_are_coded_exactly(spark, bound):
+def test_rare_contexts_in_much_text_are_coded_exactly(spark):
     # Sentences made up for the test.
     rare = "quiz the jumpy fox"
     training = ["the cat sat on the mat " * 40_000, rare]
-    trees = train_context_trees(spark.createDataFrame([("en", text) for text in training], ["lang", "text"]), **bound)
+    trees = train_context_trees(spark.createDataFrame([("en", text) for text in training], ["lang", "text"]))
     (row,) = identify_languages(spark.createDataFrame([(1, rare)], ["doc_id", "text"]), trees).collect()
     assert row.code_bits == pytest.approx(plain_code_length(training, rare))
 
 
-def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark, corpus_dir):
-    trees = train_context_trees(spark.read.parquet(f"{corpus_dir}/documents.parquet"), max_nodes=20_000)
-    assert sum(len(tree["nodes"]) for tree in trees.values()) <= 20_000
-    for context in (b" the", b"tion", b"qqqq", b"xx e"):
-        every_byte = int.from_bytes(b"\x01" + context + b"\x00") + np.arange(256)
-        assert all(np.exp2(-code_lengths(tree, every_byte)).sum() == pytest.approx(1) for tree in trees.values())
+def test_the_sharded_trees_are_distributions_and_what_is_shared_is_bounded(spark, corpus_dir):
+    trees = train_context_trees(spark.read.parquet(f"{corpus_dir}/documents.parquet"))
+    assert 20_000 < sum(part.nbytes for part in frequent_costs(trees, 100_000)) <= 100_000 < trees.seen.count() * 8
+
+    contexts = [int.from_bytes(b"\x01" + context) for context in (b" the", b"tion", b"qqqq", b"xx e")]
+    nodes = spark.createDataFrame([(context << 8 | byte,) for context in contexts for byte in range(256)], "node long")
+    bits = np.array([row.bits for row in sorted(code_nodes(nodes, trees).collect())])
+    assert np.exp2(-bits).reshape(len(contexts), 256, -1).sum(axis=1) == pytest.approx(1)
 
 
 def test_held_out_accuracy(spark, corpus_dir, corpus):
@@ -91,9 +95,10 @@ def test_held_out_accuracy(spark, corpus_dir, corpus):
 
 
 UNLABELLED = [{"doc_id": 1, "text": "words"}]
+ODD = [*odd_documents(), {"doc_id": 12, "text": "1 + 2²"}, {"doc_id": 13, "text": huge_text(), "lang": "en"}]
 
 
-@pytest.mark.parametrize("rows", [[*odd_documents(), {"doc_id": 12, "text": "1 + 2²"}], UNLABELLED, []])
+@pytest.mark.parametrize("rows", [ODD, UNLABELLED, []], ids=["odd", "unlabelled", "empty"])
 def test_odd_unlabelled_and_empty_tables(spark, tmp_path, rows):
     result = document_languages(spark, write_documents(tmp_path, rows)).collect()
     is_known = [(row["doc_id"], rows != UNLABELLED and any(map(str.isalpha, row["text"] or ""))) for row in rows]

@@ -7,14 +7,20 @@ counts are frozen, and a text's language is the one whose tree codes it in the f
 
 A node of a tree is a string of bytes, held in one integer behind a leading 1 bit. Dropping the last byte gives the
 node's context, and dropping the first gives the same byte in a context that is one shorter.
+
+The trees are a table. All contexts of two or more bytes that a byte can be coded in end with the same two bytes, which
+name their shard. Only the shorter contexts are broadcast, with the code lengths of the most frequent nodes. The texts'
+other nodes are joined to their shards, so every code length is exact however large the trees grow.
 """
 
+from math import ceil
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tidegauge.llm.arrow_text import bounded_slices
 from tidegauge.sources.folders import scratch_folder
@@ -23,6 +29,25 @@ MAX_CONTEXT = 4
 SLICE_BYTES = 2**22
 UNDETERMINED = "und"
 
+# Nodes of up to this many bytes are short. A language has at most 65,792 of them.
+SHORT = 2
+SHARD_NODES = 2**14
+# The arrays of a frozen tree. Nodes and contexts ascend, so the short ones come first.
+PARTS = {"nodes": np.int64, "node_bits": np.float64, "contexts": np.int64, "escape_bits": np.float64}
+
+Tree = dict[str, np.ndarray]
+
+
+class ContextTrees(NamedTuple):
+    """The frozen trees of the sorted `languages`, and how often each of the deepest nodes was `seen` in all of them."""
+
+    languages: list[str]
+    short: list[Tree]
+    # A written table with a row of `PARTS` per `shard` and `language` number.
+    shards: DataFrame
+    n_shards: int
+    seen: DataFrame
+
 
 def last_bytes(nodes: np.ndarray, length: int | np.ndarray) -> np.ndarray:
     """The nodes made of the last `length` bytes of these."""
@@ -46,12 +71,20 @@ def deepest_nodes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(nodes, margins.ravel()), lengths
 
 
-def freeze_tree(counts: pa.Table) -> dict[str, np.ndarray]:
+def count_endings(nodes: np.ndarray, seen: np.ndarray, lengths: range) -> np.ndarray:
+    """Three rows: the ascending nodes of these lengths with which the given ones end, their lengths and counts."""
+    found = []
+    for length in lengths:
+        endings, ending_of = np.unique(last_bytes(nodes, length), return_inverse=True)
+        found.append([endings, np.full(len(endings), length), np.bincount(ending_of, seen).astype(np.int64)])
+    return np.concatenate(found, axis=1)
+
+
+def freeze_tree(counts: np.ndarray) -> Tree:
     """Turn one language's counts into the bits that each node, and each context's escape, costs."""
-    counts = counts.sort_by("node")
-    nodes, length, seen, context_mass = (counts[name].to_numpy() for name in ("node", "length", "seen", "context_mass"))
+    nodes, length, seen = counts
     contexts, context_of = np.unique(nodes >> 8, return_inverse=True)
-    probability = seen / context_mass
+    probability = seen / np.bincount(context_of, seen + 1)[context_of]
     escape = 1 - np.bincount(context_of, probability)
 
     # After an escape, the shorter context shares the probability of the excluded bytes among its other outcomes.
@@ -66,7 +99,7 @@ def freeze_tree(counts: pa.Table) -> dict[str, np.ndarray]:
     }
 
 
-def code_lengths(tree: dict[str, np.ndarray], deepest: np.ndarray) -> np.ndarray:
+def code_lengths(tree: Tree, deepest: np.ndarray) -> np.ndarray:
     """The bits in which the tree codes the last byte of each node, after the bytes before it."""
     bits = np.zeros(len(deepest))
     uncoded = np.arange(len(deepest))
@@ -83,15 +116,15 @@ def code_lengths(tree: dict[str, np.ndarray], deepest: np.ndarray) -> np.ndarray
     return bits
 
 
-def train_context_trees(
-    docs: DataFrame, max_nodes: int | None = None, label_col: str = "lang", text_col: str = "text"
-) -> dict[str, dict[str, np.ndarray]]:
-    """A frozen context tree per language, counted over every byte of `docs`.
+def shard_of(node: Column, n_shards: int) -> Column:
+    """The shard that holds the long contexts of one of the deepest nodes."""
+    return F.pmod(F.xxhash64(F.shiftright(node, 8) % 256**SHORT), F.lit(n_shards)).cast("long")
+
 
-    Rows without a label or a text teach nothing, and repeated rows count each time. The trees are whole, unless
-    `max_nodes` is given and together they have more nodes than that. Then the single bytes stay, and the room left goes
-    to the nodes with the largest shares of their languages' bytes. The count of a dropped node goes to its context's
-    escape, so that byte is coded in a shorter context. A bound below 256 nodes per language is raised to that.
+def train_context_trees(docs: DataFrame, label_col: str = "lang", text_col: str = "text") -> ContextTrees:
+    """A frozen context tree per language, counted over every byte of `docs` and never pruned.
+
+    Rows without a label or a text teach nothing, texts of any length count whole, and repeated rows count each time.
     """
     spark = docs.sparkSession
 
@@ -100,75 +133,147 @@ def train_context_trees(
             for lang in batch["lang"].unique():
                 nodes, _ = deepest_nodes(batch["text"].filter(pc.equal(batch["lang"], lang)))
                 nodes, seen = np.unique(nodes, return_counts=True)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(nodes)), "deepest": nodes, "seen": seen})
+                yield pa.record_batch({"lang": pa.repeat(lang, len(nodes)), "node": nodes, "seen": seen})
 
-    folder = scratch_folder(spark, "byte-contexts")
+    folder = scratch_folder(spark, "context-trees")
     (
         docs.where(F.col(label_col).isNotNull() & (F.col(text_col) != ""))
         .select(F.col(label_col).cast("string").alias("lang"), F.make_valid_utf8(text_col).cast("binary").alias("text"))
-        .mapInArrow(count_nodes, "lang string, deepest long, seen long")
-        .groupBy("lang", "deepest")
+        .mapInArrow(count_nodes, "lang string, node long, seen long")
+        .groupBy("lang", "node")
         .agg(F.sum("seen").alias("seen"))
-        .write.parquet(folder)
+        .write.parquet(f"{folder}/counts")
     )
-    deepest = spark.read.parquet(folder)
-    bytes_of_lang = dict(deepest.groupBy("lang").agg(F.sum("seen")).collect())
-    if not bytes_of_lang:
-        return {}
-
-    leading_bit = F.lit([256**length for length in range(MAX_CONTEXT + 2)])[F.col("length")]
-    same_context = Window.partitionBy("lang", F.shiftright("node", 8))
-    counts = (
-        deepest.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(MAX_CONTEXT + 1))))
-        .groupBy("lang", "length", (F.col("deepest") % leading_bit + leading_bit).alias("node"))
-        .agg(F.sum("seen").alias("seen"))
-        .withColumn("context_mass", F.sum(F.col("seen") + 1).over(same_context))
-        .withColumn("length", F.col("length").cast("long"))
-    )
-    if max_nodes is not None:
-        # In this order no node comes before the same byte in a shorter context, which its escape relies on.
-        n_bytes = F.map_from_arrays(F.lit(list(bytes_of_lang)), F.lit(list(bytes_of_lang.values())))[F.col("lang")]
-        ranked = counts.orderBy(F.col("length") > 1, F.desc(F.col("seen") / n_bytes), "length", "lang", "node")
-        counts = ranked.limit(max(max_nodes, 256 * len(bytes_of_lang)))
-    nodes = counts.toArrow()
-    return {lang: freeze_tree(nodes.filter(pc.equal(nodes["lang"], lang))) for lang in sorted(bytes_of_lang)}
+    deepest = spark.read.parquet(f"{folder}/counts")
+
+    by_ending = deepest.groupBy("lang", (F.col("node") % 256**SHORT).alias("node"))
+    endings = by_ending.agg(F.sum("seen").alias("seen"), F.count("*").alias("n_nodes")).toArrow()
+    languages, short_counts = sorted(endings["lang"].unique().to_pylist()), []
+    for lang in languages:
+        own = endings.filter(pc.equal(endings["lang"], lang))
+        short_counts.append(count_endings(own["node"].to_numpy(), own["seen"].to_numpy(), range(1, SHORT + 1)))
+    shared_counts = spark.sparkContext.broadcast(short_counts)
+
+    def freeze_shard(rows: pa.Table) -> pa.Table:
+        language = languages.index(rows["lang"][0].as_py())
+        long_counts = count_endings(rows["node"].to_numpy(), rows["seen"].to_numpy(), range(SHORT + 1, MAX_CONTEXT + 2))
+        tree = freeze_tree(np.concatenate([shared_counts.value[language], long_counts], axis=1))
+        is_long = [tree["nodes"] >= 256 ** (SHORT + 1)] * 2 + [tree["contexts"] >= 256**SHORT] * 2
+        parts = {name: [tree[name][chosen].tobytes()] for name, chosen in zip(PARTS, is_long)}
+        return pa.table({"shard": rows["shard"][:1], "language": [language], **parts})
+
+    n_shards = max(1, ceil(endings["n_nodes"].to_numpy().sum() / SHARD_NODES))
+    schema = f"shard long, language long, {', '.join(f'{name} binary' for name in PARTS)}"
+    sharded = deepest.withColumn("shard", shard_of(F.col("node"), n_shards)).groupBy("shard", "lang")
+    sharded.applyInArrow(freeze_shard, schema).write.parquet(f"{folder}/shards")
+    seen = deepest.groupBy("node").agg(F.sum("seen").alias("seen"))
+    shards = spark.read.parquet(f"{folder}/shards")
+    return ContextTrees(languages, list(map(freeze_tree, short_counts)), shards, n_shards, seen)
+
+
+def code_nodes(nodes: DataFrame, trees: ContextTrees) -> DataFrame:
+    """Each of these distinct deepest nodes with its `bits` in every language, as its shard codes it."""
+    shared_short = nodes.sparkSession.sparkContext.broadcast(trees.short)
+
+    def code(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        long_parts, bits = {row["language"]: row for row in shard.to_pylist()}, []
+        for language, short in enumerate(shared_short.value):
+            held = long_parts.get(language, dict.fromkeys(PARTS, b""))
+            tree = {name: np.append(short[name], np.frombuffer(held[name], kind)) for name, kind in PARTS.items()}
+            bits.append(code_lengths(tree, asked["node"].to_numpy()))
+        per_node = pa.ListArray.from_arrays(len(bits) * np.arange(len(asked) + 1), np.transpose(bits).ravel())
+        return pa.table({"node": asked["node"], "bits": per_node})
+
+    asked = nodes.select("node", shard_of(F.col("node"), trees.n_shards).alias("shard")).groupBy("shard")
+    return asked.cogroup(trees.shards.groupBy("shard")).applyInArrow(code, "node long, bits array<double>")
+
+
+def frequent_costs(trees: ContextTrees, max_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """As many of the most frequent nodes as fit into `max_bytes`, ascending, and a row of their bits per language."""
+    grade = F.floor(4 * F.log2("seen"))
+    least_grade, room = float("inf"), max_bytes // (8 * (len(trees.languages) + 1))
+    for next_grade, n_nodes in sorted(trees.seen.groupBy(grade).count().collect(), reverse=True):
+        if (room := room - n_nodes) >= 0:
+            least_grade = next_grade
+    costs = code_nodes(trees.seen.where(grade >= least_grade), trees).toArrow().sort_by("node")
+    bits = pc.list_flatten(costs["bits"]).to_numpy().reshape(len(costs), len(trees.languages))
+    return costs["node"].to_numpy(), bits.T.copy()
 
 
 def identify_languages(
-    docs: DataFrame, trees: dict[str, dict[str, np.ndarray]], id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    trees: ContextTrees,
+    max_shared_bytes: int = 2**24,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """One row per row of `docs`: its id, `lang_pred`, that language's posterior as `score`, and its `code_bits`.
 
+    The code lengths of frequent nodes are broadcast, up to `max_shared_bytes`, and the others come from a join. The
+    bound changes no result.
+
     All bytes of a text count, however many. A tie goes to the language that sorts first. A text that is null or has no
     letter is `und`, with score 0 and no bits, and so is every text if there are no trees. The id is only passed on, so
     it may be null or repeated. Other columns are ignored, and an empty table gives an empty result.
     """
-    shared_trees = docs.sparkSession.sparkContext.broadcast([trees[lang] for lang in sorted(trees)])
-    names = np.array(sorted(trees), dtype=object)
+    spark, n_languages = docs.sparkSession, len(trees.languages)
+    undetermined = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "code_bits": F.lit(0.0)}
+    if not n_languages:
+        return docs.select(id_col).withColumns(undetermined)
+    shared_costs = spark.sparkContext.broadcast(frequent_costs(trees, max_shared_bytes))
 
-    def identify(batches):
+    def code_frequent(batches):
+        frequent, frequent_bits = shared_costs.value
         for batch in bounded_slices(batches, SLICE_BYTES):
             nodes, lengths = deepest_nodes(batch["text"])
-            lang, score, fewest = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch)), np.zeros(len(batch))
-            if len(nodes):
-                # Texts repeat their contexts, so each tree is asked only about the distinct ones.
-                encoded = pa.array(nodes).dictionary_encode()
-                distinct, rank = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-                nodes = rank[encoded.indices.to_numpy()]
-                coded = lengths > 0
-                starts = (np.cumsum(lengths) - lengths)[coded]
-                bits = np.array(
-                    [np.add.reduceat(code_lengths(tree, distinct).take(nodes), starts) for tree in shared_trees.value]
-                )
-                lang[coded], fewest[coded] = names[bits.argmin(axis=0)], bits.min(axis=0)
-                score[coded] = 1 / np.exp2(fewest[coded] - bits).sum(axis=0)
-            yield pa.record_batch({id_col: batch["id"], "lang_pred": lang, "score": score, "code_bits": fewest})
-
-    is_codable = F.col(text_col).rlike(r"\p{L}") & F.lit(bool(trees))
-    text = F.when(is_codable, F.make_valid_utf8(text_col)).otherwise("").cast("binary")
-    results = StructType.fromDDL("lang_pred string, score double, code_bits double")
-    schema = StructType([StructField(id_col, docs.schema[id_col].dataType), *results])
-    return docs.select(F.col(id_col).alias("id"), text.alias("text")).mapInArrow(identify, schema)
+            # Texts repeat their contexts, so only the distinct ones are looked up.
+            encoded = pa.array(nodes).dictionary_encode()
+            distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+            at = np.searchsorted(frequent, distinct)
+            is_frequent = np.append(frequent, 0)[at] == distinct
+
+            starts, bits = (np.cumsum(lengths) - lengths)[lengths > 0], np.zeros((len(batch), n_languages))
+            for language, costs in enumerate(frequent_bits):
+                of_distinct = np.append(costs, 0)[at] * is_frequent
+                bits[lengths > 0, language] = np.add.reduceat(of_distinct.take(which), starts)
+
+            rare = np.flatnonzero(~is_frequent.take(which))
+            text_of_rare = np.searchsorted(np.cumsum(lengths), rare, side="right")
+            pairs, times = np.unique(text_of_rare * len(distinct) + which[rare], return_counts=True)
+            text, node = np.divmod(pairs, len(distinct))
+            uses = pa.StructArray.from_arrays([distinct[node], times], ["node", "times"])
+            yield pa.record_batch(
+                {
+                    "id": batch["id"],
+                    "is_coded": lengths > 0,
+                    "bits": pa.ListArray.from_arrays(n_languages * np.arange(len(batch) + 1), bits.ravel()),
+                    "rare": pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(batch) + 1)), uses),
+                }
+            )
+
+    text = F.when(F.col(text_col).rlike(r"\p{L}"), F.make_valid_utf8(text_col)).otherwise("").cast("binary")
+    id_type = docs.schema[id_col].dataType.simpleString()
+    schema = f"id {id_type}, is_coded boolean, bits array<double>, rare array<struct<node: long, times: long>>"
+    folder = scratch_folder(spark, "partial-code-lengths")
+    partial = docs.select(F.col(id_col).alias("id"), text.alias("text")).mapInArrow(code_frequent, schema)
+    partial.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(folder)
+    partial = spark.read.parquet(folder)
+
+    uses = partial.select("row_number", F.inline("rare"))
+    sums = [F.sum(F.col("times") * F.col("bits")[language]) for language in range(n_languages)]
+    costs = code_nodes(uses.select("node").distinct(), trees)
+    of_rare = uses.join(costs, "node").groupBy("row_number").agg(F.array(*sums).alias("rare_bits"))
+
+    bits = F.coalesce(F.zip_with("bits", "rare_bits", lambda one, other: one + other), "bits")
+    fewest = F.array_min("bits")
+    determined = {
+        "lang_pred": F.get(F.lit(trees.languages), F.array_position("bits", fewest) - 1),
+        "score": 1 / F.aggregate("bits", F.lit(0.0), lambda total, length: total + F.pow(2.0, fewest - length)),
+        "code_bits": fewest,
+    }
+    results = [F.when(F.col("is_coded"), determined[name]).otherwise(undetermined[name]) for name in determined]
+    coded = partial.join(of_rare, "row_number", "left").withColumn("bits", bits)
+    return coded.select("id", *results).toDF(id_col, *determined)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
