@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.documents import odd_documents, prose, write_documents
+from tests.llm.documents import huge_text, odd_documents, prose, write_documents
 from tests.llm.plain_links import plain_links
 from tidegauge.llm import jaccard_join
 from tidegauge.llm.components import connected_components
@@ -29,8 +29,15 @@ def plain_join(documents, width=5, percent=75):
     )
 
 
+def without_link_counts(rows):
+    return Counter(row[:3] for row in rows.elements())
+
+
 def test_sample_corpus(spark, corpus_dir, corpus):
-    assert Counter(map(tuple, near_duplicate_texts(spark, corpus_dir).collect())) == plain_join(corpus)
+    expected = plain_join(corpus)
+    assert Counter(map(tuple, near_duplicate_texts(spark, corpus_dir).collect())) == without_link_counts(expected)
+    counted = link_similar_texts(spark.read.parquet(f"{corpus_dir}/documents.parquet"), count_links=True)
+    assert Counter(map(tuple, counted.collect())) == expected
 
 
 AT_THE_THRESHOLD = [
@@ -39,18 +46,21 @@ AT_THE_THRESHOLD = [
     {"doc_id": 22, "text": prose(304, seed=9)},
     {"doc_id": 23, "text": prose(228, seed=9)},
     {"doc_id": 24, "text": prose(50_000, seed=5)},
+    {"doc_id": 25, "text": huge_text()},
+    {"doc_id": 26, "text": f"{huge_text()} and then some"},
 ]
 
 
 @pytest.mark.parametrize("rows", [odd_documents() + AT_THE_THRESHOLD, []], ids=["odd", "empty"])
 def test_odd_and_empty_tables(spark, tmp_path, rows):
     result = near_duplicate_texts(spark, write_documents(tmp_path, rows)).collect()
-    assert Counter(map(tuple, result)) == plain_join(rows)
+    assert Counter(map(tuple, result)) == without_link_counts(plain_join(rows))
 
 
 @pytest.mark.parametrize(("width", "percent", "first_band"), [(5, 75, jaccard_join.FIRST_BAND), (1, 50, 1)])
 def test_large_groups_and_boilerplate_across_many_tiles(spark, monkeypatch, width, percent, first_band):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    monkeypatch.setattr(jaccard_join, "CROWD", 8)
     monkeypatch.setattr(jaccard_join, "SLAB_SHINGLES", 50)
     monkeypatch.setattr(jaccard_join, "FIRST_BAND", first_band)
     pick = random.Random(width)
@@ -64,8 +74,29 @@ def test_large_groups_and_boilerplate_across_many_tiles(spark, monkeypatch, widt
     texts += [prose(pick.randint(1, 8), seed, n_types=12) for seed in range(200)]
     ids = pick.sample(range(10_000), len(texts))
     documents = [{"doc_id": doc_id, "text": text} for doc_id, text in zip(ids, texts)]
-    result = link_similar_texts(spark.createDataFrame(documents), width, percent).collect()
-    assert Counter(map(tuple, result)) == plain_join(documents, width, percent)
+    docs, expected = spark.createDataFrame(documents), plain_join(documents, width, percent)
+    assert Counter(map(tuple, link_similar_texts(docs, width, percent, count_links=True).collect())) == expected
+    assert Counter(map(tuple, link_similar_texts(docs, width, percent).collect())) == without_link_counts(expected)
+
+
+def test_four_times_the_near_copies_make_about_four_times_the_visits(spark, monkeypatch):
+    verify_tiles, n_visits = jaccard_join.verify_tiles, Counter()
+
+    def count_and_verify(visits, *others):
+        n_visits[n_copies] += visits.count()
+        return verify_tiles(visits, *others)
+
+    def near_copy(seed):
+        words, pick = prose(300, seed=0).split(), random.Random(seed)
+        for at in pick.sample(range(300), 3):
+            words[at] = f"edit{seed}"
+        return " ".join(words)
+
+    monkeypatch.setattr(jaccard_join, "verify_tiles", count_and_verify)
+    for n_copies in (1000, 4000):
+        docs = spark.createDataFrame([(seed, near_copy(seed)) for seed in range(n_copies)], ["doc_id", "text"])
+        assert link_similar_texts(docs).groupBy("component_id").count().collect() == [(0, n_copies)]
+    assert n_visits[4000] < 4.5 * n_visits[1000] and n_visits[4000] < 2.5 * 4000
 
 
 def test_any_similar_pair_marks_a_common_signature_whatever_the_frequencies():

@@ -6,15 +6,18 @@ set's signature is the hash of its shingles in those cells. One difference canno
 that differs in fewer than two shingles per part shares a signature. The number of parts depends on the size band,
 and a set also signs for the next band if it could have a partner there.
 
-The job has four steps:
+The job has five steps:
 
 1. Equal texts are reduced to one, and the distinct texts are dealt into batches.
 2. Each batch asks how often its signatures occur in the whole corpus. There are more parts than the guarantee
    needs, so a set can give up its most frequent signatures, which come from boilerplate, and still meet every partner.
    Most sets are left with none that they share, and are done.
-3. The others are laid out in blocks, similar sets side by side. A set visits each block with which it shares a
-   signature, so a large group of near copies meets in bounded tiles and its pairs never become rows.
-4. A tile counts intersections exactly, and emits link counts and a spanning forest. The forests are then united.
+3. Where a signature has a crowd of holders, they are verified against a representative and among a few of their own.
+   That unites a large group of near copies with work in proportion to its size.
+4. Sets that are already united need no comparison. A signature whose holders are all united leaves the search, and of
+   the others only the outsiders, those beyond its largest group, must meet everyone. The sets that are left are laid
+   out in blocks, and visit the blocks that may hold a new partner, so they meet in bounded tiles.
+5. A tile counts intersections exactly and emits a spanning forest, never its pairs. The forests are then united.
 
 Shingles are compared by 64-bit hashes. No other step can lose or add a link.
 """
@@ -27,13 +30,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.llm.arrow_text import hash_words, scramble, split_words
 from tidegauge.llm.components import connected_components, first_reachable
 from tidegauge.llm.exact_dedup import mark_exact_duplicates
-from tidegauge.llm.ordering import running_total
+from tidegauge.llm.ordering import running_total, write_releasing_shuffles
 from tidegauge.sources.folders import scratch_folder
 
 CELLS = 3
@@ -48,7 +51,10 @@ BLOCK_SHINGLES = 2**17
 BLOCK_SETS = 256
 SLAB_SHINGLES = 2048
 
-EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A signature with more holders than this has a representative, and a set visits those of its largest crowds.
+CROWD = 32
+REPRESENTATIVES_PER_SET = 2
+CROWD_TILES_PER_BLOCK = 4
 
 
 class Signed(NamedTuple):
@@ -226,55 +232,124 @@ def intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
     return sizes
 
 
-def verified_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Per tile and linked set: the documents that it links with there, and the `root` id that they lead to."""
-    candidates = sets.where(F.col("anchor").isNotNull())
-    placed = running_total(
-        candidates.select("set_number", "anchor_frequency", "anchor", "n_shingles", "signatures"),
-        ["anchor_frequency", "anchor", "set_number"],
-        F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_SETS)),
-    )
-    holders = placed.select(
-        "set_number",
-        F.floor(F.col("total_before") / BLOCK_SHINGLES).alias("block"),
-        F.explode("signatures").alias("signature"),
-    )
-    blocks_of_signature = holders.groupBy("signature", F.col("block").alias("other_block")).count()
-    visits = (
-        holders.join(blocks_of_signature, "signature")
-        .where((F.col("other_block") != F.col("block")) | (F.col("count") > 1))
-        .select("set_number", "block", "other_block")
-        .distinct()
-    )
+def verify_tiles(visits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Per tile and linked set: the documents that it links with there, and the `root` id that they lead to.
+
+    A visit brings a `set_number` to the tile numbered `low` and `high`, to be compared with every other `side`.
+    """
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
         shingles = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
-        size, block = np.array([len(one) for one in shingles]), tile["block"].to_numpy()
+        size, side = np.array([len(one) for one in shingles]), tile["side"].to_numpy()
         shared = intersection_sizes(shingles)
-        linked = 100 * shared >= percent * (size[:, None] + size - shared)
-        # Two sets of one block meet in that block's own tile, so every pair is counted once.
-        side = block if block.min() < block.max() else np.arange(len(tile))
-        linked &= side[:, None] != side
+        linked = (100 * shared >= percent * (size[:, None] + size - shared)) & (side[:, None] != side)
         found = {"n_links": linked @ tile["copies"].to_numpy(), "root": tile["id"].take(first_reachable(linked))}
         return pa.table({"set_number": tile["set_number"], "id": tile["id"], **found}).filter(linked.any(axis=1))
 
-    return (
-        visits.join(candidates.select("set_number", "id", "copies", "shingles"), "set_number")
-        .withColumns({"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")})
+    folder = scratch_folder(sets.sparkSession, "links")
+    (
+        visits.join(sets.select("set_number", "id", "copies", "shingles"), "set_number")
         .groupBy("low", "high")
         .applyInArrow(verify, "set_number long, id long, n_links long, root long")
+        .write.parquet(folder)
+    )
+    return sets.sparkSession.read.parquet(folder)
+
+
+def crowd_visits(candidates: DataFrame) -> DataFrame:
+    """Visits to small tiles that each hold a representative and a random share of the sets that chose it."""
+    room = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_SETS)).alias("room")
+    lot = F.xxhash64("id").alias("lot")
+    holders = candidates.select("set_number", room, lot, F.explode("signatures").alias("held"))
+    crowds = (
+        holders.groupBy("held")
+        .agg(F.count("*").alias("n_holders"), F.min_by("set_number", "lot").alias("representative"))
+        .where(F.col("n_holders") > CROWD)
+    )
+    by_size = Window.partitionBy("set_number").orderBy(F.desc("n_holders"), "representative")
+    folder = scratch_folder(candidates.sparkSession, "crowds")
+    (
+        holders.join(crowds, "held")
+        .where(F.col("set_number") != F.col("representative"))
+        .groupBy("set_number", "room", "representative")
+        .agg(F.max("n_holders").alias("n_holders"))
+        .withColumn("choice", F.row_number().over(by_size))
+        .where(F.col("choice") <= REPRESENTATIVES_PER_SET)
+        .write.parquet(folder)
+    )
+    choices = candidates.sparkSession.read.parquet(folder)
+
+    n_tiles = F.ceil(F.sum("room") * CROWD_TILES_PER_BLOCK / BLOCK_SHINGLES).alias("n_tiles")
+    hosts = choices.groupBy("representative").agg(n_tiles)
+    share = F.pmod(F.xxhash64("set_number", "representative"), "n_tiles").alias("share")
+    every_share = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
+    return (
+        choices.join(hosts, "representative")
+        .select("set_number", "representative", share)
+        .union(hosts.select("representative", "representative", every_share))
+        .select("set_number", F.col("representative").alias("low"), F.col("share").alias("high"))
+        .withColumn("side", F.col("set_number"))
+    )
+
+
+def block_visits(candidates: DataFrame) -> DataFrame:
+    """Visits in which any two sets meet exactly once that share a signature but not a `group`."""
+    holders = candidates.select("set_number", "group", F.explode("signatures").alias("signature"))
+    contested = (
+        holders.groupBy("signature", "group")
+        .count()
+        .groupBy("signature")
+        .agg(F.max(F.struct("count", "group"))["group"].alias("main_group"), F.count("*").alias("n_groups"))
+        .where(F.col("n_groups") > 1)
+    )
+    held = F.struct("signature", (F.col("group") != F.col("main_group")).alias("is_outsider"))
+    searching = holders.join(contested, "signature").groupBy("set_number").agg(F.collect_list(held).alias("held"))
+    folder = scratch_folder(candidates.sparkSession, "searching")
+    described = candidates.select("set_number", "group", "anchor_frequency", "anchor", "n_shingles")
+    searching.join(described, "set_number").write.parquet(folder)
+
+    # The outsiders stand together, so that the members of a large group have few blocks to visit.
+    placed = running_total(
+        candidates.sparkSession.read.parquet(folder),
+        [F.array_contains("held.is_outsider", True), "anchor_frequency", "anchor", "set_number"],
+        F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_SETS)),
+    )
+    block = F.floor(F.col("total_before") / BLOCK_SHINGLES).alias("block")
+    holders = placed.select("set_number", "group", block, F.inline("held"))
+    # A block receives a signature's outsiders, and the main group too if it has an outsider itself.
+    receives = F.when(F.bool_or("is_outsider"), F.lit([True, False])).otherwise(F.lit([True]))
+    only_group = F.when(F.min("group") == F.max("group"), F.min("group"))
+    hosts = (
+        holders.groupBy("signature", F.col("block").alias("other_block"))
+        .agg(receives.alias("receives"), only_group.alias("only_group"))
+        .withColumn("is_outsider", F.explode("receives"))
+    )
+    # Two sets of one block meet in that block's own tile.
+    side = F.when(F.col("block") == F.col("other_block"), F.col("set_number")).otherwise(F.col("block"))
+    low, high = F.least("block", "other_block"), F.greatest("block", "other_block")
+    return (
+        holders.join(hosts, ["signature", "is_outsider"])
+        .where(~F.col("group").eqNullSafe(F.col("only_group")))
+        .select("set_number", low.alias("low"), high.alias("high"), side.alias("side"))
+        .distinct()
     )
 
 
 def link_similar_texts(
-    docs: DataFrame, width: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    count_links: bool = False,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """One row per row of `docs`: its integer id, `n_shingles`, `component_id` and `n_links`.
+    """One row per row of `docs`: its integer id, `n_shingles`, `component_id` and, with `count_links`, `n_links`.
 
     A text's set is its distinct shingles of `width` words, which lie between ASCII white space and have A to Z in
-    lower case. Two rows link if their sets' Jaccard similarity is at least `percent`. `n_links` counts the other rows
-    that a row links with, and `component_id` is the smallest id that its links lead to, its own included.
+    lower case. Two rows link if their sets' Jaccard similarity is at least `percent`. `component_id` is the smallest id
+    that a row's links lead to, its own included. `n_links` counts the other rows that it links with. That needs every
+    pair of a group of near copies to be compared, which takes work in the square of its distinct members.
 
     A null or empty text has no shingles and links with nothing. Texts of any length are compared whole. Repeated rows
     link with each other, and an id that has several texts unites their components. A row without an id takes no part
@@ -295,19 +370,20 @@ def link_similar_texts(
 
     folder = scratch_folder(spark, "jaccard")
     sets = signed_sets(texts, n_batches, width, percent).withColumn("set_number", F.monotonically_increasing_id())
-    # These shuffles are twice the size of the corpus. Spark would keep their files until a garbage collection.
-    cleanup = spark.conf.get(EAGER_SHUFFLE_CLEANUP)
-    spark.conf.set(EAGER_SHUFFLE_CLEANUP, "true")
-    try:
-        sets.write.parquet(f"{folder}/sets")
-    finally:
-        spark.conf.set(EAGER_SHUFFLE_CLEANUP, cleanup)
-    sets = spark.read.parquet(f"{folder}/sets")
-
-    verified_links(sets, percent).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-    copies = members.where(~F.col("kept")).select("id", F.col("keep_id").alias("root"))
-    components = connected_components(links.select("id", "root").unionByName(copies))
+    write_releasing_shuffles(sets, folder)
+    sets = spark.read.parquet(folder)
+
+    candidates = sets.where(F.col("anchor").isNotNull())
+    known = members.where(~F.col("kept")).select("id", F.col("keep_id").alias("root"))
+    if count_links:
+        grouped = candidates.withColumn("group", F.col("set_number"))
+    else:
+        crowds = connected_components(verify_tiles(crowd_visits(candidates), candidates, percent).select("id", "root"))
+        known = known.union(crowds)
+        united = candidates.join(crowds, F.col("id") == F.col("node"), "left")
+        grouped = united.withColumn("group", F.coalesce("component_id", "id"))
+    links = verify_tiles(block_visits(grouped), candidates, percent)
+    components = connected_components(links.select("id", "root").union(known))
 
     per_text = (
         sets.join(links.groupBy("set_number").agg(F.sum("n_links").alias("n_links")), "set_number", "left")
@@ -320,7 +396,8 @@ def link_similar_texts(
         )
     )
     linked = members.select("id", "text_sha256").join(per_text, "text_sha256").drop("text_sha256")
-    return linked.unionByName(bystanders).withColumnRenamed("id", id_col)
+    result = linked.unionByName(bystanders).withColumnRenamed("id", id_col)
+    return result if count_links else result.drop("n_links")
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
