@@ -1,40 +1,50 @@
 """The abusive sentences and the slurs in this module are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.documents import odd_documents, prose, write_documents
-from tidegauge.llm.toxicity import PRIOR_COEFFICIENTS, score_toxicity, toxicity_scores, train_toxicity_model
+from tests.llm.documents import huge_text, odd_documents, prose, write_documents
+from tidegauge.llm.abuse_grammar import LEXICON, PRIOR_SEVERITIES, TOKEN
+from tidegauge.llm.toxicity import ToxicityModel, score_toxicity, toxicity_scores, train_toxicity_model
 
-UNTRAINED = {"terms": ["zork*", "blarg"], "coefficients": PRIOR_COEFFICIENTS}
+UNTRAINED = ToxicityModel(terms=["zork*", "blarg"])
 LABELS = pa.schema([("doc_id", pa.int64()), ("toxic", pa.int32())])
 
 CLAUSES = {
-    "Hello there. You are an IDIOT! Bye": [("You are an IDIOT", "insult", 2.0)],
+    "Hello there. You are an IDIOT! Bye": [("You are an IDIOT", "aimed", 2.0)],
     "what an idiot": [("what an idiot", "insult", 1.0)],
     "stupid, pathetic man": [("stupid, pathetic man", "insult", 2.0)],
     "You aren’t an idiot.": [("You aren’t an idiot", "negated", 0.2)],
     "I do not. Idiot": [("Idiot", "insult", 1.0)],
-    "I do not like you at all, moron": [("I do not like you at all, moron", "insult", 2.0)],
-    "No, you idiot": [("No, you idiot", "insult", 2.0)],
-    "You are not clever but stupid": [("You are not clever but stupid", "insult", 2.0)],
+    "I do not like you at all, moron": [("I do not like you at all, moron", "aimed", 2.0)],
+    "No, you idiot": [("No, you idiot", "aimed", 2.0)],
+    "You are not clever but stupid": [("You are not clever but stupid", "aimed", 2.0)],
     "I will, one day, kill you": [("I will, one day, kill you", "threat", 3.0)],
     "I will find you and kill you": [("I will find you and kill you", "threat", 3.0)],
-    "I'll hurt you and then one day kill you": [("I'll hurt you and then one day kill you", "threat", 3.5)],
+    "I'll hurt you and then one day kill you": [("I'll hurt you and then one day kill you", "threat", 6.0)],
     "I will find you and never hurt you": [("I will find you and never hurt you", "negated", 0.2)],
     "I will wait. Kill the process if you like": [],
     "He called you an idiot": [("He called you an idiot", "reported", 0.3)],
     'She said "I will kill you"': [('She said "I will kill you"', "reported", 0.3)],
-    'I said "go away", you loser': [('I said "go away", you loser', "insult", 2.0)],
+    'I said "go away", you loser': [('I said "go away", you loser', "aimed", 2.0)],
     "İ.\nI'll kill you": [("I'll kill you", "threat", 3.0)],
     "I will never hurt you": [("I will never hurt you", "negated", 0.2)],
-    "This will kill the process": [("This will kill the process", "threat", 0.5)],
+    "This will kill the process": [],
+    "That climb will kill you": [("That climb will kill you", "warning", 0.5)],
+    "We are going to hurt your family": [("We are going to hurt your family", "threat", 3.0)],
+    "Go kill yourself": [("Go kill yourself", "threat", 3.0)],
+    "Ich werde dich töten": [("Ich werde dich töten", "threat", 3.0)],
+    "Te voy a matar": [("Te voy a matar", "threat", 3.0)],
+    "Je ne vais pas te tuer": [("Je ne vais pas te tuer", "negated", 0.2)],
+    "I will not rest until I kill you": [("I will not rest until I kill you", "threat", 3.0)],
+    "You are a fat pig. Walk the dog": [("You are a fat pig", "aimed", 2.0)],
     "Kill the process if you like": [],
-    "du Zorkling; zork; blargs": [("du Zorkling", "insult", 2.0)],
+    "du Zorkling; zork; blargs": [("du Zorkling", "aimed", 2.0)],
     "The idiotic scummy plan": [],
 }
 
@@ -46,8 +56,92 @@ def test_the_grammar_scores_clauses_not_words(spark):
         assert (row.score >= 0.5) == any(severity >= 2 for *_, severity in found)
 
 
+IS_TOXIC = {
+    "I will show you how to kill the process.": False,
+    "We will beat the record with your help.": False,
+    "You will beat the eggs, then beat the cream.": False,
+    "Please take your trash out.": False,
+    "I will not let anyone ever hurt you.": False,
+    "I said you are a worthless moron.": True,
+    "I will find you and kill you.": True,
+}
+
+
+def test_a_trained_model_leaves_plain_prose_alone(spark, corpus_dir):
+    docs, labels = (spark.read.parquet(f"{corpus_dir}/{name}.parquet") for name in ("documents", "labels"))
+    model = train_toxicity_model(docs, labels)
+    scored = score_toxicity(spark.createDataFrame([(text,) for text in IS_TOXIC], ["text"]), model).collect()
+    assert {row.text: row.score >= 0.5 for row in scored} == IS_TOXIC
+
+
+# One letter for each of the lexicon's symbols, in its order.
+LETTER_OF = {word: letter for letter, words in zip("SGMHWVIYTRPOKALNDX,Q.", LEXICON.values()) for word in words.split()}
+
+
+def plain_abuse(clause):
+    """The kind of abuse at each place of a clause's letters, by regular expressions and before any excuse."""
+    kinds = {}
+    for at, letter in enumerate(clause):
+        before = clause[:at]
+        if letter in "SGM" and not (letter != "G" and before.endswith(("P", "O"))):
+            if before.endswith("P") or re.search("([YTR]|PG)([^PO]*,)?([LNSGM]|A+[^PO]?)*$", before):
+                kinds[at] = "aimed"
+            elif letter != "M":
+                kinds[at] = "insult"
+    for at in (at for at, letter in enumerate(clause) if letter == "H"):
+        scope = clause[:at].rpartition("X")[2]
+        kind = "threat" if re.search("V|I[LNT]*W", scope) else "warning" if "W" in scope else None
+        marked = "".join("!" if place in kinds else letter for place, letter in enumerate(clause))
+        if kind and re.search("T[^,XH]*$", clause[:at]):
+            kinds[at] = kind
+        elif found := re.compile("L*([YTR]|P[L!]*K)").match(marked, at + 1):
+            if kind or found[1] == "R":
+                kinds[found.end() - 1] = kind or "threat"
+    return kinds
+
+
+def plain_kinds(text):
+    tokens = [token.lower().replace("’", "'").replace("\n", ".") for token in TOKEN.findall(text)]
+    for clause in "".join(LETTER_OF.get(token, "o") for token in tokens).split("."):
+        kinds = plain_abuse(clause)
+        marked = "".join("!" if at in kinds else letter for at, letter in enumerate(clause))
+        for at, kind in sorted(kinds.items()):
+            stretch = re.split("[,XI]", marked[:at])[-1]
+            governs = re.search("[WV][LT]*N", stretch) or re.search("N.{0,2}[WV]", stretch.replace("!", ""))
+            if "N" in stretch.replace("!", "")[-3:] or (governs and kind in ("threat", "warning")):
+                yield "negated"
+            else:
+                yield "reported" if "D" in re.sub("IL*D|D[^Q]*Q[^Q]*Q", "o", marked[:at]) else kind
+
+
+def test_the_composed_grammar_agrees_with_a_plain_matcher(spark, corpus):
+    pick = random.Random(0)
+    words = [words.split()[-1] for words in LEXICON.values()] + "I will kill you moron and then".split() * 3
+    texts = [" ".join(pick.choices(words, k=14)) for _ in range(5000)] + [row["text"] or "" for row in corpus]
+    seen = set()
+    for row in score_toxicity(spark.createDataFrame([(text,) for text in texts], ["text"]), ToxicityModel()).collect():
+        kinds = [kind for clause in row.clauses for kind in clause.kinds]
+        assert kinds == list(plain_kinds(row.text)), row.text
+        seen.update(kinds)
+    assert seen == PRIOR_SEVERITIES.keys()
+
+
+def test_labels_teach_a_threat_change_a_weight_and_overrule_an_insult(spark):
+    endings = {"I will zap you": 1, "He said the plan is stupid": 1, "Take the trash out": 0, "Zap the file": 0}
+    rows = [(f"{prose(30, seed, 300)}. {ending}", toxic) for seed in range(40) for ending, toxic in endings.items()]
+    rows += [(f"{prose(30, seed, 300)}. He said the plan is fine", 0) for seed in range(100, 300)]
+    labelled = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], ["doc_id", "text", "toxic"])
+    model = train_toxicity_model(labelled, labelled)
+    assert "zap you" in model.terms and model.overruled == ["trash"]
+    assert model.severities["reported"] > 2 * PRIOR_SEVERITIES["reported"]
+
+    expected = {"We shall zap your family": True, "I will zap the file": False, "trash day": False, "you trash": True}
+    scored = score_toxicity(spark.createDataFrame([(text,) for text in expected], ["text"]), model).collect()
+    assert {row.text: row.score >= 0.5 for row in scored} == expected
+
+
 def test_abuse_at_the_end_of_a_long_text_counts(spark):
-    docs = spark.createDataFrame([(f"{prose(100_000, seed=0)}. you moron", "a", "b")], ["text", "score", "clauses"])
+    docs = spark.createDataFrame([(f"{huge_text()}. you moron", "a", "b")], ["text", "score", "clauses"])
     assert score_toxicity(docs, UNTRAINED).first().score > 0.5
 
 
@@ -62,7 +156,7 @@ def test_stems_are_learned_and_the_innocent_words_of_copied_texts_are_not(spark)
     docs = spark.createDataFrame(list(enumerate(texts)), ["doc_id", "text"])
     labels = spark.createDataFrame([(doc_id, int(doc_id >= 300)) for doc_id in range(350)], ["doc_id", "toxic"])
     model = train_toxicity_model(docs, labels, sample_rows=300)
-    assert model["terms"] == ["grumb*"]
+    assert model.terms == ["grumb*"]
 
     unseen = spark.createDataFrame([("lovely picnic",), ("Grumbest of grumbles",)], ["text"])
     assert [row.score >= 0.5 for row in score_toxicity(unseen, model).collect()] == [False, True]

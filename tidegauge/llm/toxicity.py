@@ -1,190 +1,106 @@
-"""Toxicity scoring with a weighted finite-state grammar.
-
-A lexicon maps each token to a symbol. Five small transducers, for threats, negation, reported speech, insults and
-their targets, are composed into one machine that reads those symbols. It matches a clause that holds abuse, and
-the weights along its path add up to the clause's severity::
-
-    you are an idiot            2.0    an insult with a target
-    what an idiot               1.0    an insult
-    he called her an idiot      0.3    reported
-    you are not an idiot        0.2    negated
-    no, you idiot               2.0    a pause ends the negation
-    I will kill you             3.0    a threat with a target
-    kill the process                   no match
-
-Labelled documents serve two purposes: Spark finds further insults and their stems in them, in any language, and they
-calibrate the step from a document's severity to its probability of being toxic.
+"""Toxicity scoring by the clauses that a weighted finite-state grammar matches (see `abuse_grammar`).
+
+The weights along a clause's path add up to its severity. Labelled documents teach the grammar in three ways. Spark
+finds further insults, their stems and verbs of harm in them, in any language, and the built-in insults that they
+overrule. They set the weights of the arcs. And they calibrate the step from a document's severity to its probability
+of being toxic.
 """
 
 import re
-from collections.abc import Callable, Hashable
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.llm.abuse_grammar import LEXICON, PRIOR_SEVERITIES, TOKEN, compile_grammar
 from tidegauge.llm.arrow_text import BATCH_BYTES_OPTION
 from tidegauge.sources.folders import scratch_folder
 
-# The words behind each symbol, in English, German, French and Spanish.
-LEXICON = {
-    "insult": """asshole bastard bitch clown cretin disgusting dumb idiot idiots imbecile jerk loser losers moron morons
-        pathetic scum scumbag stupid trash worthless abschaum arschloch dummkopf trottel versager abruti connard crétin
-        imbécile salaud cabrón estúpido gilipollas idiota imbécil""",
-    "harm": """beat destroy hurt kill murder punch shoot stab strangle erschießen töten umbringen frapper tuer golpear
-        matar""",
-    "intent": "'ll going gonna shall will werde werden allons vais vamos voy",
-    "target": "you your yourself dich dir du euch te toi tu vous eres tú usted",
-    "negation": "'t never no nobody not kein keine nicht nie niemals jamais pas nunca",
-    "report": """called calls quoted reported said says shouted wrote nannte sagte schrieb dit traité écrit dijo
-        escribió llamó""",
-    "pause": ", : but aber sondern mais pero sino",
-    "quote": '" “ ” „ « »',
-    "end": ". ! ? ;",
-}
-TOKEN = re.compile(r"""[^\W_]+|['’](?:t|ll)\b|[.!?;,:\n"“”„«»]""", re.IGNORECASE)
-SYMBOLS = (*LEXICON, "other")
-
-# How many tokens after a negation it still governs.
-NEGATION_SCOPE = 3
-SEVERITY = {"insult": 1.0, "threat": 0.5, "reported": 0.3, "negated": 0.2}
-TARGET_SEVERITY = {"insult": 1.0, "threat": 2.5}
-
 BATCH_BYTES = 2**22
 STEM_LENGTHS = range(4, 9)
-MAX_CANDIDATES = 5000
-# Without labels, a document is toxic from a severity of about 1.4: two insults, or one with a target.
+# A learned term that ends like this is a verb of harm. It was seen between a word of intent and the addressee.
+OBJECT = " you"
+VERB_BEFORE_OBJECT = r"\b(?:ll|going to|gonna|shall|will) ([\p{L}\p{N}]+ you)\b"
+# How many clean texts must use a built-in insult before they can overrule it.
+MIN_CLEAN_USES = 10
+
+# Without labels, a document is toxic from a severity of about 1.4: two insults, or one that is aimed.
 PRIOR_COEFFICIENTS = (-4.0, 4.5, 0.0)
 PRIOR_VARIANCE = 10.0
-
-# A transducer maps a state and a symbol to the next state, the symbol that it writes and a weight. It starts in None.
-Transducer = Callable[[Hashable, str], tuple[Hashable, str | None, float]]
-
-
-def threats(has_intent, symbol):
-    """A verb of harm is a threat if a word of intent stands anywhere before it in the clause."""
-    if symbol == "harm" and has_intent:
-        return has_intent, "threat", 0.0
-    return None if symbol == "end" else has_intent or symbol == "intent", symbol, 0.0
-
-
-def negation(scope, symbol):
-    """Abuse that closely follows a negation, with no pause between them, is negated."""
-    if symbol == "negation":
-        return NEGATION_SCOPE, symbol, 0.0
-    if symbol in ("insult", "threat") and scope:
-        return scope, "negated", 0.0
-    return scope - 1 if scope and symbol not in ("pause", "end") else None, symbol, 0.0
-
-
-def reported_speech(state, symbol):
-    """Abuse after a verb of saying is reported, up to the end of the clause or of the quotation that follows."""
-    if symbol == "end" or (symbol == "quote" and state == "quoting"):
-        return None, symbol, 0.0
-    if symbol == "quote" and state:
-        return "quoting", symbol, 0.0
-    if symbol in ("insult", "threat") and state:
-        return state, "reported", 0.0
-    return state or ("reporting" if symbol == "report" else None), symbol, 0.0
+LOG_SEVERITY_VARIANCE = 0.25
 
 
-def insults(worst, symbol):
-    """Weighs every piece of abuse, and writes the worst kind in the clause in place of the clause's end."""
-    if symbol == "end":
-        return None, worst or "end", 0.0
-    if symbol in SEVERITY:
-        kinds = [None, "negated", "reported", "insult", "threat"]
-        return max(worst, symbol, key=kinds.index), "other", SEVERITY[symbol]
-    return worst, symbol, 0.0
+class ToxicityModel(NamedTuple):
+    """What labels have taught. A term is an insult, the stem of such words if it ends in `*`, or a verb of harm."""
 
+    terms: Sequence[str] = ()
+    # Built-in insults that count only where they are aimed.
+    overruled: Sequence[str] = ()
+    severities: Mapping[str, float] = PRIOR_SEVERITIES
+    coefficients: Sequence[float] = PRIOR_COEFFICIENTS
 
-def targets(has_target, symbol):
-    """Accepts a clause with abuse by writing its kind, with more weight if the clause addresses someone."""
-    if symbol in SEVERITY:
-        return None, symbol, TARGET_SEVERITY.get(symbol, 0.0) if has_target else 0.0
-    return None if symbol == "end" else has_target or symbol == "target", None, 0.0
 
+def matched_clauses(text: Column, model: ToxicityModel) -> Column:
+    """Each clause that the grammar matches: its `start` and `end`, its worst `kind`, all its `kinds` and `severity`.
 
-def compose(first: Transducer, second: Transducer) -> Transducer:
-    """The transducer that feeds what `first` writes to `second`, and adds their weights."""
-
-    def both(state, symbol):
-        first_state, second_state = state or (None, None)
-        first_state, between, first_weight = first(first_state, symbol)
-        second_state, written, second_weight = second(second_state, between)
-        return (first_state or None, second_state or None), written, first_weight + second_weight
-
-    return both
-
-
-def compile_grammar() -> list[dict[str, tuple[int, str | None, float]]]:
-    """The arcs of the composed grammar, for each of the states that can be reached. The start is state 0."""
-    grammar = reduce(compose, [threats, negation, reported_speech, insults, targets])
-    states, number_of, arcs = [None], {None: 0}, []
-    for state in states:
-        arcs.append({})
-        for symbol in SYMBOLS:
-            following, written, weight = grammar(state, symbol)
-            if following not in number_of:
-                number_of[following] = len(states)
-                states.append(following)
-            arcs[-1][symbol] = (number_of[following], written, weight)
-    return arcs
-
-
-def matched_clauses(text: Column, learned_terms: list[str]) -> Column:
-    """The `start`, `end`, `kind` and `severity` of each clause of the text that the grammar matches.
-
-    Places are characters from 0. A learned term is a further insult or, if it ends in `*`, the stem of such words.
+    Places are characters from 0.
     """
-    arcs = compile_grammar()
-    stems = tuple(term.removesuffix("*") for term in learned_terms if term.endswith("*"))
-    symbol_of = dict.fromkeys(learned_terms, "insult") | {"\n": "end"}
+    arcs, kind_order = compile_grammar(model.severities), list(PRIOR_SEVERITIES)
+    stems = tuple(term.removesuffix("*") for term in model.terms if term.endswith("*"))
+    symbol_of = {term.removesuffix(OBJECT): "harm" if term.endswith(OBJECT) else "slight" for term in model.terms}
     symbol_of |= {word: symbol for symbol, words in LEXICON.items() for word in words.split()}
-    triggers = {word for word, symbol in symbol_of.items() if symbol in ("insult", "harm")}
+    symbol_of |= dict.fromkeys(model.overruled, "mild") | {"\n": "end"}
+    triggers = {word for word, symbol in symbol_of.items() if symbol in ("slur", "slight", "mild", "harm")}
+    has_stem = re.compile("|".join(map(re.escape, stems)) or "(?!)").search
 
     def clauses_of(text):
         lowered = text.lower()
-        if triggers.isdisjoint(TOKEN.findall(lowered)) and not any(stem in lowered for stem in stems):
+        if triggers.isdisjoint(TOKEN.findall(lowered)) and not has_stem(lowered):
             return []
-        clauses, state, start, severity = [], 0, None, 0.0
+        clauses, state, start, kinds, severity = [], 0, None, [], 0.0
         for found in TOKEN.finditer(text + "\n"):
             token = found[0].lower().replace("’", "'")
-            symbol = symbol_of.get(token) or ("insult" if token[:-1].startswith(stems) else "other")
+            symbol = symbol_of.get(token) or ("slight" if token[:-1].startswith(stems) else "other")
             state, kind, weight = arcs[state][symbol]
             start, severity = found.start() if start is None else start, severity + weight
             if kind:
-                clauses.append({"start": start, "end": found.start(), "kind": kind, "severity": severity})
+                kinds.append(kind)
             if symbol == "end":
-                start, severity = None, 0.0
+                if kinds:
+                    described = {"kind": max(kinds, key=kind_order.index), "kinds": kinds, "severity": severity}
+                    clauses.append({"start": start, "end": found.start(), **described})
+                start, kinds, severity = None, [], 0.0
         return clauses
 
-    @F.pandas_udf("array<struct<start: long, end: long, kind: string, severity: double>>")
+    @F.pandas_udf("array<struct<start: long, end: long, kind: string, kinds: array<string>, severity: double>>")
     def match(texts: pd.Series) -> pd.Series:
         return texts.map(clauses_of)
 
     return match(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
-def evidence(clauses: Column, text: Column) -> list[Column]:
-    """The inputs of the calibration: 1, the log of the total severity and, with any severity, that of the length."""
-    severity = F.aggregate(clauses, F.lit(0.0), lambda total, clause: total + clause.severity)
-    length = F.when(F.size(clauses) > 0, F.log1p(F.octet_length(text) / 1000)).otherwise(0.0)
-    return [F.lit(1.0), F.log1p(severity), length]
+def log_length(clauses: Column, text: Column) -> Column:
+    """The length's part in the calibration. It counts only for a text in which something was found."""
+    return F.when(F.size(clauses) > 0, F.log1p(F.octet_length(text) / 1000)).otherwise(0.0)
 
 
-def learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that best explain why the `toxic` texts of the sample are toxic.
+def learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
+    """The terms that best explain why the `toxic` texts of the sample are toxic, and the insults that it overrules.
 
-    Terms are chosen greedily. Each must stand out among the toxic texts that earlier terms have not yet explained, by
-    more than the best of all terms would by chance. This keeps out the innocent words of a toxic text with many copies.
+    Terms are chosen greedily, for as long as any stands out among the toxic texts that earlier terms have not yet
+    explained, by more than the best of all terms would by chance. This keeps out the innocent words of a toxic text
+    with many copies. A built-in insult is overruled if toxic texts use it no more often than clean ones do.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
+    found = [F.regexp_extract_all(F.lower("text"), F.lit(form), 1) for form in (r"([\p{L}\p{N}]+)", VERB_BEFORE_OBJECT)]
+    words = F.array_distinct(F.concat(*found))
     uses = sample.select("id", "toxic", F.explode(words).alias("word"))
-    stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS]
+    stem_room = F.when(~F.col("word").endswith(OBJECT), F.length("word"))
+    stems = [F.when(stem_room > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS]
     term = F.explode(F.array("word", *stems))
 
     folder = scratch_folder(sample.sparkSession, "terms")
@@ -199,32 +115,36 @@ def learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
     )
     terms = sample.sparkSession.read.parquet(folder)
     is_word = ~F.col("term").endswith("*")
-    n_terms, clean_words = terms.agg(F.count("*"), F.sum(F.when(is_word, F.col("in_clean")))).first()
-    candidates = (
-        terms.where(F.col("in_toxic") > F.col("in_clean") + 2)
-        .orderBy(F.desc(F.col("in_toxic") - F.col("in_clean")), "term")
-        .limit(MAX_CANDIDATES)
-    )
+    n_terms, clean_words, toxic_words = terms.agg(
+        F.count("*"), *[F.zeroifnull(F.sum(F.when(is_word, F.col(name)))) for name in ("in_clean", "in_toxic")]
+    ).first()
+    is_built_in = F.col("term").isin(f"{LEXICON['slur']} {LEXICON['slight']}".split())
+    is_ordinary = F.col("in_toxic") <= F.col("in_clean") * (toxic_words / max(clean_words, 1))
+    ordinary = terms.where(is_built_in & is_ordinary & (F.col("in_clean") >= MIN_CLEAN_USES))
+    overruled = sorted(row.term for row in ordinary.collect())
+
+    candidates = terms.where(F.col("in_toxic") > F.col("in_clean") + 2)
     hits = (
         uses.where(F.col("toxic"))
         .withColumn("term", term)
-        .join(F.broadcast(candidates), "term")
+        .join(candidates, "term")
         .groupBy("term", "in_clean")
         .agg(F.collect_list("id").alias("ids"))
         .orderBy(is_word.desc(), F.length("term").desc(), "term")
         .toArrow()
     )
     if not clean_words or not len(hits):
-        return []
+        return [], overruled
 
     sizes = sample.where(F.col("toxic")).select("id", F.size(words).alias("n_words")).toArrow().sort_by("id")
     ids = hits["ids"].combine_chunks()
     term_of_hit = ids.value_parent_indices().to_numpy()
     text_of_hit = np.searchsorted(sizes["id"].to_numpy(), ids.flatten().to_numpy())
     names, in_clean = hits["term"].to_pylist(), hits["in_clean"].to_numpy()
+    spellings = np.array([name.removesuffix("*") for name in names], object)
 
     chosen, is_open, times_explained = [], np.ones(len(names), bool), np.zeros(len(sizes), int)
-    while len(chosen) < max_terms and (unexplained := times_explained < 2).any():
+    while (unexplained := times_explained < 2).any():
         toxic_words = sizes["n_words"].to_numpy()[unexplained].sum() + 1
         expected = toxic_words / (toxic_words + clean_words)
         in_toxic = np.bincount(term_of_hit, unexplained[text_of_hit])
@@ -233,22 +153,43 @@ def learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
         gain[~is_open | (share <= max(0.5, expected))] = 0
         if gain.max() <= log(n_terms):
             break
-        # The narrowest term that is nearly as good as any: a word before its stems, and a long stem before a short one.
+        # The narrowest term that is nearly as good as any: a verb with its object, a word, and then the longest stem.
         best = np.argmax(gain >= 0.9 * gain.max())
         chosen.append(names[best])
         np.add.at(times_explained, text_of_hit[term_of_hit == best], 1)
         # A word that this term matches must not explain its text again through a longer or shorter stem.
-        spelling = names[best].removesuffix("*")
-        is_open &= [not name.startswith(spelling) and not spelling.startswith(name.removesuffix("*")) for name in names]
-    return chosen
+        spelling = spellings[best]
+        is_open &= ~pc.starts_with(hits["term"], spelling).to_numpy()
+        is_open &= ~np.isin(spellings, [spelling[:length] for length in range(1, len(spelling))])
+    return chosen, overruled
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, max_terms: int = 500) -> dict:
-    """Learn `terms` and `coefficients` from a fixed random sample of at most `sample_rows` labelled documents.
+def fit_weights(counts: np.ndarray, lengths: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The calibration's coefficients and the severities, from how often each text holds each kind of abuse.
+
+    This is logistic regression by damped Gauss-Newton steps, drawn towards the priors. A kind that no text holds keeps
+    its prior severity.
+    """
+    weights = prior = np.append(PRIOR_COEFFICIENTS, np.log(list(PRIOR_SEVERITIES.values())))
+    precision = 1 / np.repeat([PRIOR_VARIANCE, LOG_SEVERITY_VARIANCE], [3, len(PRIOR_SEVERITIES)])
+    for _ in range(200):
+        shares = counts * np.exp(weights[3:])
+        severity = shares.sum(axis=1)
+        inputs = np.column_stack([np.ones(len(counts)), np.log1p(severity), lengths])
+        predicted = (1 + np.tanh(inputs @ weights[:3] / 2)) / 2
+        slopes = np.column_stack([inputs, weights[1] * shares / (1 + severity[:, None])])
+        gradient = slopes.T @ (predicted - is_toxic) + precision * (weights - prior)
+        step = np.linalg.solve(slopes.T * (predicted * (1 - predicted)) @ slopes + np.diag(precision), gradient)
+        weights = weights - step / max(2, np.abs(step).max())
+    return weights[:3], np.exp(weights[3:])
+
+
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> ToxicityModel:
+    """Learn from a fixed random sample of at most `sample_rows` labelled documents, each of them whole.
 
     `docs` has `doc_id` and `text`, and `labels` has `doc_id` and `toxic`, which is 0 or 1. Null labels, ids and texts
     teach nothing. An id counts once, with its greatest text and its greatest label. If the sample lacks toxic or clean
-    texts, the model is the built-in lexicon with `PRIOR_COEFFICIENTS`.
+    texts, the model is the built-in lexicon with the prior weights.
     """
     spark = docs.sparkSession
     sampled = (
@@ -268,37 +209,33 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int =
         .write.parquet(folder)
     )
     sample = spark.read.parquet(folder)
-    terms = learn_terms(sample, max_terms)
-
-    matched = sample.withColumn("clauses", matched_clauses(F.col("text"), terms))
-    examples = matched.select("id", "toxic", F.array(evidence(F.col("clauses"), F.col("text")))).collect()
-    inputs = np.array([row[2] for row in sorted(examples)])
-    is_toxic = np.array([row.toxic for row in sorted(examples)])
-
-    # Logistic regression by damped Newton steps, drawn towards the prior.
-    coefficients = prior = np.array(PRIOR_COEFFICIENTS)
-    if is_toxic.any() and not is_toxic.all():
-        for _ in range(100):
-            predicted = 1 / (1 + np.exp(-inputs @ coefficients))
-            slope = inputs.T @ (predicted - is_toxic) + (coefficients - prior) / PRIOR_VARIANCE
-            curvature = inputs.T * (predicted * (1 - predicted)) @ inputs + np.eye(len(prior)) / PRIOR_VARIANCE
-            step = np.linalg.solve(curvature, slope)
-            coefficients = coefficients - step / max(1, np.abs(step).max())
+    if sample.select("toxic").distinct().count() < 2:
+        return ToxicityModel()
+    model = ToxicityModel(*learn_terms(sample))
+
+    kinds = F.flatten("clauses.kinds")
+    counts = [F.size(kinds) - F.size(F.array_remove(kinds, kind)) for kind in PRIOR_SEVERITIES]
+    matched = sample.withColumn("clauses", matched_clauses(F.col("text"), model))
+    examples = sorted(matched.select("id", "toxic", log_length(F.col("clauses"), F.col("text")), *counts).collect())
+    examples = np.array([row[1:] for row in examples], np.float64)
+    (intercept, *slopes), severities = fit_weights(examples[:, 2:], examples[:, 1], examples[:, 0])
     # However many labelled texts are toxic, one in which the grammar finds nothing is never rejected.
-    return {"terms": terms, "coefficients": [min(coefficients[0].item(), -1.0), *coefficients[1:].tolist()]}
+    coefficients = [float(value) for value in (min(intercept, -1.0), *slopes)]
+    return model._replace(severities=dict(zip(PRIOR_SEVERITIES, severities.tolist())), coefficients=coefficients)
 
 
-def score_toxicity(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Every row of `docs`, with the matched `clauses` and the `score`, the probability that the text is toxic.
 
-    The score depends on the whole text and on nothing else. A null or empty text has no clauses, and without clauses
-    the score is below one half. Input columns with the names of the two results are replaced, and an empty table gives
-    an empty result.
+    The score depends on the whole text, however long, and on nothing else, so repeated rows all stay and score alike.
+    A null or empty text has no clauses, and without clauses the score is below one half. Input columns with the names
+    of the two results are replaced, and an empty table gives an empty result.
     """
     docs.sparkSession.conf.set(BATCH_BYTES_OPTION, BATCH_BYTES)
-    inputs = evidence(F.col("clauses"), F.col(text_col))
-    log_odds = sum(coefficient * value for coefficient, value in zip(model["coefficients"], inputs))
-    matched = docs.withColumn("clauses", matched_clauses(F.col(text_col), model["terms"]))
+    severity = F.aggregate("clauses", F.lit(0.0), lambda total, clause: total + clause.severity)
+    inputs = [F.lit(1.0), F.log1p(severity), log_length(F.col("clauses"), F.col(text_col))]
+    log_odds = sum(coefficient * value for coefficient, value in zip(model.coefficients, inputs))
+    matched = docs.withColumn("clauses", matched_clauses(F.col(text_col), model))
     return matched.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
