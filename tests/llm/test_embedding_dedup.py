@@ -47,6 +47,27 @@ def test_a_dense_third_is_counted_exactly_across_tiles(spark, corpus_dir, tmp_pa
     assert sorted(map(tuple, near_duplicate_vectors(spark, str(tmp_path)).collect())) == sorted(expected)
 
 
+def test_a_crowd_is_compared_once_however_many_trees_hold_it(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 50)
+    rows = [(point, [leaf for leaf in range(30) if (point + leaf) % 7]) for point in range(200)] + [(200, [])]
+    visits = embedding_dedup.crowd_visits(spark.createDataFrame(rows, "point long, crowded array<long>"))
+    assert dict(visits.groupBy("point").count().collect()) == dict.fromkeys(range(200), 4)
+
+
+def test_vectors_in_a_narrow_cone_split_evenly_and_keep_their_links(spark, written_plans):
+    written_plans.clear()
+    random = np.random.default_rng(2)
+    # Any two of these vectors have a cosine of about 0.7.
+    originals = turned(np.repeat(np.eye(1, 64), 3000, axis=0), 0.7**0.5, random)
+    vectors = np.vstack([originals, turned(originals[:1000], 0.901, random)])
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(4000), "embedding": list(vectors)}))
+    found = sum(row.n_links for row in link_similar_vectors(table, leaf_size=128).collect())
+    assert 0.97 <= found / ((vectors @ vectors.T >= 0.9).sum() - len(vectors)) <= 1
+
+    (paths,) = [folder for folder in written_plans if folder.endswith("/paths")]
+    assert spark.read.parquet(paths).groupBy("tree", "node").count().agg({"count": "max"}).first()[0] < 512
+
+
 def test_the_screen_keeps_only_leaves_with_a_possible_partner_and_crowded_ones(spark):
     rows = [
         (1, [127, 0], [(10, 1), (11, 1)]),

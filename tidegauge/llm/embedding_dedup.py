@@ -6,8 +6,11 @@ is small enough. Vectors are compared only within leaves. Each lies in many, so
 byte per component. It follows in full only to where it may have a partner, and the exact cosine decides there. The
 links are then united.
 
-The planes pass through the origin, so the chance that one parts two vectors depends on their angle alone. The number
-of trees is worked out from that chance, which gives the promised recall on any data.
+The planes pass through a centre that follows the data, so that vectors in a narrow cone still split evenly. The chance
+that a plane parts two vectors depends on their angle as seen from there, and the number of trees is worked out from it.
+
+No plane parts a crowd of near copies, which fills an oversized leaf in every tree. Its vectors are therefore laid out
+in blocks once, and two blocks meet in one tile however many leaves they share.
 """
 
 from math import acos, ceil, log, log1p, log2, sqrt
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.llm.components import connected_components, first_reachable
+from tidegauge.llm.ordering import running_total
 from tidegauge.sources.folders import scratch_folder
 
 # A vector goes to both sides of a plane if it is within this many standard deviations of it, as 8 percent are.
@@ -27,6 +31,11 @@ SPILL = 0.1
 PLANES_PER_LEVEL = 16
 BLOCK_VECTORS = 512
 
+# The centre is fitted on a fixed random sample of at most this many distinct vectors. Every vector is then indexed.
+CENTRE_SAMPLE = 2048
+# Seen from the centre, a pair at the threshold may look this many times further apart, in one minus its cosine.
+MAX_STRETCH = 4
+
 
 def trees_needed(min_cosine: float, depth: int, recall: float) -> int:
     """How many trees of this depth keep a pair at `min_cosine` in some common leaf with probability `recall`."""
@@ -47,6 +56,25 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def find_centres(points: DataFrame) -> tuple[dict[int, np.ndarray], float]:
+    """A centre for the vectors of each length in the sample, and how much it stretches the angles of close pairs.
+
+    The centre lies in the mean direction, as far out as the median vector, so a crowd does not drag it along. The
+    stretch holds for all but the twentieth of the vectors that lie nearest to it.
+    """
+    sample = points.select("fingerprint", "vector").orderBy("fingerprint").limit(CENTRE_SAMPLE).toArrow()["vector"]
+    lengths, centres, stretch = pc.list_value_length(sample), {}, 1.0
+    for length in lengths.unique().to_pylist():
+        unit = unit_vectors(sample.filter(pc.equal(lengths, length)))
+        if len(unit) > length and (mean := unit.mean(axis=0)).any():
+            direction = mean / np.linalg.norm(mean)
+            reach = np.linspace(0, max(np.median(unit @ direction), 0), 65)
+            nearest = np.quantile(1 + reach**2 - 2 * np.outer(unit @ direction, reach), 0.05, axis=0)
+            furthest = np.flatnonzero(np.minimum.accumulate(nearest) >= 1 / MAX_STRETCH)[-1]
+            centres[length], stretch = reach[furthest] * direction, max(stretch, 1 / nearest[furthest])
+    return centres, stretch
+
+
 def grow_forest(
     points: DataFrame, min_cosine: float, recall: float, leaf_size: int, spare_levels: int, seed: int
 ) -> DataFrame:
@@ -57,14 +85,16 @@ def grow_forest(
     """
     spark = points.sparkSession
     depth = max(1, ceil(log2(max(points.count(), 1) / leaf_size))) + spare_levels
-    n_trees = trees_needed(min_cosine, depth, recall)
+    centres, stretch = find_centres(points) if min_cosine >= 1 - 0.5 / MAX_STRETCH else ({}, 1.0)
+    n_trees = trees_needed(1 - (1 - min_cosine) * stretch, depth, recall)
 
     def descend(batches):
         for batch in batches:
             lengths = pc.list_value_length(batch["vector"])
             for length in lengths.unique().to_pylist():
                 alike = batch.filter(pc.equal(lengths, length))
-                unit = unit_vectors(alike["vector"])
+                unit = unit_vectors(alike["vector"]) - centres.get(length, 0)
+                unit /= np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-12)
                 for tree in range(length * n_trees, (length + 1) * n_trees):
                     random = np.random.default_rng([seed, tree])
                     row, node = np.arange(len(unit)), np.ones(len(unit), np.int64)
@@ -100,9 +130,6 @@ def screen_leaves(codes: DataFrame, min_cosine: float) -> DataFrame:
 
     def screen(block: pa.Table) -> pa.Table:
         members = block.select(["point", "leaf", "n_blocks"])
-        if block["n_blocks"][0].as_py() > 1:
-            # A leaf that no plane could split is a crowd of close vectors, which a screen would hardly thin out.
-            return members
         code = pc.list_flatten(block["code"]).to_numpy().astype(np.float64).reshape(len(block), -1)
         norm = np.linalg.norm(code, axis=1)
         slack = np.arcsin(np.minimum(sqrt(code.shape[1]) / 2 / norm, 1))
@@ -112,49 +139,66 @@ def screen_leaves(codes: DataFrame, min_cosine: float) -> DataFrame:
         angle_to_nearest = np.arccos(np.minimum(cosines.max(axis=1), 1))
         return members.filter(angle_to_nearest <= acos(min_cosine) + slack + slack.max())
 
+    # A leaf that no plane could split is a crowd of close vectors, which a screen would hardly thin out.
+    visits, is_crowded = codes.select("point", "code", F.inline("leaves")), F.col("n_blocks") > 1
     return (
-        codes.select("point", "code", F.inline("leaves"))
-        .withColumn("block", F.pmod(F.xxhash64("point"), "n_blocks"))
-        .groupBy("leaf", "block")
+        visits.where(~is_crowded)
+        .groupBy("leaf")
         .applyInArrow(screen, "point long, leaf long, n_blocks long")
+        .unionByName(visits.where(is_crowded).drop("code"))
         .groupBy("point")
         .agg(F.collect_list(F.struct("leaf", "n_blocks")).alias("leaves"))
     )
 
 
+def share_a_leaf(leaves: pa.ChunkedArray, below: float = float("inf")) -> np.ndarray:
+    """For any two of these lists of leaves, whether they have one in common that is numbered below the bound."""
+    leaf = pc.list_flatten(leaves).to_numpy()
+    row = np.repeat(np.arange(len(leaves)), pc.list_value_length(leaves).to_numpy())
+    distinct, column = np.unique(leaf[leaf < below], return_inverse=True)
+    holds = np.zeros((len(leaves), len(distinct)), bool)
+    holds[row[leaf < below], column] = True
+    holds = holds[:, holds.sum(axis=0) > 1].astype(np.float32)
+    return holds @ holds.T > 0
+
+
+def crowd_visits(points: DataFrame) -> DataFrame:
+    """One visit of each `point` in a crowded leaf to every block whose members share such a leaf with its own block."""
+    members = points.where(F.size("crowded") > 0).select("point", "crowded")
+    placed = running_total(members, [F.array_min("crowded"), "point"], F.lit(1))
+    placed = placed.withColumn("block", F.floor(F.col("total_before") / BLOCK_VECTORS))
+    in_leaf = placed.select("block", F.explode("crowded").alias("leaf")).distinct()
+    tiles = in_leaf.join(in_leaf.toDF("other_block", "leaf"), "leaf").select("block", "other_block").distinct()
+    side = F.when(F.col("block") == F.col("other_block"), F.col("point")).otherwise(F.col("block"))
+    low, high = F.least("block", "other_block"), F.greatest("block", "other_block")
+    return placed.join(tiles, "block").select("point", low.alias("low"), high.alias("high"), side.alias("side"))
+
+
 def links_within_leaves(points: DataFrame, min_cosine: float) -> DataFrame:
     """Per tile and linked point: the rows that it links with there, and the `root` id that they lead to.
 
-    No plane parts a dense group of near copies. Its leaf is cut into blocks, and every two blocks meet in a tile, so
-    the whole leaf is compared in bounded tasks and its pairs never become rows.
+    A tile is a `small` leaf, or two blocks of points in `crowded` leaves, so a crowd is compared in bounded tasks and
+    its pairs never become rows. A pair counts in its blocks' tile if it shares a crowded leaf, and otherwise in the
+    lowest leaf that it shares.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
-        unit, block = unit_vectors(tile["vector"]), tile["block"].to_numpy()
-        side = block if tile["low"][0] != tile["high"][0] else np.arange(len(tile))
+        unit, side, leaf = unit_vectors(tile["vector"]), tile["side"].to_numpy(), tile["leaf"][0].as_py()
         linked = np.triu(unit @ unit.T >= min_cosine) & (side[:, None] != side)
         linked |= linked.T
         has_link = linked.any(axis=1)
-        this_leaf, tile, linked = tile["leaf"][0].as_py(), tile.filter(has_link), linked[has_link][:, has_link]
-
-        # A pair meets in many leaves, and counts only in the lowest of them.
-        leaf = pc.list_flatten(tile["leaves"]).to_numpy()
-        row = np.repeat(np.arange(len(tile)), pc.list_value_length(tile["leaves"]).to_numpy())
-        lower_leaves, n_members = np.unique(leaf[leaf < this_leaf], return_counts=True)
-        for lower in lower_leaves[n_members > 1]:
-            members = row[leaf == lower]
-            linked[np.ix_(members, members)] = False
+        tile, linked = tile.filter(has_link), linked[has_link][:, has_link]
 
+        in_crowd = share_a_leaf(tile["crowded"])
+        linked &= in_crowd if leaf is None else ~in_crowd & ~share_a_leaf(tile["small"], below=leaf)
         found = {"n_links": linked @ tile["copies"].to_numpy(), "root": tile["id"].take(first_reachable(linked))}
         return pa.table({"point": tile["point"], "id": tile["id"], **found}).filter(linked.any(axis=1))
 
+    in_leaves = points.select("*", F.explode("small").alias("leaf"), F.col("point").alias("side"))
+    in_crowds = crowd_visits(points).join(points.drop("small"), "point")
     return (
-        points.select("point", "id", "copies", "vector", F.col("leaves.leaf").alias("leaves"), F.inline("leaves"))
-        .withColumn("block", F.pmod(F.xxhash64("point"), "n_blocks"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")})
-        .drop("n_blocks", "other_block")
+        in_leaves.unionByName(in_crowds, allowMissingColumns=True)
         .groupBy("leaf", "low", "high")
         .applyInArrow(compare, "point long, id long, n_links long, root long")
     )
@@ -174,8 +218,8 @@ def link_similar_vectors(
 
     No pair below `min_cosine` is linked. A pair at that cosine is linked with a probability of at least `recall`, and a
     closer pair more surely. `n_links` counts the other rows that a row links with, and `component_id` is the smallest
-    id that its links lead to. The row with that id is kept. Vectors that crowd into a narrow cone split unevenly, and
-    are compared faster with more `spare_levels`.
+    id that its links lead to. The row with that id is kept. The recall is somewhat lower for the few vectors that lie
+    nearest to the centre of a narrow cone.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
     different lengths never link. Repeated rows link with each other, and an id that has several vectors unites their
@@ -205,7 +249,11 @@ def link_similar_vectors(
 
     forest = grow_forest(points, min_cosine, recall, leaf_size, spare_levels, seed)
     candidates = screen_leaves(points.select("point", "code").join(forest, "point"), min_cosine)
-    links_within_leaves(points.join(candidates, "point"), min_cosine).write.parquet(f"{folder}/links")
+    small = F.filter("leaves", lambda leaf: leaf.n_blocks == 1)["leaf"].alias("small")
+    crowded = F.filter("leaves", lambda leaf: leaf.n_blocks > 1)["leaf"].alias("crowded")
+    compared = points.join(candidates, "point").select("point", "id", "copies", "vector", small, crowded)
+    compared.write.parquet(f"{folder}/candidates")
+    links_within_leaves(spark.read.parquet(f"{folder}/candidates"), min_cosine).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
     repeated = points.where(F.col("copies") > 1).select("fingerprint", F.col("id").alias("root"))
