@@ -1,16 +1,20 @@
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from math import ceil
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.documents import huge_text, odd_documents, prose, write_documents
 from tidegauge.llm.best_fit import join_sequences, pack_tightly, tightly_packed_pieces
 from tidegauge.llm.configuration_lp import RATES, best_fit_decreasing, best_values, plan_packing, solve_relaxation
+from tidegauge.llm.word_encoder import LETTERS, MARKS, WordEncoder
 
 TOKENIZER_FILE = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
 
@@ -62,6 +66,18 @@ def test_joined_sequences_hold_every_document_once_even_if_most_are_equally_long
     assert found == Counter(map(tuple, plain_ids(texts)))
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_the_encoder_gives_the_tokenizers_own_ids(name):
+    path, pick = Path(os.environ["TOKENIZER_DIR"], name), random.Random(0)
+    symbols = [*LETTERS, *MARKS, *"AZÉİ'-_07\u0301\u00a0😀", *" " * 20, "\n", "'s"]
+    symbols += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(pick.choices(symbols, k=pick.randrange(60))) for _ in range(3000)]
+    encoder, tokenizer = WordEncoder(path.read_text(encoding="utf-8")), Tokenizer.from_file(str(path))
+    assert (encoder.ends_word is not None) == name.startswith("word")
+    found = [ids.tolist() for half in (texts[:1500], texts[1500:]) for ids in encoder.encode(pa.array(half))]
+    assert found == [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_the_knapsack_equals_a_plain_recursion():
     prices = np.where(np.arange(61) % 4 == 3, np.random.default_rng(0).random(61) * np.arange(61), -np.inf)
     best = cache(lambda room: max([0, *(prices[length] + best(room - length) for length in range(1, room + 1))]))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tidegauge.llm.arrow_text import BATCH_BYTES_OPTION, bounded_slices, to_binaries
 from tidegauge.llm.configuration_lp import Configuration, plan_packing
-from tidegauge.llm.packing import TOKEN, Encoder
+from tidegauge.llm.packing import TOKEN
+from tidegauge.llm.word_encoder import WordEncoder
 from tidegauge.sources.folders import scratch_folder
 
 # A task reads about this much text, so that it meets most words many times.
@@ -35,7 +36,7 @@ def cut_documents(texts: DataFrame, tokenizer_file: str, capacity: int, end_id:
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches):
-        task, encoder = TaskContext.get().partitionId(), Encoder(definition.value)
+        task, encoder = TaskContext.get().partitionId(), WordEncoder(definition.value)
         n_of_length, n_documents, end = np.zeros(capacity + 1, np.int64), 0, np.array([end_id], TOKEN)
         for batch in bounded_slices(batches, SLICE_BYTES):
             encoded = encoder.encode(batch["text"])
