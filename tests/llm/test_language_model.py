@@ -18,7 +18,7 @@ from tidegauge.llm.language_model import (
     train_language_model,
     word_tree,
 )
-from tidegauge.llm.tree_softmax import NODE_MULTIPLIER, WEIGHT, hash_features
+from tidegauge.llm.tree_softmax import NODE_MULTIPLIER, RESOLUTION, WEIGHT, fit_weights, grow_tree, hash_features
 
 
 def plain_tokens(text):
@@ -102,7 +102,7 @@ def plain_scorer(model):
             log_odds, side = tree.log_odds[node].item(), int(leaf >= tree.cut[node])
             for _, template, bits, bucket, value in stored[stored["depth"] == depth].tolist():
                 log_odds += value * (bucket == (features[template] + node * NODE_MULTIPLIER) % 2**bits)
-            probability /= 1 + exp(-log_odds if side else log_odds)
+            probability /= 1 + exp((-log_odds if side else log_odds) / RESOLUTION)
             node = tree.children[2 * node + side].item()
         return log10(probability)
 
@@ -123,7 +123,7 @@ def test_scores_equal_those_of_a_plain_scorer(spark, echo_model):
     texts, score = [echoing_text(-1, 5), "close3 unseen Open2 filler9 close2", ""], plain_scorer(echo_model)
     docs = spark.createDataFrame(list(enumerate(texts)), ["doc_id", "text"])
     rows = sorted(score_documents(docs, echo_model).collect())
-    assert [row.score for row in rows] == pytest.approx([sum(score(text)) for text in texts], rel=1e-5)
+    assert [row.score for row in rows] == pytest.approx([sum(score(text)) for text in texts], rel=1e-9)
 
 
 def test_the_probabilities_of_all_next_tokens_add_up_to_one(echo_model):
@@ -134,7 +134,7 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(echo_model):
 
     probability = [10 ** next(score(f"open3 filler7 {word}", slice(2, 3))) for word in [*known, *unseen.values()]]
     assert 0.99 < sum(probability[: len(known)]) <= 1.00001
-    assert sum(probability) == pytest.approx(1, abs=1e-5)
+    assert sum(probability) == pytest.approx(1, abs=1e-9)
 
 
 def test_scores_do_not_depend_on_partitions_passes_or_copies(spark, corpus_dir, monkeypatch):
@@ -174,6 +174,12 @@ def test_context_tells_apart_the_words_of_a_large_vocabulary(spark):
     assert np.mean([right.score > swapped.score + 0.3 for right, swapped in zip(rows[::2], rows[1::2])]) > 0.95
 
 
+def test_an_example_repeated_a_trillion_times_overflows_no_sum():
+    leaves, histories, tallies = np.array([0, 1]), np.array([5, 9], np.uint64), np.array([10**12, 10**12])
+    weights = fit_weights(grow_tree(tallies + 0.5), leaves, histories, tallies, [2**32 - 1])
+    assert sorted(weights["value"]) == [-2 * RESOLUTION, 2 * RESOLUTION]
+
+
 def test_the_hash_tables_grow_with_the_distinct_examples(spark):
     def n_buckets(n_types):
         model = train_language_model(spark.createDataFrame([(prose(20_000, 0, n_types),)] * 3, ["text"]))

@@ -175,17 +175,21 @@ def to_blocks(examples: np.ndarray, shards: np.ndarray) -> dict:
     return {"shard": encoded.dictionary, "block": to_binaries(in_blocks, np.append(0, np.cumsum(np.bincount(which))))}
 
 
-def example_keys(examples: np.ndarray, shards: np.ndarray | int = 0) -> np.ndarray:
-    """A 64-bit hash of each example's shard, outcome and history."""
-    return scramble(examples["history"] + scramble(examples["outcome"] + (np.uint64(shards) << 32)))
-
-
-def merge_equal(examples: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first example with each key, now with the total tally of all of them, and its place."""
-    numbered = pa.array(keys).dictionary_encode().indices.to_numpy()
-    places = np.flatnonzero(np.diff(np.maximum.accumulate(numbered), prepend=-1))
+def merge_equal(examples: np.ndarray, shards: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """One of each run of equal examples of a shard, now with the total tally of them all, and its place."""
+    keys = scramble(examples["history"] + scramble(examples["outcome"] + (np.uint64(shards) << 32)))
+    # With each place in the low bits of its key, a plain sort does the work of a much slower indirect one.
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    order = (np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)) & low_bits).view(np.int64)
+    keys = keys.take(order)
+    is_repeat = np.append(False, keys[1:] == keys[:-1])[: len(keys)]
+    first_of_run = np.maximum.accumulate(np.arange(len(keys)) * ~is_repeat)
+    repeats, tallies = order[is_repeat], examples["number"].copy()
+    np.add.at(tallies, order[first_of_run[is_repeat]], tallies[repeats])
+    tallies[repeats] = 0
+    places = np.flatnonzero(tallies)
     merged = examples.take(places)
-    merged["number"] = np.bincount(numbered, examples["number"])
+    merged["number"] = tallies.take(places)
     return merged, places
 
 
@@ -217,19 +221,16 @@ def fit_shard(blocks: Iterable[pa.RecordBatch], factor: str, classes: Classes) -
     examples = np.empty(0, [("outcome", "<u8"), ("history", "<u8"), ("number", "<i8")])
     for portion in in_portions(blocks, 2 * SHARD_TOKENS * EXAMPLE[factor].itemsize):
         arrived = bytes_of(portion["block"])[0].view(EXAMPLE[factor]).astype(examples.dtype)
-        examples = np.concatenate([examples, arrived]) if len(examples) else arrived
-        keys = example_keys(examples)
-        examples, places = merge_equal(examples, keys)
-    # In an order that the examples alone decide, the sums round alike however the blocks came.
-    examples = examples.take(np.argsort(keys[places]))
+        examples, _ = merge_equal(np.concatenate([examples, arrived]) if len(examples) else arrived)
 
     words, tree, leaves = np.empty(0, WORD), classes.tree, examples["outcome"].astype(np.int64)
     if factor == "word":
         encoded = pa.array(examples["outcome"].copy()).dictionary_encode()
         words = np.empty(len(encoded.dictionary), WORD)
         words["hash"], words["count"] = encoded.dictionary, np.bincount(encoded.indices.to_numpy(), examples["number"])
-        words = words[np.lexsort((words["hash"], -words["count"]))]
-        tree, leaves = word_tree(words), leaves_of(examples["outcome"], words)
+        order = np.lexsort((words["hash"], -words["count"]))
+        words, leaves = words[order], np.argsort(order).take(encoded.indices.to_numpy())
+        tree = word_tree(words)
     return words, fit_weights(tree, leaves, examples["history"], examples["number"], TEMPLATES)
 
 
@@ -290,7 +291,7 @@ def train_factor(texts: DataFrame, shared_classes: Broadcast, factor: str) -> Da
         for batch in bounded_slices(batches, SLICE_BYTES):
             tokens = describe_tokens(batch["text"], shared_classes.value)
             examples, shards = to_examples(tokens, shared_classes.value, factor, np.ones_like(tokens.classes))
-            examples, places = merge_equal(examples, example_keys(examples, shards))
+            examples, places = merge_equal(examples, shards)
             yield pa.record_batch(to_blocks(examples, shards.take(places)))
 
     def fit(batches):

@@ -6,8 +6,8 @@ weight for each feature of the history. A history is 64 bits, and a template is
 Weights live in hash tables, one per depth and template, that grow with the examples.
 
 A template's features exclude each other, so its weights can all be updated at once from the sums of their gradients,
-as in Goodman, "Sequential conditional generalized iterative scaling" (2002). Sums do not depend on how the examples
-were divided among tasks.
+as in Goodman, "Sequential conditional generalized iterative scaling" (2002). Log odds and sums are integers, so the
+weights do not depend on the order of the examples, and every exponential is looked up in a small table.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,12 +22,18 @@ SIGNIFICANCE = 1.5
 PRIOR_PRECISION = 1.0
 MAX_STEP = 2.5
 
+# Log odds count in steps of 1 / RESOLUTION. Counts of 64 bits and a few weights keep them within 2**11 steps of zero.
+RESOLUTION = 32
+LOG_ODDS = np.arange(-(2**11), 2**11) / RESOLUTION
+# A sum holds the gradient in its upper half and the curvature in its lower, which leaves room for this many tokens.
+MAX_TOKENS = 2**24
+
 # Odd constants, for multiplicative hashing of features and of nodes.
 FEATURE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 NODE_MULTIPLIER = 0x9E3779B1
 
 # A weight that is not zero, in a table of 2**bits buckets. They are kept in the order of depth and template.
-WEIGHT = np.dtype([("depth", "u1"), ("template", "u1"), ("bits", "u1"), ("bucket", "<u4"), ("value", "<f2")])
+WEIGHT = np.dtype([("depth", "u1"), ("template", "u1"), ("bits", "u1"), ("bucket", "<u4"), ("value", "i1")])
 
 
 class Tree(NamedTuple):
@@ -43,7 +49,7 @@ def grow_tree(mass: np.ndarray) -> Tree:
     """The tree over leaves with these smoothed counts, in this order, in which every node halves its mass."""
     running = np.append(0, np.cumsum(mass))
     centres = (running[:-1] + running[1:]) / 2
-    cut, log_odds = np.zeros(len(mass), np.int64), np.zeros(len(mass), np.float32)
+    cut, log_odds = np.zeros((2, len(mass)), np.int64)
     children, depth_of_leaf = np.zeros(2 * len(mass), np.int64), np.zeros(len(mass), np.uint8)
 
     first, end, branch, n_nodes, depth = np.array([0]), np.array([len(mass)]), np.array([-1]), 0, 0
@@ -54,7 +60,8 @@ def grow_tree(mass: np.ndarray) -> Tree:
         node = n_nodes + np.arange(len(branch))
         middle = np.searchsorted(centres, (running[first] + running[end]) / 2).clip(first + 1, end - 1)
         children[branch], cut[node] = node, middle
-        log_odds[node] = np.log((running[end] - running[middle]) / (running[middle] - running[first]))
+        odds = (running[end] - running[middle]) / (running[middle] - running[first])
+        log_odds[node] = np.rint(RESOLUTION * np.log(odds))
         first, end, branch = np.append(first, middle), np.append(middle, end), np.append(2 * node, 2 * node + 1)
         n_nodes, depth = n_nodes + len(node), depth + 1
     return Tree(cut, children, log_odds, depth_of_leaf)
@@ -66,13 +73,17 @@ def deepest_first(tree: Tree, leaves: np.ndarray) -> np.ndarray:
 
 
 def descend(tree: Tree, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each depth, the node and side of the examples that are still on their way. They come deepest first."""
+    """For each depth, where the weights begin of the nodes that the examples pass, and each example's state there.
+
+    A state is the place of the log odds in `LOG_ODDS`, plus its length on side 1. The examples come deepest first.
+    """
+    state_of_branch = (tree.log_odds[:, None] + [len(LOG_ODDS) // 2, 3 * len(LOG_ODDS) // 2]).ravel()
     node = np.zeros(len(leaves), np.int64)
     for n_deeper in len(leaves) - np.cumsum(np.bincount(tree.depth_of_leaf.take(leaves)))[:-1]:
         node = node[:n_deeper]
-        side = leaves[:n_deeper] >= tree.cut.take(node)
-        yield node, side
-        node = tree.children.take(2 * node + side)
+        branch = node + node + (leaves[:n_deeper] >= tree.cut.take(node, mode="wrap"))
+        yield node * NODE_MULTIPLIER, state_of_branch.take(branch, mode="wrap")
+        node = tree.children.take(branch, mode="wrap")
 
 
 def hash_features(histories: np.ndarray, templates: Sequence[int]) -> list[np.ndarray]:
@@ -84,38 +95,45 @@ def hash_features(histories: np.ndarray, templates: Sequence[int]) -> list[np.nd
 def fit_weights(
     tree: Tree, leaves: np.ndarray, histories: np.ndarray, tallies: np.ndarray, templates: Sequence[int]
 ) -> np.ndarray:
-    """The weights after one damped Newton step for each template in turn, on examples that occur `tallies` times."""
+    """The weights after one damped Newton step for each template in turn, on examples that occur `tallies` times.
+
+    If repeats take the examples past `MAX_TOKENS`, all tallies shrink in proportion, though none below one.
+    """
     order = deepest_first(tree, leaves)
-    features, tallies = hash_features(histories[order], templates), tallies[order].astype(np.float32)
+    features = hash_features(histories[order], templates)
+    tallies = -(-tallies[order] // (tallies.sum() // MAX_TOKENS + 1))
+    unit = 2 ** min(31 - int(tallies.sum()).bit_length(), 10)
+    chance = np.tile(1 / (1 + np.exp(-LOG_ODDS)), 2)
+    gradients, curvatures = np.repeat([0, 1], len(LOG_ODDS)) - chance, chance * (1 - chance)
+    terms = (np.rint(unit * gradients).astype(np.int64) << 32) + np.rint(unit * curvatures).astype(np.int64)
+
     found = [np.empty(0, WEIGHT)]
-    for depth, (node, side) in enumerate(descend(tree, leaves[order])):
-        n = len(node)
-        bits = n.bit_length()
-        row, log_odds = node * NODE_MULTIPLIER, tree.log_odds.take(node)
-        tally, on_side_one = tallies[:n], tallies[:n] * side
-        table = np.zeros(2**bits, np.float32)
+    for depth, (row, state) in enumerate(descend(tree, leaves[order])):
+        n, bits = len(row), len(row).bit_length()
+        sums, table = np.empty(2**bits, np.int64), np.zeros(2**bits, np.int8)
         for template, feature in enumerate(features):
-            buckets = (feature[:n] + row) & (2**bits - 1)
-            chance = 1 / (1 + np.exp(-log_odds))
-            expected = tally * chance
-            gradients, curvatures = np.zeros((2, 2**bits), np.float32)
-            np.add.at(gradients, buckets, on_side_one - expected)
-            np.add.at(curvatures, buckets, expected * (1 - chance))
-
-            # The gradient of a single example is below 1, and is never evidence enough.
-            moved = np.flatnonzero(np.abs(gradients) > 1)
-            gradient, curvature = gradients[moved], curvatures[moved] + PRIOR_PRECISION
-            step = gradient / curvature - SIGNIFICANCE**2 / gradient
+            buckets = feature[:n] + row
+            buckets &= 2**bits - 1
+            of_examples = terms.take(state, mode="wrap")
+            of_examples *= tallies[:n]
+            sums.fill(0)
+            np.add.at(sums, buckets, of_examples)
+
+            # No smaller gradient can be significant, whatever the curvature.
+            moved = np.flatnonzero(np.abs(sums) > int(unit * SIGNIFICANCE * PRIOR_PRECISION**0.5) << 32)
+            gradient, curvature = (sums[moved] >> 32) / unit, (sums[moved] & 0xFFFFFFFF) / unit + PRIOR_PRECISION
+            step = np.rint(RESOLUTION * (gradient / curvature - SIGNIFICANCE**2 / gradient).clip(-MAX_STEP, MAX_STEP))
             is_significant = step * gradient > 0
-            moved, step = moved[is_significant], step[is_significant].clip(-MAX_STEP, MAX_STEP)
+            moved = moved[is_significant]
 
             weights = np.empty(len(moved), WEIGHT)
             weights[["depth", "template", "bits"]] = depth, template, bits
-            weights["bucket"], weights["value"] = moved, step
+            weights["bucket"], weights["value"] = moved, step[is_significant]
             found.append(weights)
-            table[moved] = weights["value"]
-            log_odds += table.take(buckets, mode="wrap")
-            table[moved] = 0
+            if template < len(features) - 1:
+                table[moved] = weights["value"]
+                state += table.take(buckets, mode="wrap")
+                table[moved] = 0
     return np.concatenate(found)
 
 
@@ -126,17 +144,19 @@ def log10_probabilities(
     order = deepest_first(tree, leaves)
     features = hash_features(histories[order], templates)
     table_number = weights["depth"].astype(np.int64) * len(templates) + weights["template"]
-    table, surprise = np.zeros(2 ** int(weights["bits"].max(initial=0)), np.float32), np.zeros(len(leaves))
-    for depth, (node, side) in enumerate(descend(tree, leaves[order])):
-        n, row, log_odds = len(node), node * NODE_MULTIPLIER, tree.log_odds.take(node)
+    of_state = np.logaddexp(0, np.append(LOG_ODDS, -LOG_ODDS)) / -log(10)
+    table, sums = np.zeros(2 ** int(weights["bits"].max(initial=0)), np.int8), np.zeros(len(leaves))
+    for depth, (row, state) in enumerate(descend(tree, leaves[order])):
+        n, shift = len(row), np.zeros(len(row), np.int16)
         for number, feature in enumerate(features, depth * len(templates)):
             if len(held := weights[slice(*np.searchsorted(table_number, [number, number + 1]))]):
+                buckets = feature[:n] + row
+                buckets &= 2 ** int(held["bits"][0]) - 1
                 table[held["bucket"]] = held["value"]
-                log_odds += table.take((feature[:n] + row) & (2 ** int(held["bits"][0]) - 1), mode="wrap")
+                shift += table.take(buckets, mode="wrap")
                 table[held["bucket"]] = 0
-        log_odds *= 1 - 2 * side.astype(np.float32)
-        surprise[:n] += np.log(1 + np.exp(log_odds))
+        sums[:n] += of_state.take(state + shift, mode="wrap")
 
     scores = np.empty(len(leaves))
-    scores[order] = surprise / -log(10)
+    scores[order] = sums
     return scores
