@@ -33,9 +33,9 @@ def mark_exact_duplicates(
 ) -> DataFrame:
     """Every row of `docs`, with `keep_id`, `group_size`, `kept` and `text_sha256`.
 
-    Of the rows with identical text, the one with the largest id is kept. A null text equals an empty one, and a
-    null id loses to any other. Of repeated rows exactly one is kept. Input columns with the names of the four
-    results are replaced, and an empty table gives an empty result.
+    Of the rows with identical text, the one with the largest id is kept. Texts of any length are compared whole.
+    A null text equals an empty one, and a null id loses to any other. Of repeated rows exactly one is kept. Input
+    columns with the names of the four results are replaced, and an empty table gives an empty result.
 
     The filter is broadcast, and never exceeds `max_filter_bytes`. Beyond one row per two bytes it lets more unique
     rows through, which costs shuffle but does not change the result.

@@ -63,6 +63,7 @@ def mix_sources(
     every source is at `max_epochs`. A source misses its target by at most half a document. The result depends on the
     rows and the seed, not on their partitioning. Without `keep_text` it lacks `text`, and the texts are read only once.
 
+    Texts of any length are counted whole, and a document is never cut.
     A null source is a source of its own, and one without a positive weight gives nothing. A null or empty text has
     size 0. A quality that is null or below `MIN_QUALITY` counts as that. Repeated rows draw the same key and are
     taken or left together, like one long document. Input columns with the names of the five results are replaced,

@@ -75,7 +75,8 @@ def assign_shards(
     The shards' row counts are at most one apart. A dimension may have any ordered type, and its nulls come first.
     Rows at the same point of the curve, repeated ones too, are ordered by id and may lie on both sides of a cut, so a
     crowded point overloads neither a shard nor a task. With fewer rows than shards some shards stay empty. Input
-    columns with the names of the three results are replaced, and an empty table gives an empty result.
+    columns with the names of the three results are replaced, and an empty table gives an empty result. A row counts
+    once however long its text is, and moves whole.
     """
     n_rows = max(docs.count(), 1)
     names = [f"dimension_{index}" for index in range(len(dimensions))]
