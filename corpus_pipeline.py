@@ -2,8 +2,8 @@
 
 Toxic documents go, then exact copies, then near copies. What is left is mixed to the sources' target weights,
 tokenised and packed. Each stage is a function of the session, its predecessor's documents and the folder of the input
-tables. All but the last return the columns that they were given, whatever their names, and all give an empty result
-for an empty table.
+tables. All but the last return the columns that they were given, whatever their names. All take texts of any length
+whole, and give an empty result for an empty table.
 """
 
 import os
@@ -20,7 +20,7 @@ from tidegauge.sources.folders import dropping_scratch, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are more likely clean than toxic. Null and empty texts stay.
+    """The documents that are more likely clean than toxic. Null and empty texts stay, and repeated rows score alike.
 
     The model learns from the stored documents and their labels, but for the fifth that is held out to measure it.
     """
@@ -48,7 +48,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, from never to three times. A null source is a source of its own."""
+    """Each document as often as the mix takes it, from never to three times.
+
+    A null source is a source of its own, a null or empty text has no words, and each repeated row is a document.
+    """
     wrapped = docs.select(F.struct("*").alias("document"), "doc_id", "text", "source")
     mixed = mix_sources(wrapped, cycling_weights(docs), budget_share=1.0, max_epochs=3)
     # Scattering a document's copies keeps the packer from putting them into one sequence.
@@ -60,7 +63,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows, repeated ones too, with their token ids and their places in sequences of 2,048."""
+    """The pieces of all rows, repeated ones too, with their token ids and their places in sequences of 2,048.
+
+    A null or empty text is the end id alone.
+    """
     pieces = pack_sequences(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", capacity=2048)
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
