@@ -68,17 +68,33 @@ def test_table_follows_the_loads_into_a_live_folder(spark, tmp_path, job, statem
     live = write_tables(tmp_path / "live", market_metrics=delivered)
     job(spark, live, live)
 
+    # The first revision is dated before the rows that it replaces, and the second after them.
+    again = readings("2026-01-31", 2.0, "2026-02-04")
     steps = [(inserted, inserted), (appended, inserted + appended), (revised, inserted + revised)]
+    steps.append((again, again + revised))
     for number, (batch, loaded) in enumerate(steps):
         upsert(spark.createDataFrame(batch, MARKET_METRICS).coalesce(1), live, live)
         expected = connect(write_tables(tmp_path / f"after-{number}", market_metrics=delivered + loaded))
         assert assert_matches_sql(job(spark, live, live, files_per_batch=1), expected, statement)
-    # The append was an increment. The first load and the revision each began a generation, in a single batch.
+    # The first load began a generation, in a single batch. The append and the revisions were increments.
     checkpoints = sorted((tmp_path / "live").glob("checkpoints/*"))
-    assert [len(list(checkpoint.glob("commits/[0-9]*"))) for checkpoint in checkpoints] == [1, 2, 1]
+    assert [len(list(checkpoint.glob("commits/[0-9]*"))) for checkpoint in checkpoints] == [1, 4]
+    (last_batch,) = checkpoints[1].glob("sources/0/3")
+    assert [json.loads(entry)["path"].split("/")[-3] for entry in last_batch.read_text().splitlines()[1:]] == [
+        "merge_changes"
+    ]
     assert not (tmp_path / "live" / "onchain_layer").exists()
 
 
+def test_a_revision_reaches_the_series_whose_asset_is_stored_as_empty_text(spark, tmp_path):
+    live = write_tables(tmp_path, market_metrics=[observation("price", "2026-01-01", 1.0, "", "2026-01-02")])
+    for value, day in ((1.0, "2026-01-03"), (2.0, "2026-01-04")):
+        delivered = observation("price", "2026-01-01", value, None, day)
+        upsert(spark.createDataFrame([delivered], MARKET_METRICS), live, live)
+    board = rows_of(signals.stream_series_status(spark, live, live))
+    assert [(row["asset"], row["n_rows"], row["newest_value"]) for row in board] == [("", 1, 2.0)]
+
+
 def test_a_batch_of_one_asset_rewrites_one_bucket_and_leaves_no_scratch(spark, tmp_path, written_plans):
     data, target = tmp_path / "data", tmp_path / "target"
     write_tables(data, market_metrics=[observation("btc_sopr", "2026-01-01", 1.0, asset) for asset in "ABCD"])

@@ -20,8 +20,8 @@ from tidegauge.operators.indicators import ONCHAIN_MEASURES, build_indicators, s
 from tidegauge.operators.layers import stack_signals
 from tidegauge.operators.series import SERIES_KEY, current_values
 from tidegauge.rules import REFRESH_WINDOW_DAYS, RULES
-from tidegauge.schemas import MARKET_METRICS, MARKET_PERIODS
-from tidegauge.sources.folders import observation_paths
+from tidegauge.schemas import MARKET_PERIODS
+from tidegauge.sources.observations import read_observations
 
 # Days are matched with periods by year. This last year stands for all later ones, so open periods end in it.
 LAST_YEAR = 2100
@@ -52,7 +52,7 @@ def in_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
 
 def continuity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored series' grain, duplicates, missing values and gaps, in calendar days whatever its cadence."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     instants = (
         observations.where(F.col("metric").isNotNull() & F.col("event_time").isNotNull())
         .groupBy(*SERIES_KEY, "event_time")
@@ -91,7 +91,7 @@ def revision_delays(spark: SparkSession, data_dir: str, window_days: int = REFRE
     An observation is revised if its source's last value differs from its first. The delay is the days from
     its date to the first delivery of that last value. From `window_days` on, only a backfill would land it.
     """
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     observation = ["event_time", "source", *SERIES_KEY]
     values = (
         observations.withColumn("value", finite(F.col("value")))
@@ -118,7 +118,7 @@ def revision_delays(spark: SparkSession, data_dir: str, window_days: int = REFRE
 
 def period_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' bottom and top with their first times, and its exact median and mean, in each named period."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     periods = spark.read.schema(MARKET_PERIODS).parquet(f"{data_dir}/market_periods.parquet")
     group = [*SERIES_KEY, "period_name"]
     values = current_values(observations).where(F.col("value").isNotNull())
@@ -151,7 +151,7 @@ def audit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Payloads that are missing or do not parse are counted, so that they cannot pass for agreement.
     """
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     fields = F.col("fields")
     figure = F.coalesce(fields[F.col("metric")], *[fields[key] for key in FIGURE_KEYS])
     fund_flows = F.map_values(fields["etfs"].try_cast("map<string, variant>"))
@@ -185,7 +185,7 @@ def audit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_provider_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the derived on-chain measures match the versions that a second provider publishes."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     measures = {"btc_nupl": "nupl", "btc_mvrv_zscore": "mvrv_z", "btc_realized_price": "realized_price"}
 
     # The second provider's series are stored under the indicators' own names.
@@ -220,7 +220,7 @@ def reconcile_provider_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_date_shift(spark: SparkSession, data_dir: str, max_shift: int = 21, min_pairs: int = 30) -> DataFrame:
     """Whether the second provider's dates are shifted: its fit to the derived series at each offset in days."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     derived = build_indicators(observations, ["btc_nupl"])["btc_nupl"].select("asset", "event_time", "nupl")
     published = current_values(observations.where(F.col("metric") == "btc_nupl")).select("asset", "event_time", "value")
     both = derived.unionByName(published, allowMissingColumns=True).withColumns(
@@ -252,7 +252,7 @@ def provider_date_shift(spark: SparkSession, data_dir: str, max_shift: int = 21,
 
 def nearest_to_band_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest observation on each side of every on-chain band edge, to confirm that the score switches there."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
 
     # Only the lowest and the highest observation of a band can be nearest to an edge.
     measure, reading = F.col("measure"), F.struct("event_time", "measure")
@@ -281,7 +281,7 @@ def nearest_to_band_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each indicator sat in each band and signal, per year. Unscored rows form a band of their own."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     bands = (
         stack_signals(build_indicators(observations))
         .groupBy("asset", "indicator", F.year("event_date").alias("year"), "normalized_value")
@@ -301,7 +301,7 @@ def signal_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per named period, how often two cycle indicators differ, and how often they point in opposite directions."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     periods = spark.read.schema(MARKET_PERIODS).parquet(f"{data_dir}/market_periods.parquet")
     names = sorted([*ONCHAIN_MEASURES, "btc_realized_price"])
     scores = stack_measures(observations, dict.fromkeys(names, "normalized_value"))
@@ -334,7 +334,7 @@ def signal_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_history_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Since when each indicator has history and a signal, how long it warmed up, and its holes after that."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     stack = stack_signals(build_indicators(observations), carried=["position"])
     first_scored_position = F.min(F.when(F.col("has_signal"), F.col("position")))
     warmup_rows = F.coalesce(first_scored_position - F.min("position"), F.count("*"))

@@ -20,8 +20,9 @@ from tidegauge.operators import laws
 from tidegauge.operators.indicators import align_metrics, build_indicators
 from tidegauge.operators.layers import stack_signals
 from tidegauge.rules import FRESHNESS_BLOCKS, LAYER_OF, LAYERS
-from tidegauge.schemas import CONTROLLED_LABELS, MARKET_METRICS, REFERENCE_POINTS, SERIES_CATALOG, VOCABULARY
-from tidegauge.sources.folders import new_version, observation_paths, scratch_folder, shared_folder
+from tidegauge.schemas import CONTROLLED_LABELS, REFERENCE_POINTS, SERIES_CATALOG, VOCABULARY
+from tidegauge.sources.folders import new_version, scratch_folder, shared_folder
+from tidegauge.sources.observations import read_observations
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +55,7 @@ def missing_required_columns(observations: DataFrame) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored observations that lack a metric, a time or a value."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     return missing_required_columns(observations)
 
 
@@ -81,7 +82,7 @@ def repeated_instants(observations: DataFrame) -> DataFrame:
 
 def check_duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the instants at which the models have to choose between stored versions."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     return repeated_instants(observations)
 
 
@@ -106,7 +107,7 @@ def unlisted_labels(observations: DataFrame, vocabulary: DataFrame) -> DataFrame
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the labels in the stored history that lie outside the controlled vocabulary."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     vocabulary = spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet")
     return unlisted_labels(observations, vocabulary)
 
@@ -126,7 +127,7 @@ def out_of_range_values(observations: DataFrame) -> DataFrame:
 
 def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored values outside the range that their metric allows."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     return out_of_range_values(observations)
 
 
@@ -170,7 +171,7 @@ def grade_freshness(observations: DataFrame, now: datetime) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Grade each group of feeds by how long ago it last loaded anything."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     return grade_freshness(observations, now)
 
 
@@ -187,13 +188,13 @@ def stale_metrics(observations: DataFrame, now: datetime) -> DataFrame:
 
 def check_stale_metrics(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Name each metric that stopped loading, even while others keep its block looking fresh."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     return stale_metrics(observations, now)
 
 
 def freshness_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogued series that no freshness check can see, because they never loaded or are in no block."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     catalog = spark.read.schema(SERIES_CATALOG).parquet(f"{data_dir}/series_catalog.parquet")
 
     in_any_block = F.greatest(*[F.col(block.column).isin(*block.terms) for block in FRESHNESS_BLOCKS])
@@ -228,7 +229,7 @@ def crowded_days(stack: DataFrame) -> DataFrame:
 
 def check_stack_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days that break the grain of one row per indicator and day."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     return crowded_days(stack_signals(build_indicators(observations)))
 
 
@@ -258,7 +259,7 @@ def overdue_signals(stack: DataFrame) -> DataFrame:
 
 def check_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the indicator rows that have no signal although their window should be full."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     indicators = build_indicators(observations, list(SIGNAL_DUE_FROM_ROW))
     return overdue_signals(stack_signals(indicators, carried=["position"]))
 
@@ -282,7 +283,7 @@ def dead_yield_legs(yield_curve: DataFrame) -> DataFrame:
 
 def check_trailing_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch a yield feed that died. Its leg is carried without limit, so the indicator itself never expires."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     return dead_yield_legs(build_indicators(observations, ["yield_curve"])["yield_curve"])
 
 
@@ -303,7 +304,7 @@ def absent_indicators(indicator_rows: DataFrame) -> DataFrame:
 
 def check_layer_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the indicators that drop out of a layer's total weight and so silently inflate its coverage."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     # An indicator has one row per row of its inputs, so none needs to be scored.
     return absent_indicators(align_metrics(observations, list(LAYER_OF)))
 
@@ -341,7 +342,7 @@ def disputed_points(stack: DataFrame, points: DataFrame) -> DataFrame:
 
 def check_reference_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the indicators with analysts' calls at known tops and bottoms, and list the disagreements."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     points = spark.read.schema(REFERENCE_POINTS).parquet(f"{data_dir}/reference_points.parquet")
     called = points.select("indicator_name").where(F.col("indicator_name").isin(*LAYER_OF)).distinct()
     names = sorted(row.indicator_name for row in called.collect()) or list(LAYER_OF)
@@ -393,7 +394,7 @@ def run_data_tests(
     if unknown := set(chosen).difference(OBSERVATION_CHECKS, MODEL_CHECKS, LAW_CHECKS):
         raise ValueError(f"No such check: {', '.join(sorted(unknown))}")
     target_dir = target_dir or shared_folder(spark, "data-tests")
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
+    observations = read_observations(spark, data_dir, target_dir)
     vocabulary = spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet")
     points = spark.read.schema(REFERENCE_POINTS).parquet(f"{data_dir}/reference_points.parquet")
     models_dir = scratch_folder(spark, "models")

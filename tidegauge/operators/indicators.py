@@ -23,8 +23,7 @@ from tidegauge.functions.windows import (
     rolling_zscore,
 )
 from tidegauge.rules import LAYER_OF, RULES, Rule
-from tidegauge.schemas import MARKET_METRICS
-from tidegauge.sources.folders import observation_paths
+from tidegauge.sources.observations import read_observations
 
 ONCHAIN_MEASURES = {name: RULES[name].measure for name, layer in LAYER_OF.items() if layer == "onchain"}
 
@@ -410,118 +409,118 @@ def stack_measures(observations: DataFrame, measure_of: Mapping[str, str]) -> Da
 
 def indicator_yield_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the spread between long and short yields."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["yield_curve"])
     return with_labels(yield_curve(inputs), RULES["yield_curve"])
 
 
 def indicator_fed_balance_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the growth of the central bank's balance sheet."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["fed_balance_sheet"])
     return with_labels(fed_balance_sheet(inputs), RULES["fed_balance_sheet"])
 
 
 def indicator_dxy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the currency index against its trend."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["dxy"])
     return with_labels(dxy(inputs), RULES["dxy"])
 
 
 def indicator_spx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the broad stock index against its trend."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["spx"])
     return with_labels(spx(inputs), RULES["spx"])
 
 
 def indicator_nasdaq_tech_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the technology index against its trend."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["nasdaq_tech_risk"])
     return with_labels(nasdaq_tech_risk(inputs), RULES["nasdaq_tech_risk"])
 
 
 def indicator_vix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score stock volatility against its history."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["vix"])
     return with_labels(vix(inputs), RULES["vix"])
 
 
 def indicator_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score bond volatility against its history."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["move"])
     return with_labels(move(inputs), RULES["move"])
 
 
 def indicator_usa_m2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score dollar money growth against its history."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["usa_m2"])
     return with_labels(usa_m2(inputs), RULES["usa_m2"])
 
 
 def indicator_eurozone_m3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score euro money growth against its history."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["eurozone_m3"])
     return with_labels(eurozone_m3(inputs), RULES["eurozone_m3"])
 
 
 def indicator_china_m2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score yuan money growth against its history."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["china_m2"])
     return with_labels(china_m2(inputs), RULES["china_m2"])
 
 
 def indicator_btc_etf_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the daily flow into the funds."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["btc_etf_net_flow"])
     return with_labels(btc_etf_net_flow(inputs), RULES["btc_etf_net_flow"])
 
 
 def indicator_btc_exchange_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the coins leaving and reaching exchanges."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["btc_exchange_net_flow"])
     return with_labels(btc_exchange_net_flow(inputs), RULES["btc_exchange_net_flow"])
 
 
 def indicator_btc_nupl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score holders' unrealized profit."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["btc_nupl"])
     return with_labels(btc_nupl(inputs), RULES["btc_nupl"])
 
 
 def indicator_btc_mvrv_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the gap between market and realized value."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["btc_mvrv_zscore"])
     return with_labels(btc_mvrv_zscore(inputs), RULES["btc_mvrv_zscore"])
 
 
 def indicator_btc_sopr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the profit on spent coins."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["btc_sopr"])
     return with_labels(btc_sopr(inputs), RULES["btc_sopr"])
 
 
 def indicator_btc_rhodl_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score new money against long-term holdings."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["btc_rhodl_ratio"])
     return with_labels(btc_rhodl_ratio(inputs), RULES["btc_rhodl_ratio"])
 
 
 def indicator_btc_realized_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the spot price against holders' average cost."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     (inputs,) = indicator_inputs(observations, ["btc_realized_price"])
     return with_labels(btc_realized_price(inputs), RULES["btc_realized_price"])

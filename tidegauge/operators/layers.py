@@ -25,8 +25,9 @@ from tidegauge.rules import (
     SIGNALS,
     Member,
 )
-from tidegauge.schemas import INDICATOR_RULES, MARKET_METRICS
-from tidegauge.sources.folders import observation_paths, scratch_folder
+from tidegauge.schemas import INDICATOR_RULES
+from tidegauge.sources.folders import scratch_folder
+from tidegauge.sources.observations import read_observations
 
 SCORE_COLUMNS = ["layer_score", "layer_coverage", "layer_signal"]
 
@@ -175,13 +176,13 @@ def layer_table(stack: DataFrame, indicators: Sequence[str], with_data_age: bool
 
 def stacked_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sixteen layer indicators in one long table, each row with its layer, weight and expiry."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     return stack_signals(build_indicators(observations))
 
 
 def signals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal in force for every indicator on every calendar day, with the date and age of its data."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     stack = stack_signals(build_indicators(observations))
     return signals_in_force(stack).select(
         "asset",
@@ -197,7 +198,7 @@ def signals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset and layer, the indicators and weight behind it, its span, and its days under each signal."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     in_force = signals_in_force(stack_signals(build_indicators(observations)))
 
     # Every indicator that an asset has is listed on each of its days, so these two are the same on all of them.
@@ -218,7 +219,7 @@ def layer_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each indicator contributes to its layer's newest score. Expired indicators are listed too."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     stack = stack_signals(build_indicators(observations))
     return signals_in_force(stack, only_last_day=True).select(
         "asset",
@@ -235,7 +236,7 @@ def layer_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many scored days a layer would lose or change its signal if one indicator had expired."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     in_force = signals_in_force(stack_signals(build_indicators(observations)))
 
     same_day = Window.partitionBy("asset", "layer", "signal_date")
@@ -270,7 +271,7 @@ def layer_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_regime_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regimes of each layer: runs of consecutive days with one signal. A day without a signal ends a run."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     scores = layer_scores(signals_in_force(stack_signals(build_indicators(observations))))
 
     # The calendar has no gaps, so counting the changes of signal so far numbers the runs.
@@ -312,7 +313,7 @@ def combined_cycle_signal(spark: SparkSession, data_dir: str, max_age_days: int
     end on different days, so a layer's latest score stays in force for `max_age_days`. A day on which a layer has
     no score hides its earlier ones. `layers_conflict` warns that a bullish and a bearish layer offset each other.
     """
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     scores = layer_scores(signals_in_force(stack_signals(build_indicators(observations))))
 
     stack_of_layers = scores.select(
@@ -381,7 +382,7 @@ def point_in_time_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `look_ahead` marks the days whose published signal differs from the one that could have been known then.
     """
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
 
     # An indicator's row is known once the last version of the last of its inputs has been ingested.
     readers = F.array(*[F.when(F.col("metric").isin(*RULES[name].inputs.values()), name) for name in LAYER_OF])
@@ -442,7 +443,7 @@ def apply_threshold_rules(observations: DataFrame, rules: DataFrame) -> DataFram
 
 def rule_band_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify observations by the analysts' threshold rules, so that a new indicator needs no new code."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     rules = spark.read.schema(INDICATOR_RULES).parquet(f"{data_dir}/indicator_rules.parquet")
     return apply_threshold_rules(observations, rules).select(
         "asset",
@@ -459,7 +460,7 @@ def rule_band_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_layer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily scores of the layers that the analysts' rules define, with the rules' own weights and expiries."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     rules = spark.read.schema(INDICATOR_RULES).parquet(f"{data_dir}/indicator_rules.parquet")
     stack = apply_threshold_rules(observations, rules.where(F.col("weight") > 0)).withColumns(
         {"indicator": F.col("rule_name"), "event_date": utc_date(F.col("event_time"))}

@@ -9,7 +9,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidegauge.functions.expressions import finite, json_document, json_number, utc_date
 from tidegauge.functions.windows import (
@@ -21,8 +20,7 @@ from tidegauge.functions.windows import (
     rolling_zscore,
     running_aggregate,
 )
-from tidegauge.schemas import MARKET_METRICS
-from tidegauge.sources.folders import observation_paths
+from tidegauge.sources.observations import read_observations
 
 SERIES_KEY = ["asset", "metric"]
 
@@ -43,31 +41,18 @@ def current_values(observations: DataFrame) -> DataFrame:
 
 def staged_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table as the models see it: labels and value, one row per series and instant."""
-    # The reader would fail on a value or a time of another type, so these two are read as they are stored.
-    paths = observation_paths(spark, data_dir)
-    as_stored = {}
-    if paths == [f"{data_dir}/market_metrics.parquet"]:
-        delivered = spark.read.parquet(*paths).schema
-        as_stored = {field.name: field for field in delivered if field.name in ("value", "event_time")}
-    schema = StructType([as_stored.get(field.name, field) for field in MARKET_METRICS])
-    return stage(spark.read.schema(schema).parquet(*paths))
+    return stage(read_observations(spark, data_dir))
 
 
 def stage(observations: DataFrame) -> DataFrame:
-    """Type the value and time, and keep the last ingested version of each instant with its labels.
+    """Keep the last ingested version of each instant with its labels.
 
-    A value or time that cannot be cast becomes null instead of failing the job. Versions ingested together
-    are ranked by value and then by label, so the result does not depend on the order of the rows.
+    Versions ingested together are ranked by value and then by label, so the result does not depend on the order of
+    the rows.
     """
     version = F.struct("ingested_at", "value", "source", "market_type", "metric_family", "unit", "timeframe")
-    event_time = F.col("event_time").try_cast("timestamp")
-    if dict(observations.dtypes)["event_time"] != "timestamp":
-        # A date, or a time without an offset, is in UTC and not in the session's zone.
-        in_utc = [F.concat(F.col("event_time").cast("string"), F.lit(ending)) for ending in ("Z", ":00Z", "T00:00:00Z")]
-        event_time = F.coalesce(*[text.try_cast("timestamp") for text in in_utc], event_time)
     return (
-        observations.withColumn("value", finite(F.col("value").try_cast("double")))
-        .withColumn("event_time", event_time)
+        observations.withColumn("value", finite(F.col("value")))
         .where(F.col("metric").isNotNull() & F.col("event_time").isNotNull())
         .groupBy("event_time", "asset", "metric")
         .agg(F.max(version).alias("latest"))
@@ -87,7 +72,7 @@ def stage(observations: DataFrame) -> DataFrame:
 
 def latest_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest observation with a value in every series, however far back it lies."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     return (
         current_values(observations)
         .where(F.col("value").isNotNull())
@@ -102,7 +87,7 @@ def latest_observation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_trend_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with its change from the previous one and its distance from the 200-row mean."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     series = number_rows(current_values(observations).drop("ingested_at"), SERIES_KEY)
 
     # Spark adds up a sliding frame anew for every row, so the 200 rows are taken as ten sums of twenty.
@@ -130,7 +115,7 @@ def series_trend_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_rolling_zscore(spark: SparkSession, data_dir: str, size: int = 750) -> DataFrame:
     """How unusual each observation is among the last `size`, with the deviation of all history so far."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     series = number_rows(current_values(observations).drop("ingested_at"), SERIES_KEY)
     with_history = expanding_deviation(into_chunks(series, lookback=size - 1), SERIES_KEY, "value", "expanding_std")
     return (
@@ -142,7 +127,7 @@ def series_rolling_zscore(spark: SparkSession, data_dir: str, size: int = 750) -
 
 def series_rolling_percentile(spark: SparkSession, data_dir: str, size: int = 240) -> DataFrame:
     """The rank of each observation among the last `size` of its series, as a share up to 1."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     series = number_rows(current_values(observations).drop("ingested_at"), SERIES_KEY)
     return (
         rolling_percentile(into_chunks(series, lookback=size - 1), SERIES_KEY, "value", size)
@@ -157,7 +142,7 @@ def point_in_time_monthly(spark: SparkSession, data_dir: str, last_day: date = d
     A monthly figure is dated by the month it describes but arrives weeks later. `look_ahead` marks the
     days on which a backtest by date would use a figure that nobody had yet.
     """
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     versions = observations.where(
         (F.col("timeframe") == "1mo")
         & F.col("metric").isNotNull()
@@ -200,7 +185,7 @@ def point_in_time_monthly(spark: SparkSession, data_dir: str, last_day: date = d
 
 def fund_flow_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fund flows recovered from stored payloads, with each fund's running total and rank on the day."""
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    observations = read_observations(spark, data_dir)
     funds = F.try_variant_get(json_document(spark, F.col("payload")), "$.etfs", "map<string, variant>")
 
     reports = (

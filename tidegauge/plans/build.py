@@ -28,9 +28,10 @@ from tidegauge.operators.layers import SCORE_COLUMNS, layer_scores, layer_table,
 from tidegauge.plans.loader_runs import clean_batch, to_table_rows, validate
 from tidegauge.plans.refresh import refresh
 from tidegauge.rules import LAYER_OF, LAYERS, RULES
-from tidegauge.schemas import LAYER_TABLES, LOADER_PAYLOADS, MARKET_METRICS, VOCABULARY
-from tidegauge.sources.folders import new_version, observation_paths, scratch_folder, shared_folder, table_paths
+from tidegauge.schemas import LAYER_TABLES, LOADER_PAYLOADS, VOCABULARY
+from tidegauge.sources.folders import new_version, scratch_folder, shared_folder, table_paths
 from tidegauge.sources.merge import apply_changes, change_set
+from tidegauge.sources.observations import read_observations
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +56,7 @@ def checked_layer_table(layer: str, stack: DataFrame) -> DataFrame:
 def publish_layer(spark: SparkSession, data_dir: str, target_dir: str | None, layer: str) -> DataFrame:
     """Build one layer from the observation table, replace its table in the target, and return what was published."""
     target_dir = target_dir or shared_folder(spark, "build")
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
+    observations = read_observations(spark, data_dir, target_dir)
     indicators = build_indicators(observations, MODELS[f"{layer}_layer"])
     table = checked_layer_table(layer, stack_signals(indicators))
 
@@ -95,7 +96,7 @@ def build_models(
     if unknown := set(chosen) - set(MODELS):
         raise ValueError(f"No such model: {', '.join(sorted(unknown))}")
 
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
+    observations = read_observations(spark, data_dir, target_dir)
     needed = sorted({name for model in chosen for name in MODELS[model]})
     indicators = indicators or build_indicators(observations, needed)
     models = {f"indicator_{name}": with_labels(scored, RULES[name]) for name, scored in indicators.items()}
@@ -170,7 +171,7 @@ def publish_tested_layers(spark: SparkSession, data_dir: str, target_dir: str |
     to `layer_violations`. The decision on each asset and layer is written to `layer_decisions`, and returned.
     """
     target_dir = target_dir or shared_folder(spark, "tested-build")
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
+    observations = read_observations(spark, data_dir, target_dir)
 
     build_dir = scratch_folder(spark, "candidate")
     laws.model_rows(build_indicators(observations)).write.parquet(f"{build_dir}/rows")
@@ -220,7 +221,7 @@ def rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A changed day appears twice, with `side` old and new. Neither build touches the published tables.
     """
-    stored = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    stored = read_observations(spark, data_dir)
     payloads = spark.read.schema(LOADER_PAYLOADS).parquet(f"{data_dir}/loader_payloads.parquet")
     vocabulary = spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet")
 
@@ -260,7 +261,7 @@ def daily_run(
     """
     target_dir = target_dir or shared_folder(spark, "daily-run")
     refresh(spark, data_dir, target_dir)
-    observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, target_dir))
+    observations = read_observations(spark, target_dir)
     indicators = build_indicators(observations)
     models = build_models(spark, data_dir, target_dir, indicators=indicators)
 

@@ -7,6 +7,7 @@ also a job of its own, for finding out why a row did or did not land.
 """
 
 import logging
+from collections.abc import Callable
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +25,14 @@ from tidegauge.functions.expressions import (
 from tidegauge.schemas import LOADER_PAYLOADS, MARKET_METRICS, VOCABULARY, WRITE_KEY
 from tidegauge.sources.folders import (
     Version,
-    current_folders,
+    compacted_loads,
     new_version,
-    observation_paths,
     observation_versions,
     shared_folder,
     table_versions,
 )
 from tidegauge.sources.merge import change_set, check_labels, keep_last, restore_keys, upsert, write_key
+from tidegauge.sources.observations import read_observations, read_versions
 
 log = logging.getLogger(__name__)
 
@@ -139,21 +140,24 @@ def undo_runs(runs: dict[date, Version], payloads: DataFrame, data_dir: str, tar
     """
     spark = payloads.sparkSession
     versions = observation_versions(spark, data_dir, target_dir)
-    before = current_folders(versions[: versions.index(runs[min(runs)])])
+    before = read_versions(spark, versions[: versions.index(runs[min(runs)])])
     labels = {run.label for run in runs.values()}
     merges = [merge for merge in table_versions(spark, f"{target_dir}/merge_changes") if merge.label in labels]
 
     changed = spark.read.schema(MARKET_METRICS).parquet(*[merge.folders[""] for merge in merges]).select(write_key())
     keys = changed.intersect(to_table_rows(payloads).select(write_key()))
-    restore_keys(keys, spark.read.schema(MARKET_METRICS).parquet(*before), data_dir, target_dir, f"undo-{min(runs)}")
+    restore_keys(keys, before, data_dir, target_dir, f"undo-{min(runs)}")
 
 
-def land_day_by_day(spark: SparkSession, data_dir: str, target_dir: str) -> int:
+def land_day_by_day(
+    spark: SparkSession, data_dir: str, target_dir: str, after_each: Callable[[], None] = lambda: None
+) -> int:
     """Land the pending payloads in one merge per day, oldest first, and return the number of failed loads.
 
     Each day's version of the table is labelled with that day and a checksum of its payloads' ids. A rerun resumes at
     the first day that is missing or has got late payloads. If that or later days have already landed, they are undone
-    and merged again, so the table ends as if everything had arrived in time.
+    and merged again, so the table ends as if everything had arrived in time. A day whose version a compaction has
+    removed cannot be undone, and is only merged again.
     """
     payloads = spark.read.schema(LOADER_PAYLOADS).parquet(f"{data_dir}/loader_payloads.parquet")
     vocabulary = spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet")
@@ -163,7 +167,8 @@ def land_day_by_day(spark: SparkSession, data_dir: str, target_dir: str) -> int:
 
     runs = completed_runs(table_versions(spark, f"{target_dir}/market_metrics"))
     pending = sorted(label_of)
-    while pending and pending[0] in runs and runs[pending[0]].label == label_of[pending[0]]:
+    complete = compacted_loads(spark, target_dir) | {run.label for run in runs.values()}
+    while pending and label_of[pending[0]] in complete:
         log.info("The run of %s is already complete", pending.pop(0))
 
     n_failed = 0
@@ -175,6 +180,7 @@ def land_day_by_day(spark: SparkSession, data_dir: str, target_dir: str) -> int:
             undo_runs(outdated, payloads.where(fetched_at >= start), data_dir, target_dir)
         of_day = payloads.where((fetched_at >= start) & (fetched_at < start + timedelta(days=1)))
         n_failed += land(validate(to_table_rows(of_day), vocabulary), data_dir, target_dir, label_of[run_date])
+        after_each()
     return n_failed
 
 
@@ -182,7 +188,7 @@ def land_loader_payloads(spark: SparkSession, data_dir: str, target_dir: str | N
     """Land the loaders' payloads as one batch, and return the observation table."""
     target_dir = target_dir or shared_folder(spark, "land")
     land_as_one_batch(spark, data_dir, target_dir)
-    return spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, target_dir))
+    return read_observations(spark, target_dir)
 
 
 def catch_up_missed_runs(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -192,7 +198,7 @@ def catch_up_missed_runs(spark: SparkSession, data_dir: str, target_dir: str | N
     """
     target_dir = target_dir or shared_folder(spark, "catch-up")
     land_day_by_day(spark, data_dir, target_dir)
-    return spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
+    return read_observations(spark, data_dir, target_dir)
 
 
 # The steps one by one
@@ -234,7 +240,7 @@ def merge_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging that batch would do to each key: insert it, revise it or leave it. It writes nothing."""
     payloads = spark.read.schema(LOADER_PAYLOADS).parquet(f"{data_dir}/loader_payloads.parquet")
     vocabulary = spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet")
-    stored = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir))
+    stored = read_observations(spark, data_dir)
 
     # A merge never compares the original records, so they need not be parsed here.
     rows = to_table_rows(payloads).withColumn("payload", F.lit(None).cast("string"))

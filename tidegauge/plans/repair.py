@@ -25,6 +25,7 @@ from tidegauge.sources.folders import (
     version_labels,
 )
 from tidegauge.sources.merge import write_by_period, write_key
+from tidegauge.sources.observations import read_observations
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +74,7 @@ def repair_market_metrics(spark: SparkSession, data_dir: str, target_dir: str |
     """
     target_dir = target_dir or shared_folder(spark, "repair")
     paths = observation_paths(spark, data_dir, target_dir)
-    stored = spark.read.schema(MARKET_METRICS).parquet(*paths)
+    stored = read_observations(spark, data_dir, target_dir)
     vocabulary = spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet")
 
     checked = validate(stored.replace("", None, ["asset", "timeframe"]), vocabulary)
@@ -105,4 +106,4 @@ def repair_market_metrics(spark: SparkSession, data_dir: str, target_dir: str |
 
         repaired = judged.where(F.col("reason").isNull()).drop("reason")
         write_by_period(repaired, new_version(spark, f"{target_dir}/market_metrics", label=snapshot))
-    return spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, target_dir))
+    return read_observations(spark, target_dir)

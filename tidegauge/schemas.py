@@ -34,6 +34,24 @@ MARKET_METRICS = StructType(
 # The columns by which a load identifies a stored observation.
 WRITE_KEY = ["source", "metric", "asset", "timeframe", "event_time"]
 
+# What a merge's change set adds to the rows that it inserted or updated.
+CHANGE_FIELDS = [
+    StructField("action", StringType()),
+    StructField("revised_assets", ArrayType(StructType([StructField("asset", StringType())]))),
+    StructField("replaced_at", TimestampType()),
+]
+
+# Every value that an observation has held. The last version has no end.
+OBSERVATION_HISTORY = StructType(
+    [
+        *[MARKET_METRICS[name] for name in WRITE_KEY],
+        StructField("version", IntegerType()),
+        *[MARKET_METRICS[name] for name in ("value", "market_type", "metric_family", "unit")],
+        StructField("valid_from", TimestampType()),
+        StructField("valid_to", TimestampType()),
+    ]
+)
+
 # The series to load. A null label falls back to the provider's default.
 SERIES_CATALOG = StructType(
     [

@@ -3,6 +3,7 @@
 A job never overwrites a table. It writes a new numbered folder beside the earlier ones::
 
     market_metrics/000001-full/event_period=202512/...
+    market_metrics/000002-patch/_changes-000002-full
     market_metrics/000002-patch/_replaces-202512
     market_metrics/000002-patch/event_period=202512/...
     market_metrics/000003-append/event_period=202602/...
@@ -23,6 +24,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 _scratch_of_step: ContextVar[list] = ContextVar("scratch_of_step")
+_versions_of_run: ContextVar[list[str]] = ContextVar("versions_of_run")
 
 
 class Version(NamedTuple):
@@ -33,6 +35,9 @@ class Version(NamedTuple):
     label: str
     folders: dict[str, str]
     replaces: set[str]
+    root: str = ""
+    # The folder of the change set, if a merge wrote this version.
+    changes: str = ""
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
@@ -82,27 +87,62 @@ def new_version(
     kind: Literal["full", "append"] = "full",
     label: str = "",
     replaces: Collection[int] = (),
+    changes: str = "",
 ) -> str:
     """The folder for a table's next version.
 
     A `full` version replaces the table, and an `append` adds rows. An append that `replaces` some partitions is a
     patch. Its folder already holds their markers, so it is written in append mode. The label ends the folder's name,
-    so one write both stores a run and records it as complete.
+    so one write both stores a run and records it as complete. A merge names the folder of its `changes` in a marker.
     """
     started = [int(path.split("/")[-1].split("-")[0]) for path in _matching(spark, f"{table_dir}/[0-9]*")]
     is_patch = kind == "append" and len(replaces) > 0
     name = f"{max(started, default=0) + 1:06d}-{'patch' if is_patch else kind}"
     folder = f"{table_dir}/{name}-{label}" if label else f"{table_dir}/{name}"
     for partition in replaces if is_patch else ():
-        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_replaces-{partition}")
-        marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker).close()
+        _touch(spark, f"{folder}/_replaces-{partition}")
+    if changes:
+        _touch(spark, f"{folder}/_changes-{changes.rpartition('/')[2]}")
+    _versions_of_run.get([]).append(folder)
     return folder
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Make a version count that was written without Spark's marker."""
+    _touch(spark, f"{folder}/_SUCCESS")
+
+
+@contextmanager
+def noting_versions() -> Iterator[list[str]]:
+    """A list of the version folders that are made from here on."""
+    made = []
+    token = _versions_of_run.set(made)
+    try:
+        yield made
+    finally:
+        _versions_of_run.reset(token)
+
+
+def remove_own(spark: SparkSession, folders: Collection[str], made: Collection[str]) -> list[str]:
+    """Remove those of the folders that this run has `made`, and return the others."""
+    for folder in made:
+        if folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return [folder for folder in folders if folder not in made]
+
+
+def files_and_bytes(spark: SparkSession, folders: Collection[str]) -> tuple[int, int]:
+    """How many files these folders hold, and their size."""
+    paths = [spark._jvm.org.apache.hadoop.fs.Path(folder) for folder in folders]
+    summaries = [path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path) for path in paths]
+    return sum(summary.getFileCount() for summary in summaries), sum(summary.getLength() for summary in summaries)
+
+
 def table_versions(spark: SparkSession, table_dir: str) -> list[Version]:
     """A table's complete versions, oldest first, from one listing."""
     entries_of = defaultdict(list)
-    for path in _matching(spark, f"{table_dir}/[0-9]*/{{_SUCCESS,_replaces-*,*=*}}"):
+    for path in _matching(spark, f"{table_dir}/[0-9]*/{{_SUCCESS,_replaces-*,_changes-*,*=*}}"):
         name, entry = path.split("/")[-2:]
         entries_of[name].append(entry)
 
@@ -112,8 +152,9 @@ def table_versions(spark: SparkSession, table_dir: str) -> list[Version]:
             number, kind, *label = name.split("-")
             folders = {entry.split("=")[1]: f"{table_dir}/{name}/{entry}" for entry in entries if "=" in entry}
             replaces = {entry.removeprefix("_replaces-") for entry in entries if entry.startswith("_replaces-")}
-            unpartitioned = {"": f"{table_dir}/{name}"}
-            versions.append(Version(int(number), kind, "-".join(label), folders or unpartitioned, replaces))
+            root, changes_dir = f"{table_dir}/{name}", f"{table_dir.rpartition('/')[0]}/merge_changes/"
+            changes = "".join(entry.replace("_changes-", changes_dir, 1) for entry in entries if "_changes-" in entry)
+            versions.append(Version(int(number), kind, "-".join(label), folders or {"": root}, replaces, root, changes))
     return sorted(versions)
 
 
@@ -122,6 +163,17 @@ def version_labels(spark: SparkSession, table_dir: str) -> set[str]:
     return {version.label for version in table_versions(spark, table_dir)}
 
 
+def finished_loads(spark: SparkSession, target_dir: str) -> set[str]:
+    """The labels of all loads into the target's observation table, also of those whose versions were compacted."""
+    return compacted_loads(spark, target_dir) | version_labels(spark, f"{target_dir}/market_metrics")
+
+
+def compacted_loads(spark: SparkSession, target_dir: str) -> set[str]:
+    """The labels of the loads that came before the last compaction."""
+    paths = table_paths(spark, f"{target_dir}/finished_loads")
+    return {label for (label,) in spark.read.schema("label string").parquet(*paths).collect()} if paths else set()
+
+
 def current_folders(versions: list[Version]) -> list[str]:
     """The folders that together hold the rows which are left after these versions."""
     folders, replaced = [], set()
@@ -151,6 +203,12 @@ def observation_paths(spark: SparkSession, data_dir: str, target_dir: str | None
     return current_folders(observation_versions(spark, data_dir, target_dir))
 
 
+def _touch(spark: SparkSession, file: str) -> None:
+    """Make an empty file, and the folders above it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(file)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path).close()
+
+
 def _matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can reach."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -15,8 +15,9 @@ from pyspark.sql.types import DoubleType, TimestampType
 
 from tidegauge.functions.expressions import calendar_date, json_document, json_number
 from tidegauge.schemas import MARKET_METRICS, METRIC_LINES
-from tidegauge.sources.folders import new_version, observation_paths, shared_folder, table_versions
+from tidegauge.sources.folders import finished_loads, new_version, shared_folder, table_versions
 from tidegauge.sources.merge import write_by_period
+from tidegauge.sources.observations import read_observations
 
 log = logging.getLogger(__name__)
 
@@ -115,12 +116,14 @@ def load_json_lines(
     target_dir: str | None = None,
     files_dir: str | None = None,
     mode: Literal["append", "replace"] = "append",
+    only_once: bool = False,
 ) -> DataFrame:
     """Append the good files to the observation table, or replace it with them, and return the table.
 
     The files are those under `files_dir`, or else those whose lines have landed in `metric_lines`. Every
     file is reported in `json_line_files`. If none has a row to load, the table stays as it is in both modes.
-    This is a raw load: it neither validates labels nor merges repeated keys.
+    This is a raw load: it neither validates labels nor merges repeated keys. With `only_once`, it skips lines that
+    an earlier such load has appended as the same batch.
     """
     if mode not in ("append", "replace"):
         raise ValueError(f"The mode must be append or replace, not {mode!r}")
@@ -131,6 +134,12 @@ def load_json_lines(
     else:
         lines = spark.read.schema(METRIC_LINES).parquet(f"{data_dir}/metric_lines.parquet")
 
+    label = ""
+    if only_once:
+        checksum = F.sum(F.xxhash64("file_name", "line_text").cast("decimal(20,0)"))
+        if (label := f"files-{lines.agg(checksum).first()[0]}") in finished_loads(spark, target_dir):
+            return read_observations(spark, data_dir, target_dir)
+
     parsed = parse_lines(lines).persist()
     try:
         report = file_report(parsed)
@@ -144,16 +153,16 @@ def load_json_lines(
             rows = parsed.where(F.col("is_good")).join(rejected, "file_name", "left_anti").select(*MARKET_METRICS.names)
             table_dir = f"{target_dir}/market_metrics"
             if mode == "replace":
-                write_by_period(rows, new_version(spark, table_dir, "full"))
+                write_by_period(rows, new_version(spark, table_dir, "full", label))
             elif any(version.kind == "full" for version in table_versions(spark, table_dir)):
-                write_by_period(rows, new_version(spark, table_dir, "append"))
+                write_by_period(rows, new_version(spark, table_dir, "append", label))
             else:
-                stored = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
-                write_by_period(stored.unionByName(rows), new_version(spark, table_dir, "full"))
+                stored = read_observations(spark, data_dir, target_dir)
+                write_by_period(stored.unionByName(rows), new_version(spark, table_dir, "full", label))
     finally:
         parsed.unpersist()
 
     log.info("Wrote %d rows", n_rows or 0)
     if n_rejected:
         log.warning("%d files were rejected. They are listed in %s", n_rejected, report_dir)
-    return spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
+    return read_observations(spark, data_dir, target_dir)

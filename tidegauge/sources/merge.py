@@ -6,8 +6,8 @@ the same however long the history is.
 """
 
 import logging
-from collections.abc import Callable, Collection, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial, reduce
 from operator import and_, or_
 from uuid import uuid4
 
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.expressions import utc_date
 from tidegauge.schemas import CONTROLLED_LABELS, MARKET_METRICS, WRITE_KEY
-from tidegauge.sources.folders import new_version, observation_paths, table_versions
+from tidegauge.sources.folders import new_version, table_versions
+from tidegauge.sources.observations import read_observations
 
 log = logging.getLogger(__name__)
 
@@ -82,19 +83,29 @@ def change_set(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Add to each row of a batch the `action` that a merge would take: insert, update or unchanged.
 
     The batch holds each key once. Its matches are counted over an inner join, which Spark can split where
-    one key is stored very many times.
+    one key is stored very many times. An update also names the `revised_assets` as they are stored, and in
+    `replaced_at` the last time at which a row that it replaces was ingested.
     """
     matches = (
         stored.alias("stored")
         .join(batch.alias("batch"), _same_key())
         .groupBy(*[f"batch.{name}" for name in WRITE_KEY])
-        .agg(F.count("*").alias("matched_rows"), F.count_if(_is_revision()).alias("changed_rows"))
+        .agg(
+            F.count("*").alias("matched_rows"),
+            F.count_if(_is_revision()).alias("changed_rows"),
+            F.bool_or(_is_revision() & F.col("stored.asset").eqNullSafe("")).alias("revises_blank"),
+            F.bool_or(_is_revision() & ~F.col("stored.asset").eqNullSafe("")).alias("revises_named"),
+            F.max(F.when(_is_revision(), F.col("stored.ingested_at"))).alias("replaced_at"),
+        )
     )
+    spellings = {"revises_blank": F.lit(""), "revises_named": F.nullif("batch.asset", F.lit(""))}
+    revised = [F.when(F.col(name), F.struct(asset.alias("asset"))) for name, asset in spellings.items()]
+    revised_assets = F.array_compact(F.array(revised)).alias("revised_assets")
     action = F.when(F.col("matched_rows") == 0, "insert").when(F.col("changed_rows") > 0, "update")
     return (
         batch.alias("batch")
         .join(matches.alias("stored"), _same_key(), "left")
-        .select("batch.*", "matched_rows", "changed_rows")
+        .select("batch.*", "matched_rows", "changed_rows", revised_assets, "replaced_at")
         .fillna(0, ["matched_rows", "changed_rows"])
         .withColumn("action", action.otherwise("unchanged"))
     )
@@ -127,7 +138,12 @@ def paths_of_periods(paths: Sequence[str], periods: Collection[int]) -> list[str
     return [path for path in paths if "/event_period=" not in path or int(path.rsplit("=", 1)[1]) in periods]
 
 
-def write_by_period(rows: DataFrame, folder: str, sort_by: Sequence[str] = ("metric", "asset", "event_time")) -> None:
+def write_by_period(
+    rows: DataFrame,
+    folder: str,
+    sort_by: Sequence[str] = ("metric", "asset", "event_time"),
+    options: Mapping[str, str] | None = None,
+) -> None:
     """Write rows in the layout that later reads rely on: one folder per period, sorted within each file.
 
     The rebalance splits a heavy period over many tasks and gathers light ones. The sort lets a reader of one
@@ -139,7 +155,8 @@ def write_by_period(rows: DataFrame, folder: str, sort_by: Sequence[str] = ("met
         rows.withColumn("event_period", event_period())
         .hint("rebalance", "event_period")
         .sortWithinPartitions("event_period", *sort_by)
-        .write.partitionBy("event_period")
+        .write.options(**options or {})
+        .partitionBy("event_period")
         .parquet(folder, mode="append")
     )
 
@@ -151,18 +168,17 @@ def _rewrite_periods(
     data_dir: str,
     target_dir: str,
     label: str,
+    changes_dir: str = "",
 ) -> None:
     """Replace the stored rows of some periods by what `rewrite` makes of them, in one commit.
 
     Its rows of other periods are appended. A target that has no table of its own yet gets all periods.
     """
     table_dir = f"{target_dir}/market_metrics"
-    paths = observation_paths(spark, data_dir, target_dir)
-    if any(version.kind == "full" for version in table_versions(spark, table_dir)):
-        paths, folder = paths_of_periods(paths, periods), new_version(spark, table_dir, "append", label, periods)
-    else:
-        folder = new_version(spark, table_dir, "full", label)
-    write_by_period(rewrite(spark.read.schema(MARKET_METRICS).parquet(*paths)), folder)
+    is_patch = any(version.kind == "full" for version in table_versions(spark, table_dir))
+    stored = read_observations(spark, data_dir, target_dir, periods if is_patch else None)
+    folder = new_version(spark, table_dir, "append" if is_patch else "full", label, periods, changes_dir)
+    write_by_period(rewrite(stored), folder)
 
 
 def restore_keys(keys: DataFrame, earlier: DataFrame, data_dir: str, target_dir: str, label: str) -> None:
@@ -194,18 +210,17 @@ def upsert(batch: DataFrame, data_dir: str, target_dir: str, label: str = "") ->
 
     # Find the changes, reading only the key and compared columns of the periods that the batch covers. The range
     # reaches the scan, so it also skips row groups of a table that is not yet laid out by period.
-    paths = paths_of_periods(observation_paths(spark, data_dir, target_dir), periods)
     in_range = F.col("event_time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-    overlap = spark.read.schema(MARKET_METRICS).parquet(*paths).where(in_range & event_period().isin(periods))
+    overlap = read_observations(spark, data_dir, target_dir, periods).where(in_range & event_period().isin(periods))
     changes = change_set(overlap, staged).where(F.col("action") != "unchanged")
     changes_dir = new_version(spark, f"{target_dir}/merge_changes", label=label)
     changes.write.parquet(changes_dir)
     changes = spark.read.schema(changes.schema).parquet(changes_dir)
-    n_touched, revised_periods = changes.agg(
+    n_touched, revised = changes.agg(
         F.zeroifnull(F.sum(F.greatest("changed_rows", F.lit(1)))),
         F.collect_set(F.when(F.col("action") == "update", event_period())),
     ).first()
-    _rewrite_periods(spark, lambda stored: apply_changes(stored, changes), revised_periods, data_dir, target_dir, label)
+    _rewrite_periods(spark, partial(apply_changes, changes=changes), revised, data_dir, target_dir, label, changes_dir)
 
     staging_path = spark._jvm.org.apache.hadoop.fs.Path(staging_dir)
     staging_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(staging_path, True)

@@ -18,8 +18,8 @@ from tidegauge.plans.refresh import LoadWindow, delivered_rows, grade_deliveries
 from tidegauge.schemas import MARKET_METRICS, METRIC_LINES, PROVIDER_RESPONSES
 from tidegauge.sources.folders import (
     dropping_scratch,
+    finished_loads,
     new_version,
-    observation_paths,
     scratch_folder,
     shared_folder,
     table_paths,
@@ -36,6 +36,7 @@ from tidegauge.sources.merge import (
     write_by_period,
     write_key,
 )
+from tidegauge.sources.observations import read_observations
 
 
 def stream_refresh_responses(
@@ -62,8 +63,7 @@ def stream_refresh_responses(
         if not delivered_again.isEmpty():
             restore_keys(delivered_again, originals, data_dir, target_dir, f"before-{label}")
 
-        paths = paths_of_periods(observation_paths(spark, data_dir, target_dir), periods)
-        stored = spark.read.schema(MARKET_METRICS).parquet(*paths).select("*", write_key())
+        stored = read_observations(spark, data_dir, target_dir, periods).select("*", write_key())
         with_null = stored.where(reduce(or_, [F.col(name).isNull() for name in COMPARED]))
         new_keys = keys.join(with_null, "write_key", "left_semi").join(kept_keys, "write_key", "left_anti")
         if not new_keys.isEmpty():
@@ -109,7 +109,7 @@ def stream_refresh_responses(
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, data_dir, target_dir))
+    return read_observations(spark, data_dir, target_dir)
 
 
 def stream_load_json_lines(
@@ -141,7 +141,7 @@ def stream_load_json_lines(
             report = spark.read.schema(report_schema).parquet(batch_report_dir)
             if label not in version_labels(spark, report_dir):
                 report.write.parquet(new_version(spark, report_dir, "append", label))
-            if label not in version_labels(spark, rows_dir):
+            if label not in finished_loads(spark, target_dir):
                 rows = parsed.where(F.col("is_good")).join(report.where(F.col("n_bad") > 0), "file_name", "left_anti")
                 write_by_period(rows.select(*MARKET_METRICS.names), new_version(spark, rows_dir, "append", label))
         finally:

@@ -4,14 +4,13 @@ Each job takes whatever has arrived since its checkpoint and then stops, so run
 the same target. After every batch its table equals the batch job's result over all rows seen. No row is too
 late, so there are no watermarks, and repeating a batch after a stop changes nothing.
 
-The streams follow the live observation table: the delivered files, and whatever the loads have committed. Each
-writes a table of its own, which no batch job writes.
+The streams follow the live observation table: the delivered files, and whatever the loads have changed since (see
+`feed`). Each writes a table of its own, which no batch job writes.
 """
 
 from collections.abc import Callable
-from os.path import commonprefix
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,19 +26,18 @@ from tidegauge.operators.layers import SCORE_COLUMNS, stack_signals
 from tidegauge.operators.series import SERIES_KEY, current_values
 from tidegauge.plans.build import checked_layer_table
 from tidegauge.rules import RULES
-from tidegauge.schemas import EXCHANGE_FLOW_SIGNAL, MARKET_METRICS, ONCHAIN_LAYER
+from tidegauge.schemas import EXCHANGE_FLOW_SIGNAL, ONCHAIN_LAYER
 from tidegauge.sources.folders import (
-    current_folders,
     dropping_scratch,
     new_version,
-    observation_versions,
     scratch_folder,
     shared_folder,
     table_paths,
-    table_versions,
     version_labels,
 )
 from tidegauge.sources.merge import event_period, paths_of_periods, write_by_period
+from tidegauge.sources.observations import read_observations
+from tidegauge.streaming.feed import READING, backdated_periods, follow_observations, reread_backdated, written_so_far
 
 # An exchange-flow streak reaches back this many calendar days.
 STREAK_DAYS = 2
@@ -48,81 +46,58 @@ STREAK_DAYS = 2
 ASSET_BUCKETS = 256
 
 
-def follow_observations(
-    spark: SparkSession, data_dir: str, target_dir: str, table_dir: str, files_per_batch: int
-) -> tuple[DataFrame, str]:
-    """The files of the observation table as a stream for the job that writes `table_dir`, and their generation.
-
-    Within a generation rows are only added. A load that revises or removes rows begins a new one, because a stream
-    cannot take back what it has counted. The job then starts again from a new checkpoint, and takes the whole table
-    in one batch, so that it never replaces a complete result by a partial one.
-    """
-    versions = observation_versions(spark, data_dir, target_dir)
-    last_rewrite = [version for version in versions if version.kind != "append"][-1]
-    is_in_target = min(last_rewrite.folders.values()).startswith(f"{target_dir.rstrip('/')}/market_metrics/")
-    generation = f"{'target' if is_in_target else 'data'}-{last_rewrite.number}"
-
-    # By default Spark would ignore a file that is a week older than the newest.
-    reader = spark.readStream.schema(MARKET_METRICS).option("maxFileAge", "36500d")
-    written = version_labels(spark, table_dir)
-    if generation in written or not written:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-
-    # A stream takes one path, but a pattern in braces matches any list of files and folders.
-    paths = current_folders(versions)
-    root = commonprefix(paths).rpartition("/")[0]
-    return reader.parquet(f"{root}/{{{','.join(path.removeprefix(f'{root}/') for path in paths)}}}"), generation
-
-
-def written_so_far(spark: SparkSession, table_dir: str, generation: str) -> list[str]:
-    """The folders of a stream's table, or none if it was written from an earlier generation."""
-    return current_folders([version for version in table_versions(spark, table_dir) if version.label == generation])
-
-
 def stream_series_status(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Keep `series_status`, a board of every series' row count, last load and newest reading, and return it.
 
-    The stream's state is one row per series. An old observation that arrives late is counted, but never
-    replaces a newer one.
+    The board is the stream's only state, and each of its versions names the batch that it includes. An old
+    observation that arrives late is counted, but never replaces a newer one. A revision adds no row. If it is
+    backdated, the series' last load may have become earlier, so that series is looked up in the table.
     """
     target_dir = target_dir or shared_folder(spark, "stream-series-status")
     board_dir = f"{target_dir}/series_status"
     observations, generation = follow_observations(spark, data_dir, target_dir, board_dir, files_per_batch)
-    reading = F.struct("event_time", "ingested_at", finite(F.col("value")).alias("value"))
-    status = (
-        observations.where(F.col("metric").isNotNull())
-        .groupBy(*SERIES_KEY)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.max("ingested_at").alias("last_loaded_at"),
-            F.max(F.when(F.col("event_time").isNotNull(), reading)).alias("newest"),
+    series = F.struct(*SERIES_KEY).alias("series")
+
+    def entries(readings: DataFrame, n_rows: Column) -> DataFrame:
+        newest = F.struct("event_time", "ingested_at", finite(F.col("value")).alias("value"))
+        return readings.where(F.col("metric").isNotNull()).select(
+            *SERIES_KEY,
+            n_rows.cast("long").alias("n_rows"),
+            F.col("ingested_at").alias("last_loaded_at"),
+            F.when(F.col("event_time").isNotNull(), newest).alias("newest"),
         )
-        .withColumns({"newest_time": F.col("newest.event_time"), "newest_value": F.col("newest.value")})
-        .drop("newest")
-    )
 
-    def update_board(changed: DataFrame, batch_id: int) -> None:
-        # A series' count only grows, so its entry with the most rows is the current one.
-        board = spark.read.schema(status.schema).parquet(*written_so_far(spark, board_dir, generation))
+    schema = entries(observations, F.col("is_new")).schema
+
+    def update_board(arrivals: DataFrame, batch_id: int) -> None:
+        if (label := f"{generation}-{batch_id}") in version_labels(spark, board_dir):
+            return
+        board = spark.read.schema(schema).parquet(*written_so_far(spark, board_dir, generation))
+        known = board.unionByName(entries(arrivals, F.col("is_new")))
+        if backdated_periods(arrivals):
+            revised = arrivals.where("is_backdated").select(series, F.lit(True).alias("is_revised")).distinct()
+            stored = entries(read_observations(spark, data_dir, target_dir), F.lit(0)).select("*", series)
+            outdated = {name: F.when(F.isnull("is_revised"), F.col(name)) for name in ("last_loaded_at", "newest")}
+            known = known.select("*", series).join(revised, "series", "left").withColumns(outdated)
+            known = known.unionByName(stored.join(revised, "series"))
         (
-            changed.unionByName(board)
-            .groupBy(*SERIES_KEY)
-            .agg(F.max(F.struct("n_rows", "last_loaded_at", "newest_time", "newest_value")).alias("entry"))
-            .select(*SERIES_KEY, "entry.*")
-            .write.parquet(new_version(spark, board_dir, label=generation))
+            known.groupBy(*SERIES_KEY)
+            .agg(F.sum("n_rows").alias("n_rows"), *[F.max(name).alias(name) for name in ("last_loaded_at", "newest")])
+            .withColumns({"newest_time": F.col("newest.event_time"), "newest_value": F.col("newest.value")})
+            .write.parquet(new_version(spark, board_dir, label=label))
         )
 
     (
-        status.writeStream.outputMode("update")
-        .foreachBatch(update_board)
-        .option("checkpointLocation", f"{target_dir}/checkpoints/series_status-{generation}")
+        observations.writeStream.foreachBatch(update_board)
+        .option("checkpointLocation", f"{target_dir}/checkpoints/series_board-{generation}")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(status.schema).parquet(*table_paths(spark, board_dir))
+    published = StructType([*schema[:-1], *StructType.fromDDL("newest_time timestamp, newest_value double")])
+    return spark.read.schema(published).parquet(*table_paths(spark, board_dir))
 
 
 def stream_exchange_flow_signal(
@@ -143,7 +118,12 @@ def stream_exchange_flow_signal(
     @dropping_scratch()
     def correct_signal(arrivals: DataFrame, batch_id: int) -> None:
         arrived = current_values(arrivals)
-        write_by_period(arrived, new_version(spark, readings_dir, "append", generation))
+        if backdated := backdated_periods(arrivals):
+            # The readings that such revisions replaced would outrank them, so their periods are written again.
+            earlier_paths = paths_of_periods(written_so_far(spark, readings_dir, generation), backdated)
+            earlier = spark.read.schema(arrived.schema).parquet(*earlier_paths).unionByName(arrived)
+            arrived = current_values(reread_backdated(earlier, arrivals, backdated, data_dir, target_dir))
+        write_by_period(arrived, new_version(spark, readings_dir, "append", generation, replaces=backdated))
 
         # The days to score again, and the days before them that their streaks look back on.
         days = (
@@ -178,7 +158,6 @@ def stream_exchange_flow_signal(
 
     (
         observations.where(F.col("metric").isin(*rule.inputs.values()) & F.col("event_time").isNotNull())
-        .select("asset", "metric", "event_time", "value", "ingested_at")
         .writeStream.foreachBatch(correct_signal)
         .option("checkpointLocation", f"{target_dir}/checkpoints/exchange_flow_signal-{generation}")
         .trigger(availableNow=True)
@@ -227,9 +206,11 @@ def stream_onchain_layer(
         buckets = {number for (number,) in touched.select("bucket").distinct().collect()}
         is_touched = F.col("asset").eqNullSafe(F.col("touched"))
 
-        readings = rewrite_buckets(
-            readings_dir, arrivals.schema, buckets, lambda earlier: current_values(earlier.unionByName(arrivals))
-        )
+        def with_arrivals(earlier: DataFrame) -> DataFrame:
+            known = earlier.unionByName(arrivals.select(READING))
+            return current_values(reread_backdated(known, arrivals, backdated_periods(arrivals), data_dir, target_dir))
+
+        readings = rewrite_buckets(readings_dir, arrivals.select(READING).schema, buckets, with_arrivals)
         indicators = build_indicators(readings.join(touched, is_touched, "left_semi"), list(ONCHAIN_MEASURES))
         rebuilt = checked_layer_table("onchain", stack_signals(indicators))
         rewrite_buckets(
@@ -238,7 +219,6 @@ def stream_onchain_layer(
 
     (
         observations.where(F.col("metric").isin(metrics) & F.col("event_time").isNotNull())
-        .select("asset", "metric", "event_time", "value", "ingested_at")
         .writeStream.foreachBatch(republish)
         .option("checkpointLocation", f"{target_dir}/checkpoints/onchain_layer-{generation}")
         .trigger(availableNow=True)
