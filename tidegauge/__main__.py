@@ -14,11 +14,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.operators import audits, checks, indicators, laws, layers, series, studies
-from tidegauge.plans import build, loader_runs, refresh, repair
+from tidegauge.plans import build, compaction, history, loader_runs, refresh, repair
 from tidegauge.rules import REFRESH_WINDOW_DAYS
-from tidegauge.schemas import MARKET_METRICS
-from tidegauge.sources import decoders, json_lines
-from tidegauge.sources.folders import new_version, observation_paths, table_paths
+from tidegauge.sources import bars, decoders, json_lines
+from tidegauge.sources.folders import new_version, table_paths
+from tidegauge.sources.observations import read_observations
 from tidegauge.streaming import loads, signals
 
 STREAMS = {
@@ -73,6 +73,9 @@ def make_parser() -> argparse.ArgumentParser:
     command("land", "validate and merge the loaders' payloads as one batch")
     command("catch-up", "merge the loaders' pending days one by one")
     command("repair", "rewrite the stored observations, and quarantine invalid, repeated and superseded rows")
+    command("compact", "fold the loads' versions of the observation table into one")
+    command("history", "start the history of revised values, or bring it up to date with the merges")
+    command("bars", "publish whole price bars by day, week and month")
 
     bulk = command("load-json", "bulk-load JSON-lines files")
     bulk.add_argument("--files", help="the folder of the files; by default their lines come from metric_lines")
@@ -122,6 +125,12 @@ def run(spark: SparkSession, args: argparse.Namespace) -> bool:
             return report.where(F.col("n_bad") > 0).isEmpty()
         case "repair":
             repair.repair_market_metrics(spark, args.data, args.target)
+        case "compact":
+            compaction.compact(spark, args.data, args.target).show(truncate=False, vertical=True)
+        case "history":
+            history.update_history(spark, args.data, args.target)
+        case "bars":
+            bars.build_bar_table(spark, args.data, args.target)
         case "publish":
             return build.publish_tested_layers(spark, args.data, args.target).where(status == "held").isEmpty()
         case "build":
@@ -132,7 +141,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> bool:
             report.show(truncate=False)
             return report.where(status == "fail").isEmpty()
         case "freshness":
-            observations = spark.read.schema(MARKET_METRICS).parquet(*observation_paths(spark, args.data, args.target))
+            observations = read_observations(spark, args.data, args.target)
             report = checks.grade_freshness(observations, args.now)
             if args.target:
                 report.write.parquet(new_version(spark, f"{args.target}/source_freshness"))
