@@ -23,7 +23,7 @@ apart by 64-bit hashes.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from math import ceil, log10
 from typing import NamedTuple
 
@@ -56,6 +56,7 @@ SHARD_TOKENS = 2**19
 # There are at most twice as many classes as this range allows, at 70 bytes each. Beyond it the shards grow instead.
 MIN_CLASSES, MAX_CLASSES = 32, 2**21
 SLICE_BYTES = 2**22
+PAGE_ROWS = 512
 
 # A history holds 32 bits for each of the last two words: the part of the alphabet that it lies in, above its hash.
 HASH_BITS, PART_BITS = 27, 5
@@ -395,16 +396,29 @@ def to_shares(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.record_batch({field.name: pa.nulls(len(columns["row"]), field.type) for field in SHARE} | columns)
 
 
+def add_up(shares: pa.Table) -> pa.Table:
+    """The sums of the shares of each row."""
+    by_row = shares.group_by("row", use_threads=False)
+    return by_row.aggregate([(name, "sum") for name in SHARE.names[1:]]).rename_columns(SHARE.names)
+
+
 def answer_shards(batches: Iterable[pa.RecordBatch], classes: Classes, n_copies: int) -> Iterator[pa.RecordBatch]:
-    """The shares of all the shards in a task, added up per document before they are shuffled."""
+    """The shares of all the shards in a task, added up and sent on as one block per `page` of consecutive rows."""
     shares = chain.from_iterable(
         document_shares(rows) if copy < 0 else answer_requests(rows, copy // n_copies, classes)
         for copy, rows in runs_by_key(batches, "copy")
     )
     for portion in in_portions(shares, 4 * SLICE_BYTES):
-        by_row = pa.table(portion).group_by("row", use_threads=False)
-        sums = by_row.aggregate([(name, "sum") for name in SHARE.names[1:]])
-        yield from sums.rename_columns(SHARE.names).to_batches()
+        (sums,) = add_up(pa.table(portion)).sort_by("row").combine_chunks().to_batches()
+        pages, firsts = np.unique(sums["row"].to_numpy() // PAGE_ROWS, return_index=True)
+        blocks = [sums[first:end].serialize().to_pybytes() for first, end in pairwise([*firsts, len(sums)])]
+        yield pa.record_batch({"page": pages, "shares": blocks})
+
+
+def add_up_page(page: pa.Table) -> pa.Table:
+    """The finished sums of a page's rows."""
+    blocks = [pa.ipc.read_record_batch(block, SHARE) for block in page["shares"].to_pylist()]
+    return add_up(pa.Table.from_batches(blocks))
 
 
 def score_documents(
@@ -439,9 +453,9 @@ def score_documents(
             requests.unionByName(copies, allowMissingColumns=True)
             .repartition("copy")
             .sortWithinPartitions("copy", F.asc_nulls_first("first_row"))
-            .mapInArrow(lambda rows: answer_shards(rows, shared_classes.value, n_copies), from_arrow_schema(SHARE))
-            .groupBy("row")
-            .agg(*[F.sum(name).alias(name) for name in SHARE.names[1:]])
+            .mapInArrow(lambda rows: answer_shards(rows, shared_classes.value, n_copies), "page long, shares binary")
+            .groupBy("page")
+            .applyInArrow(add_up_page, from_arrow_schema(SHARE))
         )
         write_releasing_shuffles(totals.drop("row"), folder)
 
