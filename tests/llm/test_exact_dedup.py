@@ -4,8 +4,14 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.documents import odd_documents, write_documents
-from tidegauge.llm.exact_dedup import EQUAL_TEXT_GROUPS_SQL, exact_duplicates, mark_exact_duplicates
+from tests.llm.documents import huge_text, odd_documents, prose, write_documents
+from tidegauge.llm.exact_dedup import (
+    EQUAL_TEXT_GROUPS_SQL,
+    exact_duplicates,
+    mark_exact_duplicates,
+    merge_filters,
+    partial_filters,
+)
 
 
 def assert_equals_sql(spark, folder):
@@ -32,8 +38,8 @@ def test_results_replace_clashing_columns_and_others_pass(spark):
     assert sorted(row[:7] for row in marked.collect()) == expected
 
 
-@pytest.mark.parametrize(("max_filter_bytes", "most_suspects"), [(2**20, 20_600), (4096, 60_000)])
-def test_a_hot_text_is_spread_and_a_full_filter_changes_only_the_cost(spark, max_filter_bytes, most_suspects):
+@pytest.mark.parametrize("max_filter_bytes", [2**20, 4096], ids=["one-shard", "thirty-shards"])
+def test_a_hot_text_is_spread_and_sharding_the_filter_changes_only_the_cost(spark, max_filter_bytes):
     text = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
     docs = spark.range(60_000, numPartitions=6).select(F.col("id").alias("doc_id"), text.alias("text"))
     marked = mark_exact_duplicates(docs, max_filter_bytes=max_filter_bytes)
@@ -42,5 +48,38 @@ def test_a_hot_text_is_spread_and_a_full_filter_changes_only_the_cost(spark, max
     assert sorted(map(tuple, groups.collect())) == [(1, 40_000, 40_000, 59_999), (20_000, 20_000, 1, 59_997)]
 
     suspects = spark.read.parquet(*[path for path in marked.inputFiles() if "/suspects/" in path])
-    assert 20_000 <= suspects.count() <= most_suspects
+    assert 20_000 <= suspects.count() <= 20_600
     assert suspects.groupBy("text_sha256", "salt").count().agg(F.max("count")).first()[0] <= 3334
+
+
+def test_huge_texts_that_differ_in_their_last_byte(spark, tmp_path):
+    text = huge_text()
+    rows = [{"doc_id": doc_id, "text": text + end} for doc_id, end in enumerate("aba")]
+    marked = exact_duplicates(spark, write_documents(tmp_path, rows))
+    assert sorted(row[:4] for row in marked.collect()) == [(0, 2, 2, False), (1, 1, 1, True), (2, 2, 2, True)]
+
+
+def test_a_sharded_filter_on_odd_rows(spark, tmp_path):
+    rows = odd_documents() + [{"doc_id": 100 + seed, "text": prose(3, seed % 4500)} for seed in range(5000)]
+    docs = spark.read.parquet(f"{write_documents(tmp_path, rows)}/documents.parquet").repartition(5)
+    whole, sharded = mark_exact_duplicates(docs), mark_exact_duplicates(docs, max_filter_bytes=4096)
+    assert sharded.dtypes == whole.dtypes and Counter(sharded.collect()) == Counter(whole.collect())
+    assert_equals_sql(spark, tmp_path)
+
+
+@pytest.mark.parametrize("n_rows", [40_000, 640_000])
+def test_the_share_of_false_suspects_does_not_grow_with_the_table(spark, n_rows):
+    docs = spark.range(n_rows).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    marked = mark_exact_duplicates(docs, max_filter_bytes=2**18)
+    suspects = spark.read.parquet(*[path for path in marked.inputFiles() if "/suspects/" in path])
+    assert 0.003 < suspects.count() / n_rows < 0.007
+
+
+def test_the_first_pass_shuffles_a_few_rows_per_partition(spark):
+    text_hash = F.xxhash64(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    parts = partial_filters(spark.range(90_000, numPartitions=6).select(text_hash.alias("text_hash")), 44, 4)
+    # Each partition lists its 10,000 unique hashes once and the hot one twice.
+    assert tuple(parts.agg(F.count("*"), F.sum(F.size("hashes"))).first()) == (6 * 4, 6 * 10_002)
+
+    plan = merge_filters(parts, 44, 4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and plan.index("Exchange") > plan.rindex("Generate")

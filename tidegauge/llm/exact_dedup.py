@@ -3,19 +3,24 @@
 The first pass builds a filter of the text hashes that may occur more than once. The second tests every row against
 it. Only the rows that it lets through, the repeated ones and about 0.5 percent of the others, are shuffled and
 compared by SHA-256. The rest go from the scan straight to the output.
+
+The filter grows with the table, so that share holds at every size. Each partition builds its own part of the filter
+and the parts are merged. A filter that is too large to broadcast is cut into shards, which are broadcast in turn.
 """
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.sources.folders import scratch_folder
+from tidegauge.sources.folders import dropping_scratch, scratch_folder
 
 BLOCK_BYTES = 4096  # the size of a Spark bitmap
 BLOCK_CELLS = 8 * BLOCK_BYTES
 CELLS_PER_ROW = 16
 PROBES = 3
+# One task merges the blocks of about this many rows.
+ROWS_PER_STRIPE = 2**22
 
 EQUAL_TEXT_GROUPS_SQL = """
 SELECT doc_id,
@@ -28,6 +33,81 @@ WINDOW same_text AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def block_of(n_blocks: int) -> Column:
+    """The block of the filter that a `text_hash` picks."""
+    return F.pmod("text_hash", F.lit(n_blocks)).alias("block")
+
+
+def cells_of() -> Column:
+    """The few cells that a `text_hash` picks in its block."""
+    cells = [F.pmod(F.xxhash64("text_hash", F.lit(probe)), F.lit(BLOCK_CELLS)) for probe in range(PROBES)]
+    return F.array_distinct(F.array(*cells))
+
+
+def partial_filters(hashed: DataFrame, n_blocks: int, n_stripes: int) -> DataFrame:
+    """Each partition's part of the filter, as one row per `stripe` of blocks.
+
+    A partition of a large table hits few of the cells, so its part is held as the `hashes` that hit them. Bitmaps
+    would cost the whole filter per partition. No hash is listed more than twice, however often its text is repeated.
+    """
+    stripe = (block_of(n_blocks) % n_stripes).alias("stripe")
+    return (
+        hashed.select(stripe, F.spark_partition_id().alias("origin"), "text_hash")
+        .groupBy("stripe", "origin")
+        .agg(F.sort_array(F.collect_list("text_hash")).alias("hashes"))
+        .select("stripe", F.filter("hashes", lambda one, at: ~one.eqNullSafe(F.get("hashes", at - 2))).alias("hashes"))
+    )
+
+
+def merge_filters(parts: DataFrame, n_blocks: int, n_stripes: int) -> DataFrame:
+    """The `bitmap` of each `block` that has a bit set.
+
+    A cell's bit is set if at least two rows hit it, so a repeated text finds all its bits set. A stripe's cells are
+    counted in the task that receives its parts, with no further shuffle.
+    """
+    return (
+        parts.repartition(n_stripes, "stripe")
+        .select("stripe", F.explode("hashes").alias("text_hash"))
+        .select("stripe", block_of(n_blocks), F.explode(cells_of()).alias("cell"))
+        .groupBy("stripe", "block", "cell")
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy("stripe", "block")
+        .agg(F.bitmap_construct_agg("cell").alias("bitmap"))
+        .drop("stripe")
+    )
+
+
+def flag_suspects(rows: DataFrame, bitmaps: DataFrame, n_shards: int) -> DataFrame:
+    """Add `suspect` to rows with a `text_hash` and a `block`: whether the filter has all their bits set.
+
+    Both sides have the `shard` of their block. With one shard, a row is tested where it is read. With more, each task
+    first stores its rows by shard, and each shard's rows then meet their own part of the filter. Neither way shuffles.
+    """
+    spark = rows.sparkSession
+
+    def is_set(cell):
+        byte = F.substring("bitmap", F.shiftright(cell, 3).cast("int") + 1, F.lit(1))
+        return F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), (cell % 8).cast("int")) == 1
+
+    def probe(some_rows, shard):
+        own = F.broadcast(bitmaps.where(F.col("shard") == shard).drop("shard"))
+        suspect = F.col("bitmap").isNotNull() & F.forall(cells_of(), is_set)
+        return some_rows.join(own, "block", "left").withColumn("suspect", suspect).drop("shard", "bitmap")
+
+    if n_shards == 1:
+        return probe(rows, 0)
+
+    flagged_folder = scratch_folder(spark, "flagged")
+    with dropping_scratch():
+        rows_folder = scratch_folder(spark, "rows-by-shard")
+        rows.write.partitionBy("shard").parquet(rows_folder)
+        stored = spark.read.schema(rows.schema).parquet(rows_folder)
+        for shard in range(n_shards):
+            probe(stored.where(F.col("shard") == shard), shard).write.parquet(f"{flagged_folder}/shard={shard}")
+    return spark.read.parquet(flagged_folder).drop("shard")
+
+
 def mark_exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_filter_bytes: int = 2**27
 ) -> DataFrame:
@@ -37,43 +117,33 @@ def mark_exact_duplicates(
     A null text equals an empty one, and a null id loses to any other. Of repeated rows exactly one is kept. Input
     columns with the names of the four results are replaced, and an empty table gives an empty result.
 
-    The filter is broadcast, and never exceeds `max_filter_bytes`. Beyond one row per two bytes it lets more unique
-    rows through, which costs shuffle but does not change the result.
+    The filter takes two bytes per row, and at most `max_filter_bytes` of it are broadcast at once. A larger one costs
+    two more writes of the rows, and changes neither the result nor the share of rows that are shuffled.
     """
     spark = docs.sparkSession
-    n_blocks = max(1, min(ceil(docs.count() * CELLS_PER_ROW / BLOCK_CELLS), max_filter_bytes // BLOCK_BYTES))
+    n_rows = max(docs.count(), 1)
+    n_blocks = ceil(n_rows * CELLS_PER_ROW / BLOCK_CELLS)
+    n_shards = ceil(n_blocks / max(1, max_filter_bytes // BLOCK_BYTES))
+    n_stripes = min(n_blocks, max(ceil(n_rows / ROWS_PER_STRIPE), spark.sparkContext.defaultParallelism))
 
-    # A hash picks one block of the filter and a few cells in that block.
     doc_id, text = F.col(f"row.{id_col}"), F.coalesce(f"row.{text_col}", F.lit(""))
-    cells = [F.pmod(F.xxhash64("text_hash", F.lit(probe)), F.lit(BLOCK_CELLS)) for probe in range(PROBES)]
+    shard = F.col("block") % n_shards
     hashed = (
         docs.drop("keep_id", "group_size", "kept", "text_sha256")
         .select(F.struct("*").alias("row"))
         .withColumn("text_hash", F.xxhash64(text))
-        .select("row", F.pmod("text_hash", F.lit(n_blocks)).alias("block"), F.array(*cells).alias("cells"))
     )
 
-    # First pass: a cell's bit is set if at least two rows hit it, so a repeated text finds all its bits set.
+    # First pass: only the hashes leave their partitions, packed into a few rows each.
     filter_folder = scratch_folder(spark, "bloom-filter")
-    (
-        hashed.select("block", F.explode(F.array_distinct("cells")).alias("cell"))
-        .groupBy("block", "cell")
-        .count()
-        .where(F.col("count") > 1)
-        .groupBy("block")
-        .agg(F.bitmap_construct_agg("cell").alias("bitmap"))
-        .write.parquet(filter_folder)
-    )
-
-    def is_set(cell):
-        byte = F.substring("bitmap", F.shiftright(cell, 3).cast("int") + 1, F.lit(1))
-        return F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), (cell % 8).cast("int")) == 1
-
-    # Second pass: test every row where it is read.
-    tested = hashed.join(F.broadcast(spark.read.parquet(filter_folder)), "block", "left").select(
-        "row",
-        F.sha2(text, 256).alias("text_sha256"),
-        (F.col("bitmap").isNotNull() & F.forall("cells", is_set)).alias("suspect"),
+    parts = partial_filters(hashed, n_blocks, n_stripes)
+    bitmaps = merge_filters(parts, n_blocks, n_stripes).withColumn("shard", shard)
+    bitmaps.write.partitionBy("shard").parquet(filter_folder)
+
+    # Second pass: every row is tested against the filter.
+    rows = hashed.select("*", block_of(n_blocks), F.spark_partition_id().alias("salt")).withColumn("shard", shard)
+    tested = flag_suspects(rows, spark.read.schema(bitmaps.schema).parquet(filter_folder), n_shards).select(
+        "row", F.sha2(text, 256).alias("text_sha256"), "suspect", "salt"
     )
     unique = tested.where(~F.col("suspect")).select(
         "row.*",
@@ -85,11 +155,8 @@ def mark_exact_duplicates(
 
     # Writing the suspects fixes the row numbers that tell repeated rows apart.
     suspects_folder = scratch_folder(spark, "suspects")
-    (
-        tested.where(F.col("suspect"))
-        .withColumns({"salt": F.spark_partition_id(), "row_number": F.monotonically_increasing_id()})
-        .write.parquet(suspects_folder)
-    )
+    numbered = tested.where(F.col("suspect")).withColumn("row_number", F.monotonically_increasing_id())
+    numbered.write.parquet(suspects_folder)
     suspects = spark.read.parquet(suspects_folder)
 
     # A group is salted by the partitions that its rows came from, so no task gets the whole of a large one.
