@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.documents import odd_documents, prose, write_documents
+from tests.llm.documents import huge_text, odd_documents, prose, write_documents
 
 # Made up for the test: an abusive text, and a near copy of document 9.
 PLANTED = [
@@ -51,3 +51,19 @@ def test_the_whole_run_packs_no_two_documents_with_one_text(spark, corpus_dir, c
 def test_the_whole_run_on_an_empty_table(spark, corpus_dir, tmp_path):
     shutil.copyfile(f"{corpus_dir}/labels.parquet", tmp_path / "labels.parquet")
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).isEmpty()
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_takes_a_huge_text_whole(spark, corpus_dir, tmp_path, name):
+    rows = [{"doc_id": 1, "text": huge_text(), "source": "a"}]
+    docs = spark.read.parquet(f"{write_documents(tmp_path, rows)}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir).collect()
+    if name == "packing":
+        assert sum(piece.length for piece in result) == result[0].doc_tokens > len(rows[0]["text"].split())
+    else:
+        assert result == docs.collect()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.mix_to_weights, corpus_pipeline.pack_tokens])
+def test_the_mix_and_the_packing_of_an_empty_table(spark, corpus_dir, tmp_path, stage):
+    assert stage(spark, spark.read.parquet(f"{write_documents(tmp_path, [])}/documents.parquet"), corpus_dir).isEmpty()

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.documents import odd_documents, prose, write_documents
+from tests.llm.documents import huge_text, odd_documents, prose, write_documents
 from tidegauge.llm.licenses import NOTICES, PHRASES, license_report, scan_licenses
 
 
@@ -85,3 +85,10 @@ def test_the_filters_lose_no_match(spark, percent):
     found = scan_licenses(docs, notices, min_percent=percent, stride=15).collect()
     expected = [plain_matches(plain_words(text), notices, percent, stride=15) for text in texts]
     assert [list(map(tuple, row.matches)) for row in sorted(found)] == expected and any(expected)
+
+
+def test_a_phrase_at_the_end_of_a_huge_text(spark, tmp_path):
+    text = huge_text()
+    n_words = len(plain_words(text))
+    (row,) = license_report(spark, write_documents(tmp_path, [{"doc_id": 1, "text": f"{text} MIT License"}])).collect()
+    assert row[:7] == (1, n_words + 2, 1, n_words, n_words, "mit", "mit")

@@ -1,11 +1,12 @@
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.documents import odd_documents, write_documents
+from tests.llm.documents import huge_text, odd_documents, write_documents
 from tidegauge.llm.sharding import assign_shards, shard_documents, with_curve_index
 
 
@@ -52,3 +53,53 @@ def test_each_shard_is_a_small_box_however_the_dimensions_are_scaled(spark):
     sharded = assign_shards(docs, [F.col("name"), F.col("weight")])
     boxes = sharded.groupBy("shard").agg(F.count_distinct("name"), F.count_distinct("weight")).collect()
     assert sorted(map(tuple, boxes)) == [(shard, 8, 8) for shard in range(16)]
+
+
+def plain_cell_at(index, n_dimensions, bits):
+    """The cell at a position of the curve. This is the inverse of the transform that the library applies."""
+    code = index ^ index >> 1
+    places = range(n_dimensions - 1, -1, -1)
+    cell = [sum((code >> level * n_dimensions + place & 1) << level for level in range(bits)) for place in places]
+    for level in range(1, bits):
+        finer = 2**level - 1
+        for axis in reversed(range(n_dimensions)):
+            if cell[axis] >> level & 1:
+                cell[0] ^= finer
+            else:
+                swap = (cell[0] ^ cell[axis]) & finer
+                cell[0] ^= swap
+                cell[axis] ^= swap
+    return tuple(cell)
+
+
+def plain_quantised(values, n_cells):
+    present = sorted(value for value in values if value is not None)
+    n_nulls = len(values) - len(present)
+
+    def cell_of(value):
+        twice_the_middle_rank = 2 * n_nulls + bisect_left(present, value) + bisect_right(present, value)
+        return twice_the_middle_rank * n_cells // (2 * len(values))
+
+    return [0 if value is None else cell_of(value) for value in values]
+
+
+def test_every_row_lies_where_a_plain_walk_along_the_curve_puts_it(spark, corpus, tmp_path):
+    rows, bits, n_shards = corpus + odd_documents(), 4, 7
+    points = [(row["source"], row["lang"], len(row["text"] or "")) for row in rows]
+    cells = zip(*[plain_quantised(values, 2**bits) for values in zip(*points)])
+    index_of = {plain_cell_at(index, 3, bits): index for index in range(8**bits)}
+    walk = sorted((index_of[cell], row["doc_id"] is not None, row["doc_id"] or 0) for cell, row in zip(cells, rows))
+    expected, filled = Counter(), Counter()
+    for position, (index, has_id, doc_id) in enumerate(walk):
+        shard = position * n_shards // len(rows)
+        expected[doc_id if has_id else None, index, shard, filled[shard]] += 1
+        filled[shard] += 1
+
+    docs = spark.read.parquet(f"{write_documents(tmp_path, rows)}/documents.parquet").repartition(5)
+    sharded = assign_shards(docs, [F.col("source"), F.col("lang"), F.zeroifnull(F.length("text"))], n_shards, bits)
+    assert Counter(map(tuple, sharded.select("doc_id", "curve_index", "shard", "slot").collect())) == expected
+
+
+def test_a_huge_text_moves_whole(spark, tmp_path):
+    rows = [*odd_documents(), {"doc_id": 12, "text": huge_text()}]
+    assert_manifest_describes(shard_documents(spark, write_documents(tmp_path, rows), str(tmp_path)).collect(), rows)
