@@ -10,10 +10,13 @@ import pytest
 from tests.llm.documents import huge_text, odd_documents, prose, write_documents
 from tidegauge.llm import language_model
 from tidegauge.llm.language_model import (
+    EXAMPLE,
     TEMPLATES,
     WORD,
     describe_tokens,
     document_likelihoods,
+    last_not_above,
+    merge_equal,
     score_documents,
     train_language_model,
     word_tree,
@@ -76,7 +79,7 @@ def echo_model(spark):
 
 
 def test_skip_features_are_learned_and_rare_counts_come_from_the_shards(spark, echo_model):
-    assert len(echo_model.classes.single_hashes) == 16
+    assert echo_model.classes.is_single.sum() == 16
     words = f"{echoing_text(-1000)} unseen".split()
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words)))]
     texts += ["open1 filler5 close1", "open1 filler5 close2"]
@@ -130,7 +133,7 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(echo_model):
     known, score = {word for seed in range(600) for word in echoing_text(seed).split()} | {""}, plain_scorer(echo_model)
     guesses = [f"{stem}{n}!" for stem in ("", "close", "filler", "open") for n in range(500)]
     unseen = dict(zip(describe_tokens(pa.array(guesses), echo_model.classes).classes[::2], guesses))
-    assert unseen.keys() == set(echo_model.classes.class_of_range)
+    assert unseen.keys() == set(np.flatnonzero(~echo_model.classes.is_single))
 
     probability = [10 ** next(score(f"open3 filler7 {word}", slice(2, 3))) for word in [*known, *unseen.values()]]
     assert 0.99 < sum(probability[: len(known)]) <= 1.00001
@@ -187,3 +190,29 @@ def test_the_hash_tables_grow_with_the_distinct_examples(spark):
         return sum(2 ** int(of_shard["bits"].max(initial=0)) for of_shard in weights)
 
     assert n_buckets(10) < 20_000 < n_buckets(2000)
+
+
+@pytest.mark.parametrize("n_values", [1, 2, 3, 8, 97])
+def test_the_stepwise_search_equals_a_plain_one(n_values):
+    ascending, keys = np.sort(np.random.default_rng(0).integers(5, 60, n_values)), np.arange(70)
+    assert last_not_above(ascending, keys).tolist() == (np.searchsorted(ascending, keys, "right") - 1).clip(0).tolist()
+
+
+@pytest.mark.parametrize("n_examples", [0, 1, 20_000])
+def test_merged_examples_keep_their_tallies(n_examples):
+    rows = np.random.default_rng(0).integers(1, 20, (n_examples, 4))
+    expected = Counter()
+    for shard, outcome, history, tally in rows.tolist():
+        expected[shard, outcome, history] += tally
+    merged, places = merge_equal(np.array(list(map(tuple, rows[:, 1:])), EXAMPLE["word"]), rows[:, 0].copy())
+    found = [((shard, *example[:2]), example[2]) for shard, example in zip(rows[places, 0].tolist(), merged.tolist())]
+    assert sorted(found) == sorted(expected.items())
+
+
+def test_a_token_is_described_alike_whatever_texts_surround_its_own(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 100)
+    texts = ["", "the", "the the the a", "", "", "a the", *(f"the {prose(3, seed)} the" for seed in range(400))]
+    classes = train_language_model(spark.createDataFrame([(text,) for text in texts], ["text"])).classes
+    together = describe_tokens(pa.array(texts), classes)
+    apart = [describe_tokens(pa.array([text]), classes) for text in texts]
+    assert all(np.array_equal(whole, np.concatenate(parts)) for whole, *parts in zip(together[:5], *apart))

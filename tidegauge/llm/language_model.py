@@ -39,23 +39,23 @@ from tidegauge.llm.arrow_text import (
     BATCH_BYTES_OPTION,
     bounded_slices,
     bytes_of,
-    hash_words,
     release_memory,
     runs_by_key,
     scramble,
-    split_words,
     to_binaries,
 )
 from tidegauge.llm.ordering import running_total, write_releasing_shuffles
-from tidegauge.llm.tree_softmax import WEIGHT, Tree, fit_weights, grow_tree, log10_probabilities
+from tidegauge.llm.token_hashes import hash_tokens
+from tidegauge.llm.tree_softmax import WEIGHT, Tree, fit_weights, grow_tree, in_cache, log10_probabilities
 from tidegauge.sources.folders import scratch_folder
 
-END = ""
 SMOOTHING = 0.5
 SHARD_TOKENS = 2**19
 # There are at most twice as many classes as this range allows, at 70 bytes each. Beyond it the shards grow instead.
 MIN_CLASSES, MAX_CLASSES = 32, 2**21
 SLICE_BYTES = 2**22
+# A slice is tokenised in runs of about this size, so that the arrays over their tokens stay in the cache.
+RUN_BYTES = 2**17
 PAGE_ROWS = 512
 
 # A history holds 32 bits for each of the last two words: the part of the alphabet that it lies in, above its hash.
@@ -78,14 +78,15 @@ SHARE = pa.schema(
 
 
 class Classes(NamedTuple):
-    """The classes, in alphabetical order. Ranges and single words are also listed apart, for looking a word up."""
+    """The classes, in the order of their sort keys. A range has the key of its first word."""
 
     counts: np.ndarray
     tree: Tree
-    range_starts: np.ndarray
-    class_of_range: np.ndarray
-    single_hashes: np.ndarray
-    class_of_single: np.ndarray
+    keys: np.ndarray
+    is_single: np.ndarray
+    # The hash of a class that is a single word, and the range of the other words that sort between it and the next.
+    hashes: np.ndarray
+    range_around: np.ndarray
     alphabet_part: np.ndarray
     # The class factor's shards after class c lie between entries c and c + 1. The word factor's follow the last.
     first_shard: np.ndarray
@@ -112,48 +113,54 @@ class Tokens(NamedTuple):
     offsets: np.ndarray
 
 
-def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens, of which the end is the last, all tokens as indices into those, and the texts' offsets."""
-    distinct, words, offsets = split_words(pc.ascii_lower(texts))
-    tokens = np.insert(words, offsets[1:], len(distinct))
-    return pa.concat_arrays([distinct, pa.array([END], distinct.type)]), tokens, offsets + np.arange(len(offsets))
+def sort_keys(prefixes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Keys that order words by their first three bytes and then by chance, so that any prefix can be split."""
+    return (prefixes.byteswap() >> 40 << 39 | hashes >> 25).view(np.int64)
 
 
-def sort_keys(words: pa.Array, hashes: np.ndarray) -> np.ndarray:
-    """Keys that order words by their first three bytes and then by chance, so that any prefix can be split."""
-    data, offsets = bytes_of(words)
-    data, keys = np.append(data, np.zeros(3, np.uint8)), np.zeros(len(words), np.int64)
-    for place in range(3):
-        keys = keys << 8 | data[offsets[:-1] + place] * (np.diff(offsets) > place)
-    return keys << 39 | (hashes >> 25).view(np.int64)
+def last_not_above(ascending: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each key, the last place whose value is not above it, or else 0. All keys take each halving step at once."""
+    places, n_left = np.zeros(len(keys), np.int64), len(ascending)
+    while half := n_left // 2:
+        places += half * (ascending[half:].take(places, mode="wrap") <= keys)
+        n_left -= half
+    return places
 
 
 def describe_tokens(texts: pa.Array, classes: Classes) -> Tokens:
     """What the model needs to know of every token. A text is taken to follow ends of texts."""
-    distinct, tokens, offsets = tokenise(texts)
-    hashes = hash_words(distinct)
-    class_of = classes.class_of_range[np.searchsorted(classes.range_starts, sort_keys(distinct, hashes), "right") - 1]
-    single = pc.index_in(hashes, pa.array(classes.single_hashes)).fill_null(-1).to_numpy()
-    is_single = single >= 0
-    class_of[is_single] = classes.class_of_single[single[is_single]]
-
-    def shifted(later: np.ndarray) -> np.ndarray:
-        earlier = np.roll(later, 1)
-        earlier[offsets[:-1]] = len(distinct) - 1
-        return earlier
-
-    tokens = tokens.astype(np.int64)
-    last = shifted(tokens)
-    second = shifted(last)
-    signatures = classes.alphabet_part[class_of] << HASH_BITS | hashes & (2**HASH_BITS - 1)
+    hashes, prefixes, offsets = hash_tokens(texts)
+    nearest = last_not_above(classes.keys, sort_keys(prefixes, hashes))
+    is_single = classes.is_single.take(nearest) & (classes.hashes.take(nearest) == hashes)
+    class_of = classes.range_around.take(nearest)
+    class_of += is_single * (nearest - class_of)
+
+    # The very last token is an end, and stands in for whatever lies before a text.
+    last = np.arange(-1, len(hashes) - 1)
+    last[offsets[:-1]] = -1
+    second = last.take(last)
+    second[offsets[:-1]] = -1
+    signatures = classes.alphabet_part.take(class_of) << HASH_BITS | hashes & (2**HASH_BITS - 1)
     histories = signatures.take(second) << 32 | signatures.take(last)
 
-    class_shards, n_shards = classes.first_shard[class_of].take(last), np.diff(classes.first_shard)[class_of]
+    first_shard = classes.first_shard.take(class_of)
+    class_shards, n_shards = first_shard.take(last), classes.first_shard[1:].take(class_of) - first_shard
     split = np.flatnonzero((n_shards > 1).take(last))
-    second, third = second[split], shifted(second)[split]
+    second = second[split]
+    third = np.where(second < 0, -1, last[second])
     choice = scramble(hashes[second] + 3 * hashes[third] * (n_shards[second] > 1)) >> 1
     class_shards[split] += choice.view(np.int64) % n_shards[last[split]]
-    return Tokens(hashes.take(tokens), class_of.take(tokens), is_single.take(tokens), histories, class_shards, offsets)
+    return Tokens(hashes, class_of, is_single, histories, class_shards, offsets)
+
+
+def tokens_in_runs(batch: pa.RecordBatch, classes: Classes) -> Iterator[Tokens]:
+    """The tokens of the batch's texts, a few texts at a time."""
+    return (describe_tokens(run["text"], classes) for run in bounded_slices([batch], RUN_BYTES))
+
+
+def end_to_end(parts: Iterable[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    """The first arrays of all the parts joined, then the second ones, and so on. Records are copied as plain bytes."""
+    return [np.concatenate([part.view(np.uint8) for part in alike]).view(alike[0].dtype) for alike in zip(*parts)]
 
 
 def to_examples(tokens: Tokens, classes: Classes, factor: str, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,19 +183,30 @@ def to_blocks(examples: np.ndarray, shards: np.ndarray) -> dict:
     return {"shard": encoded.dictionary, "block": to_binaries(in_blocks, np.append(0, np.cumsum(np.bincount(which))))}
 
 
-def merge_equal(examples: np.ndarray, shards: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+def equal_together(hashes: np.ndarray) -> np.ndarray:
+    """An order in which equal hashes are neighbours, unless by rare chance another shares their high bits."""
+    # With each place in the low bits of its hash, a plain sort does the work of a much slower indirect one.
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    places = hashes & ~low_bits
+    places |= np.arange(len(hashes), dtype=np.uint64)
+    places.sort()
+    places &= low_bits
+    return places.view(np.int64)
+
+
+def merge_equal(examples: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One of each run of equal examples of a shard, now with the total tally of them all, and its place."""
-    keys = scramble(examples["history"] + scramble(examples["outcome"] + (np.uint64(shards) << 32)))
-    # With each place in the low bits of its key, a plain sort does the work of a much slower indirect one.
-    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
-    order = (np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)) & low_bits).view(np.int64)
+    keys, shards = np.empty(len(examples), np.uint64), shards.view(np.uint64)
+    for part in in_cache(len(examples)):
+        keys[part] = scramble(examples["history"][part] + scramble(examples["outcome"][part] + (shards[part] << 32)))
+    order = equal_together(keys)
     keys = keys.take(order)
-    is_repeat = np.append(False, keys[1:] == keys[:-1])[: len(keys)]
-    first_of_run = np.maximum.accumulate(np.arange(len(keys)) * ~is_repeat)
-    repeats, tallies = order[is_repeat], examples["number"].copy()
-    np.add.at(tallies, order[first_of_run[is_repeat]], tallies[repeats])
+    later = np.flatnonzero(keys[1:] == keys[:-1]) + 1
+    first_of_run = np.maximum.accumulate((later - 1) * (np.diff(later, prepend=-1) > 1))
+    repeats, tallies = order.take(later), examples["number"].copy()
+    np.add.at(tallies, order.take(first_of_run), tallies.take(repeats))
     tallies[repeats] = 0
-    places = np.flatnonzero(tallies)
+    places = np.flatnonzero(tallies > 0)
     merged = examples.take(places)
     merged["number"] = tallies.take(places)
     return merged, places
@@ -222,7 +240,8 @@ def fit_shard(blocks: Iterable[pa.RecordBatch], factor: str, classes: Classes) -
     examples = np.empty(0, [("outcome", "<u8"), ("history", "<u8"), ("number", "<i8")])
     for portion in in_portions(blocks, 2 * SHARD_TOKENS * EXAMPLE[factor].itemsize):
         arrived = bytes_of(portion["block"])[0].view(EXAMPLE[factor]).astype(examples.dtype)
-        examples, _ = merge_equal(np.concatenate([examples, arrived]) if len(examples) else arrived)
+        examples = np.concatenate([examples, arrived]) if len(examples) else arrived
+        examples, _ = merge_equal(examples, np.zeros(len(examples), np.int64))
 
     words, tree, leaves = np.empty(0, WORD), classes.tree, examples["outcome"].astype(np.int64)
     if factor == "word":
@@ -230,7 +249,7 @@ def fit_shard(blocks: Iterable[pa.RecordBatch], factor: str, classes: Classes) -
         words = np.empty(len(encoded.dictionary), WORD)
         words["hash"], words["count"] = encoded.dictionary, np.bincount(encoded.indices.to_numpy(), examples["number"])
         order = np.lexsort((words["hash"], -words["count"]))
-        words, leaves = words[order], np.argsort(order).take(encoded.indices.to_numpy())
+        words, leaves = words.take(order), np.argsort(order).take(encoded.indices.to_numpy())
         tree = word_tree(words)
     return words, fit_weights(tree, leaves, examples["history"], examples["number"], TEMPLATES)
 
@@ -240,10 +259,13 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count_slices(batches):
         for batch in bounded_slices(batches, 4 * SLICE_BYTES):
-            distinct, tokens, _ = tokenise(batch["text"])
-            hashes = hash_words(distinct)
-            keys = sort_keys(distinct, hashes)
-            yield pa.record_batch({"hash": hashes.view(np.int64), "key": keys, "count": np.bincount(tokens)})
+            hashes, prefixes = end_to_end(hash_tokens(run["text"])[:2] for run in bounded_slices([batch], RUN_BYTES))
+            order = equal_together(hashes)
+            hashes = hashes.take(order)
+            firsts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+            hashes, counts = hashes.take(firsts), np.diff(firsts, append=len(order))
+            keys = sort_keys(prefixes.take(order.take(firsts)), hashes)
+            yield pa.record_batch({"hash": hashes.view(np.int64), "key": keys, "count": counts})
 
     folder = scratch_folder(texts.sparkSession, "vocabulary")
     counts = texts.mapInArrow(count_slices, "hash long, key long, count long")
@@ -272,14 +294,14 @@ def arrange_classes(singles: pa.Table, ranges: pa.Table) -> Classes:
     mass = counts + SMOOTHING * np.append(ranges["n_words"].to_numpy() + 1, np.ones(len(singles)))
     n_shards = np.append(np.ones(len(ranges), np.int64), -(-counts[len(ranges) :] // SHARD_TOKENS))
     order = np.lexsort((mass, keys))
-    class_of, mass = np.argsort(order), mass[order]
+    mass, is_single = mass[order], order >= len(ranges)
     return Classes(
         counts=counts[order],
         tree=grow_tree(mass),
-        range_starts=np.append(0, keys[1 : len(ranges)]),
-        class_of_range=class_of[: len(ranges)],
-        single_hashes=singles["hash"].to_numpy().view(np.uint64),
-        class_of_single=class_of[len(ranges) :],
+        keys=keys[order],
+        is_single=is_single,
+        hashes=np.append(np.zeros(len(ranges), np.int64), singles["hash"].to_numpy())[order].view(np.uint64),
+        range_around=np.maximum.accumulate(np.where(is_single, is_single.argmin(), np.arange(len(order)))),
         alphabet_part=((np.cumsum(mass) - mass / 2) / mass.sum() * 2**PART_BITS).astype(np.uint64),
         first_shard=np.append(0, np.cumsum(n_shards[order])),
     )
@@ -290,8 +312,10 @@ def train_factor(texts: DataFrame, shared_classes: Broadcast, factor: str) -> Da
 
     def send(batches):
         for batch in bounded_slices(batches, SLICE_BYTES):
-            tokens = describe_tokens(batch["text"], shared_classes.value)
-            examples, shards = to_examples(tokens, shared_classes.value, factor, np.ones_like(tokens.classes))
+            examples, shards = end_to_end(
+                to_examples(tokens, shared_classes.value, factor, np.ones_like(tokens.classes))
+                for tokens in tokens_in_runs(batch, shared_classes.value)
+            )
             examples, places = merge_equal(examples, shards)
             yield pa.record_batch(to_blocks(examples, shards.take(places)))
 
@@ -336,17 +360,20 @@ def unigram_gain(counts: np.ndarray) -> np.ndarray:
 
 def score_requests(batches: Iterable[pa.RecordBatch], classes: Classes, n_copies: int) -> Iterator[pa.RecordBatch]:
     """The blocks of examples of each batch of texts and, under a negative number, the block of its documents."""
-    first_row = TaskContext.get().partitionId() << 33
+    first_row, gains = TaskContext.get().partitionId() << 33, unigram_gain(classes.counts)
     for number, batch in enumerate(bounded_slices(batches, SLICE_BYTES), TaskContext.get().partitionId()):
-        tokens = describe_tokens(batch["text"], classes)
-        documents, starts = np.empty(len(batch), DOCUMENT), tokens.offsets[:-1]
+        documents, examples, first = np.empty(len(batch), DOCUMENT), {factor: [] for factor in EXAMPLE}, 0
         documents["id"], documents["has_id"] = batch["id"].fill_null(0), batch["id"].is_valid().to_numpy(False)
-        documents["n_tokens"] = np.diff(tokens.offsets)
-        documents["n_known"] = np.add.reduceat(tokens.is_single, starts, dtype=np.int64)
-        documents["gain"] = np.add.reduceat(unigram_gain(classes.counts)[tokens.classes] * tokens.is_single, starts)
-
-        places = np.repeat(np.arange(len(batch)), documents["n_tokens"])
-        blocks = [pa.record_batch(to_blocks(*to_examples(tokens, classes, factor, places))) for factor in EXAMPLE]
+        for tokens in tokens_in_runs(batch, classes):
+            starts, end = tokens.offsets[:-1], first + len(tokens.offsets) - 1
+            documents["n_tokens"][first:end] = n_tokens = np.diff(tokens.offsets)
+            documents["n_known"][first:end] = np.add.reduceat(tokens.is_single, starts, dtype=np.int64)
+            documents["gain"][first:end] = np.add.reduceat(gains.take(tokens.classes) * tokens.is_single, starts)
+            places, first = np.arange(first, end).repeat(n_tokens), end
+            for factor, of_runs in examples.items():
+                of_runs.append(to_examples(tokens, classes, factor, places))
+
+        blocks = [pa.record_batch(to_blocks(*end_to_end(of_runs))) for of_runs in examples.values()]
         blocks.append(pa.record_batch({"shard": [-1 - number], "block": [documents.tobytes()]}))
         for block in blocks:
             copy = block["shard"].to_numpy() * n_copies + number % n_copies

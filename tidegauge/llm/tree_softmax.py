@@ -28,6 +28,8 @@ LOG_ODDS = np.arange(-(2**11), 2**11) / RESOLUTION
 # A sum holds the gradient in its upper half and the curvature in its lower, which leaves room for this many tokens.
 MAX_TOKENS = 2**24
 
+CACHE_ROWS = 2**13
+
 # Odd constants, for multiplicative hashing of features and of nodes.
 FEATURE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 NODE_MULTIPLIER = 0x9E3779B1
@@ -67,29 +69,48 @@ def grow_tree(mass: np.ndarray) -> Tree:
     return Tree(cut, children, log_odds, depth_of_leaf)
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """The order that sorts integers below 2**31. With each place in the low bits, a plain sort is enough."""
+    return np.sort(values << 32 | np.arange(len(values))) & 0xFFFFFFFF
+
+
 def deepest_first(tree: Tree, leaves: np.ndarray) -> np.ndarray:
-    """An order of the examples in which those that reach any depth come before those that do not."""
-    return np.argsort(~tree.depth_of_leaf.take(leaves), kind="stable")
+    """An order of the examples by leaf, in which those that reach any depth come before those that do not."""
+    rank_of_leaf = np.empty(len(tree.depth_of_leaf), np.int64)
+    rank_of_leaf[np.argsort(~tree.depth_of_leaf, kind="stable")] = np.arange(len(rank_of_leaf))
+    return stable_order(rank_of_leaf.take(leaves))
 
 
 def descend(tree: Tree, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each depth, where the weights begin of the nodes that the examples pass, and each example's state there.
 
-    A state is the place of the log odds in `LOG_ODDS`, plus its length on side 1. The examples come deepest first.
+    A state is the place of the log odds in `LOG_ODDS`, plus its length on side 1. The examples come as `deepest_first`
+    orders them, so the way to a leaf is walked once for all of its examples.
     """
-    state_of_branch = (tree.log_odds[:, None] + [len(LOG_ODDS) // 2, 3 * len(LOG_ODDS) // 2]).ravel()
+    state_of_branch = (tree.log_odds[:, None] + [len(LOG_ODDS) // 2, 3 * len(LOG_ODDS) // 2]).ravel().astype(np.int16)
+    firsts = np.flatnonzero(np.diff(leaves, prepend=-1))
+    leaves, n_examples = leaves[firsts], np.diff(firsts, append=len(leaves))
     node = np.zeros(len(leaves), np.int64)
     for n_deeper in len(leaves) - np.cumsum(np.bincount(tree.depth_of_leaf.take(leaves)))[:-1]:
-        node = node[:n_deeper]
-        branch = node + node + (leaves[:n_deeper] >= tree.cut.take(node, mode="wrap"))
-        yield node * NODE_MULTIPLIER, state_of_branch.take(branch, mode="wrap")
-        node = tree.children.take(branch, mode="wrap")
+        node, repeats = node[:n_deeper], n_examples[:n_deeper]
+        branch = node + node + (leaves[:n_deeper] >= tree.cut.take(node))
+        yield (node * NODE_MULTIPLIER).astype(np.uint32).repeat(repeats), state_of_branch.take(branch).repeat(repeats)
+        node = tree.children.take(branch)
+
 
+def in_cache(n: int) -> list[slice]:
+    """Slices of an array of this length that are short enough for all that is derived from one to stay in the cache."""
+    return [slice(first, min(first + CACHE_ROWS, n)) for first in range(0, n, CACHE_ROWS)]
 
-def hash_features(histories: np.ndarray, templates: Sequence[int]) -> list[np.ndarray]:
+
+def hash_features(histories: np.ndarray, templates: Sequence[int]) -> np.ndarray:
     """For each template, a 32-bit hash of the feature that it picks from each history."""
-    picked = (histories & np.uint64(mask) for mask in templates)
-    return [((bits ^ bits >> 32) * FEATURE_MULTIPLIER >> 32).view(np.int64) for bits in picked]
+    features = np.empty((len(templates), len(histories)), np.uint32)
+    for part in in_cache(len(histories)):
+        for feature, mask in zip(features, templates):
+            picked = histories[part] & np.uint64(mask)
+            feature[part] = (picked ^ picked >> 32) * FEATURE_MULTIPLIER >> 32
+    return features
 
 
 def fit_weights(
@@ -100,28 +121,32 @@ def fit_weights(
     If repeats take the examples past `MAX_TOKENS`, all tallies shrink in proportion, though none below one.
     """
     order = deepest_first(tree, leaves)
-    features = hash_features(histories[order], templates)
-    tallies = -(-tallies[order] // (tallies.sum() // MAX_TOKENS + 1))
+    features = hash_features(histories.take(order), templates)
+    tallies = -(-tallies.take(order) // (tallies.sum() // MAX_TOKENS + 1))
     unit = 2 ** min(31 - int(tallies.sum()).bit_length(), 10)
     chance = np.tile(1 / (1 + np.exp(-LOG_ODDS)), 2)
     gradients, curvatures = np.repeat([0, 1], len(LOG_ODDS)) - chance, chance * (1 - chance)
     terms = (np.rint(unit * gradients).astype(np.int64) << 32) + np.rint(unit * curvatures).astype(np.int64)
 
+    # No smaller gradient can be significant, whatever the curvature.
+    least_sum = int(unit * SIGNIFICANCE * PRIOR_PRECISION**0.5) << 32
+
     found = [np.empty(0, WEIGHT)]
-    for depth, (row, state) in enumerate(descend(tree, leaves[order])):
+    for depth, (row, state) in enumerate(descend(tree, leaves.take(order))):
         n, bits = len(row), len(row).bit_length()
         sums, table = np.empty(2**bits, np.int64), np.zeros(2**bits, np.int8)
         for template, feature in enumerate(features):
             buckets = feature[:n] + row
             buckets &= 2**bits - 1
-            of_examples = terms.take(state, mode="wrap")
-            of_examples *= tallies[:n]
             sums.fill(0)
-            np.add.at(sums, buckets, of_examples)
-
-            # No smaller gradient can be significant, whatever the curvature.
-            moved = np.flatnonzero(np.abs(sums) > int(unit * SIGNIFICANCE * PRIOR_PRECISION**0.5) << 32)
-            gradient, curvature = (sums[moved] >> 32) / unit, (sums[moved] & 0xFFFFFFFF) / unit + PRIOR_PRECISION
+            for part in in_cache(n):
+                of_examples = terms.take(state[part], mode="wrap")
+                of_examples *= tallies[part]
+                np.add.at(sums, buckets[part].astype(np.intp), of_examples)
+
+            moved = np.flatnonzero(np.concatenate([np.abs(sums[part]) > least_sum for part in in_cache(len(sums))]))
+            of_moved = sums.take(moved)
+            gradient, curvature = (of_moved >> 32) / unit, (of_moved & 0xFFFFFFFF) / unit + PRIOR_PRECISION
             step = np.rint(RESOLUTION * (gradient / curvature - SIGNIFICANCE**2 / gradient).clip(-MAX_STEP, MAX_STEP))
             is_significant = step * gradient > 0
             moved = moved[is_significant]
@@ -132,7 +157,8 @@ def fit_weights(
             found.append(weights)
             if template < len(features) - 1:
                 table[moved] = weights["value"]
-                state += table.take(buckets, mode="wrap")
+                for part in in_cache(n):
+                    state[part] += table.take(buckets[part], mode="wrap")
                 table[moved] = 0
     return np.concatenate(found)
 
@@ -142,20 +168,21 @@ def log10_probabilities(
 ) -> np.ndarray:
     """The model's log10 probability of each leaf after its history."""
     order = deepest_first(tree, leaves)
-    features = hash_features(histories[order], templates)
+    features = hash_features(histories.take(order), templates)
     table_number = weights["depth"].astype(np.int64) * len(templates) + weights["template"]
     of_state = np.logaddexp(0, np.append(LOG_ODDS, -LOG_ODDS)) / -log(10)
     table, sums = np.zeros(2 ** int(weights["bits"].max(initial=0)), np.int8), np.zeros(len(leaves))
-    for depth, (row, state) in enumerate(descend(tree, leaves[order])):
-        n, shift = len(row), np.zeros(len(row), np.int16)
+    for depth, (row, state) in enumerate(descend(tree, leaves.take(order))):
+        parts = in_cache(len(row))
         for number, feature in enumerate(features, depth * len(templates)):
             if len(held := weights[slice(*np.searchsorted(table_number, [number, number + 1]))]):
-                buckets = feature[:n] + row
-                buckets &= 2 ** int(held["bits"][0]) - 1
-                table[held["bucket"]] = held["value"]
-                shift += table.take(buckets, mode="wrap")
-                table[held["bucket"]] = 0
-        sums[:n] += of_state.take(state + shift, mode="wrap")
+                filled, last_bucket = held["bucket"].astype(np.intp), 2 ** int(held["bits"][0]) - 1
+                table[filled] = held["value"]
+                for part in parts:
+                    state[part] += table.take((feature[part] + row[part]) & last_bucket, mode="wrap")
+                table[filled] = 0
+        for part in parts:
+            sums[part] += of_state.take(state[part], mode="wrap")
 
     scores = np.empty(len(leaves))
     scores[order] = sums
