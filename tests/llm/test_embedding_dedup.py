@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.plain_links import plain_links
 from tidegauge.llm import embedding_dedup
@@ -68,6 +69,20 @@ def test_vectors_in_a_narrow_cone_split_evenly_and_keep_their_links(spark, writt
     assert spark.read.parquet(paths).groupBy("tree", "node").count().agg({"count": "max"}).first()[0] < 512
 
 
+def test_the_comparisons_in_a_narrow_cone_grow_far_slower_than_all_pairs(spark):
+    def n_comparisons(n_vectors):
+        vectors = turned(np.repeat(np.eye(1, 64), n_vectors, axis=0), 0.7**0.5, np.random.default_rng(3))
+        numbers = np.arange(n_vectors)
+        points = spark.createDataFrame(pa.table({"point": numbers, "fingerprint": numbers, "vector": list(vectors)}))
+        forest = embedding_dedup.grow_forest(points, min_cosine=0.9, recall=0.99, leaf_size=64, spare_levels=4, seed=0)
+        sizes = forest.select(F.inline("leaves")).groupBy("leaf").count().toArrow()["count"].to_numpy()
+        assert sizes.max() <= 64
+        return (sizes * (sizes - 1)).sum()
+
+    # Four times the vectors make sixteen times the pairs.
+    assert n_comparisons(8000) < 9 * n_comparisons(2000)
+
+
 def test_the_screen_keeps_only_leaves_with_a_possible_partner_and_crowded_ones(spark):
     rows = [
         (1, [127, 0], [(10, 1), (11, 1)]),
