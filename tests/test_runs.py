@@ -1,15 +1,19 @@
 """The runs that span several stages, and the command line that starts them."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_loads
 from tests.tables import assert_matches_sql, at, connect, observation, read_table, rows_of, write_tables
+from tests.test_loads import VOCABULARY, payloads
 from tidegauge.__main__ import main
 from tidegauge.operators import audits, checks, indicators
 from tidegauge.operators import crosscheck_sql as sql
 from tidegauge.plans import build
 from tidegauge.sources.folders import observation_paths, table_paths
+from tidegauge.sources.observations import read_observations
 
 
 @pytest.fixture
@@ -115,6 +119,41 @@ def test_build_publishes_only_the_chosen_models(spark, tmp_path, command_line):
     assert [row["signal"] for row in rows_of(spark.table("indicator_btc_sopr"))] == ["BULLISH"]
 
 
+def test_history_keeps_a_revised_value_that_compaction_folds_away(spark, tmp_path, command_line):
+    stored, revision = [observation("price", "2026-02-10", 0.5)], payloads({"obs_value": 2.0})
+    live = write_tables(tmp_path, market_metrics=stored, loader_payloads=revision, vocabulary=VOCABULARY)
+    for command in ("history", "land", "history", "compact"):
+        assert command_line(command, "--data", live, "--target", live) == 0
+
+    versions = rows_of(spark.read.parquet(*table_paths(spark, f"{live}/observation_history")))
+    assert sorted((row["version"], row["value"], row["valid_to"] is None) for row in versions) == [
+        (1, 0.5, False),
+        (2, 2.0, True),
+    ]
+    assert [row["value"] for row in rows_of(read_observations(spark, live))] == [2.0]
+    assert all("-compacted/" in path for path in observation_paths(spark, live))
+
+
+def test_bars_publishes_revised_days_with_their_weeks_and_months(spark, tmp_path, command_line):
+    friday, saturday, sunday = date(2026, 1, 30), date(2026, 1, 31), date(2026, 2, 1)
+    closes = [(friday, 10.0), (saturday, 11.0), (sunday, 12.0), (saturday, 9.0)]
+    fetched = [
+        {"bar_id": number, "ticker": "T", "bar_date": day, "close_px": close, "fetched_at": at("2026-02-02")}
+        for number, (day, close) in enumerate(closes)
+    ]
+    assert command_line("bars", "--data", write_tables(tmp_path, price_bars=fetched), "--target", tmp_path) == 0
+
+    table = spark.read.parquet(*table_paths(spark, f"{tmp_path}/bar_table"))
+    assert set(map(tuple, table.select("timeframe", "period_start", "close_px", "n_bars").collect())) == {
+        ("1d", friday, 10.0, 1),
+        ("1d", saturday, 9.0, 1),
+        ("1d", sunday, 12.0, 1),
+        ("1wk", date(2026, 1, 26), 12.0, 3),
+        ("1mo", date(2026, 1, 1), 9.0, 2),
+        ("1mo", sunday, 12.0, 1),
+    }
+
+
 def test_only_error_checks_and_blocks_fail_a_run(spark, tmp_path, command_line):
     rows = [observation("vix", "2026-02-10", None, ingested_at="2026-02-11")]
     folders = ["--data", write_tables(tmp_path / "data", market_metrics=rows), "--target", tmp_path / "target"]
