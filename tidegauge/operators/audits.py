@@ -15,6 +15,7 @@ from tidegauge.functions.expressions import (
     signal_of,
     utc_date,
 )
+from tidegauge.functions.partitioning import combine_per_key, spread
 from tidegauge.functions.windows import number_rows
 from tidegauge.operators.indicators import ONCHAIN_MEASURES, build_indicators, stack_measures
 from tidegauge.operators.layers import stack_signals
@@ -53,13 +54,14 @@ def in_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
 def continuity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored series' grain, duplicates, missing values and gaps, in calendar days whatever its cadence."""
     observations = read_observations(spark, data_dir)
-    instants = (
-        observations.where(F.col("metric").isNotNull() & F.col("event_time").isNotNull())
-        .groupBy(*SERIES_KEY, "event_time")
-        .agg(F.count("*").alias("n_rows"), F.count_if(finite(F.col("value")).isNull()).alias("n_missing_values"))
+    n_stored, instant = observations.count(), [*SERIES_KEY, "event_time"]
+    tallies = observations.where(F.col("metric").isNotNull() & F.col("event_time").isNotNull()).select(
+        *instant, F.lit(1).alias("n_rows"), finite(F.col("value")).isNull().cast("int").alias("n_missing_values")
     )
+    instants = combine_per_key(tallies, instant, F.sum).withColumn("day", utc_date(F.col("event_time")))
+    by_day = spread(instants, [*SERIES_KEY, "day"], n_stored)
     is_off_midnight = F.unix_micros("event_time") % (SECONDS_PER_DAY * 1_000_000) != 0
-    days = instants.groupBy(*SERIES_KEY, utc_date(F.col("event_time")).alias("day")).agg(
+    days = by_day.groupBy(*SERIES_KEY, "day").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum(F.col("n_rows") - 1).alias("n_duplicates"),
         F.sum(F.when(is_off_midnight, F.col("n_rows")).otherwise(0)).alias("n_off_midnight"),
@@ -69,7 +71,8 @@ def continuity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     # By now a series has one row per day, so it fits in one window whatever its density.
     previous_day = F.lag("day").over(Window.partitionBy(*SERIES_KEY).orderBy("day"))
     return (
-        days.withColumn("gap", F.zeroifnull(F.datediff("day", previous_day) - 1).cast("long"))
+        spread(days, SERIES_KEY, n_stored)
+        .withColumn("gap", F.zeroifnull(F.datediff("day", previous_day) - 1).cast("long"))
         .groupBy(*SERIES_KEY)
         .agg(
             F.sum("n_rows").alias("n_rows"),
