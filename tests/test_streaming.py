@@ -19,8 +19,10 @@ from tests.tables import (
     write_tables,
 )
 from tidegauge.schemas import MARKET_METRICS
+from tidegauge.sources import merge
 from tidegauge.sources.folders import observation_paths, table_paths
 from tidegauge.sources.merge import upsert
+from tidegauge.sources.observations import read_observations
 from tidegauge.streaming import crosscheck_sql as sql
 from tidegauge.streaming import loads, signals
 
@@ -202,3 +204,19 @@ def test_files_are_loaded_as_they_appear(spark, sample_dir, tmp_path):
     (files / "today" / "b.jsonl").write_text(f"{good}\n{good[:50]}")
     report = rows_of(loads.stream_load_json_lines(spark, sample_dir, target, str(files)), "file_name")
     assert [(row["n_lines"], row["n_bad"], row["rows_loaded"]) for row in report] == [(2, 0, 2), (2, 1, 0)]
+
+
+def test_a_first_merge_joins_only_the_months_that_it_revises(spark, tmp_path, monkeypatch):
+    stored = [observation("price", day, 1.0) for day in (None, "2025-12-01", "2026-01-01", "2026-02-01")]
+    batch = [observation("price", day, 2.0) for day in ("2025-12-02", "2026-02-01")]
+    joined, apply_changes = [], merge.apply_changes
+
+    def note_and_apply(rows, changes):
+        joined.extend(rows_of(rows))
+        return apply_changes(rows, changes)
+
+    monkeypatch.setattr(merge, "apply_changes", note_and_apply)
+    data_dir, target = write_tables(tmp_path, market_metrics=stored), str(tmp_path / "target")
+    upsert(spark.createDataFrame(batch, MARKET_METRICS), data_dir, target)
+    assert joined == stored[3:]
+    assert_same_rows(read_observations(spark, data_dir, target), stored[:3] + batch)

@@ -133,6 +133,20 @@ def event_period() -> Column:
     return F.zeroifnull(F.year(day) * 100 + F.month(day))
 
 
+def periods_of(rows: DataFrame) -> list[int]:
+    """The periods in which these rows lie."""
+    return [period for (period,) in rows.select(event_period()).distinct().collect()]
+
+
+def rewrite_within(stored: DataFrame, periods: Collection[int], rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stored rows, with what `rewrite` makes of those of some periods in their place.
+
+    The other rows pass it by, so a join in it does not shuffle and sort the whole history for a few recent keys.
+    """
+    is_within = event_period().isin(list(periods))
+    return rewrite(stored.where(is_within)).unionByName(stored.where(~is_within))
+
+
 def paths_of_periods(paths: Sequence[str], periods: Collection[int]) -> list[str]:
     """Those of a table's folders that can hold rows of the given periods."""
     return [path for path in paths if "/event_period=" not in path or int(path.rsplit("=", 1)[1]) in periods]
@@ -178,12 +192,12 @@ def _rewrite_periods(
     is_patch = any(version.kind == "full" for version in table_versions(spark, table_dir))
     stored = read_observations(spark, data_dir, target_dir, periods if is_patch else None)
     folder = new_version(spark, table_dir, "append" if is_patch else "full", label, periods, changes_dir)
-    write_by_period(rewrite(stored), folder)
+    write_by_period(rewrite(stored) if is_patch else rewrite_within(stored, periods, rewrite), folder)
 
 
 def restore_keys(keys: DataFrame, earlier: DataFrame, data_dir: str, target_dir: str, label: str) -> None:
     """Give each `write_key` in `keys` the rows that it has in `earlier`, which may be none, in place of its own."""
-    periods = [row[0] for row in keys.select("write_key.*").select(event_period()).distinct().collect()]
+    periods = periods_of(keys.select("write_key.*"))
     restored = earlier.select("*", write_key()).join(keys, "write_key", "left_semi")
 
     def restore(stored: DataFrame) -> DataFrame:

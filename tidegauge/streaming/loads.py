@@ -31,6 +31,7 @@ from tidegauge.sources.merge import (
     event_period,
     keep_last,
     paths_of_periods,
+    periods_of,
     restore_keys,
     upsert,
     write_by_period,
@@ -56,16 +57,22 @@ def stream_refresh_responses(
     incomplete_dir = f"{target_dir}/incomplete_rows"
     order = ["delivery_id", "pos"]
 
-    def start_from_original_rows(keys: DataFrame, periods: set[int], label: str) -> None:
+    def start_from_original_rows(keys: DataFrame, periods: list[int], label: str) -> None:
         originals = spark.read.schema(MARKET_METRICS).parquet(*table_paths(spark, incomplete_dir))
         kept_keys = originals.select(write_key())
         delivered_again = keys.join(kept_keys, "write_key", "left_semi")
         if not delivered_again.isEmpty():
             restore_keys(delivered_again, originals, data_dir, target_dir, f"before-{label}")
 
-        stored = read_observations(spark, data_dir, target_dir, periods).select("*", write_key())
+        # The delivered files are not laid out by period, so their other periods have to be filtered out.
+        stored = read_observations(spark, data_dir, target_dir, periods).where(event_period().isin(periods))
+        stored = stored.select("*", write_key())
         with_null = stored.where(reduce(or_, [F.col(name).isNull() for name in COMPARED]))
         new_keys = keys.join(with_null, "write_key", "left_semi").join(kept_keys, "write_key", "left_anti")
+        # Read back from storage, these few keys have a known size, and the wide rows need no shuffle to meet them.
+        keys_dir = scratch_folder(spark, "incomplete-keys")
+        new_keys.write.parquet(keys_dir)
+        new_keys = spark.read.schema(new_keys.schema).parquet(keys_dir)
         if not new_keys.isEmpty():
             found = stored.join(new_keys, "write_key", "left_semi").drop("write_key")
             found.write.parquet(new_version(spark, incomplete_dir, "append", label))
@@ -86,18 +93,21 @@ def stream_refresh_responses(
             failed.write.parquet(new_version(spark, failed_dir, "append", label))
 
         arrived = keep_last(delivered_rows(deliveries.where(F.col("status") == "ok")), order)
+        earlier_folders = table_paths(spark, delivered_dir)
         arrived_dir = new_version(spark, delivered_dir, "append", label)
         write_by_period(arrived, arrived_dir)
         arrived = spark.read.schema(arrived.schema).parquet(arrived_dir).drop("event_period")
         keys = arrived.select(write_key())
-        periods = {period for (period,) in arrived.select(event_period()).distinct().collect()}
+        periods = periods_of(arrived)
         start_from_original_rows(keys, periods, label)
 
         # For the keys that just arrived, the batch is the latest of all their deliveries so far.
-        delivered_paths = paths_of_periods(table_paths(spark, delivered_dir), periods)
-        delivered = spark.read.schema(arrived.schema).parquet(*delivered_paths)
-        rivals = delivered.select("*", write_key()).join(keys, "write_key", "left_semi")
-        upsert(keep_last(rivals, order), data_dir, target_dir, label)
+        batch = arrived
+        if earlier_paths := paths_of_periods(earlier_folders, periods):
+            earlier = spark.read.schema(arrived.schema).parquet(*earlier_paths)
+            rivals = earlier.select("*", write_key()).join(keys, "write_key", "left_semi").drop("write_key")
+            batch = keep_last(rivals.unionByName(arrived), order)
+        upsert(batch, data_dir, target_dir, label)
 
     (
         spark.readStream.schema(PROVIDER_RESPONSES)
