@@ -191,3 +191,20 @@ def test_the_series_are_sorted_once(spark, tmp_path, written_plans, job):
     written_plans.clear()
     job(spark, write_tables(tmp_path, market_metrics=[observation("fed_liquidity", "2026-02-10", 2.0)]))
     assert sum("rangepartitioning" in plan for plan in written_plans.values()) == 1
+
+
+def test_rebuild_diff_joins_only_the_months_of_the_pending_payloads(spark, tmp_path, monkeypatch):
+    stored = [observation("price", day, 1.0) for day in ("2025-12-01", "2026-02-10")]
+    data_dir = write_tables(
+        tmp_path, market_metrics=stored, loader_payloads=payloads({"obs_value": 2.0}), vocabulary=VOCABULARY
+    )
+    joined = []
+
+    def note_and_stop(rows, changes):
+        joined.extend(rows_of(rows))
+        raise InterruptedError
+
+    monkeypatch.setattr(build, "apply_changes", note_and_stop)
+    with pytest.raises(InterruptedError):
+        build.rebuild_diff(spark, data_dir)
+    assert joined == stored[1:]

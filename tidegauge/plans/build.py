@@ -7,7 +7,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,7 +31,7 @@ from tidegauge.plans.refresh import refresh
 from tidegauge.rules import LAYER_OF, LAYERS, RULES
 from tidegauge.schemas import LAYER_TABLES, LOADER_PAYLOADS, VOCABULARY
 from tidegauge.sources.folders import new_version, scratch_folder, shared_folder, table_paths
-from tidegauge.sources.merge import apply_changes, change_set
+from tidegauge.sources.merge import apply_changes, change_set, event_period, periods_of, rewrite_within
 from tidegauge.sources.observations import read_observations
 
 log = logging.getLogger(__name__)
@@ -226,10 +226,17 @@ def rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = spark.read.schema(LOADER_PAYLOADS).parquet(f"{data_dir}/loader_payloads.parquet")
     vocabulary = spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet")
 
-    changes = change_set(stored, clean_batch(validate(to_table_rows(payloads), vocabulary)))
-    changes_dir = scratch_folder(spark, "pending-changes")
-    changes.write.parquet(changes_dir)
-    merged = apply_changes(stored, spark.read.schema(changes.schema).parquet(changes_dir))
+    batch = clean_batch(validate(to_table_rows(payloads), vocabulary))
+    pending_dir = scratch_folder(spark, "pending")
+    batch.write.parquet(f"{pending_dir}/batch")
+    batch = spark.read.schema(batch.schema).parquet(f"{pending_dir}/batch")
+
+    # Only stored rows of the batch's periods can match it, so the rest of the history joins nothing.
+    periods = periods_of(batch)
+    changes = change_set(stored.where(event_period().isin(periods)), batch)
+    changes.write.parquet(f"{pending_dir}/changes")
+    changes = spark.read.schema(changes.schema).parquet(f"{pending_dir}/changes")
+    merged = rewrite_within(stored, periods, partial(apply_changes, changes=changes))
 
     def build(side: str, observations: DataFrame) -> DataFrame:
         scores = layer_scores(signals_in_force(stack_signals(build_indicators(observations)))).checkpoint()
