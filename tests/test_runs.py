@@ -1,6 +1,7 @@
 """The runs that span several stages, and the command line that starts them."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tidegauge.__main__ import main
 from tidegauge.operators import audits, checks, indicators
 from tidegauge.operators import crosscheck_sql as sql
 from tidegauge.plans import build
+from tidegauge.schemas import LAYER_TABLES
 from tidegauge.sources.folders import observation_paths, table_paths
 from tidegauge.sources.observations import read_observations
 
@@ -208,3 +210,12 @@ def test_rebuild_diff_joins_only_the_months_of_the_pending_payloads(spark, tmp_p
     with pytest.raises(InterruptedError):
         build.rebuild_diff(spark, data_dir)
     assert joined == stored[1:]
+
+
+def test_published_layers_are_tested_as_they_are_and_not_built_again(spark, tmp_path, monkeypatch):
+    # This score is impossible on purpose.
+    day = {"asset": "COIN", "signal_date": at("2026-02-10").date(), "layer_score": Decimal(2)}
+    layers = {layer: spark.createDataFrame([day], schema) for layer, schema in LAYER_TABLES.items()}
+    monkeypatch.setattr(checks.laws, "layer_days", lambda *_: 1 / 0)
+    graded = checks.run_data_tests(spark, write_tables(tmp_path), only=["check_model_invariants"], layers=layers)
+    assert [(row["status"], row["n_violations"]) for row in rows_of(graded)] == [("fail", len(layers))]
