@@ -118,3 +118,19 @@ def test_a_faulty_rewrite_never_counts_and_other_runs_versions_stay(spark, tmp_p
     upsert(spark.createDataFrame([later], MARKET_METRICS), live, live)
     land_day_by_day(spark, live, live)
     assert_same_rows(read_observations(spark, live), [later, *stored[1:]])
+
+
+def test_seldom_sighted_observations_get_the_same_versions_without_being_numbered(spark, monkeypatch):
+    times = [None, None, "2026-02-18", "2026-02-18", "2026-02-19", "2026-02-20", "2026-02-21", "2026-02-21"]
+    values = [1.0, 3.0, 2.0, None, 2.0, None, 1.0, 1.0]
+    rows = [
+        observation("price", "2026-02-10", value, asset, time)
+        for asset in ("COIN", None)
+        for time, value in zip(times, values)
+    ]
+    sightings = history.sightings_in(spark.createDataFrame(rows, MARKET_METRICS))
+    expected = rows_of(history._versions_in_chunks(sightings), "version")
+    assert [row["value"] for row in expected if row["asset"]] == [3.0, 2.0, None, 1.0]
+
+    monkeypatch.setattr(history, "number_rows", lambda *_: 1 / 0)
+    assert_same_rows(history.versions_of(sightings), expected)

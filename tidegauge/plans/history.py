@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidegauge.functions import windows
 from tidegauge.functions.expressions import finite
+from tidegauge.functions.partitioning import split_crowded
 from tidegauge.functions.windows import into_chunks, number_rows
 from tidegauge.plans.loader_runs import land_day_by_day
 from tidegauge.schemas import MARKET_METRICS, OBSERVATION_HISTORY, WRITE_KEY
 from tidegauge.sources.folders import dropping_scratch, new_version, shared_folder, table_paths, table_versions
-from tidegauge.sources.merge import event_period, paths_of_periods, write_by_period, write_key
+from tidegauge.sources.merge import paths_of_periods, periods_of, write_by_period, write_key
 from tidegauge.sources.observations import read_observations
 
 # A difference in these makes a new version. Of sightings at one time, the greatest in this order counts.
@@ -33,9 +35,37 @@ def sightings_in(rows: DataFrame) -> DataFrame:
 def versions_of(sightings: DataFrame) -> DataFrame:
     """One row per longest run of an observation's sightings that agree, numbered from 1.
 
-    The windows run over bounded chunks and over one summary row per chunk, so one observation may be sighted any
-    number of times.
+    One observation may be sighted any number of times, but nearly all are sighted a few times. Only those that
+    outgrow a chunk pay for being numbered and cut up.
     """
+    usual, crowded = split_crowded(sightings, WRITE_KEY, windows.CHUNK_ROWS)
+    versions = _versions_in_one_window(usual)
+    return versions if crowded is None else versions.unionByName(_versions_in_chunks(crowded))
+
+
+def _versions_in_one_window(sightings: DataFrame) -> DataFrame:
+    """The versions from one shuffle and one sort, for observations whose sightings fit a task."""
+    # With the hash in front, the sort tells most rows apart without comparing their labels.
+    in_order = Window.partitionBy("key_hash", *WRITE_KEY).orderBy("ingested_at", "content")
+    time = F.struct("ingested_at")
+    return (
+        sightings.withColumns({"key_hash": F.xxhash64(*WRITE_KEY), "content": F.struct(*CONTENT)})
+        .withColumn("next_time", F.lead(time).over(in_order))
+        .where(~time.eqNullSafe(F.col("next_time")))
+        .withColumn("before", F.lag("content").over(in_order))
+        .where(~F.col("content").eqNullSafe(F.col("before")))
+        .select(
+            *WRITE_KEY,
+            F.row_number().over(in_order).alias("version"),
+            "content.*",
+            F.col("ingested_at").alias("valid_from"),
+            F.lead("ingested_at").over(in_order).alias("valid_to"),
+        )
+    )
+
+
+def _versions_in_chunks(sightings: DataFrame) -> DataFrame:
+    """The versions from windows over bounded chunks and over one summary row per chunk."""
     counted = sightings.groupBy(*WRITE_KEY, "ingested_at").agg(F.max(F.struct(*CONTENT)).alias("content"))
     chunked = into_chunks(number_rows(counted, WRITE_KEY, "ingested_at"), lookback=1).select("*", write_key())
     in_chunk = Window.partitionBy("chunk", "write_key").orderBy("position")
@@ -63,7 +93,7 @@ def versions_of(sightings: DataFrame) -> DataFrame:
 def record_changes(changes: DataFrame, target_dir: str, label: str) -> None:
     """Work out the versions of the observations in a change set again. Doing so twice changes nothing."""
     spark, sighted = changes.sparkSession, sightings_in(changes)
-    periods = [period for (period,) in sighted.select(event_period()).distinct().collect()]
+    periods = periods_of(sighted)
     if not periods:
         return
     sightings_dir, history_dir = f"{target_dir}/observation_sightings", f"{target_dir}/observation_history"
