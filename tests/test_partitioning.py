@@ -7,6 +7,7 @@ from tests.tables import assert_same_rows, daily, rows_of
 from tidegauge.functions import partitioning
 from tidegauge.operators.indicators import build_indicators
 from tidegauge.operators.layers import signals_in_force, stack_signals
+from tidegauge.operators.studies import later_prices, with_prices
 from tidegauge.schemas import MARKET_METRICS
 
 
@@ -36,3 +37,19 @@ def test_the_days_of_many_assets_are_spread_over_small_tasks(spark, monkeypatch)
     days = in_force()
     assert_same_rows(days, expected)
     assert largest_task(days) <= 3 * partitioning.ROWS_PER_TASK
+
+
+def test_later_prices_are_spread_over_small_tasks_and_meet_their_scores(spark, monkeypatch):
+    assets = [None, *[f"A{n}" for n in range(199)]]
+    stored = [row for asset in assets for row in daily("btc_price", [1.0, 2.0, 0.0, 4.0, 5.0, 6.0], asset=asset)]
+    observations = spark.createDataFrame(stored, MARKET_METRICS)
+    expected = rows_of(later_prices(observations, [1]))
+    assert len(expected) == 600
+
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 50)
+    prices = later_prices(observations, [1])
+    assert_same_rows(prices, expected)
+    assert largest_task(prices) <= 2 * partitioning.ROWS_PER_TASK
+
+    scores = spark.createDataFrame(prices.select("priced_asset", "day").collect(), "asset string, signal_date date")
+    assert_same_rows(with_prices(scores, prices, 600).select(*prices.columns), expected)
