@@ -1,13 +1,18 @@
 """A larger table must make more tasks, not larger ones, and the same rows."""
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.tables import assert_same_rows, daily, rows_of
+from tests.tables import assert_same_rows, daily, rows_of, write_tables
 from tidegauge.functions import partitioning
+from tidegauge.operators import checks
 from tidegauge.operators.indicators import build_indicators
 from tidegauge.operators.layers import signals_in_force, stack_signals
 from tidegauge.operators.studies import later_prices, with_prices
+from tidegauge.plans.build import publish_tested_layers
 from tidegauge.schemas import MARKET_METRICS
 
 
@@ -53,3 +58,45 @@ def test_later_prices_are_spread_over_small_tasks_and_meet_their_scores(spark, m
 
     scores = spark.createDataFrame(prices.select("priced_asset", "day").collect(), "asset string, signal_date date")
     assert_same_rows(with_prices(scores, prices, 600).select(*prices.columns), expected)
+
+
+def test_tested_layers_are_decided_from_counts_and_sorted_in_small_tasks(spark, monkeypatch, tmp_path, written_plans):
+    metrics = ["btc_etf_net_flow", "btc_exchange_inflow", "btc_exchange_outflow"]
+    stored = [row for n in range(200) for metric in metrics for row in daily(metric, [1.0, 2.0, 3.0], asset=f"A{n}")]
+    data_dir = write_tables(tmp_path / "data", market_metrics=stored + daily(metrics[0], [1.0, 2.0], asset=None))
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 400)
+
+    # One scan task then takes all the files of a table, as it takes many well-compressed files of a large one.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    decisions = publish_tested_layers(session, data_dir, str(tmp_path / "target"))
+
+    assert {row.asset: row[2:] for row in decisions.collect()} == {
+        None: ("held", 1, "check_layer_complete", 2, 0),
+        **{f"A{n}": ("published", 0, None, 3, 3) for n in range(200)},
+    }
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("target/crypto_liquidity_layer/*/*.parquet")]
+    assert sum(sizes) == 600
+    assert max(sizes) <= partitioning.ROWS_PER_TASK
+    (plan,) = [plan for folder, plan in written_plans.items() if f"{tmp_path}/target/layer_decisions" in folder]
+    assert re.findall(r"^\(\d+\) (\w*Aggregate)", plan, re.MULTILINE)[0] == "HashAggregate"
+
+
+def test_overdue_signals_are_found_in_small_tasks(spark, monkeypatch):
+    assets = [None, *[f"A{n}" for n in range(199)]]
+    stored = [row for asset in assets for row in daily("fed_liquidity", [1.0, None, 2.0, 3.0], asset=asset)]
+    indicators = build_indicators(spark.createDataFrame(stored, MARKET_METRICS), ["fed_balance_sheet"])
+
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    overdue = checks.overdue_signals(stack_signals(indicators, carried=["position"]))
+    expected = [{"asset": asset, "row_position": position} for asset in assets for position in (2, 3)]
+    assert_same_rows(overdue.select("asset", "row_position"), expected)
+    assert largest_task(overdue) <= partitioning.ROWS_PER_TASK
+
+
+def test_absent_indicators_are_found_without_sorting_the_rows(spark, capsys):
+    rows = [(None, "btc_etf_net_flow"), ("A", "btc_etf_net_flow"), ("A", "btc_exchange_net_flow"), ("B", None)] * 2
+    absent = checks.absent_indicators(spark.createDataFrame(rows, "asset string, indicator string"))
+    assert absent.collect() == [(None, "crypto_liquidity", "btc_exchange_net_flow")]
+    absent.explain()
+    assert set(re.findall(r"\w+Aggregate", capsys.readouterr().out)) == {"HashAggregate"}

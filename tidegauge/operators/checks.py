@@ -244,15 +244,15 @@ def overdue_signals(stack: DataFrame) -> DataFrame:
     checked = stack.where(F.col("indicator").isin(*SIGNAL_DUE_FROM_ROW)).select("*", series)
     due_from = F.map_from_arrays(F.lit(list(SIGNAL_DUE_FROM_ROW)), F.lit(list(SIGNAL_DUE_FROM_ROW.values())))
     # The first position is repeated for every chunk of a series, which spreads the join of a long one.
-    chunked = into_chunks(checked)
+    chunked, key, n_rows = into_chunks(checked), ["series", "chunk"], checked.count()
     firsts = (
-        chunked.groupBy("series", "chunk")
+        chunked.groupBy(*key)
         .agg(F.min("position").alias("first_position"))
         .withColumn("first_position", F.min("first_position").over(Window.partitionBy("series")))
     )
     return (
-        chunked.where(F.col("signal").isNull())
-        .join(firsts, ["series", "chunk"])
+        spread(chunked.where(F.col("signal").isNull()), key, n_rows)
+        .join(spread(firsts, key, n_rows), key)
         .withColumn("row_position", F.col("position") - F.col("first_position") + 1)
         .where(F.col("row_position") >= due_from[F.col("indicator")])
         .select("asset", "indicator", "event_time", "row_position")
@@ -295,9 +295,11 @@ def absent_indicators(indicator_rows: DataFrame) -> DataFrame:
         F.struct(F.lit(layer).alias("layer"), F.lit([member.indicator for member in members]).alias("expected"))
         for layer, members in LAYERS.items()
     ]
+    # A task keeps one flag per asset and indicator. To collect the names, it would sort all the rows that it reads.
+    present = F.array(*[F.when(F.bool_or(F.col("indicator") == name), name) for name in LAYER_OF])
     return (
         indicator_rows.groupBy("asset")
-        .agg(F.collect_set("indicator").alias("present"))
+        .agg(F.array_compact(present).alias("present"))
         .select("asset", "present", F.inline(F.array(*rosters)))
         .where(F.arrays_overlap("expected", "present"))
         .select("asset", "layer", F.explode(F.array_except("expected", "present")).alias("indicator"))

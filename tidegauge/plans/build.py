@@ -190,17 +190,20 @@ def publish_tested_layers(spark: SparkSession, data_dir: str, target_dir: str |
 
     decisions_dir = new_version(spark, f"{target_dir}/layer_decisions")
     is_held = F.count("check_name") > 0
+    # Collecting names makes a task sort all that it reads, so the rows are first reduced to one count per check.
     (
         rows.select("asset", "layer")
         .unionByName(days.select("asset", "layer", "signal_date"), allowMissingColumns=True)
         .unionByName(spark.read.parquet(violations_dir), allowMissingColumns=True)
+        .groupBy("asset", "layer", "check_name")
+        .agg(F.count("check_name").alias("n_violations"), F.count("signal_date").alias("n_days"))
         .groupBy("asset", "layer")
         .agg(
             F.when(is_held, "held").otherwise("published").alias("status"),
-            F.count("check_name").alias("n_violations"),
+            F.sum("n_violations").alias("n_violations"),
             F.when(is_held, F.array_join(F.sort_array(F.collect_set("check_name")), ",")).alias("failed_checks"),
-            F.count("signal_date").alias("days_built"),
-            F.when(is_held, 0).otherwise(F.count("signal_date")).alias("days_published"),
+            F.sum("n_days").alias("days_built"),
+            F.when(is_held, 0).otherwise(F.sum("n_days")).alias("days_published"),
         )
         .write.parquet(decisions_dir)
     )
@@ -212,7 +215,7 @@ def publish_tested_layers(spark: SparkSession, data_dir: str, target_dir: str |
         of_held_asset = F.col("asset").eqNullSafe(F.col("held_asset"))
         passed = days.where(is_own).select(*declared.names).join(held, of_held_asset, "left_anti")
         earlier = spark.read.schema(declared).parquet(*table_paths(spark, table_dir))
-        table = passed.unionByName(earlier.join(held, of_held_asset, "left_semi"))
+        table = spread(passed.unionByName(earlier.join(held, of_held_asset, "left_semi")), ["asset"])
         table.sortWithinPartitions("asset", "signal_date").write.parquet(new_version(spark, table_dir))
     return decisions
 
