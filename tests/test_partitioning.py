@@ -1,19 +1,20 @@
 """A larger table must make more tasks, not larger ones, and the same rows."""
 
 import re
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.tables import assert_same_rows, daily, rows_of, write_tables
+from tests.tables import assert_same_rows, daily, observation, rows_of, write_tables
 from tidegauge.functions import partitioning
 from tidegauge.operators import checks
 from tidegauge.operators.indicators import build_indicators
 from tidegauge.operators.layers import signals_in_force, stack_signals
 from tidegauge.operators.studies import later_prices, with_prices
 from tidegauge.plans.build import publish_tested_layers
-from tidegauge.schemas import MARKET_METRICS
+from tidegauge.schemas import MARKET_METRICS, REFERENCE_POINTS
 
 
 def largest_task(rows) -> int:
@@ -100,3 +101,40 @@ def test_absent_indicators_are_found_without_sorting_the_rows(spark, capsys):
     assert absent.collect() == [(None, "crypto_liquidity", "btc_exchange_net_flow")]
     absent.explain()
     assert set(re.findall(r"\w+Aggregate", capsys.readouterr().out)) == {"HashAggregate"}
+
+
+def test_repeated_instants_are_counted_in_small_tasks_although_one_is_crowded(spark, monkeypatch):
+    versions = [("Desk", 0.0), ("Desk", -0.0), ("Wire", 1.0), ("Wire", float("nan"))]
+    copies = {None: 100} | {f"A{n}": 1 for n in range(300)}
+    stored = [
+        observation("vix", "2020-01-01", value, asset=asset, source=source)
+        for asset, n in copies.items()
+        for source, value in versions * n
+    ]
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    repeated = checks.repeated_instants(spark.createDataFrame(stored + daily("vix", [1.0, 2.0]), MARKET_METRICS))
+    expected = [{"asset": asset, "n_rows": 4 * n, "n_sources": 2, "n_values": 2} for asset, n in copies.items()]
+    assert_same_rows(repeated.drop("metric", "event_time"), expected)
+    assert largest_task(repeated) <= partitioning.ROWS_PER_TASK
+
+
+def test_calls_meet_their_days_in_small_tasks(spark, monkeypatch):
+    assets = [None, *[f"A{n}" for n in range(199)]]
+    stored = [row for asset in assets for row in daily("btc_sopr", [0.99, None], asset=asset)]
+    stack = stack_signals(build_indicators(spark.createDataFrame(stored, MARKET_METRICS), ["btc_sopr"]))
+    call = {"indicator_name": "btc_sopr", "expected_signal": "NEUTRAL", "expected_normalized_value": 0.0}
+    calls = [
+        call | {"point_id": 3 * n + day, "asset": asset, "event_date": date(2020, 1, day)}
+        for n, asset in enumerate(assets)
+        for day in (1, 2, 3)
+    ]
+
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    disputed = checks.disputed_points(stack, spark.createDataFrame(calls, REFERENCE_POINTS).coalesce(1))
+    expected = [
+        {"asset": asset, "event_date": date(2020, 1, day), "problem": problem}
+        for asset in assets
+        for day, problem in [(2, "mismatch"), (3, "no_row")]
+    ]
+    assert_same_rows(disputed.select("asset", "event_date", "problem"), expected)
+    assert largest_task(disputed) <= partitioning.ROWS_PER_TASK

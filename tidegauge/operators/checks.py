@@ -6,7 +6,7 @@ job that runs it alone. The laws of single model rows are in `tidegauge.operator
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.expressions import SECONDS_PER_DAY, finite, signal_of
-from tidegauge.functions.partitioning import spread
+from tidegauge.functions.partitioning import ROWS_PER_TASK, split_crowded, spread
 from tidegauge.functions.windows import into_chunks
 from tidegauge.operators import laws
 from tidegauge.operators.indicators import align_metrics, build_indicators
@@ -63,22 +63,25 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_instants(observations: DataFrame) -> DataFrame:
     """The instants at which a series is stored more than once. More than one value means versions conflict.
 
-    Distinct counts multiply the rows that are shuffled, so they are taken only where the hash of a key repeats.
+    An instant's rows meet in one task of bounded size, and are compared only where the hash of their key repeats.
+    Those of an instant too crowded for one task go through distinct counts, which shuffle them further.
     """
-    spark = observations.sparkSession
-    hashed = observations.withColumn("key_hash", F.xxhash64("asset", "metric", "event_time"))
-    folder = scratch_folder(spark, "repeated-keys")
-    hashed.groupBy("key_hash").count().where(F.col("count") > 1).write.parquet(folder)
-    return (
-        hashed.join(spark.read.schema("key_hash long").parquet(folder), "key_hash", "left_semi")
-        .groupBy("asset", "metric", "event_time")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("source").alias("n_sources"),
-            F.count_distinct(finite(F.col("value"))).alias("n_values"),
+    instant = ["asset", "metric", "event_time"]
+    # Adding zero turns -0.0 into 0.0, which a set would keep apart.
+    value = (finite(F.col("value")) + 0.0).alias("value")
+    hashed = observations.select(*instant, "source", value, F.xxhash64(*instant).alias("key_hash"))
+    ordinary, crowded = split_crowded(hashed, ["key_hash"], ROWS_PER_TASK)
+
+    def repeats(rows: DataFrame, n_distinct: Callable[[str], Column]) -> DataFrame:
+        counts = rows.groupBy("key_hash", *instant).agg(
+            F.count("*").alias("n_rows"), n_distinct("source").alias("n_sources"), n_distinct("value").alias("n_values")
         )
-        .where(F.col("n_rows") > 1)
-    )
+        return counts.where(F.col("n_rows") > 1).drop("key_hash")
+
+    is_suspect = F.count("*").over(Window.partitionBy("key_hash")) > 1
+    suspects = ordinary.withColumn("is_suspect", is_suspect).where(F.col("is_suspect"))
+    found = repeats(suspects, lambda name: F.size(F.collect_set(name)).cast("long"))
+    return found if crowded is None else found.unionByName(repeats(crowded, F.count_distinct))
 
 
 def check_duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,32 +318,30 @@ def check_layer_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disputed_points(stack: DataFrame, points: DataFrame) -> DataFrame:
     """The analysts' calls that the indicator's last row of that day contradicts, or that have no row."""
-    by_day = spread(stack, ["asset", "event_date"])
-    closes = by_day.groupBy("asset", "indicator", "event_date").agg(
-        F.max_by("normalized_value", "event_time").alias("actual_normalized_value")
-    )
-    is_same_day = (
-        F.col("point.asset").eqNullSafe(F.col("close.asset"))
-        & (F.col("indicator_name") == F.col("indicator"))
-        & (F.col("point.event_date") == F.col("close.event_date"))
+    # Structs are equal even if both lack the asset. A null-safe join would shuffle the spread rows again.
+    day_key, n_rows = F.struct("asset", "indicator", "event_date").alias("day_key"), stack.count() + points.count()
+    by_day = spread(stack.select(day_key, "event_time", "normalized_value"), ["day_key"], n_rows)
+    closes = by_day.groupBy("day_key").agg(
+        F.max_by("normalized_value", "event_time").alias("actual_normalized_value"), F.lit(True).alias("has_row")
     )
+    calls = points.withColumn("indicator", F.col("indicator_name")).select("*", day_key)
     signals_agree = F.col("actual_signal").eqNullSafe(F.col("expected_signal"))
     scores_agree = F.col("actual_normalized_value").eqNullSafe(F.col("expected_normalized_value"))
     return (
-        points.alias("point")
-        .join(closes.alias("close"), is_same_day, "left")
+        spread(calls, ["day_key"], n_rows)
+        .join(closes, "day_key", "left")
         .withColumn("actual_signal", signal_of(F.col("actual_normalized_value")))
         .where(~(signals_agree & scores_agree))
         .select(
             "point_id",
-            "point.asset",
+            "asset",
             "indicator_name",
-            "point.event_date",
+            "event_date",
             "expected_signal",
             "actual_signal",
             "expected_normalized_value",
             "actual_normalized_value",
-            F.when(F.col("indicator").isNull(), "no_row").otherwise("mismatch").alias("problem"),
+            F.when(F.col("has_row"), "mismatch").otherwise("no_row").alias("problem"),
         )
     )
 
