@@ -1,7 +1,9 @@
 """A larger table must make more tasks, not larger ones, and the same rows."""
 
 import re
+from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.tables import assert_same_rows, daily, observation, rows_of, write_tables
 from tidegauge.functions import partitioning
-from tidegauge.operators import checks
+from tidegauge.operators import checks, laws, layers, studies
 from tidegauge.operators.indicators import build_indicators
 from tidegauge.operators.layers import signals_in_force, stack_signals
 from tidegauge.operators.studies import later_prices, with_prices
 from tidegauge.plans.build import publish_tested_layers
 from tidegauge.schemas import MARKET_METRICS, REFERENCE_POINTS
+from tidegauge.sources.observations import read_observations
 
 
 def largest_task(rows) -> int:
@@ -138,3 +141,48 @@ def test_calls_meet_their_days_in_small_tasks(spark, monkeypatch):
     ]
     assert_same_rows(disputed.select("asset", "event_date", "problem"), expected)
     assert largest_task(disputed) <= partitioning.ROWS_PER_TASK
+
+
+SPARSE_ASSETS = [None, *[f"A{n}" for n in range(159)]]
+CALENDAR_DAYS = 100
+
+
+@pytest.fixture
+def sparse_dir(tmp_path, monkeypatch) -> str:
+    """Made-up series whose observations fit one task, while their days need sixteen.
+
+    Each is bullish until its first observation expires after eleven days, and bearish on its last day.
+    """
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1_000)
+    values = [0.5, *[...] * (CALENDAR_DAYS - 2), 1.1]
+    stored = [row for asset in SPARSE_ASSETS for row in daily("btc_sopr", values, asset=asset)]
+    rule = {"rule_name": "any", "metric": "btc_sopr", "layer": "own", "weight": Decimal(1), "max_age_days": 10}
+    rules = [rule | {"thresholds": [{"normalized_value": 1}]}]
+    return write_tables(tmp_path, market_metrics=stored, indicator_rules=rules)
+
+
+def sparse_model_rows(spark, sparse_dir):
+    return laws.model_rows(build_indicators(read_observations(spark, sparse_dir), ["btc_sopr"]))
+
+
+def test_a_stack_is_sized_by_its_rows_and_by_the_days_of_its_calendars(spark):
+    rows = [(None, "x", "a", 1), (None, "x", "a", 1), (None, "x", "b", 10), (None, "y", "c", 5), ("A", "x", "a", 20)]
+    stack = spark.createDataFrame(
+        [(*series, date(2020, 1, day)) for *series, day in rows],
+        "asset string, layer string, indicator string, event_date date",
+    )
+    assert layers.stack_size(stack) == (5, 22, 12)
+    assert layers.stack_size(stack.limit(0)) == (0, 0, 0)
+
+
+def test_the_layer_tables_of_sparse_series_are_built_in_small_tasks(spark, sparse_dir):
+    days = laws.layer_days(sparse_model_rows(spark, sparse_dir)).select("layer_signal")
+    assert Counter(signal for (signal,) in days.collect()) == {"BULLISH": 11 * 160, None: 88 * 160, "BEARISH": 160}
+    assert largest_task(days) <= 3 * partitioning.ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("job", [layers.combined_cycle_signal, layers.rule_layer_scores])
+def test_jobs_that_estimate_their_stack_score_sparse_series_in_small_tasks(spark, sparse_dir, job):
+    days = job(spark, sparse_dir)
+    assert Counter(row.asset for row in days.collect()) == dict.fromkeys(SPARSE_ASSETS, CALENDAR_DAYS)
+    assert largest_task(days) <= 3 * partitioning.ROWS_PER_TASK
