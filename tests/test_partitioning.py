@@ -186,3 +186,10 @@ def test_jobs_that_estimate_their_stack_score_sparse_series_in_small_tasks(spark
     days = job(spark, sparse_dir)
     assert Counter(row.asset for row in days.collect()) == dict.fromkeys(SPARSE_ASSETS, CALENDAR_DAYS)
     assert largest_task(days) <= 3 * partitioning.ROWS_PER_TASK
+
+
+def test_indicators_of_sparse_series_are_left_out_in_small_tasks(spark, sparse_dir):
+    report = layers.layer_leave_one_out(spark, sparse_dir).drop("indicator", "layer")
+    counts = {"scored_days": 12, "days_lost": 12, "days_changed": 0}
+    assert_same_rows(report, [counts | {"asset": asset} for asset in SPARSE_ASSETS])
+    assert largest_task(report) * CALENDAR_DAYS <= 3 * partitioning.ROWS_PER_TASK
