@@ -193,3 +193,10 @@ def test_indicators_of_sparse_series_are_left_out_in_small_tasks(spark, sparse_d
     counts = {"scored_days": 12, "days_lost": 12, "days_changed": 0}
     assert_same_rows(report, [counts | {"asset": asset} for asset in SPARSE_ASSETS])
     assert largest_task(report) * CALENDAR_DAYS <= 3 * partitioning.ROWS_PER_TASK
+
+
+def test_the_calendars_of_sparse_series_are_summed_up_in_small_tasks(spark, sparse_dir):
+    counts = {"n_days": CALENDAR_DAYS, "bullish_days": 11, "neutral_days": 0, "bearish_days": 1}
+    calendars = layers.layer_calendars(spark, sparse_dir).select("asset", *counts)
+    assert_same_rows(calendars, [counts | {"asset": asset} for asset in SPARSE_ASSETS])
+    assert largest_task(calendars) * CALENDAR_DAYS <= 3 * partitioning.ROWS_PER_TASK
