@@ -200,3 +200,10 @@ def test_the_calendars_of_sparse_series_are_summed_up_in_small_tasks(spark, spar
     calendars = layers.layer_calendars(spark, sparse_dir).select("asset", *counts)
     assert_same_rows(calendars, [counts | {"asset": asset} for asset in SPARSE_ASSETS])
     assert largest_task(calendars) * CALENDAR_DAYS <= 3 * partitioning.ROWS_PER_TASK
+
+
+def test_the_transitions_of_sparse_series_are_counted_in_small_tasks(spark, sparse_dir):
+    stays_bullish = "from_signal = 'BULLISH' AND to_signal = 'BULLISH' AND horizon_days = 30"
+    outlook = studies.regime_outlook(spark, sparse_dir).where(stays_bullish).select("asset", "probability")
+    assert_same_rows(outlook, [{"asset": asset, "probability": 1.0} for asset in SPARSE_ASSETS])
+    assert largest_task(outlook) * CALENDAR_DAYS <= 3 * partitioning.ROWS_PER_TASK
