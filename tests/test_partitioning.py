@@ -207,3 +207,12 @@ def test_the_transitions_of_sparse_series_are_counted_in_small_tasks(spark, spar
     outlook = studies.regime_outlook(spark, sparse_dir).where(stays_bullish).select("asset", "probability")
     assert_same_rows(outlook, [{"asset": asset, "probability": 1.0} for asset in SPARSE_ASSETS])
     assert largest_task(outlook) * CALENDAR_DAYS <= 3 * partitioning.ROWS_PER_TASK
+
+
+def test_the_invariants_of_sparse_series_are_tested_in_small_tasks(spark, sparse_dir):
+    of_other_indicators = dict.fromkeys(["dgs2", "dgs10", "realized_cap"], F.lit(None).cast("double"))
+    rows = sparse_model_rows(spark, sparse_dir).withColumns(of_other_indicators)
+    verdicts = laws.invariant_verdicts(rows, layers.layer_scores(signals_in_force(rows)))
+    days = verdicts.where(F.col("rule_name") == "signal_needs_coverage")
+    assert Counter(row.asset for row in days.collect() if row.holds) == dict.fromkeys(SPARSE_ASSETS, CALENDAR_DAYS)
+    assert largest_task(days) <= 3 * partitioning.ROWS_PER_TASK
